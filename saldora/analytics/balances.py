@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.dates import day, day_array
-from saldora.functions.money import money, total
+from saldora.functions.money import money, totals
 from saldora.marts.balances import balance_spans, own_currency_spans
 from saldora.marts.legs import posting_legs
 from saldora.model.periods import Period
@@ -75,21 +75,17 @@ def aged_balances(ledger: Ledger, period: Period) -> DataFrame:
     What remains is therefore the latest increases: the money no older than some age is the sum of the
     increases since then, or the whole balance if that is less.
     """
-    age = F.datediff(day(period.last), "valid_from")
-    increase = F.when(F.col("movement") > 0, F.col("movement"))
-    closing = F.max(F.when(F.col("valid_to") == day(period.last), F.col("balance_out")))
+    increases = {band: f"if(age <= {limit} AND movement > 0, movement, NULL)" for band, limit in AGE_BANDS.items()}
     accounts = (
         own_currency_spans(ledger, period)
+        .withColumns({"age": F.datediff(day(period.last), "valid_from"), "is_last": F.col("valid_to") == day(period.last)})
         .groupBy("account_rk")
-        .agg(
-            closing.alias("balance_out"),
-            *(F.least(closing, total(F.when(age <= limit, increase))).alias(band) for band, limit in AGE_BANDS.items()),
-        )
+        .agg(*totals(balance_out="if(is_last, balance_out, NULL)", **increases))
         .where("balance_out > 0")
     )
-    levels = [F.lit(0), *map(F.col, AGE_BANDS), F.col("balance_out")]
+    levels = ["0", *(f"least({band}, balance_out)" for band in AGE_BANDS), "balance_out"]
     bands = zip([*AGE_BANDS, "older"], levels, levels[1:])
-    return accounts.select("account_rk", "balance_out", *(money(top - base).alias(band) for band, base, top in bands))
+    return accounts.withColumns({band: money(f"{top} - {base}") for band, base, top in bands})
 
 
 def dormant(ledger: Ledger, period: Period, idle_days: int = 60) -> DataFrame:

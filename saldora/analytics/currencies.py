@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldora.functions.accounts import ASSET, LIABILITY, is_rouble
-from saldora.functions.money import converted, money, total
+from saldora.functions.money import converted, money, totals
 from saldora.marts.balances import balance_spans, own_currency_spans
 from saldora.marts.dimensions import with_currency_letters
 from saldora.marts.rates import last_known_rates
@@ -19,21 +19,22 @@ _CURRENCY = ["currency_rk", "currency_code"]
 
 def open_positions(ledger: Ledger, period: Period) -> DataFrame:
     """Per day and foreign currency: assets less liabilities, also in roubles at the last known rate."""
-    account_type, balance = F.col("char_type"), F.col("balance_out")
     spans = (
         own_currency_spans(ledger, period, _CURRENCY)
-        .where(~is_rouble() & account_type.isin(ASSET, LIABILITY))
+        .where(~is_rouble() & F.col("char_type").isin(ASSET, LIABILITY))
         .groupBy("currency_rk", "char_type", "valid_from", "valid_to")
-        .agg(F.sum(balance).alias("balance_out"))
+        .agg(*totals("balance_out"))
     )
     positions = (
         on_days(spans, period)
         .groupBy("on_date", "currency_rk")
         .agg(
-            total(F.when(account_type == ASSET, balance)).alias("assets"),
-            total(F.when(account_type == LIABILITY, balance)).alias("liabilities"),
+            *totals(
+                assets=f"if(char_type = '{ASSET}', balance_out, 0)",
+                liabilities=f"if(char_type = '{LIABILITY}', balance_out, 0)",
+            )
         )
-        .withColumn("net_position", money(F.expr("assets - liabilities")))
+        .withColumn("net_position", money("assets - liabilities"))
     )
     rated = positions.join(on_days(last_known_rates(ledger), period), ["on_date", "currency_rk"], "left")
     return with_currency_letters(rated, ledger).select(

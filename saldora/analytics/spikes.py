@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldora.functions.money import money, total
+from saldora.functions.money import money, totals
 from saldora.marts.legs import posting_legs
 
 
@@ -19,7 +19,7 @@ def spikes(postings: DataFrame, lookback_days: int = 30, min_active_days: int =
     return (
         posting_legs(postings)
         .groupBy("account_rk", F.col("oper_date").alias("on_date"))
-        .agg(total(F.abs("amount")).alias("gross"))
+        .agg(*totals(gross="abs(amount)"))
         .withColumns({"baseline_days": F.count("*").over(baseline), "baseline_total": money(F.sum("gross").over(baseline))})
         .where((days >= min_active_days) & (baseline_total > 0))
         .where(F.col("gross") * days.cast("int") > baseline_total * factor)

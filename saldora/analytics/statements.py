@@ -5,45 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.functions.dates import day, within
+from saldora.functions.accounts import signed_movement
+from saldora.functions.dates import within
 from saldora.functions.money import money, or_zero
-from saldora.marts.balances import snapshot_on
-from saldora.marts.dimensions import account_intervals, intervals_fit_broadcast
-from saldora.marts.legs import posting_legs, side_name, signed_amount
+from saldora.marts.balances import roll_forward, snapshot_on
+from saldora.marts.legs import NET_DEBIT, posting_legs, side_name
+from saldora.marts.turnover import daily_sums
 from saldora.model.periods import Period
-from saldora.operators.running import Restarting, with_running_totals
-from saldora.operators.skew import join_on, lookup_join
-from saldora.operators.versions import covers, with_run_start
+from saldora.operators.keyed import stack
+from saldora.operators.running import with_running_totals, with_window_totals
+from saldora.operators.skew import broadcast_rows, lookup_join, slice_rows
+from saldora.operators.staging import materialize_measuring
 from saldora.sources.ledger import Ledger
 
+_DAY = ["account_rk", "oper_date"]
+_ENTRY_ORDER = ["loaded_at", "is_debit", "other_account_rk", "amount"]
+
 
 def statements(ledger: Ledger, period: Period) -> DataFrame:
     """Every entry of every open account in order, with the balance after it in the account's currency.
 
-    As in the balance mart, the balance starts from the snapshot on the period's eve and from 0 after a
-    gap. The busiest account's statement is numbered and summed by many tasks.
+    No task handles a whole account. Daily sums give each account's day a header with the entry number and
+    balance it starts from, and the days are then worked out independently. Days that are too long even so
+    are cut further.
     """
-    runs = with_run_start(account_intervals(ledger, ["char_type"], period), "account_rk")
-    opening = snapshot_on(ledger, period.eve).selectExpr("account_rk", "balance_out AS opening")
-    intervals = join_on(runs, opening, ["account_rk"], "left", F.col("run_start") == day(period.first))
+    spark = ledger.postings.sparkSession
+    is_long = F.col("legs") > slice_rows(spark)
+    headers, measured = materialize_measuring(_day_headers(ledger, period), long_days=F.count_if(is_long))
     legs = posting_legs(ledger.postings.where(within("oper_date", period)), "loaded_at")
-    entries = (
-        lookup_join(legs, intervals, ["account_rk"], "inner", covers("oper_date"), small=intervals_fit_broadcast(ledger))
-        .withColumn("amount", or_zero("amount"))
-        .drop("valid_from", "valid_to")
-    )
-    return with_running_totals(
-        entries,
-        ["account_rk"],
-        ["oper_date", "loaded_at", "is_debit", "other_account_rk", "amount"],
-        entry_no=F.lit(1),
-        moved=Restarting(signed_amount(), "run_start"),
-    ).select(
+    # A header has no load time and so comes first; running sums hand its values on to the day's legs.
+    rows = stack([headers.drop("legs"), legs.withColumns({"amount": or_zero("amount"), "entries": F.lit(1)})])
+    sums = {"entry_no": F.col("entries"), "opening": F.col("opening"), "sign": F.col("sign"), "net": F.expr(NET_DEBIT)}
+    if measured["long_days"]:
+        long_days = headers.where(is_long).select(*_DAY, "legs")
+        rows = lookup_join(rows, long_days, _DAY, small=measured["long_days"] <= broadcast_rows(spark))
+        entries = with_window_totals(rows.where("legs IS NULL"), _DAY, _ENTRY_ORDER, **sums).unionByName(
+            with_running_totals(rows.where("legs IS NOT NULL"), _DAY, _ENTRY_ORDER, **sums)
+        )
+    else:
+        entries = with_window_totals(rows, _DAY, _ENTRY_ORDER, **sums)
+    return entries.dropna(subset=["sign", "amount"]).select(
         "account_rk",
         "entry_no",
         "oper_date",
         side_name().alias("side"),
         "other_account_rk",
         "amount",
-        money(or_zero("opening") + F.col("moved")).alias("balance_after"),
+        money("opening + CASE sign WHEN 1 THEN net WHEN -1 THEN -net ELSE 0 END").alias("balance_after"),
+    )
+
+
+def _day_headers(ledger: Ledger, period: Period) -> DataFrame:
+    """For each open account's day with ``legs``: the ``entries`` before it, its ``opening`` balance, and
+    the ``sign`` with which a debit moves it."""
+    sums = daily_sums(ledger.postings, period)
+    days = roll_forward(ledger, snapshot_on(ledger, period.eve), sums, period).where("legs > 0")
+    return with_window_totals(days, ["account_rk"], ["valid_from"], legs_so_far=F.col("legs")).select(
+        "account_rk",
+        F.col("valid_from").alias("oper_date"),
+        "legs",
+        F.expr("legs_so_far - legs AS entries"),
+        money("balance_out - movement").alias("opening"),
+        signed_movement("1").cast("int").alias("sign"),
     )

@@ -1,0 +1,224 @@
+"""The command line: ``python -m saldora --warehouse FOLDER COMMAND ...``."""
+
+from __future__ import annotations
+
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import functions as F
+
+from saldora.controls.completeness import row_counts, rows_per_date
+from saldora.functions.encodings import FALLBACK_ENCODINGS, LATIN_1
+from saldora.ingest.feeds import FEEDS, KEYED_FEEDS, Feed
+from saldora.ingest.files import Delivery
+from saldora.ingest.load import LoadResult, Outcome, load_delivery
+from saldora.ingest.merge import merge_delivery
+from saldora.ingest.profiling import constraint_report
+from saldora.ingest.quarantine import screen_files
+from saldora.marts.balances import CurrencySource
+from saldora.marts.jobs import open_balances, refresh_balances, refresh_turnover
+from saldora.marts.rates import RateMatch
+from saldora.marts.views import StoredMarts
+from saldora.model.periods import Period
+from saldora.model.tables import FORM101, RUN_LOG
+from saldora.plans.backfill import backfill, resume_backfill
+from saldora.plans.month_end import close_month
+from saldora.plans.restatement import restate
+from saldora.reports.branches import import_branch_files
+from saldora.reports.exchange import export_report, import_report
+from saldora.reports.form101 import ReportOptions
+from saldora.reports.jobs import refresh_form101
+from saldora.reports.summaries import report_preview, report_stats
+from saldora.runlog.summary import refresh_run_log
+from saldora.session import build_session
+from saldora.sources.warehouse import Warehouse
+
+Handler = Callable[[Warehouse, Namespace], int | None]
+
+_DAY = {"type": date.fromisoformat}
+_ARGUMENTS = {
+    "folder": {"help": "folder of CSV files"},
+    "path": {"help": "CSV file, or folder of them"},
+    "deliveries": {"nargs": "+", "help": "folders of feed files, oldest first"},
+    "opening_date": {**_DAY, "help": "date of the source snapshot that opens the balances"},
+    "first": {**_DAY, "help": "first day, as yyyy-mm-dd"},
+    "last": {**_DAY, "nargs": "?", "help": "last day; by default the first"},
+    "report_dates": {**_DAY, "nargs": "+", "help": "the day after each period"},
+    "--report-date": {**_DAY, "required": True, "help": "the day after the month"},
+    "--export-to": {"required": True, "help": "folder for the exported report"},
+    "--since": {"type": datetime.fromisoformat, "required": True, "help": "when the days were last computed"},
+    "--feed": {"action": "append", "choices": [feed.name for feed in FEEDS], "help": "only this feed; repeatable"},
+    "--delivery": {"type": int, "default": 1, "help": "number under which bad lines are set aside"},
+    "--fallback": {"choices": FALLBACK_ENCODINGS, "default": LATIN_1, "help": "encoding of files that are not UTF-8"},
+    "--rate-match": {"choices": list(RateMatch), "default": RateMatch.EXACT, "help": "days that a rate applies to"},
+    "--currency-from": {
+        "choices": list(CurrencySource),
+        "default": CurrencySource.ACCOUNT,
+        "help": "whose currency converts the opening balances",
+    },
+    "--resume": {"action": "store_true", "help": "record progress and skip the days that are complete"},
+    "--include-closed": {"action": "store_true", "help": "also report accounts closed during the period"},
+    "--balance-fanout": {"action": "store_true", "help": "count balances once per turnover day, as old filings did"},
+    "--single-file": {"action": "store_true", "help": "write one file"},
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if input was rejected."""
+    args = _parser().parse_args(argv)
+    return args.handler(Warehouse(build_session(args.master), args.warehouse), args) or 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="saldora", description="Bank ledger jobs on Apache Spark.")
+    parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, handler: Handler, *arguments: str) -> None:
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+
+    feed_files = ("folder", "--feed", "--delivery", "--fallback")
+    conversion = ("--rate-match", "--currency-from")
+    variants = ("--include-closed", "--balance-fanout")
+    add("screen", _screen, *feed_files)
+    add("load", _load, *feed_files)
+    add("merge", _merge, *feed_files)
+    add("open", _open, "opening_date", "--currency-from")
+    add("turnover", _turnover, "first", "last", "--rate-match")
+    add("balances", _balances, "first", "last")
+    add("backfill", _backfill, "opening_date", "first", "last", "--resume", *conversion)
+    add("restate", _restate, "first", "last", "--since", "--rate-match")
+    add("form101", _form101, "report_dates", *variants)
+    add("export", _export, "folder", "--single-file")
+    add("import", _import, "path")
+    add("import-branches", _import_branches, "folder")
+    add("close-month", _close_month, "deliveries", "--report-date", "--export-to", "--fallback", *conversion, *variants)
+    add("log", _log)
+    return parser
+
+
+def _screen(warehouse: Warehouse, args: Namespace) -> int:
+    """Check feed files without loading them, and set their bad lines aside."""
+    feeds = _chosen(args, FEEDS)
+    files = _delivery(warehouse, args, feeds).files
+    constraint_report(files).show()
+    return int(screen_files(warehouse, files, feeds) > 0)
+
+
+def _load(warehouse: Warehouse, args: Namespace) -> int:
+    """Replace detail tables with the feed files in a folder."""
+    feeds = _chosen(args, FEEDS)
+    return _show_loads(warehouse, load_delivery(warehouse, _delivery(warehouse, args, feeds), feeds))
+
+
+def _merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Update and extend the keyed detail tables from the feed files in a folder."""
+    feeds = _chosen(args, KEYED_FEEDS)
+    print(*merge_delivery(warehouse, _delivery(warehouse, args, feeds), feeds), sep="\n")
+
+
+def _open(warehouse: Warehouse, args: Namespace) -> None:
+    """Open the balance mart from a source snapshot."""
+    print(open_balances(warehouse, warehouse.ledger(), args.opening_date, args.currency_from), "rows")
+
+
+def _turnover(warehouse: Warehouse, args: Namespace) -> None:
+    """Compute the turnover of a day or a range of days."""
+    print(refresh_turnover(warehouse, warehouse.ledger(), _period(args), args.rate_match), "rows")
+
+
+def _balances(warehouse: Warehouse, args: Namespace) -> None:
+    """Roll the balances forward over a day or a range of days."""
+    print(refresh_balances(warehouse, warehouse.ledger(), _period(args)), "rows")
+
+
+def _backfill(warehouse: Warehouse, args: Namespace) -> None:
+    """Fill both daily marts for a range of days."""
+    job, period = resume_backfill if args.resume else backfill, _period(args)
+    job(warehouse, warehouse.ledger(), args.opening_date, period, **_conversion(args))
+    rows_per_date(StoredMarts(warehouse), period).orderBy("on_date").show(len(period))
+
+
+def _restate(warehouse: Warehouse, args: Namespace) -> None:
+    """Book back-dated postings into days that were already computed."""
+    changes = restate(warehouse, warehouse.ledger(), _period(args), args.since, args.rate_match)
+    print(changes.count(), "balances changed")
+
+
+def _form101(warehouse: Warehouse, args: Namespace) -> None:
+    """Compute and store Form 101."""
+    refresh_form101(warehouse, warehouse.ledger(), args.report_dates, _variant(args))
+    for report_date in args.report_dates:
+        _show_report(warehouse, report_date)
+
+
+def _export(warehouse: Warehouse, args: Namespace) -> None:
+    """Export all stored periods of Form 101 to CSV."""
+    print(export_report(warehouse, args.folder, args.single_file), "rows")
+
+
+def _import(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the copy of Form 101 with the contents of CSV files."""
+    print(import_report(warehouse, args.path), "rows")
+
+
+def _import_branches(warehouse: Warehouse, args: Namespace) -> None:
+    """Import the Form 101 files that branches sent back."""
+    import_branch_files(warehouse, args.folder).groupBy("status").count().show()
+
+
+def _close_month(warehouse: Warehouse, args: Namespace) -> int:
+    """Run everything from the feed files to the exported and re-imported report."""
+    deliveries = (
+        Delivery.from_folder(warehouse.spark, folder, FEEDS, number, args.fallback)
+        for number, folder in enumerate(args.deliveries, start=1)
+    )
+    loads = close_month(
+        warehouse, deliveries, args.report_date, args.export_to, options=_variant(args), **_conversion(args)
+    )
+    _show_report(warehouse, args.report_date)
+    return _show_loads(warehouse, loads)
+
+
+def _log(warehouse: Warehouse, _args: Namespace) -> None:
+    """Rebuild the run log table and show the latest runs."""
+    refresh_run_log(warehouse)
+    warehouse.read(RUN_LOG).orderBy(F.desc("start_time")).show(truncate=80)
+
+
+def _chosen(args: Namespace, default: Sequence[Feed]) -> Sequence[Feed]:
+    return [feed for feed in FEEDS if feed.name in args.feed] if args.feed else default
+
+
+def _delivery(warehouse: Warehouse, args: Namespace, feeds: Sequence[Feed]) -> Delivery:
+    return Delivery.from_folder(warehouse.spark, args.folder, feeds, args.delivery, args.fallback)
+
+
+def _period(args: Namespace) -> Period:
+    return Period(args.first, args.last or args.first)
+
+
+def _conversion(args: Namespace) -> dict[str, str]:
+    return {"rate_match": args.rate_match, "currency_from": args.currency_from}
+
+
+def _variant(args: Namespace) -> ReportOptions:
+    return ReportOptions(include_closed=args.include_closed, balance_fanout=args.balance_fanout)
+
+
+def _show_loads(warehouse: Warehouse, results: Sequence[LoadResult]) -> int:
+    for result in results:
+        print(f"{result.feed}: {result.outcome}, {result.problem or f'{result.rows_loaded} rows'}")
+    row_counts(warehouse.ledger()).orderBy("table_name").show()
+    return int(any(result.outcome is Outcome.REJECTED for result in results))
+
+
+def _show_report(warehouse: Warehouse, report_date: date) -> None:
+    report, period = warehouse.read(FORM101), Period.for_report_date(report_date)
+    report_stats(report, period).show()
+    report_preview(report, period).show(truncate=False)

@@ -36,7 +36,7 @@ def orphans(ledger: Ledger) -> DataFrame:
     """
     known = ledger.accounts.select("account_rk", F.lit(True).alias("known")).distinct()
     account_days = posting_legs(ledger.postings).groupBy("account_rk", "oper_date").count()
-    valid = dimensions.ACCOUNT_VERSIONS.valid_on(F.col("oper_date"))
+    valid = dimensions.ACCOUNT_VERSIONS.valid_on("oper_date")
     uncovered = join_on(account_days, ledger.accounts, ["account_rk"], "anti", valid).join(known, "account_rk", "left")
     leg_problem = F.when(F.col("known"), "leg_outside_validity").otherwise("leg_unknown_account")
     versions = dimensions.account_versions(ledger)

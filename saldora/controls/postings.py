@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldora.functions.money import money
+from saldora.functions.money import money, totals
 from saldora.marts.dimensions import with_leg_account
 from saldora.marts.legs import with_rouble_value
 from saldora.operators.running import with_running_totals
@@ -82,28 +82,38 @@ def monetary_unit_sample(ledger: Ledger, draws: int = 1000) -> DataFrame:
 
     Postings of positive value are laid end to end in a fixed order, and the midpoints of ``draws`` equal
     stretches of the total are taken. A large posting can hold several of them.
+
+    The postings are not sorted for this. Totals per date and minute of loading tell which few minutes hold
+    a midpoint, and only their postings are put in order.
     """
-    order = ["oper_date", "loaded_at", *_TERMS]
+    block, order = ["oper_date", "minute"], ["loaded_at", *_TERMS]
     debits = with_leg_account(ledger.postings, ledger, ["currency_rk"], prefixes=["debet_"])
-    valued = with_rouble_value(debits, ledger, "debet_").selectExpr(*order, "debet_amount_rub AS value_rub")
-    eligible, measured = materialize_measuring(valued.where("value_rub > 0"), total=F.sum("value_rub"))
-    population = F.lit(measured["total"] or 1)
-
-    def draws_up_to(position: Column) -> Column:
-        """Midpoints at or below a position, in exact integer division."""
-        return F.call_function("div", money(position) * (2 * draws) + population, population * 2)
-
-    cumulative = F.col("cumulative_rub")
-    return (
-        with_running_totals(eligible, [], order, cumulative_rub=F.col("value_rub"))
-        .withColumns({"first": draws_up_to(cumulative - F.col("value_rub")) + 1, "last": draws_up_to(cumulative)})
-        .where("first <= last")
-        .select(
-            F.explode(F.sequence("first", "last").cast("array<int>")).alias("draw"),
-            "oper_date",
-            "debet_account_rk",
-            "credit_account_rk",
-            "value_rub",
-            money(cumulative).alias("cumulative_rub"),
-        )
+    eligible = (
+        with_rouble_value(debits, ledger, "debet_")
+        .withColumn("minute", F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', loaded_at)"))
+        .selectExpr(*block, *order, "debet_amount_rub AS value_rub")
+        .where("value_rub > 0")
+    )
+    blocks, measured = materialize_measuring(eligible.groupBy(*block).agg(*totals("value_rub")), total=F.sum("value_rub"))
+    population = f"{measured['total'] or 1:f}BD"
+
+    def holding_midpoints(rows: DataFrame) -> DataFrame:
+        """Rows with the ``first`` and ``last`` draw that fall into them, found by exact integer division."""
+        draws_up_to = f"(({{}}) * {2 * draws} + {population}) DIV (2 * {population})".format
+        return rows.selectExpr(
+            "*", f"{draws_up_to('cumulative_rub - value_rub')} + 1 AS first", f"{draws_up_to('cumulative_rub')} AS last"
+        ).where("first <= last")
+
+    blocks = with_running_totals(blocks, [], block, running=F.col("value_rub"))
+    drawn_blocks = holding_midpoints(blocks.withColumn("cumulative_rub", money("running")))
+    # There are no more of these blocks than draws.
+    candidates = eligible.join(F.broadcast(drawn_blocks.selectExpr(*block, "cumulative_rub - value_rub AS before")), block)
+    candidates = with_running_totals(candidates, block, order, running=F.col("value_rub"))
+    return holding_midpoints(candidates.withColumn("cumulative_rub", money("before + running"))).selectExpr(
+        "explode(sequence(int(first), int(last))) AS draw",
+        "oper_date",
+        "debet_account_rk",
+        "credit_account_rk",
+        "value_rub",
+        "cumulative_rub",
     )

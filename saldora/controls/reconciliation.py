@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.accounts import is_rouble, signed_movement
-from saldora.functions.money import money, or_zero, total
+from saldora.functions.money import converted, money, or_zero, totals
 from saldora.marts.dimensions import with_account, with_leg_account
 from saldora.marts.rates import last_known_rates
 from saldora.marts.turnover import daily_sums, daily_turnover
-from saldora.model.tables import RATE
 from saldora.operators.keyed import stack
 from saldora.operators.skew import join_on
 from saldora.operators.versions import covers
@@ -38,9 +37,9 @@ def double_entry_by_day(ledger: Ledger) -> DataFrame:
     sums = (
         daily_turnover(ledger)
         .groupBy(F.col("on_date").alias("oper_date"))
-        .agg(total("debet_amount_rub").alias("debet_rub"), total("credit_amount_rub").alias("credit_rub"))
+        .agg(*totals(debet_rub="debet_amount_rub", credit_rub="credit_amount_rub"))
     )
-    return classes.join(sums, "oper_date").withColumn("imbalance_rub", money(F.expr("debet_rub - credit_rub")))
+    return classes.join(sums, "oper_date").withColumn("imbalance_rub", money("debet_rub - credit_rub"))
 
 
 def snapshot_breaks(ledger: Ledger) -> DataFrame:
@@ -50,14 +49,14 @@ def snapshot_breaks(ledger: Ledger) -> DataFrame:
     snapshots is then the difference of a running sum, and no range join is needed.
     """
     movements = with_account(daily_sums(ledger.postings), ledger, ["char_type"], "inner").select(
-        "account_rk", "on_date", signed_movement(F.expr("debet_amount - credit_amount")).alias("movement")
+        "account_rk", "on_date", signed_movement("debet_amount - credit_amount").alias("movement")
     )
     snapshots = ledger.snapshots.select("account_rk", "on_date", or_zero("balance_out").alias("reported"))
     in_order = Window.partitionBy("account_rk").orderBy("on_date", F.asc_nulls_first("reported"))
     moved_since_last = F.col("moved") - F.lag("moved").over(in_order)
     return (
         stack([movements, snapshots])
-        .withColumn("moved", or_zero(F.sum("movement").over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
+        .withColumn("moved", F.sum(or_zero("movement")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .where("reported IS NOT NULL")
         .select(
             "account_rk",
@@ -66,7 +65,7 @@ def snapshot_breaks(ledger: Ledger) -> DataFrame:
             money(F.lag("reported").over(in_order) + moved_since_last).alias("expected"),
             "reported",
         )
-        .withColumn("difference", money(F.expr("reported - expected")))
+        .withColumn("difference", money("reported - expected"))
         .where("difference != 0")
     )
 
@@ -77,7 +76,7 @@ def rate_gaps(ledger: Ledger) -> DataFrame:
         with_account(daily_sums(ledger.postings), ledger, ["currency_rk", "currency_code"], "inner")
         .where(~is_rouble())
         .groupBy("on_date", "currency_rk")
-        .agg(F.count("*").alias("accounts"), total(F.expr("credit_amount + debet_amount")).alias("gross_amount"))
+        .agg(F.count("*").alias("accounts"), *totals(gross_amount="credit_amount + debet_amount"))
     )
     return (
         join_on(foreign, last_known_rates(ledger), ["currency_rk"], "left", covers("on_date"))
@@ -86,6 +85,6 @@ def rate_gaps(ledger: Ledger) -> DataFrame:
             *foreign.columns,
             F.col("rate").alias("last_rate"),
             F.col("valid_from").alias("last_rate_date"),
-            money(F.col("gross_amount") * (F.col("rate") - 1).cast(RATE)).alias("misstated_rub"),
+            converted("gross_amount", "rate - 1").alias("misstated_rub"),
         )
     )

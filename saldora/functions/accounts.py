@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from saldora.functions.money import money, or_zero
+from saldora.functions.money import money
 
 # Account types are Cyrillic letters. A Latin "A" looks the same but is not an asset.
 ASSET = "\N{CYRILLIC CAPITAL LETTER A}"
@@ -20,12 +20,12 @@ LEDGER_ACCOUNT_LENGTH = 5
 UNKNOWN_LEDGER = "unknown"
 
 
-def ledger_account(account_number: Column | str = "account_number") -> Column:
+def ledger_account(account_number: str = "account_number") -> Column:
     """The chart position of an account: the leading characters of its number."""
     return F.substring(account_number, 1, LEDGER_ACCOUNT_LENGTH)
 
 
-def ledger_or_unknown(ledger: Column | str = "ledger_account") -> Column:
+def ledger_or_unknown(ledger: str = "ledger_account") -> Column:
     return F.coalesce(ledger, F.lit(UNKNOWN_LEDGER))
 
 
@@ -33,12 +33,11 @@ def is_rouble(currency_code: str = "currency_code", codes: Sequence[str] = ROUBL
     return F.col(currency_code).isin(*codes)
 
 
-def signed_movement(net_debit: Column, char_type: str = "char_type") -> Column:
+def signed_movement(net_debit: str, char_type: str = "char_type") -> Column:
     """What debits less credits do to a balance: they raise an asset, lower a liability and move nothing else."""
-    account_type = F.col(char_type)
-    return money(or_zero(F.when(account_type == ASSET, net_debit).when(account_type == LIABILITY, -net_debit)))
+    return money(f"coalesce(CASE {char_type} WHEN '{ASSET}' THEN {net_debit} WHEN '{LIABILITY}' THEN -({net_debit}) END, 0)")
 
 
 def expected_closing(opening: str, debit: str, credit: str, char_type: str = "characteristic") -> Column:
     """The closing balance that an opening balance and the turnover imply."""
-    return money(F.col(opening) + signed_movement(F.col(debit) - F.col(credit), char_type))
+    return money(F.col(opening) + signed_movement(f"{debit} - {credit}", char_type))

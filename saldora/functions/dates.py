@@ -22,12 +22,11 @@ def moment(value: datetime) -> Column:
 
 
 def day_array(days: Iterable[date]) -> Column:
-    listed = ", ".join(f"DATE '{value}'" for value in sorted(set(days)))
-    return F.expr(f"CAST(array({listed}) AS array<date>)")
+    return F.expr(f"CAST(array({_listed(days)}) AS array<date>)")
 
 
 def within(column: str, period: Period) -> Column:
-    return F.col(column).between(day(period.first), day(period.last))
+    return F.expr(f"{column} >= DATE '{period.first}' AND {column} <= DATE '{period.last}'")
 
 
 def among(column: str, days: Iterable[date]) -> Column:
@@ -38,7 +37,7 @@ def among(column: str, days: Iterable[date]) -> Column:
     span = Period.spanning(wanted)
     if len(span) == len(wanted):
         return within(column, span)
-    return F.col(column).isin([day(value) for value in wanted])
+    return F.expr(f"{column} IN ({_listed(wanted)})")
 
 
 def month_of(column: Column | str) -> Column:
@@ -48,3 +47,7 @@ def month_of(column: Column | str) -> Column:
 
 def is_weekend(column: Column | str) -> Column:
     return F.weekday(column) >= 5
+
+
+def _listed(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{value}'" for value in sorted(set(days)))

@@ -2,13 +2,14 @@
 
 Spark's CSV reader takes one header and one encoding for all files, binds a schema by position and reads
 ``1,5`` as 15. Feeds differ from file to file and must fail on such values, so lines are split and cast
-with these expressions instead.
+with these expressions instead. A *field* is the text between separators, still in its quotes if it has any.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from enum import Enum
+from collections.abc import Iterable
+from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
@@ -16,26 +17,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# What feed files write in place of a missing value.
-MISSING_MARKERS = ("", "NaN", "nan", "NULL", "null", "N/A", "n/a", "NA", "None")
-
 _QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
-_INTEGER = r"^-?[0-9]+\z"
-_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
-_YEAR, _MONTH, _DAY = "(?<year>(?!0000)[0-9]{4})", "(?<month>[0-9]{1,2})", "(?<day>[0-9]{1,2})"
+_INTEGER = "-?[0-9]+"
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+
+
+@dataclass(frozen=True)
+class DateFormat:
+    """A date spelling. The year has four digits; day and month have one or two, unless ``padded``."""
 
+    separator: str
+    day_first: bool = False
+    padded: bool = False
 
-class DateFormat(Enum):
-    """Date spellings. The year has four digits; day and month need no padding."""
 
-    YEAR_MONTH_DAY = f"{_YEAR}-{_MONTH}-{_DAY}"
-    DAY_MONTH_YEAR = f"{_DAY}-{_MONTH}-{_YEAR}"
-    DAY_MONTH_YEAR_DOTTED = rf"{_DAY}\.{_MONTH}\.{_YEAR}"
-    ISO_PADDED = f"{_YEAR}-(?<month>[0-9]{{2}})-(?<day>[0-9]{{2}})"
+ISO_DATE = DateFormat("-", padded=True)
+YEAR_MONTH_DAY = DateFormat("-")
+DAY_MONTH_YEAR = DateFormat("-", day_first=True)
+DAY_MONTH_YEAR_DOTTED = DateFormat(".", day_first=True)
 
 
 def split_fields(text: Column, separator: str) -> Column:
-    """Array of the fields of a line, still in their quotes. Lines without quotes take a faster way."""
+    """Array of the fields of a line. Lines without quotes take a faster way."""
     field_then_separator = f"({_QUOTED_FIELD}|[^{separator}]*+){separator}"
     quoted = F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(field_then_separator))
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, separator))
@@ -51,33 +54,27 @@ def header_names(text: Column, separator: str) -> Column:
     return F.transform(split_fields(text, separator), lambda field: F.lower(unquote(field)))
 
 
-def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    return F.when(~text.isin(*markers), text)
-
-
-def parse_date(text: Column, date_format: DateFormat) -> Column:
+def parse_date(field: Column, date_format: DateFormat) -> Column:
     """Null for any other spelling and for dates that do not exist."""
-    pattern = rf"^{date_format.value}\z"
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}").try_cast("date"))
-
-
-def parse_number(text: Column, number_type: T.DataType) -> Column:
-    """Null if the text is malformed or overflows the type. Decimals round half away from zero."""
+    separator, text = date_format.separator, F.replace(field, F.lit('"'))
+    parts = ["(?!0000)[0-9]{4}", *2 * ["[0-9]{2}" if date_format.padded else "[0-9]{1,2}"]]
+    if date_format.day_first:
+        parts.reverse()
+        month = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+        text = F.concat_ws("-", F.substring_index(text, separator, -1), month, F.substring_index(text, separator, 1))
+    return F.when(field.rlike(_whole_field(f"[{separator}]".join(parts))), text.try_cast("date"))
+
+
+def parse_number(field: Column, number_type: T.DataType) -> Column:
+    """Null if the field is malformed or overflows the type. Decimals round half away from zero."""
+    text = F.replace(field, F.lit('"'))
     value = text.try_cast(number_type.simpleString())
     if not isinstance(number_type, T.DecimalType):
-        return F.when(text.rlike(_INTEGER), value)
+        return F.when(field.rlike(_whole_field(_INTEGER)), value)
     # The cast refuses 0E99 as too large and would take minutes to round 1E-999999999; both are zero.
-    has_exponent = text.contains("E") | text.contains("e")
+    has_exponent = field.contains("E") | field.contains("e")
     vanishes = has_exponent & (F.abs(text.try_cast("double")) < 10.0 ** -(number_type.scale + 1))
-    return F.when(text.rlike(_DECIMAL), F.when(vanishes, F.lit(0).cast(number_type.simpleString())).otherwise(value))
-
-
-def parse_value(text: Column, value_type: T.DataType, date_format: DateFormat) -> Column:
-    if isinstance(value_type, T.DateType):
-        return parse_date(text, date_format)
-    if isinstance(value_type, T.NumericType):
-        return parse_number(text, value_type)
-    return text
+    return F.when(field.rlike(_whole_field(_DECIMAL)), F.when(vanishes, Decimal(0)).otherwise(value))
 
 
 def repair_code(text: Column, junk: str, length: int = 3) -> Column:
@@ -87,3 +84,7 @@ def repair_code(text: Column, junk: str, length: int = 3) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
+
+
+def _whole_field(pattern: str) -> str:
+    return rf'^(?:{pattern}|"{pattern}")\z'

@@ -1,4 +1,7 @@
-"""Exact decimal arithmetic, so that no result depends on how the rows were partitioned."""
+"""Exact decimal arithmetic, so that no result depends on how the rows were partitioned.
+
+Amounts given as text are column names or SQL expressions.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +10,29 @@ from pyspark.sql import functions as F
 
 from saldora.model.tables import MONEY, RATE
 
+_MONEY, _RATE = MONEY.simpleString(), RATE.simpleString()
+
 
-def money(amount: Column) -> Column:
+def money(amount: Column | str) -> Column:
     """Round half away from zero to the stored amount type."""
-    return amount.cast(MONEY.simpleString())
+    return F.expr(f"CAST({amount} AS {_MONEY})") if isinstance(amount, str) else amount.cast(_MONEY)
 
 
-def or_zero(amount: Column | str) -> Column:
-    return F.coalesce(amount, F.lit(0))
+def or_zero(amount: str) -> Column:
+    return F.expr(f"coalesce({amount}, 0)")
 
 
-def total(amount: Column | str) -> Column:
-    """Sum of amounts as a stored amount; 0 when there are none."""
-    return money(or_zero(F.sum(amount)))
+def totals(*columns: str, **named: str) -> list[Column]:
+    """Sums of columns, under their own names, and of named expressions. A sum of nothing is 0."""
+    amounts = {name: name for name in columns} | named
+    return [F.expr(f"CAST(coalesce(sum({amount}), 0) AS {_MONEY}) AS {name}") for name, amount in amounts.items()]
 
 
-def rate_or_one(rate: Column | str) -> Column:
+def rate_or_one(rate: str) -> Column:
     """A missing rate counts as 1. The default is typed, since an integer would cost the product scale."""
-    return F.coalesce(rate, F.lit(1).cast(RATE.simpleString()))
+    return F.expr(f"coalesce({rate}, CAST(1 AS {_RATE}))")
 
 
 def converted(amount: str, rate: str = "rate") -> Column:
     """Rouble value of an amount; null if the amount or the rate is null."""
-    return money(F.col(amount) * F.col(rate))
+    return money(f"{amount} * CAST({rate} AS {_RATE})")

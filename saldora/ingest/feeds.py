@@ -6,12 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from saldora.functions.fields import DateFormat
+from saldora.functions.fields import DAY_MONTH_YEAR, DAY_MONTH_YEAR_DOTTED, YEAR_MONTH_DAY, DateFormat
 from saldora.model import tables
 from saldora.model.tables import BIGINT, TEXT, Field, Table
 
 SEPARATOR = ";"
 
+# What feed files write, with or without quotes, in place of a missing value.
+MISSING_MARKERS = ("", "NaN", "nan", "NULL", "null", "N/A", "n/a", "NA", "None")
+MISSING_FIELDS = (*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS))
+
 # The load stamps this column; no feed supplies it.
 LOAD_STAMP = "loaded_at"
 
@@ -39,7 +43,7 @@ class Feed:
     does not reject the load: its first line stays."""
 
     table: Table
-    date_format: DateFormat = DateFormat.YEAR_MONTH_DAY
+    date_format: DateFormat = YEAR_MONTH_DAY
     code_repairs: tuple[tuple[str, str], ...] = ()
     keeps_first: bool = False
 
@@ -65,8 +69,8 @@ ACCOUNT_FEED = Feed(tables.ACCOUNTS)
 CURRENCY_FEED = Feed(tables.CURRENCIES, code_repairs=(("currency_code", ".0"), ("code_iso_char", "\x98")))
 RATE_FEED = Feed(tables.RATES, keeps_first=True)
 CHART_FEED = Feed(tables.CHART)
-POSTING_FEED = Feed(tables.POSTINGS, DateFormat.DAY_MONTH_YEAR)
-BALANCE_FEED = Feed(tables.SNAPSHOTS, DateFormat.DAY_MONTH_YEAR_DOTTED)
+POSTING_FEED = Feed(tables.POSTINGS, DAY_MONTH_YEAR)
+BALANCE_FEED = Feed(tables.SNAPSHOTS, DAY_MONTH_YEAR_DOTTED)
 
 # In load order: directories before the facts that refer to them.
 FEEDS = (ACCOUNT_FEED, CURRENCY_FEED, RATE_FEED, CHART_FEED, POSTING_FEED, BALANCE_FEED)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ from saldora.functions.encodings import (
     without_byte_order_mark,
     without_carriage_return,
 )
-from saldora.functions.fields import header_names, null_if_missing, split_fields, unquote
-from saldora.ingest.feeds import FEEDS, FILE_KEY, LINE_KEY, SEPARATOR, Feed
-from saldora.ingest.typing_rules import typing_steps
-from saldora.operators.headers import Profiles, layout
+from saldora.functions.fields import header_names, split_fields, unquote
+from saldora.ingest.feeds import FEEDS, FILE_KEY, LINE_KEY, MISSING_FIELDS, SEPARATOR, Feed
+from saldora.ingest.typing_rules import binding, with_values
+from saldora.operators.headers import Profiles
 from saldora.operators.skew import fits_broadcast, lookup_join
 from saldora.operators.staging import materialize
 from saldora.sources.files import Files
@@ -57,57 +57,60 @@ class FeedFiles:
         """
         return cls.from_lines(_folder_lines(spark, str(folder).rstrip("/"), feeds, delivery), fallback)
 
-    def where(self, condition: Column) -> FeedFiles:
-        """The files chosen by a condition on ``delivery``, ``feed`` and ``file_no``."""
-        return FeedFiles(self.lines.where(condition), replace(self.profiles, rows=self.profiles.rows.where(condition)))
-
-    def deliveries(self) -> Iterator[Delivery]:
+    def deliveries(self) -> list[Delivery]:
         """The deliveries in the order they were sent."""
-        filled = F.collect_set(F.when(F.col("data_lines") > 0, F.col("feed")))
-        for number, feeds in sorted(self.profiles.rows.groupBy("delivery").agg(filled).collect()):
-            yield Delivery(number, self.where(F.col("delivery") == number), frozenset(feeds))
+        return [Delivery(number, self) for number in sorted({number for number, _ in self._line_counts})]
+
+    def line_count(self, feed: Feed, delivery: int | None = None) -> int:
+        """The number of a feed's data lines, in one delivery or in all."""
+        counts = self._line_counts.items()
+        return sum(lines for (number, name), lines in counts if name == feed.name and delivery in (None, number))
 
     def cells(self) -> DataFrame:
         """The files as untyped text: one row per data line and header position, missing values as null."""
-        return (
-            self._records("header")
-            .select(*LINE_KEY, "fields", F.posexplode("header").alias("index", "column_name"))
-            .withColumn("value", unquote(F.get("fields", F.col("index"))))
-            .select(
-                *LINE_KEY,
-                F.expr("index + 1 AS position"),
-                "column_name",
-                null_if_missing(F.col("value")).alias("value"),
-            )
-        )
+        named = self._records("header").select(*LINE_KEY, "fields", F.posexplode("header").alias("index", "column_name"))
+        cells = named.selectExpr(*LINE_KEY, "index + 1 AS position", "column_name", "get(fields, index) AS value")
+        field = F.col("value")
+        return cells.withColumn("value", F.when(~field.isin(*MISSING_FIELDS), unquote(field)))
 
-    def typed(self, feed: Feed) -> DataFrame:
+    def typed(self, feed: Feed, delivery: int | None = None) -> DataFrame:
         """One row per data line of a feed: its origin, its typed values and, if it is bad, the ``reason``."""
-        lines = self.where(F.col("feed") == feed.name)._records(*layout(feed.columns))
-        for step in typing_steps(feed):
-            lines = lines.withColumns(step)
-        return lines.selectExpr(*LINE_KEY, "file_name", "line_bytes", *feed.columns, "reason")
+        chosen = f"feed = '{feed.name}'" + ("" if delivery is None else f" AND delivery = {delivery}")
+        profiles = replace(self.profiles, rows=self.profiles.rows.where(chosen), line_count=self.line_count(feed, delivery))
+        lines = FeedFiles(self.lines.where(chosen), profiles)._records(*binding(feed).layout)
+        return with_values(lines, feed).selectExpr(*LINE_KEY, "file_name", "line_bytes", *feed.columns, "reason")
+
+    @cached_property
+    def _line_counts(self) -> dict[tuple[int, str | None], int]:
+        """Data lines per delivery and known feed."""
+        known_feed = F.when(F.col("feed").isin([feed.name for feed in FEEDS]), F.col("feed"))
+        counts = self.profiles.rows.groupBy("delivery", known_feed).sum("data_lines").collect()
+        return {(delivery, feed): lines for delivery, feed, lines in counts}
 
     def _records(self, *profile_columns: Column | str) -> DataFrame:
-        blank, fields = _line_reading()
+        blank, text, fields = _line_reading()
         lines = self.profiles.data_lines(self.lines, "encoding", *profile_columns)
-        return lines.where(~blank).withColumn("fields", fields)
+        return lines.where(~blank).withColumn("text", text).withColumn("fields", fields)
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One batch of feed files, and the names of the feeds for which it has data lines."""
+    """One batch of feed files."""
 
     number: int
     files: FeedFiles
-    filled_feeds: frozenset[str]
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS, number: int = 1, fallback: str = LATIN_1
     ) -> Delivery:
-        files = FeedFiles.from_folder(spark, folder, feeds, number, fallback)
-        return next(files.deliveries(), cls(number, files, frozenset()))
+        return cls(number, FeedFiles.from_folder(spark, folder, feeds, number, fallback))
+
+    def has_data(self, feed: Feed) -> bool:
+        return self.files.line_count(feed, self.number) > 0
+
+    def typed(self, feed: Feed) -> DataFrame:
+        return self.files.typed(feed, self.number)
 
 
 def decoded_lines(lines: DataFrame, fallbacks: dict[str, str]) -> DataFrame:
@@ -116,7 +119,7 @@ def decoded_lines(lines: DataFrame, fallbacks: dict[str, str]) -> DataFrame:
     For each prefix and fallback in ``fallbacks`` this adds ``<prefix>encoding`` and ``<prefix>text``.
     """
     choices = [file_encoding("line_bytes", fallback).alias(f"{prefix}encoding") for prefix, fallback in fallbacks.items()]
-    encodings = Profiles.store(lines.groupBy(*FILE_KEY).agg(*choices), FILE_KEY)
+    encodings = Profiles.store(lines.groupBy(*FILE_KEY).agg(*choices, F.expr("count(*) AS data_lines")), FILE_KEY)
     return encodings.attach(lines, *(f"{prefix}encoding" for prefix in fallbacks)).withColumns(
         {f"{prefix}text": decode(F.col("line_bytes"), F.col(f"{prefix}encoding")) for prefix in fallbacks}
     )
@@ -127,10 +130,10 @@ def _line_text(line_bytes: Column) -> Column:
 
 
 @cache
-def _line_reading() -> tuple[Column, Column]:
-    """Whether a line is blank, and its fields, given its file's ``encoding``."""
+def _line_reading() -> tuple[Column, Column, Column]:
+    """Given its file's ``encoding``: whether a line is blank, its text, and the fields of that ``text``."""
     line = F.col("line_bytes")
-    return is_blank(line, F.col("encoding") == UTF_8), split_fields(_line_text(line), SEPARATOR)
+    return is_blank(line, F.col("encoding") == UTF_8), _line_text(line), split_fields(F.col("text"), SEPARATOR)
 
 
 def _profiles(lines: DataFrame, fallback: str) -> DataFrame:

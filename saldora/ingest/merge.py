@@ -52,9 +52,9 @@ def merge_delivery(
 
 def _merge(warehouse: Warehouse, feed: Feed, delivery: Delivery) -> MergeResult:
     table = feed.table
-    if feed.name not in delivery.filled_feeds:
+    if not delivery.has_data(feed):
         return MergeResult(feed.name, 0, 0, 0, 0, 0, warehouse.read(table).count())
-    lines = CheckedLines.store(delivery.files.typed(feed))
+    lines = CheckedLines.store(delivery.typed(feed))
     bad_count = sum(warehouse.replace_partitions(QUARANTINE, lines.bad, [(feed.name, delivery.number)]).values())
     order = ["file_no", "line_no"]
     updates = keep_first(lines.good.selectExpr(*table.columns, *order), table.key, order)

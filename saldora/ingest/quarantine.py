@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.ingest.feeds import FEED_LINES, FEEDS, LINE_KEY
+from saldora.ingest.feeds import FEED_LINES, FEEDS, LINE_KEY, Feed
 from saldora.ingest.files import FeedFiles
 from saldora.model.tables import TEXT, Field, Table
 from saldora.operators.keyed import stack
@@ -48,10 +49,10 @@ def bad_lines(typed: DataFrame) -> DataFrame:
     return typed.where("reason IS NOT NULL")
 
 
-def screen_files(warehouse: Warehouse, files: FeedFiles) -> int:
+def screen_files(warehouse: Warehouse, files: FeedFiles, feeds: Sequence[Feed] = FEEDS) -> int:
     """Check files without loading them: store their bad lines in the quarantine and return how many."""
     with logged_run(warehouse, QUARANTINE, "screening of feed files") as run:
-        bad = stack(bad_lines(files.typed(feed)).selectExpr(*QUARANTINE.columns) for feed in FEEDS)
-        loads = [(feed.name, delivery.number) for delivery in files.deliveries() for feed in FEEDS]
+        bad = stack(bad_lines(files.typed(feed)).selectExpr(*QUARANTINE.columns) for feed in feeds)
+        loads = [(feed.name, delivery.number) for delivery in files.deliveries() for feed in feeds]
         run.rows = sum(warehouse.replace_partitions(QUARANTINE, bad, loads).values())
     return run.rows

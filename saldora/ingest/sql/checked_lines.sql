@@ -11,7 +11,7 @@ WITH texts AS (
     FROM feed_records AS r
     JOIN feed_columns AS c USING (feed)
     LEFT JOIN csv_feed_scan USING (delivery, feed, file_no, line_no, column_name)
-    WHERE NOT is_header
+    WHERE NOT is_header AND position IS NOT DISTINCT FROM list_position(header, c.column_name)
 ), typed AS (
     SELECT *, if(regexp_full_match(given, '-?\d+'), given, NULL) AS whole,
            if(regexp_full_match(given, '-?\d+(\.\d+)?([eE][-+]?\d+)?'), given, NULL) AS fractional,

@@ -4,42 +4,38 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from saldora.functions.fields import any_of, null_if_missing, parse_value, repair_code, unquote
-from saldora.ingest.feeds import Feed
-from saldora.operators.headers import bound_fields, computed_once
+from saldora.functions.fields import repair_code
+from saldora.ingest.feeds import MISSING_FIELDS, Feed
+from saldora.operators.headers import Binding, computed_once, too_long
 
 # A bad line gets the first of these reasons that applies.
 REASONS = ("bad_header", "extra_fields", "bad_number", "missing_required", "too_long")
 
 
 @cache
-def typing_steps(feed: Feed) -> tuple[dict[str, Column], ...]:
-    """Successive ``withColumns`` arguments that lead from ``fields`` to the feed's columns and ``reason``.
+def binding(feed: Feed) -> Binding:
+    return Binding(feed.fields, feed.date_format, MISSING_FIELDS)
+
+
+def with_values(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's columns and ``reason`` to lines that have ``fields`` and the layout of its ``binding``.
 
     An unreadable date becomes null, so it makes a line bad only where the date is required.
     """
-    texts = {name: null_if_missing(unquote(F.col(name))) for name in feed.columns}
-    texts |= {name: repair_code(texts[name], junk) for name, junk in feed.code_repairs}
-    values = {f.name: parse_value(F.col(f"{f.name}_text"), f.type, feed.date_format) for f in feed.fields}
-    return (
-        bound_fields(feed.columns),
-        {f"{name}_text": text for name, text in texts.items()},
-        values,
-        {"reason": computed_once(_reason(feed))},
-    )
+    repairs = {name: repair_code(F.col(name), junk) for name, junk in feed.code_repairs}
+    return binding(feed).read(lines).withColumns(repairs).withColumn("reason", _reason(feed))
 
 
+@cache
 def _reason(feed: Feed) -> Column:
-    numbers = [field.name for field in feed.fields if isinstance(field.type, T.NumericType)]
     applies = {
         "bad_header": F.col("bad_header"),
-        "extra_fields": F.expr("size(fields) > width"),
-        "bad_number": any_of(F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL") for name in numbers),
-        "missing_required": any_of(F.isnull(field.name) for field in feed.fields if field.required),
-        "too_long": any_of(F.length(field.name) > field.max_length for field in feed.fields if field.max_length),
+        "extra_fields": F.expr("field_count > width"),
+        "bad_number": F.col("unreadable_number"),
+        "missing_required": F.expr(" OR ".join(f"{field.name} IS NULL" for field in feed.fields if field.required)),
+        "too_long": too_long(feed.fields),
     }
-    return F.coalesce(*(F.when(applies[reason], reason) for reason in REASONS))
+    return computed_once(F.coalesce(*(F.when(applies[reason], reason) for reason in REASONS)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.dates import day_array, is_weekend, within
-from saldora.functions.money import total
+from saldora.functions.money import totals
 from saldora.marts.dimensions import accounts_on
 from saldora.marts.turnover import daily_turnover
 from saldora.model.periods import Period
@@ -67,7 +67,7 @@ def debit_series(ledger: Ledger, period: Period, classified_on: date) -> DataFra
     accounts = accounts_on(ledger, [classified_on]).select("account_rk", "ledger_account")
     grid = accounts.select("ledger_account").distinct().withColumn("on_date", F.explode(day_array(period)))
     booked = daily_turnover(ledger, period).join(accounts, "account_rk")
-    return stack([grid, booked]).groupBy("ledger_account", "on_date").agg(total("debet_amount_rub").alias("actual"))
+    return stack([grid, booked]).groupBy("ledger_account", "on_date").agg(*totals(actual="debet_amount_rub"))
 
 
 def forecast_turnover(ledger: Ledger, learning: Period, horizon: Period) -> DataFrame:

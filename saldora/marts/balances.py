@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from saldora.functions.accounts import signed_movement
 from saldora.functions.dates import day
-from saldora.functions.money import converted, money, or_zero
+from saldora.functions.money import converted, money
 from saldora.marts.dimensions import account_intervals, accounts_on
 from saldora.marts.rates import day_rates, with_rate
 from saldora.marts.turnover import daily_sums, daily_turnover
 from saldora.model.periods import Period
-from saldora.model.tables import BALANCES
+from saldora.model.tables import BALANCES, TURNOVER
 from saldora.operators.keyed import stack
 from saldora.operators.versions import on_days, with_run_start
 from saldora.sources.ledger import Ledger
@@ -63,31 +63,38 @@ def roll_forward(
     """Balance spans of a period, from the balances on its eve and its turnover rows.
 
     A span has ``account_rk``, ``valid_from``, ``valid_to``, ``char_type`` and the other account
-    ``attributes`` asked for, ``balance_out``, and the turnover and signed ``movement`` of its first day.
-    The same is done for the rouble columns if ``opening`` has them; they are never revalued.
+    ``attributes`` asked for, and ``balance_out``. It also has its first day's signed ``movement`` and the
+    columns of that day's turnover row, if there is one. Rouble balances are kept too if ``opening`` has
+    them; they add up rouble turnover and are never revalued.
 
     Balances exist only while a version is in force and carry over from one day to the next only. So an
     account that opens later or returns from a gap starts at 0, and turnover in the gap is not booked.
     """
     suffixes = [suffix for suffix in ("", "_rub") if f"balance_out{suffix}" in opening.columns]
-    sums = [f"{side}_amount{suffix}" for suffix in suffixes for side in ("debet", "credit")]
     attributes = list(dict.fromkeys(["char_type", *attributes]))
-    versions = with_run_start(account_intervals(ledger, attributes, period), "account_rk")
+    booked = [name for name in turnover.columns if name not in TURNOVER.key]
+    # All that happens to an account is sorted into one sequence, which takes one shuffle and no join.
     events = stack(
         [
-            versions.select(
+            with_run_start(account_intervals(ledger, attributes, period), "account_rk").selectExpr(
                 "account_rk",
                 "valid_from",
-                F.lit(_VERSION_STARTS).alias("event"),
-                F.struct("valid_to", "run_start", *attributes).alias("version"),
+                f"{_VERSION_STARTS} AS event",
+                f"struct(valid_to, run_start, {', '.join(attributes)}) AS version",
             ),
-            opening.select(
+            opening.selectExpr(
                 "account_rk",
-                day(period.first).alias("valid_from"),
-                F.lit(_BALANCE_OPENS).alias("event"),
-                *(F.col(f"balance_out{suffix}").alias(f"opening{suffix}") for suffix in suffixes),
+                f"DATE '{period.first}' AS valid_from",
+                f"{_BALANCE_OPENS} AS event",
+                *(f"balance_out{suffix} AS amount{suffix}" for suffix in suffixes),
+            ),
+            turnover.selectExpr(
+                "account_rk",
+                "on_date AS valid_from",
+                f"{_TURNOVER_BOOKS} AS event",
+                *(f"debet_amount{suffix} - credit_amount{suffix} AS amount{suffix}" for suffix in suffixes),
+                *booked,
             ),
-            turnover.selectExpr("account_rk", "on_date AS valid_from", f"{_TURNOVER_BOOKS} AS event", *sums),
         ]
     )
 
@@ -95,37 +102,28 @@ def roll_forward(
     latest_version = F.last("version", ignorenulls=True).over(by_account.rowsBetween(Window.unboundedPreceding, 0))
     covered = (
         events.withColumns({"version": latest_version, "next_event": F.lead("valid_from").over(by_account)})
-        .select("*", "version.*")
+        .selectExpr("*", "version.*")
         .where("valid_from <= valid_to")
-        .withColumns(
-            {
-                f"movement{suffix}": signed_movement(F.expr(f"debet_amount{suffix} - credit_amount{suffix}"))
-                for suffix in suffixes
-            }
-        )
     )
 
     run_so_far = by_account.partitionBy("account_rk", "run_start").rowsBetween(Window.unboundedPreceding, 0)
-    balances = [
-        money(F.sum(F.coalesce(f"opening{suffix}", f"movement{suffix}")).over(run_so_far)).alias(f"balance_out{suffix}")
-        for suffix in suffixes
-    ]
+    results = {}
+    for suffix in suffixes:
+        movement = signed_movement(f"if(event = {_TURNOVER_BOOKS}, amount{suffix}, NULL)")
+        step = F.coalesce(money(f"if(event = {_BALANCE_OPENS}, amount{suffix}, NULL)"), movement)
+        results |= {f"balance_out{suffix}": money(F.sum(step).over(run_so_far)), f"movement{suffix}": movement}
     # Of several events on one day only the last is left with a span that is not empty.
-    return covered.select(
-        "account_rk",
-        "valid_from",
-        F.least("valid_to", F.date_sub("next_event", 1)).alias("valid_to"),
-        *attributes,
-        *balances,
-        *(f"movement{suffix}" for suffix in suffixes),
-        *(or_zero(name).alias(name) for name in sums),
-    ).where("valid_from <= valid_to")
+    return (
+        covered.withColumns({**results, "valid_to": F.expr("least(valid_to, date_sub(next_event, 1))")})
+        .where("valid_from <= valid_to")
+        .selectExpr("account_rk", "valid_from", "valid_to", *attributes, *results, *booked)
+    )
 
 
 def balance_spans(ledger: Ledger, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
     """Spans in both currencies, straight from the postings and the snapshot on the period's eve."""
     opening = opening_balances(ledger, period.eve)
-    return roll_forward(ledger, opening, daily_turnover(ledger, period), period, attributes)
+    return roll_forward(ledger, opening, daily_turnover(ledger, period).drop("rate"), period, attributes)
 
 
 def own_currency_spans(ledger: Ledger, period: Period, attributes: Sequence[str] = ()) -> DataFrame:

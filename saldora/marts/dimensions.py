@@ -90,7 +90,7 @@ def chart_on(ledger: Ledger, days: Iterable[date]) -> DataFrame:
 
     Taking exactly one keeps a ledger account with several versions from counting its accounts twice.
     """
-    in_force = CHART_VERSIONS.valid_on(F.col("on_date"))
+    in_force = CHART_VERSIONS.valid_on("on_date")
     best_first = Window.partitionBy("ledger_account", "on_date").orderBy(in_force.desc(), F.desc("start_date"))
     return (
         ledger.chart.withColumn("on_date", F.explode(day_array(days)))

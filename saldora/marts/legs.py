@@ -13,6 +13,9 @@ from saldora.sources.ledger import Ledger
 
 CREDIT, DEBIT = "credit", "debet"
 
+# A leg's amount as debit less credit.
+NET_DEBIT = "if(is_debit, amount, -amount)"
+
 
 def posting_legs(postings: DataFrame, *carried: str) -> DataFrame:
     """Two rows per posting, from one scan: ``is_debit``, ``account_rk``, ``other_account_rk``, ``amount``."""
@@ -30,11 +33,6 @@ def side_name() -> Column:
     return F.when(F.col("is_debit"), DEBIT).otherwise(CREDIT)
 
 
-def signed_amount() -> Column:
-    """What a leg does to its account's balance."""
-    return signed_movement(F.expr("if(is_debit, amount, -amount)"))
-
-
 def with_rouble_value(legs: DataFrame, ledger: Ledger, prefix: str = "") -> DataFrame:
     """Add ``rate`` and ``amount_rub`` for ``amount`` in ``currency_rk``, all four names with the prefix."""
     rated = with_rate(legs.withColumnRenamed(f"{prefix}currency_rk", "currency_rk"), day_rates(ledger), "oper_date")
@@ -54,5 +52,5 @@ def journal(ledger: Ledger) -> DataFrame:
         "currency_rk",
         "rate",
         "amount_rub",
-        F.when(F.isnotnull("amount"), signed_amount()).alias("signed_amount"),
+        F.when(F.isnotnull("amount"), signed_movement(NET_DEBIT)).alias("signed_amount"),
     )

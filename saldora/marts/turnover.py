@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldora.functions.dates import among
-from saldora.functions.money import converted, total
+from saldora.functions.money import converted, totals
 from saldora.marts.dimensions import with_account
 from saldora.marts.legs import posting_legs
 from saldora.marts.rates import RateMatch, day_rates, with_rate
@@ -22,15 +22,15 @@ from saldora.sources.ledger import Ledger
 
 
 def daily_sums(postings: DataFrame, days: Collection[date] | None = None) -> DataFrame:
-    """Credit and debit sums in the account's currency, for each account and day with a posting."""
+    """Credit and debit sums in the account's currency, and ``legs``, for each account and day with a posting."""
     if days is not None:
         postings = postings.where(among("oper_date", days))
     return (
         posting_legs(postings)
-        .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
+        .groupBy(F.expr("oper_date AS on_date"), "account_rk")
         .agg(
-            total(F.expr("if(is_debit, NULL, amount)")).alias("credit_amount"),
-            total(F.expr("if(is_debit, amount, NULL)")).alias("debet_amount"),
+            F.expr("count(*) AS legs"),
+            *totals(credit_amount="if(is_debit, NULL, amount)", debet_amount="if(is_debit, amount, NULL)"),
         )
     )
 

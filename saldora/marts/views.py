@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from saldora.marts.balances import balance_spans, daily_balances, opening_balances
+from saldora.functions.dates import among
+from saldora.marts.balances import daily_balances, opening_balances, roll_forward
 from saldora.marts.turnover import daily_turnover
 from saldora.model.periods import Period
 from saldora.model.tables import BALANCES, TURNOVER
@@ -42,10 +44,13 @@ class ComputedMarts:
     period: Period
 
     def turnover(self, days: Collection[date]) -> DataFrame:
-        return daily_turnover(self.ledger, [day for day in days if day in self.period]).select(TURNOVER.columns)
+        return self._turnover.where(among("on_date", days))
 
     def balances(self, days: Collection[date]) -> DataFrame:
-        balances = daily_balances(balance_spans(self.ledger, self.period), days)
-        if self.period.eve not in days:
-            return balances
-        return balances.unionByName(opening_balances(self.ledger, self.period.eve))
+        opening = opening_balances(self.ledger, self.period.eve)
+        balances = daily_balances(roll_forward(self.ledger, opening, self._turnover, self.period), days)
+        return balances.unionByName(opening) if self.period.eve in days else balances
+
+    @cached_property
+    def _turnover(self) -> DataFrame:
+        return daily_turnover(self.ledger, self.period).drop("rate")

@@ -6,57 +6,105 @@ every task read its lines alone, so a long file is never gathered in one place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldora.operators.skew import broadcast_rows, lookup_join
+from saldora.functions.fields import DateFormat, parse_date, parse_number, unquote
+from saldora.model.tables import DATE, TEXT, Field
+from saldora.operators.skew import broadcast_rows, lookup_join, spread_if_compact
 from saldora.operators.staging import materialize_measuring
 
+_QUOTED_EMPTY = '""'
+
 
 @dataclass(frozen=True)
 class Profiles:
-    """One stored row per file, with ``header_no`` and the ``header`` as an array of names."""
+    """One stored row per file, with its number of ``data_lines`` and whatever else was learned about it."""
 
     rows: DataFrame
     file_key: Sequence[str]
     small: bool
+    line_count: int
 
     @classmethod
     def store(cls, rows: DataFrame, file_key: Sequence[str]) -> Profiles:
-        # Headers have no length limit, so each counts as one row per hundred characters.
-        weight = F.sum(F.length(F.to_json(F.struct("*"))) / 100 + 1)
-        stored, measured = materialize_measuring(rows, weight=weight)
-        return cls(stored, file_key, (measured["weight"] or 0) <= broadcast_rows(rows.sparkSession))
+        # Headers have no length limit, so a profile counts as one more row per hundred characters.
+        weight = F.expr("coalesce(sum(1 + length(to_json(struct(*))) / 100), 0)")
+        stored, measured = materialize_measuring(rows, weight=weight, lines=F.expr("coalesce(sum(data_lines), 0)"))
+        return cls(stored, file_key, measured["weight"] <= broadcast_rows(rows.sparkSession), measured["lines"])
 
     def attach(self, lines: DataFrame, *columns: Column | str) -> DataFrame:
         """Add columns of its file's profile to every line."""
         return lookup_join(lines, self.rows.select(*self.file_key, *columns), self.file_key, "inner", small=self.small)
 
     def data_lines(self, lines: DataFrame, *columns: Column | str) -> DataFrame:
-        """``attach`` for the lines below the header."""
-        return self.attach(lines, "header_no", *columns).where("line_no > header_no")
-
-
-def layout(names: Sequence[str]) -> list[Column]:
-    """What a ``header`` means for a table with these columns.
-
-    ``width`` is its number of fields, ``bad_header`` tells whether a name is unknown or repeated, and
-    ``<name>_at`` is the position of each column, null if the file lacks it.
-    """
-    listed = ", ".join(f"'{name}'" for name in names)
-    return [
-        F.expr("size(header) AS width"),
-        F.expr(f"size(array_intersect(header, array({listed}))) < size(header) AS bad_header"),
-        *(F.expr(f"nullif(int(array_position(header, '{name}')), 0) AS {name}_at") for name in names),
-    ]
+        """``attach`` for the lines below ``header_no``, ready to be parsed by all cores."""
+        return self.attach(spread_if_compact(lines, self.line_count), "header_no", *columns).where("line_no > header_no")
 
 
-def bound_fields(names: Sequence[str]) -> dict[str, Column]:
-    """Each column's element of the array ``fields``; null if the file lacks it or the line is too short."""
-    return {name: F.try_element_at("fields", f"{name}_at") for name in names}
+@dataclass(frozen=True)
+class Binding:
+    """Reads the ``fields`` of lines as declared columns. Fields listed in ``missing`` stand for null."""
+
+    columns: Sequence[Field]
+    date_format: DateFormat
+    missing: Sequence[str]
+
+    @cached_property
+    def layout(self) -> list[Column]:
+        """What a file's ``header`` means for these columns.
+
+        ``width`` is its number of fields, ``bad_header`` tells whether a name is unknown or repeated, and
+        ``positions`` holds the place of each column, from 0, or -1 if the file lacks it.
+        """
+        names = f"array({', '.join(repr(column.name) for column in self.columns)})"
+        return [
+            F.expr("size(header) AS width"),
+            F.expr(f"size(array_intersect(header, {names})) < size(header) AS bad_header"),
+            F.expr(f"transform({names}, name -> int(array_position(header, name)) - 1) AS positions"),
+        ]
+
+    def read(self, lines: DataFrame) -> DataFrame:
+        """Add the typed columns and ``field_count`` to lines that have ``fields`` and their file's ``layout``.
+
+        A column is null if the file lacks it, the line is too short, or the field is missing or cannot be
+        read. The last case also sets ``unreadable_number`` or ``unreadable_date``.
+        """
+        picked = (f"get(fields, positions[{i}]) AS {column.name}_field" for i, column in enumerate(self.columns))
+        return lines.selectExpr("*", *picked).withColumns(self._values).withColumns(self._faults)
+
+    @cached_property
+    def _values(self) -> dict[str, Column]:
+        # The lambda keeps this projection out of whole-stage code generation. There all its parsing would form
+        # one method, too long for the JVM to compile and three times slower; here it is split into short ones.
+        field_count = F.expr("transform(array(size(fields)), size -> size)[0]")
+        return {"field_count": field_count} | {column.name: self._value(column) for column in self.columns}
+
+    def _value(self, column: Field) -> Column:
+        field = F.col(f"{column.name}_field")
+        if column.type == TEXT:
+            return F.when(F.expr(_is_none_of(column, self.missing)), unquote(field))
+        return parse_date(field, self.date_format) if column.type == DATE else parse_number(field, column.type)
+
+    @cached_property
+    def _faults(self) -> dict[str, Column]:
+        def any_lost(columns: Iterable[Field]) -> Column:
+            lost = (f"{c.name} IS NULL AND {_is_none_of(c, [*self.missing, _QUOTED_EMPTY])}" for c in columns)
+            return F.expr(f"({' OR '.join(['false', *lost])}) IS TRUE")
+
+        return {
+            "unreadable_number": any_lost(column for column in self.columns if column.type not in (TEXT, DATE)),
+            "unreadable_date": any_lost(column for column in self.columns if column.type == DATE),
+        }
+
+
+def too_long(columns: Sequence[Field]) -> Column:
+    """Whether any text exceeds its declared length, counted in code points."""
+    return F.expr(" OR ".join(["false", *(f"length({c.name}) > {c.max_length}" for c in columns if c.max_length)]))
 
 
 def computed_once(value: Column) -> Column:
@@ -66,3 +114,7 @@ def computed_once(value: Column) -> Column:
     split and parse a line once per use of a field. It does not push filters through a generator.
     """
     return F.explode(F.array(value))
+
+
+def _is_none_of(column: Field, fields: Sequence[str]) -> str:
+    return f"{column.name}_field NOT IN ({', '.join(map(repr, fields))})"

@@ -1,59 +1,53 @@
-"""Running totals over groups that are too large for one task."""
+"""Running totals over groups that may be too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from saldora.operators.skew import join_on
 from saldora.operators.staging import materialize
 
 
-class Restarting(NamedTuple):
-    """A value whose total starts again whenever the column ``at``, which rises with the order, changes."""
+def with_window_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """Add, for each of ``totals``, the sum over the group's rows up to and including the current one.
 
-    value: Column
-    at: str
+    Rows go ascending by ``order``, nulls first; fully tied rows follow each other in some order. Every
+    group is sorted by one task, so this is for groups that are known to be small.
+    """
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
 
 
-def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **totals: Column | Restarting
-) -> DataFrame:
-    """Add, for each of ``totals``, the sum over the group's rows up to and including the current one.
+def with_running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """``with_window_totals`` for groups of any size. ``group`` may be empty; its columns must not be null.
 
-    The result equals a ``sum`` window ordered ascending by ``order``, nulls first, but no task sees a whole
-    group. Rows are cut into ordered slices of even size, each slice is summed on its own, and a group that
-    continues from earlier slices gets their sum added. Fully tied rows follow each other in some order.
-    ``group`` may be empty; its columns and the summed values must not be null.
+    Rows are cut into ordered slices of even size, each slice is summed on its own, and a group that
+    continues from earlier slices gets their sum added.
     """
-    # Range boundaries come from a sample, so the slices are stored to be the same in every pass over them.
+    # Range boundaries come from a sample, so the slices are stored to be the same in both passes over them.
     # The source partition breaks ties, which lets a boundary fall among identical rows.
     sliced = materialize(
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*group, *order, "_source")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
-    result = sliced
-    for name, summand in totals.items():
-        value, keys = (summand.value, [*group, summand.at]) if isinstance(summand, Restarting) else (summand, group)
-        in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        result = result.withColumn(name, F.sum(value).over(in_slice))
-        # Only the first group of a slice can continue an earlier one, so this has at most a row per slice.
-        carried = F.broadcast(_carried_in(sliced, keys, value, result.schema[name].dataType))
-        result = join_on(result, carried, [*keys, "_slice"])
-        result = result.withColumn(name, F.expr(f"coalesce({name} + _carried, {name})")).drop("_carried")
-    return result.drop("_slice")
-
-
-def _carried_in(sliced: DataFrame, keys: Sequence[str], value: Column, sum_type: T.DataType) -> DataFrame:
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = [*group, "_slice"]
+    local = with_window_totals(sliced, in_slice, order, **totals)
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = {f"_carried_{name}": F.sum(name).over(earlier_slices).cast(local.schema[name].dataType) for name in totals}
+    continued = (
+        sliced.groupBy(*in_slice)
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .withColumns(carried)
+        .dropna("all", subset=list(carried))
+        .drop(*totals)
+    )
+    # Only the first group of a slice can continue an earlier one, so at most a row per slice is broadcast.
     return (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(value).alias("_sum"))
-        .select(*keys, "_slice", F.sum("_sum").over(earlier_slices).cast(sum_type).alias("_carried"))
-        .dropna(subset="_carried")
+        join_on(local, F.broadcast(continued), in_slice)
+        .withColumns({name: F.expr(f"coalesce({name} + _carried_{name}, {name}, _carried_{name})") for name in totals})
+        .drop("_slice", *carried)
     )

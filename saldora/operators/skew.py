@@ -14,6 +14,7 @@ SLICE_ROWS_SETTING = "spark.saldora.sliceRows"
 
 # Only the heaviest keys are split. Any other key then holds less than this fraction of the rows.
 _MOST_HOT_KEYS = 10_000
+_LEAST_ROWS_PER_TASK = 10_000
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -88,5 +89,13 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     return spread.withColumn(name, F.explode(numbers)).drop("_chunk", first, last)
 
 
+def spread_if_compact(rows: DataFrame, row_count: int) -> DataFrame:
+    """Deal out rows that are costly to process but so few that their scan would leave most cores idle."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, row_count // _LEAST_ROWS_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and row_count < cores * slice_rows(spark) else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

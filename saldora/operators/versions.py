@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 from saldora.functions.dates import day, day_array
 from saldora.model.periods import Period
 
+# Starts with a version's own days and lets each enclosing version add the days that are still uncovered.
+_GOVERNED_INTERVALS = """
+    aggregate(
+        reverse(enclosing),
+        array(struct(valid_from, least(valid_to, governs_until) AS valid_to, version)),
+        (done, older) -> if(
+            element_at(done, -1).valid_to >= least(older.valid_to, governs_until),
+            done,
+            done || array(struct(
+                element_at(done, -1).valid_to + 1 AS valid_from,
+                least(older.valid_to, governs_until) AS valid_to,
+                older.version AS version))))
+"""
+
 
 @dataclass(frozen=True)
 class Versioning:
@@ -27,14 +41,11 @@ class Versioning:
     end: str = "data_actual_end_date"
 
     @property
-    def last_day(self) -> Column:
-        return F.coalesce(self.end, day(date.max))
-
-    def valid_on(self, when: Column) -> Column:
-        return when.between(F.col(self.start), self.last_day)
+    def last_day(self) -> str:
+        return f"coalesce({self.end}, DATE '{date.max}')"
 
-    def touches(self, period: Period) -> Column:
-        return (F.col(self.start) <= day(period.last)) & (self.last_day >= day(period.first))
+    def valid_on(self, when: str) -> Column:
+        return F.expr(f"{when} BETWEEN {self.start} AND {self.last_day}")
 
 
 def in_force_on(versions: DataFrame, versioning: Versioning, days: Iterable[date]) -> DataFrame:
@@ -42,7 +53,7 @@ def in_force_on(versions: DataFrame, versioning: Versioning, days: Iterable[date
     latest_first = Window.partitionBy(versioning.key, "on_date").orderBy(F.desc(versioning.start))
     return (
         versions.withColumn("on_date", F.explode(day_array(days)))
-        .where(versioning.valid_on(F.col("on_date")))
+        .where(versioning.valid_on("on_date"))
         .withColumn("_rank", F.row_number().over(latest_first))
         .where("_rank = 1")
         .drop("_rank")
@@ -58,43 +69,33 @@ def timeline(
     Each version governs the days up to the next start. If it ends before that, the earlier versions
     that enclose it take over again, newest first.
     """
-    key, start, end = versioning.key, F.col(versioning.start), versioning.last_day
-    versions = versions.where(start <= end)
+    stated = versions.selectExpr(
+        versioning.key,
+        f"{versioning.start} AS valid_from",
+        f"{versioning.last_day} AS valid_to",
+        f"struct({', '.join(attributes)}) AS version",
+    ).where("valid_from <= valid_to")
     if period is not None:
-        versions = versions.where(versioning.touches(period))
-    by_start = Window.partitionBy(key).orderBy("valid_from")
-    version = F.struct("valid_from", "valid_to", *attributes)
-    stacked = (
-        versions.select(key, start.alias("valid_from"), end.alias("valid_to"), *attributes)
-        .withColumns(
+        stated = stated.where(f"valid_from <= DATE '{period.last}' AND valid_to >= DATE '{period.first}'")
+    by_start = Window.partitionBy(versioning.key).orderBy("valid_from")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    intervals = (
+        stated.withColumns(
             {
-                "_until": F.date_sub(F.lead("valid_from").over(by_start), 1),
-                "_encloses_next": F.col("valid_to") > F.lead("valid_to").over(by_start),
+                "governs_until": F.expr("lead(valid_from - 1)").over(by_start),
+                "next_end": F.lead("valid_to").over(by_start),
             }
         )
-        .withColumn(
-            "_enclosing",
-            F.collect_list(F.when(F.col("_encloses_next"), version)).over(
-                by_start.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
+        .withColumn("enclosing", F.expr("collect_list(if(valid_to > next_end, (valid_to, version), NULL))").over(earlier))
+        .selectExpr(versioning.key, f"inline({_GOVERNED_INTERVALS})")
+        .selectExpr(versioning.key, "valid_from", "valid_to", "version.*")
     )
-
-    def cut_at_next_start(interval: Column) -> Column:
-        return interval.withField("valid_to", F.least(interval["valid_to"], "_until"))
-
-    def resume(intervals: Column, outer: Column) -> Column:
-        rest = cut_at_next_start(outer).withField("valid_from", F.date_add(F.element_at(intervals, -1)["valid_to"], 1))
-        return F.when(rest["valid_from"] <= rest["valid_to"], F.array_append(intervals, rest)).otherwise(intervals)
-
-    own = F.array(cut_at_next_start(version)).cast(stacked.schema["_enclosing"].dataType.simpleString())
-    intervals = stacked.select(key, F.inline(F.aggregate(F.reverse("_enclosing"), own, resume)))
     return intervals if period is None else clip(intervals, period)
 
 
 def covers(when: str) -> Column:
     """Join condition: the date column lies inside the interval."""
-    return F.col(when).between(F.col("valid_from"), F.col("valid_to"))
+    return F.expr(f"{when} BETWEEN valid_from AND valid_to")
 
 
 def clip(intervals: DataFrame, period: Period) -> DataFrame:
@@ -117,10 +118,10 @@ def on_days(intervals: DataFrame, days: Iterable[date]) -> DataFrame:
 def with_run_start(intervals: DataFrame, key: str, same: Sequence[str] = ()) -> DataFrame:
     """Add ``run_start``: the first day of the entity's unbroken chain of intervals that agree in ``same``."""
     by_start = Window.partitionBy(key).orderBy("valid_from")
-    follower = F.struct(F.date_add("valid_to", 1).alias("valid_from"), *same)
-    continues = F.lag(follower).over(by_start).eqNullSafe(F.struct("valid_from", *same))
-    marked = intervals.withColumn("run_start", F.when(~continues, F.col("valid_from")))
-    return marked.withColumn("run_start", F.max("run_start").over(by_start))
+    follower = F.struct(F.expr("valid_to + 1 AS valid_from"), *same)
+    marked = intervals.withColumn("_continues", F.lag(follower).over(by_start) == F.struct("valid_from", *same))
+    run_start = F.expr("max(if(_continues, NULL, valid_from))").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    return marked.withColumn("run_start", run_start).drop("_continues")
 
 
 def merge_adjacent(intervals: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -135,7 +136,7 @@ def merge_adjacent(intervals: DataFrame, key: str, attributes: Sequence[str]) ->
 
 def interval_faults(versions: DataFrame, versioning: Versioning) -> DataFrame:
     """Versions that end before they start, overlap earlier ones or follow a gap, with the days concerned."""
-    start, end = F.col(versioning.start), versioning.last_day
+    start, end = F.col(versioning.start), F.expr(versioning.last_day)
     earlier = Window.partitionBy(versioning.key).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
     covered_to = F.col("_covered_to")
 

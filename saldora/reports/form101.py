@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from saldora.functions.accounts import ROUBLE_CODES, is_rouble
 from saldora.functions.dates import day
-from saldora.functions.money import money, or_zero, total
+from saldora.functions.money import money, or_zero, totals
 from saldora.marts.dimensions import account_versions, chart_on
 from saldora.marts.views import Marts
 from saldora.model.periods import Period
@@ -65,9 +65,7 @@ def account_sheet(ledger: Ledger, marts: Marts, periods: Collection[Period], inc
             ),
         ]
     )
-    amounts = entries.groupBy(*PERIOD, "account_rk").agg(
-        *(total(measure).alias(measure) for measure in MEASURES), F.count("on_date").alias("turnover_days")
-    )
+    amounts = entries.groupBy(*PERIOD, "account_rk").agg(*totals(*MEASURES), F.expr("count(on_date) AS turnover_days"))
     sheet = _reported_accounts(ledger, periods, include_closed).join(amounts, [*PERIOD, "account_rk"], "left")
     return sheet.withColumns({name: or_zero(name) for name in (*MEASURES, "turnover_days")})
 
@@ -77,30 +75,31 @@ def trial_balance(
 ) -> DataFrame:
     """Form 101 for any number of periods in one pass. Accounts that are not in the chart drop out."""
     sheet = account_sheet(ledger, marts, periods, options.include_closed)
-    extras = {}
+    extras = []
     if options.balance_fanout:
-        extra_copies = F.greatest(F.col("turnover_days") - 1, F.lit(0)).cast("int")
         sheet = sheet.withColumns(
-            {f"excess_{end}": money(F.col(f"balance_{end}") * extra_copies) for end in ("in", "out")}
+            {f"excess_{end}": money(f"balance_{end} * int(greatest(turnover_days - 1, 0))") for end in ("in", "out")}
         ).withColumns({f"balance_{end}": F.expr(f"balance_{end} + excess_{end}") for end in ("in", "out")})
-        extras |= {"excess_in": total("excess_in"), "excess_out": total("excess_out")}
+        extras += totals("excess_in", "excess_out")
     if options.include_closed:
-        extras["closed_accounts"] = F.count_if("closed")
-    rows = sheet.groupBy(*FORM101.key).agg(
-        *currency_split(MEASURES, options.rouble_codes), *(value.alias(name) for name, value in extras.items())
-    )
-    return with_chart(rows, ledger, periods, ["chapter"]).select(*FORM101.columns, *extras)
-
-
-def currency_split(measures: Sequence[str], rouble_codes: Sequence[str] = ROUBLE_CODES) -> list[Column]:
-    """Aggregates of each measure over rouble accounts (``_rub``), foreign ones (``_val``) and all (``_total``)."""
-    rouble = is_rouble(codes=rouble_codes)
-    parts = {"rub": rouble, "val": ~rouble, "total": F.lit(True)}
-    return [
-        total(F.when(belongs, F.col(measure))).alias(f"{measure}_{part}")
-        for measure in measures
-        for part, belongs in parts.items()
-    ]
+        extras.append(F.count_if("closed").alias("closed_accounts"))
+    rows = split_by_currency(sheet, FORM101.key, MEASURES, *extras, rouble_codes=options.rouble_codes)
+    columns = dict.fromkeys([*FORM101.columns, *rows.columns])
+    return with_chart(rows, ledger, periods, ["chapter"]).selectExpr(*columns)
+
+
+def split_by_currency(
+    accounts: DataFrame,
+    group: Sequence[str],
+    measures: Sequence[str],
+    *other_aggregates: Column,
+    rouble_codes: Sequence[str] = ROUBLE_CODES,
+) -> DataFrame:
+    """Sum each measure over a group's rouble accounts (``_rub``), foreign ones (``_val``) and all (``_total``)."""
+    parts = {"rub": "if(is_rouble, {}, NULL)", "val": "if(is_rouble, NULL, {})", "total": "{}"}
+    sums = {f"{measure}_{part}": amount.format(measure) for measure in measures for part, amount in parts.items()}
+    classified = accounts.withColumn("is_rouble", is_rouble(codes=rouble_codes))
+    return classified.groupBy(*group).agg(*totals(**sums), *other_aggregates)
 
 
 def with_chart(rows: DataFrame, ledger: Ledger, periods: Collection[Period], attributes: Sequence[str]) -> DataFrame:
@@ -118,8 +117,8 @@ def in_ledger_order(report: DataFrame) -> DataFrame:
 
 
 def _per_period(rows: DataFrame, periods: Collection[Period]) -> DataFrame:
-    bounds = [F.struct(day(p.first).alias("from_date"), day(p.last).alias("to_date")) for p in sorted(set(periods))]
-    return rows.select("*", F.inline(F.array(*bounds)))
+    bounds = (f"struct(DATE '{p.first}' AS from_date, DATE '{p.last}' AS to_date)" for p in sorted(set(periods)))
+    return rows.selectExpr("*", f"inline(array({', '.join(bounds)}))")
 
 
 def _reported_accounts(ledger: Ledger, periods: Collection[Period], include_closed: bool) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.accounts import ledger_or_unknown
 from saldora.functions.dates import month_of
-from saldora.functions.money import money, total
+from saldora.functions.money import totals
 from saldora.marts.balances import balance_spans
 from saldora.marts.dimensions import charted_ledgers, with_leg_account
 from saldora.marts.legs import with_rouble_value
@@ -29,21 +29,19 @@ def trial_balance_by_day(ledger: Ledger, period: Period) -> DataFrame:
         balance_spans(ledger, period, ["ledger_account"])
         .withColumnRenamed("char_type", "characteristic")
         .groupBy(*row, "valid_from", "valid_to")
-        .agg(F.count("*").alias("accounts"), *(F.sum(name).alias(name) for name in amounts))
+        .agg(F.count("*").alias("accounts"), *totals(*amounts))
     )
-
-    def booked(name: str) -> Column:
-        return total(F.expr(f"if(on_date = valid_from, {name}, NULL)"))
-
     days = (
         spans.withColumn("on_date", F.explode(F.sequence("valid_from", "valid_to")))
         .groupBy("on_date", *row)
         .agg(
             F.sum("accounts").alias("accounts"),
-            money(total("balance_out_rub") - booked("movement_rub")).alias("balance_in_total"),
-            booked("debet_amount_rub").alias("turn_deb_total"),
-            booked("credit_amount_rub").alias("turn_cre_total"),
-            total("balance_out_rub").alias("balance_out_total"),
+            *totals(
+                balance_in_total="balance_out_rub - if(on_date = valid_from, movement_rub, 0)",
+                turn_deb_total="if(on_date = valid_from, debet_amount_rub, 0)",
+                turn_cre_total="if(on_date = valid_from, credit_amount_rub, 0)",
+                balance_out_total="balance_out_rub",
+            ),
         )
     )
     return days.join(charted_ledgers(ledger), "ledger_account").select(days.columns)
@@ -59,7 +57,7 @@ def correspondence(ledger: Ledger) -> DataFrame:
     return postings.groupBy(
         month_of("oper_date").alias("month"),
         *(ledger_or_unknown(f"{side}ledger_account").alias(f"{side}ledger") for side in sides),
-    ).agg(F.count("*").alias("postings"), *(total(f"{side}amount_rub").alias(f"{side}rub") for side in sides))
+    ).agg(F.count("*").alias("postings"), *totals(debet_rub="debet_amount_rub", credit_rub="credit_amount_rub"))
 
 
 def largest_balances(ledger: Ledger, period: Period, top: int = 10) -> DataFrame:

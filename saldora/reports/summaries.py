@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.dates import day
-from saldora.functions.money import total
+from saldora.functions.money import totals
 from saldora.model.periods import Period
 from saldora.model.tables import REPORT_TOTALS
 from saldora.reports.form101 import PERIOD, in_ledger_order, of_period, with_chart
@@ -44,5 +44,5 @@ def hierarchy_rollup(report: DataFrame, ledger: Ledger, period: Period) -> DataF
     return (
         placed.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(CHART_LEVELS)))))
         .groupBy("level", F.array_join(F.slice(steps, 1, "level"), "/").alias("path"), "characteristic")
-        .agg(F.count("*").alias("report_rows"), *(total(name).alias(name) for name in REPORT_TOTALS))
+        .agg(F.count("*").alias("report_rows"), *totals(*REPORT_TOTALS))
     )

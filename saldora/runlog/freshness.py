@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldora.functions.fields import DateFormat, parse_date
 from saldora.marts.legs import posting_legs
 from saldora.model.tables import TURNOVER
 from saldora.runlog.recorder import COMPUTED_FOR, SUCCESS
@@ -33,11 +32,10 @@ def stale_dates(postings: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _last_turnover_runs(events: DataFrame) -> DataFrame:
-    run_date = parse_date(F.substr("message", F.lit(len(COMPUTED_FOR) + 1)), DateFormat.ISO_PADDED)
+    run_date = F.regexp_extract("message", rf"^{COMPUTED_FOR}(\d{{4}}-\d\d-\d\d)\z", 1).try_cast("date")
     return (
         events.where(F.col("status") == SUCCESS)
         .where(F.col("table_name").rlike(rf"(?i)^\Q{TURNOVER.qualified_name}\E\z"))
-        .where(F.col("message").startswith(COMPUTED_FOR))
         .groupBy(run_date.alias("oper_date"))
         .agg(F.max("logged_at").alias("last_run_at"))
     )

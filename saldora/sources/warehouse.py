@@ -89,7 +89,7 @@ class Warehouse:
         """Write the next contents of a table, measuring aggregate ``metrics`` of ``rows`` in the same pass."""
         release = self.release(table).number + 1
         folder = self._folder(table, release)
-        measured = _overwrite(table, rows, folder, "static", row_count=F.count("*"), **metrics)
+        measured = _overwrite(table, _clustered(table, rows), folder, "static", row_count=F.count("*"), **metrics)
         return Staged(table, release, self._read_folder(table, folder), measured.pop("row_count"), measured)
 
     def publish(self, staged: Staged, label: str | None = None) -> None:
@@ -108,24 +108,23 @@ class Warehouse:
 
         A partition that gets no rows is cleared. A row for any other partition fails the write.
         """
-        folders = {partition: _partition_folder(table, partition) for partition in partitions}
-        if not folders:
+        labels = {partition: "/".join(map(str, partition)) for partition in partitions}
+        if not labels:
             return {}
-        folder_of_row = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in table.partition_by))
-        unexpected = F.raise_error(F.concat(F.lit(f"{table.name} was given a row for "), folder_of_row))
-        listed = ", ".join(f"'{folder}'" for folder in folders.values())
-        checked = rows.withColumn("_folder", folder_of_row).where(
-            F.when(F.expr(f"_folder IN ({listed})"), True).otherwise(unexpected)
-        )
+        columns = ", ".join(table.partition_by)
+        label_of_row = columns if len(table.partition_by) == 1 else f"concat_ws('/', {columns})"
+        unexpected = f"raise_error(concat('{table.name} was given a row for ', {label_of_row}))"
+        rows = rows.where(f"if({label_of_row} IN ({', '.join(map(repr, labels.values()))}), true, {unexpected})")
         # The frequent-items sketch is exact here, because it has room for every partition.
-        counts = F.expr(f"approx_top_k(_folder, {len(folders)}, {len(folders) + 8})")
+        counts = F.expr(f"approx_top_k({label_of_row}, {len(labels)}, {len(labels) + 8})")
         location = self.location(table)
-        written = dict(_overwrite(table, checked, location, "dynamic", counts=counts)["counts"])
-        for folder in folders.values():
-            if folder not in written and self._files.exists(f"{location}/{folder}"):
-                no_rows = empty_table(self.spark, table).drop(*table.partition_by)
-                no_rows.write.mode("overwrite").parquet(f"{location}/{folder}")
-        return {partition: written.get(folder, 0) for partition, folder in folders.items()}
+        measured = _overwrite(table, _clustered(table, rows) if len(labels) > 1 else rows, location, "dynamic", counts=counts)
+        written = {str(label): count for label, count in measured["counts"]}
+        for partition, label in labels.items():
+            folder = f"{location}/{_partition_folder(table, partition)}"
+            if label not in written and self._files.exists(folder):
+                empty_table(self.spark, table).drop(*table.partition_by).write.mode("overwrite").parquet(folder)
+        return {partition: written.get(label, 0) for partition, label in labels.items()}
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> dict[date, int]:
         """``replace_partitions`` for a table that is partitioned by date."""
@@ -165,10 +164,12 @@ def _partition_folder(table: Table, partition: tuple) -> str:
     return "/".join(f"{name}={value}" for name, value in zip(table.partition_by, partition, strict=True))
 
 
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, for few and large files. A big partition is split between tasks."""
+    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+
+
 def _overwrite(table: Table, rows: DataFrame, folder: str, mode: str, **metrics: Column) -> dict[str, Any]:
-    if table.partition_by:
-        # Unlike repartition, rebalance splits a large partition between tasks and merges small ones.
-        rows = rows.hint("rebalance", *table.partition_by)
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     writer = conform(observed, table).write.mode("overwrite").option("partitionOverwriteMode", mode)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldora.functions.accounts import signed_movement
 from saldora.functions.dates import day, month_of, within
-from saldora.functions.money import or_zero, total
+from saldora.functions.money import or_zero, totals
 from saldora.marts.balances import snapshot_on
 from saldora.marts.dimensions import account_intervals, charted_ledgers, with_account, with_leg_account
 from saldora.marts.legs import posting_legs, with_rouble_value
@@ -18,7 +18,7 @@ from saldora.model.tables import BIGINT, DATE, MONEY, REPORT_AMOUNTS, TEXT, TURN
 from saldora.operators.keyed import stack
 from saldora.operators.skew import join_on
 from saldora.operators.versions import with_run_start
-from saldora.reports.form101 import currency_split
+from saldora.reports.form101 import split_by_currency
 from saldora.sources.ledger import Ledger, distinct_days
 from saldora.sources.warehouse import Warehouse
 from saldora.streaming.batches import replace_once, start_stream
@@ -55,11 +55,8 @@ def follow_turnover(warehouse: Warehouse, ledger: Ledger, postings: DataFrame, e
 
     def with_batch(batch: DataFrame) -> DataFrame:
         days = distinct_days(batch, "oper_date")
-        sums = (
-            stack([warehouse.read_days(TURNOVER, days), daily_sums(batch)])
-            .groupBy(*TURNOVER.key)
-            .agg(total("credit_amount").alias("credit_amount"), total("debet_amount").alias("debet_amount"))
-        )
+        old_and_new = stack([warehouse.read_days(TURNOVER, days), daily_sums(batch)])
+        sums = old_and_new.groupBy(*TURNOVER.key).agg(*totals("credit_amount", "debet_amount"))
         return with_rouble_sums(sums, ledger, days)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
@@ -81,18 +78,15 @@ def follow_balances(
         warehouse.replace(CURRENT_BALANCES, _starting_balances(ledger, period))
 
     def with_batch(batch: DataFrame) -> DataFrame:
-        account_days = (
-            posting_legs(batch.where(within("oper_date", period)))
-            .groupBy("account_rk", F.col("oper_date").alias("on_date"))
-            .agg(F.count("*").alias("new_legs"), F.expr("sum(if(is_debit, amount, -amount)) AS net_debit"))
+        moves = with_account(daily_sums(batch, period), ledger, ["char_type"], "inner", period).select(
+            "account_rk", "on_date", F.expr("legs AS new_legs"), signed_movement("debet_amount - credit_amount").alias("moved")
         )
-        moves = with_account(account_days, ledger, ["char_type"], "inner", period)
         return (
             join_on(warehouse.read(CURRENT_BALANCES), moves, ["account_rk"], "left", F.expr("on_date >= since_date"))
             .groupBy("account_rk", "since_date")
             .agg(
                 F.expr("max(legs) + coalesce(sum(new_legs), 0) AS legs"),
-                (F.max("balance_out") + total(signed_movement(F.col("net_debit")))).alias("balance_out"),
+                F.expr("max(balance_out) + coalesce(sum(moved), 0) AS balance_out"),
             )
         )
 
@@ -111,7 +105,7 @@ def follow_ledger_turnover(
         return (
             stack([warehouse.read(LEDGER_TURNOVER), _ledger_turnover(ledger, batch)])
             .groupBy(*LEDGER_TURNOVER.key)
-            .agg(*(total(name).alias(name) for name in LEDGER_TURNOVER.value_columns))
+            .agg(*totals(*LEDGER_TURNOVER.value_columns))
         )
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
@@ -136,9 +130,7 @@ def _ledger_turnover(ledger: Ledger, postings: DataFrame) -> DataFrame:
         F.expr("sum(if(is_debit, amount_rub, NULL)) AS turn_deb"),
         F.expr("sum(if(is_debit, NULL, amount_rub)) AS turn_cre"),
     )
-    return (
-        with_account(account_months, ledger, ["ledger_account", "char_type", "currency_code"], "inner")
-        .groupBy(month_of("on_date").alias("from_date"), "ledger_account", F.col("char_type").alias("characteristic"))
-        .agg(*currency_split(["turn_deb", "turn_cre"]))
-        .join(charted_ledgers(ledger), "ledger_account")
-    )
+    classified = with_account(account_months, ledger, ["ledger_account", "char_type", "currency_code"], "inner")
+    accounts = classified.withColumns({"from_date": month_of("on_date"), "characteristic": F.col("char_type")})
+    rows = split_by_currency(accounts, LEDGER_TURNOVER.key, ["turn_deb", "turn_cre"])
+    return rows.join(charted_ledgers(ledger), "ledger_account")
