@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.accounts import ledger_or_unknown
 from saldora.functions.dates import month_of
 from saldora.marts.dimensions import with_leg_account
 from saldora.marts.legs import posting_legs
+from saldora.operators.running import with_window_totals
 from saldora.operators.skew import broadcast_rows, lookup_join
 from saldora.operators.staging import materialize_measuring
 from saldora.sources.ledger import Ledger
@@ -43,8 +44,9 @@ def active_accounts(ledger: Ledger, precision_bits: int = 14) -> DataFrame:
 def amount_quantiles(ledger: Ledger, rank_error: float = 0.0002) -> DataFrame:
     """Median and upper percentiles of the debit amounts per month and currency, unconverted.
 
-    Spark's quantile sketch keeps doubles, which hold fewer digits than an amount. A second pass therefore
-    looks up an amount that really occurs for each estimate.
+    Spark's quantile sketch keeps doubles, which hold fewer digits than an amount. Its estimates therefore
+    only divide the amounts into a few bands. A second pass counts the bands and so learns the exact rank
+    of their least and greatest amounts; the one nearest to the wanted rank is returned.
     """
     group = ["month", "currency_rk"]
     debits = ledger.postings.dropna(subset="debet_amount").selectExpr(
@@ -58,14 +60,30 @@ def amount_quantiles(ledger: Ledger, rank_error: float = 0.0002) -> DataFrame:
         amounts.groupBy(*group).agg(sketch.alias("estimates")), groups=F.count("*")
     )
     small = measured["groups"] <= broadcast_rows(amounts.sparkSession)
-    return (
+    # An amount that meets an estimate is a band of its own; the others are banded by the estimates below them.
+    band = [
+        F.expr("if(array_contains(estimates, rough), amount, NULL)"),
+        F.expr(" + ".join(f"int(estimates[{index}] < rough)" for index in range(len(QUANTILES)))),
+    ]
+    bands = (
         lookup_join(amounts, estimates, group, "inner", small=small)
-        .groupBy(*group)
+        .groupBy(*group, *band)
+        .agg(F.count("*").alias("size"), F.min("amount").alias("least"), F.max("amount").alias("greatest"))
+    )
+
+    def nearest_to(share: float) -> Column:
+        rank = f"ceil({share} * postings)"
+        edge = f"if(2 * (last_rank - {rank}) < size, greatest, least)"
+        return F.expr(f"min(if(last_rank >= {rank}, {edge}, NULL))")
+
+    return (
+        with_window_totals(bands, group, ["least"], last_rank=F.col("size"))
+        .withColumn("postings", F.sum("size").over(Window.partitionBy(*group)))
+        .groupBy(*group, "postings")
         .agg(
-            F.count("*").alias("postings"),
-            F.min("amount").alias("min_amount"),
-            *(F.expr(f"min(if(rough = estimates[{i}], amount, NULL)) AS {name}") for i, name in enumerate(QUANTILES)),
-            F.max("amount").alias("max_amount"),
+            F.min("least").alias("min_amount"),
+            *(nearest_to(share).alias(name) for name, share in QUANTILES.items()),
+            F.max("greatest").alias("max_amount"),
         )
     )
 

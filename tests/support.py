@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
@@ -14,12 +14,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from saldora import Ledger, Warehouse
-from saldora.functions.accounts import ASSET
+from saldora import Ledger, Period, Warehouse
+from saldora.functions.accounts import ASSET, LIABILITY
 from saldora.ingest.feeds import FEED_LINES
 from saldora.model import tables
 from saldora.model.tables import Table
@@ -59,6 +60,28 @@ def chart_entry(ledger: int, chapter: str | None = ASSET, start=date(2010, 1, 1)
     return {"ledger_account": ledger, "chapter": chapter, "start_date": start, "end_date": end, **more}
 
 
+JANUARY = Period(jan(1), jan(31))
+
+# Account 3 has a gap on 2 January, 4 opens on New Year's Day, 5 has a Latin type and 6 is unknown.
+SMALL_BANK = {
+    tables.ACCOUNTS: [
+        account(1),
+        account(2, kind=LIABILITY, ledger="30111", currency=2, code="840"),
+        account(3, jan(1), jan(1), LIABILITY, "30111", code="810"),
+        account(3, jan(3), OPEN_END, LIABILITY, "30111", code="810"),
+        account(4, jan(1), ledger="30114", currency=2, code="840"),
+        account(5, kind="A", ledger="99999"),
+    ],
+    tables.SNAPSHOTS: [
+        (jan(0), key, currency, balance)
+        for key, currency, balance in [(1, 1, 1000), (2, 2, 10), (3, 1, 70), (4, 2, 5), (5, 1, 9), (6, 1, 3)]
+    ],
+    tables.RATES: [(jan(0), jan(0), 2, 50, "840"), (jan(1), jan(31), 2, 60, "840")],
+    tables.CHART: [chart_entry(30102), chart_entry(30111), chart_entry(30114)],
+    tables.POSTINGS: [posting(jan(1), 1, 2, 120, 2), posting(jan(2), 2, 1, 1, 60), posting(jan(3), 5, 3, 30)],
+}
+
+
 def arrow_table(table: Table, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows are tuples in column order or dicts of some columns. Amounts may be numbers or text."""
     amounts = {field.name for field in table.fields if isinstance(field.type, T.DecimalType)}
@@ -101,6 +124,27 @@ def logged(warehouse: Warehouse, *columns: str) -> list[tuple]:
     return [tuple(row) for row in runs.select(*columns).collect()]
 
 
+class Stop(Exception):
+    """Stands for a crash at a chosen moment."""
+
+
+def stop_once(monkeypatch: pytest.MonkeyPatch, warehouse: Warehouse, method: str, when: Callable[..., bool]) -> None:
+    """Make a warehouse method raise ``Stop`` instead of running, the first time its arguments satisfy ``when``."""
+    original, armed = getattr(warehouse, method), [True]
+
+    def stopping(*args, **kwargs):
+        if armed and when(*args):
+            armed.clear()
+            raise Stop
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(warehouse, method, stopping)
+
+
+def data_files(warehouse: Warehouse, table: Table) -> set[Path]:
+    return set(Path(warehouse.location(table)).rglob("*.parquet"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
