@@ -78,7 +78,8 @@ def aged_balances(ledger: Ledger, period: Period) -> DataFrame:
     increases = {band: f"if(age <= {limit} AND movement > 0, movement, NULL)" for band, limit in AGE_BANDS.items()}
     accounts = (
         own_currency_spans(ledger, period)
-        .withColumns({"age": F.datediff(day(period.last), "valid_from"), "is_last": F.col("valid_to") == day(period.last)})
+        .withColumn("age", F.datediff(day(period.last), "valid_from"))
+        .withColumn("is_last", F.col("valid_to") == day(period.last))
         .groupBy("account_rk")
         .agg(*totals(balance_out="if(is_last, balance_out, NULL)", **increases))
         .where("balance_out > 0")

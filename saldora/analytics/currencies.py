@@ -9,7 +9,7 @@ from saldora.functions.accounts import ASSET, LIABILITY, is_rouble
 from saldora.functions.money import converted, money, totals
 from saldora.marts.balances import balance_spans, own_currency_spans
 from saldora.marts.dimensions import with_currency_letters
-from saldora.marts.rates import last_known_rates
+from saldora.marts.rates import last_known_day_rates
 from saldora.model.periods import Period
 from saldora.operators.versions import on_days
 from saldora.sources.ledger import Ledger
@@ -36,7 +36,7 @@ def open_positions(ledger: Ledger, period: Period) -> DataFrame:
         )
         .withColumn("net_position", money("assets - liabilities"))
     )
-    rated = positions.join(on_days(last_known_rates(ledger), period), ["on_date", "currency_rk"], "left")
+    rated = positions.join(last_known_day_rates(ledger, period), ["on_date", "currency_rk"], "left")
     return with_currency_letters(rated, ledger).select(
         "on_date",
         "currency_rk",
@@ -52,7 +52,7 @@ def month_end_revaluation(ledger: Ledger, period: Period) -> DataFrame:
     """Foreign balances at each month end's last known rate, against the mart's never revalued roubles."""
     month_ends = period.month_ends()
     balances = on_days(balance_spans(ledger, period, _CURRENCY).where(~is_rouble()), month_ends)
-    return balances.join(on_days(last_known_rates(ledger), month_ends), ["on_date", "currency_rk"], "left").select(
+    return balances.join(last_known_day_rates(ledger, month_ends), ["on_date", "currency_rk"], "left").select(
         "on_date",
         "account_rk",
         "currency_rk",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldora.analytics import balances, currencies, flows, sketches
 from saldora.analytics.spikes import spikes
-from saldora.analytics.statements import statements
+from saldora.analytics.statements import intraday_dips, statements
 from saldora.model.defaults import QUARTER
 from saldora.model.periods import Period
 from saldora.sources.ledger import Ledger
@@ -17,6 +17,11 @@ def account_statement(spark: SparkSession, data_dir: str, period: Period = QUART
     return statements(Ledger.from_parquet(spark, data_dir), period)
 
 
+def intraday_overdrafts(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """Days on which an account went below zero and recovered before the close."""
+    return intraday_dips(statements(Ledger.from_parquet(spark, data_dir), period))
+
+
 def average_daily_balance(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """Average, lowest and highest daily balance per account and month, the basis for interest and reserves."""
     return balances.monthly_averages(Ledger.from_parquet(spark, data_dir), period)

@@ -12,8 +12,7 @@ from saldora.functions.dates import month_of
 from saldora.marts.dimensions import with_leg_account
 from saldora.marts.legs import posting_legs
 from saldora.operators.running import with_window_totals
-from saldora.operators.skew import broadcast_rows, lookup_join
-from saldora.operators.staging import materialize_measuring
+from saldora.operators.skew import lookup_join, store_lookup
 from saldora.sources.ledger import Ledger
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -56,10 +55,7 @@ def amount_quantiles(ledger: Ledger, rank_error: float = 0.0002) -> DataFrame:
         month_of("oper_date").alias("month"), "currency_rk", "amount", F.expr("double(amount) AS rough")
     )
     sketch = F.percentile_approx("rough", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    estimates, measured = materialize_measuring(
-        amounts.groupBy(*group).agg(sketch.alias("estimates")), groups=F.count("*")
-    )
-    small = measured["groups"] <= broadcast_rows(amounts.sparkSession)
+    estimates, small = store_lookup(amounts.groupBy(*group).agg(sketch.alias("estimates")))
     # An amount that meets an estimate is a band of its own; the others are banded by the estimates below them.
     band = [
         F.expr("if(array_contains(estimates, rough), amount, NULL)"),

@@ -20,7 +20,8 @@ def spikes(postings: DataFrame, lookback_days: int = 30, min_active_days: int =
         posting_legs(postings)
         .groupBy("account_rk", F.col("oper_date").alias("on_date"))
         .agg(*totals(gross="abs(amount)"))
-        .withColumns({"baseline_days": F.count("*").over(baseline), "baseline_total": money(F.sum("gross").over(baseline))})
+        .withColumn("baseline_days", F.count("*").over(baseline))
+        .withColumn("baseline_total", money(F.sum("gross").over(baseline)))
         .where((days >= min_active_days) & (baseline_total > 0))
         .where(F.col("gross") * days.cast("int") > baseline_total * factor)
     )

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from saldora.functions.accounts import signed_movement
 from saldora.functions.dates import within
-from saldora.functions.money import money, or_zero
+from saldora.functions.money import money, or_zero, times
 from saldora.marts.balances import roll_forward, snapshot_on
 from saldora.marts.legs import NET_DEBIT, posting_legs, side_name
 from saldora.marts.turnover import daily_sums
 from saldora.model.periods import Period
 from saldora.operators.keyed import stack
 from saldora.operators.running import with_running_totals, with_window_totals
-from saldora.operators.skew import broadcast_rows, lookup_join, slice_rows
+from saldora.operators.skew import broadcast_rows, explode_range, lookup_join, slice_rows
 from saldora.operators.staging import materialize_measuring
 from saldora.sources.ledger import Ledger
 
 _DAY = ["account_rk", "oper_date"]
 _ENTRY_ORDER = ["loaded_at", "is_debit", "other_account_rk", "amount"]
+_HANDED_ON = ("opening", "sign")
 
 
 def statements(ledger: Ledger, period: Period) -> DataFrame:
@@ -35,15 +36,12 @@ def statements(ledger: Ledger, period: Period) -> DataFrame:
     legs = posting_legs(ledger.postings.where(within("oper_date", period)), "loaded_at")
     # A header has no load time and so comes first; running sums hand its values on to the day's legs.
     rows = stack([headers.drop("legs"), legs.withColumns({"amount": or_zero("amount"), "entries": F.lit(1)})])
-    sums = {"entry_no": F.col("entries"), "opening": F.col("opening"), "sign": F.col("sign"), "net": F.expr(NET_DEBIT)}
     if measured["long_days"]:
-        long_days = headers.where(is_long).select(*_DAY, "legs")
+        long_days = headers.where(is_long).select(*_DAY, F.lit(True).alias("is_long"))
         rows = lookup_join(rows, long_days, _DAY, small=measured["long_days"] <= broadcast_rows(spark))
-        entries = with_window_totals(rows.where("legs IS NULL"), _DAY, _ENTRY_ORDER, **sums).unionByName(
-            with_running_totals(rows.where("legs IS NOT NULL"), _DAY, _ENTRY_ORDER, **sums)
-        )
+        entries = stack([_day_entries(rows.where("is_long IS NULL")), _long_day_entries(rows.where("is_long"))])
     else:
-        entries = with_window_totals(rows, _DAY, _ENTRY_ORDER, **sums)
+        entries = _day_entries(rows)
     return entries.dropna(subset=["sign", "amount"]).select(
         "account_rk",
         "entry_no",
@@ -55,6 +53,45 @@ def statements(ledger: Ledger, period: Period) -> DataFrame:
     )
 
 
+def intraday_dips(entries: DataFrame) -> DataFrame:
+    """Days on which statement entries took an account below zero although it did not close there.
+
+    The balance mart holds closing balances only and so hides the credit that the bank gave during the day.
+    """
+    return (
+        entries.groupBy(*_DAY)
+        .agg(
+            F.min("balance_after").alias("lowest_balance"),
+            F.expr("min(if(balance_after < 0, entry_no, NULL)) AS first_entry_no"),
+            F.expr("count_if(balance_after < 0) AS entries_below"),
+            F.max_by("balance_after", "entry_no").alias("balance_out"),
+        )
+        .where("lowest_balance < 0 AND balance_out >= 0")
+    )
+
+
+def _day_entries(rows: DataFrame) -> DataFrame:
+    """Add ``entry_no`` and the day's ``net`` debit so far, and fill in the header's ``opening`` and ``sign``."""
+    handed_on = {name: F.col(name) for name in _HANDED_ON}
+    return with_window_totals(rows, _DAY, _ENTRY_ORDER, entry_no=F.col("entries"), net=F.expr(NET_DEBIT), **handed_on)
+
+
+def _long_day_entries(rows: DataFrame) -> DataFrame:
+    """``_day_entries`` for days of any length. Identical legs are sorted as one row and told apart afterwards."""
+    last_copies = with_running_totals(
+        rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")),
+        _DAY,
+        _ENTRY_ORDER,
+        entry_no=F.expr("entries * copies"),
+        net=times(NET_DEBIT, "copies"),
+        **{name: F.col(name) for name in _HANDED_ON},
+    )
+    ranges = last_copies.withColumns({"fewest": F.lit(0), "most": F.expr("copies - 1")})
+    return explode_range(ranges, "fewest", "most", "later_copies").withColumns(
+        {"entry_no": F.expr("entry_no - later_copies"), "net": F.col("net") - times(NET_DEBIT, "later_copies")}
+    )
+
+
 def _day_headers(ledger: Ledger, period: Period) -> DataFrame:
     """For each open account's day with ``legs``: the ``entries`` before it, its ``opening`` balance, and
     the ``sign`` with which a debit moves it."""

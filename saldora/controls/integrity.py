@@ -40,8 +40,8 @@ def orphans(ledger: Ledger) -> DataFrame:
     uncovered = join_on(account_days, ledger.accounts, ["account_rk"], "anti", valid).join(known, "account_rk", "left")
     leg_problem = F.when(F.col("known"), "leg_outside_validity").otherwise("leg_unknown_account")
     versions = dimensions.account_versions(ledger)
-    uncharted = versions.join(dimensions.charted_ledgers(ledger), "ledger_account", "anti")
-    without_currency = versions.join(ledger.currencies.select("currency_rk"), "currency_rk", "anti")
+    chart = ledger.broadcast_if_small(dimensions.charted_ledgers(ledger), tables.CHART)
+    currencies = ledger.broadcast_if_small(ledger.currencies.select("currency_rk"), tables.CURRENCIES)
 
     def cases(rows: DataFrame, problem: Column | str, dated: str, count: Column | int = 1) -> DataFrame:
         return rows.select(
@@ -51,8 +51,8 @@ def orphans(ledger: Ledger) -> DataFrame:
     found = [
         cases(uncovered, leg_problem, "oper_date", F.col("count")),
         cases(ledger.snapshots.join(known, "account_rk", "anti"), "balance_unknown_account", "on_date"),
-        cases(uncharted, "version_unknown_ledger", "data_actual_date"),
-        cases(without_currency, "version_unknown_currency", "data_actual_date"),
+        cases(versions.join(chart, "ledger_account", "anti"), "version_unknown_ledger", "data_actual_date"),
+        cases(versions.join(currencies, "currency_rk", "anti"), "version_unknown_currency", "data_actual_date"),
     ]
     return (
         stack(found)

@@ -1,17 +1,11 @@
-"""Postings that inflate turnover, and the sample that auditors draw from the rest."""
+"""Postings that inflate turnover: copies and reversals."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldora.functions.money import money, totals
-from saldora.marts.dimensions import with_leg_account
-from saldora.marts.legs import with_rouble_value
-from saldora.operators.running import with_running_totals
 from saldora.operators.skew import explode_range
-from saldora.operators.staging import materialize_measuring
-from saldora.sources.ledger import Ledger
 
 _TERMS = ["debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount"]
 
@@ -56,12 +50,14 @@ def reversal_pairs(postings: DataFrame) -> DataFrame:
     def running_count(direction: str) -> Column:
         return F.sum(F.expr(f"if({direction}, count, 0)")).over(so_far)
 
+    last_no = F.when(F.col("is_mirror"), running_count("is_mirror")).otherwise(running_count("NOT is_mirror"))
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    both_ways = F.max("is_mirror").over(whole_group) & ~F.min("is_mirror").over(whole_group)
     range_ends = (
         directed.groupBy(*_TERMS, "oper_date", "is_mirror")
         .count()
-        .withColumn(
-            "last_no", F.when(F.col("is_mirror"), running_count("is_mirror")).otherwise(running_count("NOT is_mirror"))
-        )
+        .withColumns({"last_no": last_no, "both_ways": both_ways})
+        .where("both_ways")
     )
     # Between two neighbouring range ends the pairs share their dates: those of the next end in each direction.
     downwards = same_terms.orderBy(F.desc("last_no"))
@@ -75,45 +71,3 @@ def reversal_pairs(postings: DataFrame) -> DataFrame:
     return explode_range(stretches, "first_no", "last_no", "pair_no").select(
         *_TERMS, "pair_no", "oper_date", "mirror_date"
     )
-
-
-def monetary_unit_sample(ledger: Ledger, draws: int = 1000) -> DataFrame:
-    """A repeatable sample in which a posting's chance is proportional to the rouble value of its debit.
-
-    Postings of positive value are laid end to end in a fixed order, and the midpoints of ``draws`` equal
-    stretches of the total are taken. A large posting can hold several of them.
-
-    The postings are not sorted for this. Totals per date and minute of loading tell which few minutes hold
-    a midpoint, and only their postings are put in order.
-    """
-    block, order = ["oper_date", "minute"], ["loaded_at", *_TERMS]
-    debits = with_leg_account(ledger.postings, ledger, ["currency_rk"], prefixes=["debet_"])
-    eligible = (
-        with_rouble_value(debits, ledger, "debet_")
-        .withColumn("minute", F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', loaded_at)"))
-        .selectExpr(*block, *order, "debet_amount_rub AS value_rub")
-        .where("value_rub > 0")
-    )
-    blocks, measured = materialize_measuring(eligible.groupBy(*block).agg(*totals("value_rub")), total=F.sum("value_rub"))
-    population = f"{measured['total'] or 1:f}BD"
-
-    def holding_midpoints(rows: DataFrame) -> DataFrame:
-        """Rows with the ``first`` and ``last`` draw that fall into them, found by exact integer division."""
-        draws_up_to = f"(({{}}) * {2 * draws} + {population}) DIV (2 * {population})".format
-        return rows.selectExpr(
-            "*", f"{draws_up_to('cumulative_rub - value_rub')} + 1 AS first", f"{draws_up_to('cumulative_rub')} AS last"
-        ).where("first <= last")
-
-    blocks = with_running_totals(blocks, [], block, running=F.col("value_rub"))
-    drawn_blocks = holding_midpoints(blocks.withColumn("cumulative_rub", money("running")))
-    # There are no more of these blocks than draws.
-    candidates = eligible.join(F.broadcast(drawn_blocks.selectExpr(*block, "cumulative_rub - value_rub AS before")), block)
-    candidates = with_running_totals(candidates, block, order, running=F.col("value_rub"))
-    return holding_midpoints(candidates.withColumn("cumulative_rub", money("before + running"))).selectExpr(
-        "explode(sequence(int(first), int(last))) AS draw",
-        "oper_date",
-        "debet_account_rk",
-        "credit_account_rk",
-        "value_rub",
-        "cumulative_rub",
-    )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldora.controls import completeness, integrity, postings, reconciliation
+from saldora.controls import audit, completeness, integrity, postings, reconciliation
 from saldora.marts.views import StoredMarts
-from saldora.model.defaults import MONTH
+from saldora.model.defaults import MONTH, QUARTER
 from saldora.model.periods import Period
 from saldora.plans.backfill import backfill
 from saldora.sources.ledger import Ledger
@@ -40,6 +40,11 @@ def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.snapshot_breaks(Ledger.from_parquet(spark, data_dir))
 
 
+def stranded_balances(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """Money that drops out of the balance mart because its account closes, pauses or is not open at all."""
+    return reconciliation.stranded_balances(Ledger.from_parquet(spark, data_dir), period)
+
+
 def double_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily control that debits equal credits."""
     return reconciliation.double_entry_by_day(Ledger.from_parquet(spark, data_dir))
@@ -62,4 +67,9 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of a thousand draws, each posting's chance proportional to its rouble value."""
-    return postings.monetary_unit_sample(Ledger.from_parquet(spark, data_dir))
+    return audit.monetary_unit_sample(Ledger.from_parquet(spark, data_dir))
+
+
+def first_digit_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the first digits of each ledger account's debits compare with Benford's law."""
+    return audit.first_digits(Ledger.from_parquet(spark, data_dir))

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.accounts import is_rouble, signed_movement
+from saldora.functions.dates import day
 from saldora.functions.money import converted, money, or_zero, totals
+from saldora.marts.balances import balance_spans, opening_balances
 from saldora.marts.dimensions import with_account, with_leg_account
 from saldora.marts.rates import last_known_rates
 from saldora.marts.turnover import daily_sums, daily_turnover
+from saldora.model.periods import Period
 from saldora.operators.keyed import stack
 from saldora.operators.skew import join_on
 from saldora.operators.versions import covers
-from saldora.sources.ledger import Ledger
+from saldora.sources.ledger import Ledger, distinct_days
 
 # A posting falls into the first class whose condition holds.
 POSTING_CLASSES = {
@@ -27,7 +32,8 @@ POSTING_CLASSES = {
 
 def double_entry_by_day(ledger: Ledger) -> DataFrame:
     """Per day: rouble debits against rouble credits, and how many postings cannot balance and why."""
-    postings = with_leg_account(ledger.postings, ledger, ["currency_rk"], prefixes=("debet_", "credit_"))
+    postings = ledger.postings.drop("loaded_at")
+    postings = with_leg_account(postings, ledger, ["currency_rk"], prefixes=("debet_", "credit_"))
     posting_class = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in POSTING_CLASSES.items()))
     classes = (
         postings.withColumn("class", posting_class)
@@ -48,7 +54,8 @@ def snapshot_breaks(ledger: Ledger) -> DataFrame:
     Daily movements and snapshots are sorted into one sequence per account. What moved between two
     snapshots is then the difference of a running sum, and no range join is needed.
     """
-    movements = with_account(daily_sums(ledger.postings), ledger, ["char_type"], "inner").select(
+    covered = Period.spanning(distinct_days(ledger.snapshots, "on_date") or [date.min])
+    movements = with_account(daily_sums(ledger.postings, covered), ledger, ["char_type"], "inner", covered).select(
         "account_rk", "on_date", signed_movement("debet_amount - credit_amount").alias("movement")
     )
     snapshots = ledger.snapshots.select("account_rk", "on_date", or_zero("balance_out").alias("reported"))
@@ -70,6 +77,23 @@ def snapshot_breaks(ledger: Ledger) -> DataFrame:
     )
 
 
+def stranded_balances(ledger: Ledger, period: Period) -> DataFrame:
+    """Balances other than zero that the mart does not carry into the next day, for lack of a valid version.
+
+    ``last_date`` is the last day with that balance, and may be the period's eve. ``reopened_on`` is the
+    account's next open day in the period, on which it starts again from zero.
+    """
+    opening = opening_balances(ledger, period.eve).selectExpr("*", "on_date AS valid_from", "on_date AS valid_to")
+    next_start = F.lead("valid_from").over(Window.partitionBy("account_rk").orderBy("valid_from"))
+    return (
+        stack([opening, balance_spans(ledger, period)])
+        .withColumn("reopened_on", next_start)
+        .where(F.col("valid_to") < day(period.last))
+        .where("reopened_on IS DISTINCT FROM valid_to + 1 AND (balance_out != 0 OR balance_out_rub != 0)")
+        .selectExpr("account_rk", "valid_to AS last_date", "reopened_on", "balance_out", "balance_out_rub")
+    )
+
+
 def rate_gaps(ledger: Ledger) -> DataFrame:
     """Days on which a foreign currency's turnover was converted at 1, and the error against its last rate."""
     foreign = (

@@ -35,7 +35,8 @@ def is_rouble(currency_code: str = "currency_code", codes: Sequence[str] = ROUBL
 
 def signed_movement(net_debit: str, char_type: str = "char_type") -> Column:
     """What debits less credits do to a balance: they raise an asset, lower a liability and move nothing else."""
-    return money(f"coalesce(CASE {char_type} WHEN '{ASSET}' THEN {net_debit} WHEN '{LIABILITY}' THEN -({net_debit}) END, 0)")
+    by_type = f"CASE {char_type} WHEN '{ASSET}' THEN {net_debit} WHEN '{LIABILITY}' THEN -({net_debit}) END"
+    return money(f"coalesce({by_type}, 0)")
 
 
 def expected_closing(opening: str, debit: str, credit: str, char_type: str = "characteristic") -> Column:

@@ -31,6 +31,8 @@ def within(column: str, period: Period) -> Column:
 
 def among(column: str, days: Iterable[date]) -> Column:
     """True on the given days, in a form that prunes date partitions and Parquet row groups."""
+    if isinstance(days, Period):
+        return within(column, days)
     wanted = sorted(set(days))
     if not wanted:
         return F.lit(False)

@@ -36,3 +36,8 @@ def rate_or_one(rate: str) -> Column:
 def converted(amount: str, rate: str = "rate") -> Column:
     """Rouble value of an amount; null if the amount or the rate is null."""
     return money(f"{amount} * CAST({rate} AS {_RATE})")
+
+
+def times(amount: str, count: str) -> Column:
+    """An amount taken a whole number of times. As a bigint the count would cost the product two places."""
+    return money(f"({amount}) * CAST({count} AS decimal(14, 0))")

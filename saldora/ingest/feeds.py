@@ -21,6 +21,7 @@ LOAD_STAMP = "loaded_at"
 
 FILE_KEY = ("delivery", "feed", "file_no")
 LINE_KEY = (*FILE_KEY, "line_no")
+ORIGIN = (Field("delivery", BIGINT), Field("file_no", BIGINT), Field("line_no", BIGINT))
 
 # Received files, kept line by line exactly as they were sent.
 FEED_LINES = Table(
@@ -64,6 +65,11 @@ class Feed:
         """The table as a full load writes it, with the count of dropped repeats where there can be any."""
         return self.table.extended(Field("repeats_dropped", BIGINT)) if self.keeps_first else self.table
 
+    @property
+    def merged_table(self) -> Table:
+        """The table as merges write it, with the line that each row came from; null for rows never merged."""
+        return self.table.extended(*ORIGIN)
+
 
 ACCOUNT_FEED = Feed(tables.ACCOUNTS)
 CURRENCY_FEED = Feed(tables.CURRENCIES, code_repairs=(("currency_code", ".0"), ("code_iso_char", "\x98")))

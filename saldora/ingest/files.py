@@ -21,9 +21,7 @@ from saldora.functions.encodings import (
 from saldora.functions.fields import header_names, split_fields, unquote
 from saldora.ingest.feeds import FEEDS, FILE_KEY, LINE_KEY, MISSING_FIELDS, SEPARATOR, Feed
 from saldora.ingest.typing_rules import binding, with_values
-from saldora.operators.headers import Profiles
-from saldora.operators.skew import fits_broadcast, lookup_join
-from saldora.operators.staging import materialize
+from saldora.operators.headers import Profiles, select_parsed
 from saldora.sources.files import Files
 from saldora.sources.text_lines import read_lines
 
@@ -68,7 +66,7 @@ class FeedFiles:
 
     def cells(self) -> DataFrame:
         """The files as untyped text: one row per data line and header position, missing values as null."""
-        named = self._records("header").select(*LINE_KEY, "fields", F.posexplode("header").alias("index", "column_name"))
+        named = self._records("header").selectExpr(*LINE_KEY, "fields", "posexplode(header) AS (index, column_name)")
         cells = named.selectExpr(*LINE_KEY, "index + 1 AS position", "column_name", "get(fields, index) AS value")
         field = F.col("value")
         return cells.withColumn("value", F.when(~field.isin(*MISSING_FIELDS), unquote(field)))
@@ -76,9 +74,11 @@ class FeedFiles:
     def typed(self, feed: Feed, delivery: int | None = None) -> DataFrame:
         """One row per data line of a feed: its origin, its typed values and, if it is bad, the ``reason``."""
         chosen = f"feed = '{feed.name}'" + ("" if delivery is None else f" AND delivery = {delivery}")
-        profiles = replace(self.profiles, rows=self.profiles.rows.where(chosen), line_count=self.line_count(feed, delivery))
+        line_count = self.line_count(feed, delivery)
+        profiles = replace(self.profiles, rows=self.profiles.rows.where(chosen), line_count=line_count)
         lines = FeedFiles(self.lines.where(chosen), profiles)._records(*binding(feed).layout)
-        return with_values(lines, feed).selectExpr(*LINE_KEY, "file_name", "line_bytes", *feed.columns, "reason")
+        origin = [*LINE_KEY, "file_name", "line_bytes"]
+        return select_parsed(with_values(lines, feed), origin, [*feed.columns, "reason"])
 
     @cached_property
     def _line_counts(self) -> dict[tuple[int, str | None], int]:
@@ -118,7 +118,7 @@ def decoded_lines(lines: DataFrame, fallbacks: dict[str, str]) -> DataFrame:
 
     For each prefix and fallback in ``fallbacks`` this adds ``<prefix>encoding`` and ``<prefix>text``.
     """
-    choices = [file_encoding("line_bytes", fallback).alias(f"{prefix}encoding") for prefix, fallback in fallbacks.items()]
+    choices = [file_encoding("line_bytes", fallbacks[prefix]).alias(f"{prefix}encoding") for prefix in fallbacks]
     encodings = Profiles.store(lines.groupBy(*FILE_KEY).agg(*choices, F.expr("count(*) AS data_lines")), FILE_KEY)
     return encodings.attach(lines, *(f"{prefix}encoding" for prefix in fallbacks)).withColumns(
         {f"{prefix}text": decode(F.col("line_bytes"), F.col(f"{prefix}encoding")) for prefix in fallbacks}
@@ -172,15 +172,13 @@ def _folder_lines(spark: SparkSession, folder: str, feeds: Sequence[Feed], deliv
     if not files.exists(folder):
         raise FileNotFoundError(f"no such feed folder: {folder}")
     patterns = [f"{folder}/{feed.name}{ending}" for feed in feeds for ending in ("*.csv", "*.csv.gz", "")]
-    lines = read_lines(spark, [path for pattern in patterns for path in files.matching(pattern)])
     feed_name = F.regexp_extract("file_name", f".*/({'|'.join(feed.name for feed in feeds)})", 1)
     padded_name = F.regexp_replace(F.regexp_replace("file_name", "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
-    names = materialize(
-        lines.select("file_name")
-        .distinct()
-        .withColumns({"delivery": F.lit(delivery).cast("bigint"), "feed": feed_name})
-        .withColumn(
-            "file_no", F.row_number().over(Window.partitionBy("feed").orderBy(padded_name, "file_name")).cast("bigint")
-        )
+    file_no = F.dense_rank().over(Window.partitionBy(feed_name).orderBy(padded_name, "file_name"))
+    return read_lines(
+        spark,
+        [path for pattern in patterns for path in files.matching(pattern)],
+        F.lit(delivery).cast("bigint").alias("delivery"),
+        feed_name.alias("feed"),
+        file_no.cast("bigint").alias("file_no"),
     )
-    return lookup_join(lines, names, ["file_name"], "inner", small=fits_broadcast(names, growth=2))

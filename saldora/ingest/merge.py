@@ -14,6 +14,7 @@ from saldora.ingest.quarantine import QUARANTINE, CheckedLines
 from saldora.operators.keyed import INSERTED, UNCHANGED, UPDATED, keep_first, upsert
 from saldora.runlog.recorder import logged_run
 from saldora.session import run_concurrently
+from saldora.sources.scratch import scratch_scope
 from saldora.sources.warehouse import Warehouse
 
 
@@ -37,7 +38,7 @@ def merge_feed(warehouse: Warehouse, feed: Feed, source: str | Delivery) -> Merg
     """
     if not feed.table.key:
         raise ValueError(f"{feed.name} has no key to merge by")
-    with logged_run(warehouse, feed.table, f"merge from {describe(source)}") as run:
+    with logged_run(warehouse, feed.table, f"merge from {describe(source)}") as run, scratch_scope():
         result = _merge(warehouse, feed, open_delivery(warehouse, source, [feed]))
         run.rows = result.inserted + result.updated + result.unchanged
     return result
@@ -51,16 +52,15 @@ def merge_delivery(
 
 
 def _merge(warehouse: Warehouse, feed: Feed, delivery: Delivery) -> MergeResult:
-    table = feed.table
+    table = feed.merged_table
     if not delivery.has_data(feed):
         return MergeResult(feed.name, 0, 0, 0, 0, 0, warehouse.read(table).count())
     lines = CheckedLines.store(delivery.typed(feed))
     bad_count = sum(warehouse.replace_partitions(QUARANTINE, lines.bad, [(feed.name, delivery.number)]).values())
-    order = ["file_no", "line_no"]
-    updates = keep_first(lines.good.selectExpr(*table.columns, *order), table.key, order)
+    updates = keep_first(lines.good.selectExpr(*table.columns), table.key, ["file_no", "line_no"])
     staged = warehouse.stage(
         table,
-        upsert(warehouse.read(table), updates, table.key),
+        upsert(warehouse.read(table), updates, table.key, compared=feed.table.value_columns),
         **{action: F.expr(f"count_if(action = '{action}')") for action in (INSERTED, UPDATED, UNCHANGED)},
     )
     warehouse.publish(staged)

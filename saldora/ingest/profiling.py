@@ -1,18 +1,21 @@
-"""Reports on feed files that tell, before anything is loaded, whether and why a load would fail."""
+"""Reports on feed files that tell, before anything is loaded, whether a load would fail and what it would do."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldora.ingest.feeds import FEEDS, FILE_KEY, Feed
+from saldora.controls.completeness import row_counts
+from saldora.ingest.feeds import FEEDS, FILE_KEY, LINE_KEY, Feed
 from saldora.ingest.files import FeedFiles
+from saldora.ingest.quarantine import good_lines
 from saldora.ingest.typing_rules import REASONS
 from saldora.model.tables import Field
-from saldora.operators.keyed import stack
+from saldora.operators.keyed import keep_first, stack
+from saldora.sources.ledger import Ledger
 
 _LOAD = ["delivery", "feed"]
 
@@ -56,6 +59,42 @@ def header_drift(files: FeedFiles) -> DataFrame:
     )
 
 
+def reload_effects(files: FeedFiles, ledger: Ledger, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Per delivery and feed with good lines: what replacing the stored table with them would do to its rows.
+
+    A full load silently drops whatever the delivery lacks, so a partial extract shows here as many rows
+    ``removed``. Of a repeated key the first line counts. Postings have no key: they are matched one to one
+    by their values, and are added or removed but never ``changed``.
+    """
+    effects = stack(_compared(good_lines(files.typed(feed)), ledger.read(feed.table), feed) for feed in feeds)
+    return (
+        effects.groupBy(*_LOAD)
+        .agg(*(F.sum(name).alias(name) for name in ("added", "changed", "unchanged")))
+        .join(row_counts(ledger), F.expr("feed = table_name"))
+        .selectExpr(*_LOAD, "added", "changed", "unchanged", "row_count - changed - unchanged AS removed")
+    )
+
+
+def _compared(lines: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    """For each distinct delivered row: how many rows it makes ``added``, ``changed`` and ``unchanged``."""
+    # Structs are equal where both hold null, which plain columns are not.
+    identity, row = F.struct(*feed.table.key or feed.columns).alias("identity"), F.struct(*feed.columns)
+    if feed.table.key:
+        new = keep_first(lines.select(*LINE_KEY, identity, row.alias("new")), [*_LOAD, "identity"], LINE_KEY)
+        return new.join(stored.select(identity, row.alias("old")), "identity", "left").selectExpr(
+            *_LOAD,
+            "bigint(old IS NULL) AS added",
+            "bigint(old IS NOT NULL AND old != new) AS changed",
+            "bigint(old <=> new) AS unchanged",
+        )
+    new = lines.groupBy(*_LOAD, identity).agg(F.count("*").alias("delivered"))
+    return (
+        new.join(stored.groupBy(identity).count(), "identity", "left")
+        .withColumn("unchanged", F.expr("least(delivered, coalesce(count, 0))"))
+        .selectExpr(*_LOAD, "delivered - unchanged AS added", "0L AS changed", "unchanged")
+    )
+
+
 def _known_profiles(files: FeedFiles) -> DataFrame:
     return files.profiles.rows.where(F.col("feed").isin([feed.name for feed in FEEDS]))
 

@@ -15,8 +15,8 @@ from saldora.ingest.feeds import FEED_LINES, KEYED_FEEDS, LINE_KEY, LOAD_STAMP,
 from saldora.ingest.files import FeedFiles, decoded_lines
 from saldora.ingest.load import load_delivery, load_feed
 from saldora.ingest.merge import MergeResult, merge_delivery, merge_feed
-from saldora.ingest.profiling import constraint_report, header_drift
-from saldora.ingest.quarantine import QUARANTINE, good_lines, screen_files
+from saldora.ingest.profiling import constraint_report, header_drift, reload_effects
+from saldora.ingest.quarantine import QUARANTINE, screen_files
 from saldora.model.tables import SNAPSHOTS
 from saldora.operators.keyed import upsert
 from saldora.session import run_concurrently
@@ -58,6 +58,11 @@ def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(archived_files(spark, data_dir))
 
 
+def feed_reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a full load of each delivery would add to, change in and remove from the detail tables."""
+    return reload_effects(archived_files(spark, data_dir), Ledger.from_parquet(spark, data_dir))
+
+
 def load_account_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after loading its feed from every delivery."""
     return _loaded_table(spark, data_dir, feeds.ACCOUNT_FEED)
@@ -104,11 +109,10 @@ def upsert_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the balance feed of every delivery into the snapshots, and say what that did to each row."""
     warehouse, original = Warehouse.temporary(spark), read_table(spark, data_dir, SNAPSHOTS)
     warehouse.replace(SNAPSHOTS, original)
-    files = archived_files(spark, data_dir, feeds.BALANCE_FEED)
-    for delivery in files.deliveries():
+    for delivery in archived_files(spark, data_dir, feeds.BALANCE_FEED).deliveries():
         merge_feed(warehouse, feeds.BALANCE_FEED, delivery)
-    delivered_keys = good_lines(files.typed(feeds.BALANCE_FEED)).select(*SNAPSHOTS.key).distinct()
-    return upsert(original, warehouse.read(SNAPSHOTS).join(delivered_keys, list(SNAPSHOTS.key)), SNAPSHOTS.key)
+    delivered = warehouse.read(feeds.BALANCE_FEED.merged_table).where("delivery IS NOT NULL")
+    return upsert(original, delivered, SNAPSHOTS.key)
 
 
 def upsert_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saldora.functions.fields import repair_code
 from saldora.ingest.feeds import MISSING_FIELDS, Feed
-from saldora.operators.headers import Binding, computed_once, too_long
+from saldora.operators.headers import Binding, too_long
 
 # A bad line gets the first of these reasons that applies.
 REASONS = ("bad_header", "extra_fields", "bad_number", "missing_required", "too_long")
@@ -38,4 +38,4 @@ def _reason(feed: Feed) -> Column:
         "missing_required": F.expr(" OR ".join(f"{field.name} IS NULL" for field in feed.fields if field.required)),
         "too_long": too_long(feed.fields),
     }
-    return computed_once(F.coalesce(*(F.when(applies[reason], reason) for reason in REASONS)))
+    return F.coalesce(*(F.when(applies[reason], reason) for reason in REASONS))

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from saldora.marts.dimensions import with_leg_account
 from saldora.marts.legs import CREDIT, DEBIT
-from saldora.marts.rates import last_known_rates, with_rate
+from saldora.marts.rates import last_known_day_rates, with_rate
 from saldora.model.tables import POSTINGS
-from saldora.operators.skew import fits_broadcast, lookup_join
+from saldora.operators.skew import fits_broadcast, lookup_join, store_lookup
 from saldora.operators.staging import materialize, materialize_measuring
-from saldora.operators.versions import on_days
 from saldora.sources.ledger import Ledger
 
 # The bank's habits count as much as this many of an account's own postings.
@@ -41,16 +40,15 @@ def score_postings(ledger: Ledger) -> DataFrame:
         late_share=F.expr("(count_if(late) + 1) / (count(*) + 2)"),
     )
     pairs = materialize(_pair_statistics(postings))
-    # There are no more accounts on a side than pairs, and a profile is about twice as wide as a plain row.
-    small = fits_broadcast(pairs, growth=2)
-    scored = lookup_join(postings, pairs.selectExpr(*_PAIR, "postings AS pair_postings"), _PAIR, "inner", small=small)
+    # Most pairs deal only once, and those need not be looked up.
+    regulars = pairs.where("postings > 1").selectExpr(*_PAIR, "postings AS pair_postings")
+    scored = lookup_join(postings, regulars, _PAIR, small=fits_broadcast(regulars)).fillna({"pair_postings": 1})
     for side in (DEBIT, CREDIT):
         account = f"{side}_account_rk"
-        profiles = pairs.groupBy(account).agg(
-            F.count("*").alias("partners"), *(F.sum(name).alias(name) for name in pairs.columns if name not in _PAIR)
-        )
+        profiles, small = store_lookup(_profiles(pairs, account), width=2)
         surprises = [value.alias(f"{side}_{aspect}_score") for aspect, value in _surprises(bank).items()]
-        scored = lookup_join(scored, profiles, [account], "inner", small=small).select(*scored.columns, *surprises)
+        with_profile = lookup_join(scored, profiles, [account], "inner", small=small, count_keys_in=postings)
+        scored = with_profile.select(*scored.columns, *surprises)
     scores = {a: F.expr(f"round(({DEBIT}_{a}_score + {CREDIT}_{a}_score) / 2, 6)") for a in _ASPECTS}
     strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(a).alias("aspect")) for a, score in scores.items()))
     return scored.select(
@@ -68,7 +66,7 @@ def _observations(ledger: Ledger) -> DataFrame:
     a quote would make every foreign weekend payment look odd.
     """
     debits = with_leg_account(ledger.postings, ledger, ["currency_rk"], prefixes=["debet_"])
-    rates = on_days(last_known_rates(ledger), ledger.posting_days())
+    rates = last_known_day_rates(ledger, ledger.posting_days())
     return with_rate(debits.withColumnRenamed("debet_currency_rk", "currency_rk"), rates, "oper_date").selectExpr(
         *POSTINGS.columns,
         "log1p(abs(double(debet_amount) * double(rate))) AS size",
@@ -89,6 +87,12 @@ def _pair_statistics(postings: DataFrame) -> DataFrame:
     )
 
 
+def _profiles(pairs: DataFrame, account: str) -> DataFrame:
+    """The habits of the accounts on one side: their number of ``partners`` and the sums over these."""
+    sums = (F.sum(name).alias(name) for name in pairs.columns if name not in _PAIR)
+    return pairs.groupBy(account).agg(F.count("*").alias("partners"), *sums)
+
+
 def _surprises(bank: Mapping[str, float]) -> dict[str, Column]:
     """Scores of a posting against one side's profile."""
     size, others, other_sizes = F.col("size"), F.col("postings") - 1, F.col("sizes") - 1

@@ -28,8 +28,9 @@ def predict_dormancy(ledger: Ledger, month: Period) -> DataFrame:
         .groupBy("account_rk", "oper_date")
         .agg(F.count("*").alias("legs"))
     )
+    month_before = Period.for_report_date(month.first)
     training, measured = materialize_measuring(
-        _examples(ledger, activity, Period.for_report_date(month.first)), examples=F.count("*"), idle=F.count_if("went_idle")
+        _examples(ledger, activity, month_before), examples=F.count("*"), idle=F.count_if("went_idle")
     )
     accounts = _examples(ledger, activity, month)
     if 0 < measured["idle"] < measured["examples"]:
@@ -37,7 +38,8 @@ def predict_dormancy(ledger: Ledger, month: Period) -> DataFrame:
             training.select(array_to_vector("features").alias("features"), F.expr("double(went_idle) AS label"))
         )
         # As a plain expression the model is applied in generated code, without building vectors.
-        margin = sum(F.col("features")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+        weights = model.coefficients.toArray().tolist()
+        margin = sum(F.col("features")[index] * weight for index, weight in enumerate(weights))
         probability = 1 / (1 + F.exp(-(margin + model.intercept)))
     else:
         # With one outcome or none there is nothing to tell apart; the smoothed base rate is the best guess.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from saldora.functions.accounts import is_rouble, ledger_account
 from saldora.functions.dates import day_array
 from saldora.model.periods import Period
-from saldora.operators.skew import fits_broadcast, join_on, lookup_join
+from saldora.model.tables import ACCOUNTS, CHART, CURRENCIES
+from saldora.operators.skew import join_on, lookup_join
 from saldora.operators.versions import Versioning, covers, in_force_on, merge_adjacent, timeline
 from saldora.sources.ledger import Ledger
 
@@ -35,11 +36,6 @@ def account_intervals(ledger: Ledger, attributes: Sequence[str], period: Period
     return timeline(account_versions(ledger), ACCOUNT_VERSIONS, attributes, period)
 
 
-def intervals_fit_broadcast(ledger: Ledger) -> bool:
-    """A version opens one interval and, when it ends, resumes at most one other; so versions are counted."""
-    return fits_broadcast(ledger.accounts, growth=2)
-
-
 def account_history(ledger: Ledger) -> DataFrame:
     """The account directory rewritten without overlaps and without splits that change nothing."""
     attributes = ["account_number", "char_type", "currency_rk", "currency_code"]
@@ -66,17 +62,21 @@ def with_leg_account(
     The account is looked up once per prefix, from ``<prefix>account_rk`` into ``<prefix><attribute>``.
     """
     intervals = account_intervals(ledger, attributes, period)
-    small = intervals_fit_broadcast(ledger)
+    # A version opens one interval and, when it ends, resumes at most one other.
+    small = ledger.is_small(ACCOUNTS, growth=2)
+    joined = legs
     for prefix in prefixes:
         lookup = intervals.withColumnsRenamed({name: prefix + name for name in ("account_rk", *attributes)})
-        legs = lookup_join(legs, lookup, [f"{prefix}account_rk"], how, covers("oper_date"), small=small)
-        legs = legs.drop("valid_from", "valid_to")
-    return legs
+        joined = lookup_join(
+            joined, lookup, [f"{prefix}account_rk"], how, covers("oper_date"), small=small, count_keys_in=legs
+        ).drop("valid_from", "valid_to")
+    return joined
 
 
 def with_currency_letters(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """Add ``code_iso_char`` of the currency version in force on ``on_date``."""
     letters = timeline(ledger.currencies, CURRENCY_VERSIONS, ["code_iso_char"])
+    letters = ledger.broadcast_if_small(letters, CURRENCIES, growth=2)
     return join_on(rows, letters, ["currency_rk"], "left", covers("on_date")).drop("valid_from", "valid_to")
 
 
@@ -107,7 +107,7 @@ def open_accounts(ledger: Ledger, on_date: date) -> DataFrame:
         "ledger_account", "chapter", "ledger_account_name", "characteristic", "start_date"
     )
     accounts = with_currency_letters(accounts_on(ledger, [on_date]), ledger)
-    return accounts.join(chart, "ledger_account", "left").select(
+    return accounts.join(ledger.broadcast_if_small(chart, CHART), "ledger_account", "left").select(
         "account_rk",
         "account_number",
         "char_type",

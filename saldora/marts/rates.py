@@ -1,6 +1,7 @@
 """Exchange rates in roubles per unit, by currency and day.
 
-These tables grow with the calendar only. They carry no broadcast hint: Spark measures them and decides.
+Most accounts are in one currency, so a shuffle by currency would be badly uneven. Rates grow with the
+calendar only and are broadcast after a check of their size.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from saldora.functions.dates import among, day
 from saldora.functions.money import rate_or_one
 from saldora.marts.dimensions import RATE_VERSIONS
+from saldora.model.tables import RATES
 from saldora.operators.versions import on_days, timeline
 from saldora.sources.ledger import Ledger
 
@@ -32,9 +34,9 @@ def day_rates(ledger: Ledger, days: Collection[date] | None = None, match: RateM
     """``rate`` per ``currency_rk`` and ``on_date``, for the given days or for all days with postings."""
     rates = ledger.rates.withColumnRenamed("reduced_cource", "rate")
     if RateMatch(match) is RateMatch.INTERVAL:
-        return on_days(timeline(rates, RATE_VERSIONS, ["rate"]), ledger.posting_days() if days is None else days)
+        return _daily(ledger, timeline(rates, RATE_VERSIONS, ["rate"]), ledger.posting_days() if days is None else days)
     starting = rates.selectExpr("currency_rk", "rate", "data_actual_date AS on_date")
-    return starting if days is None else starting.where(among("on_date", days))
+    return ledger.broadcast_if_small(starting if days is None else starting.where(among("on_date", days)), RATES)
 
 
 def with_rate(rows: DataFrame, rates: DataFrame, when: str = "on_date") -> DataFrame:
@@ -52,3 +54,12 @@ def last_known_rates(ledger: Ledger) -> DataFrame:
         F.col("data_actual_date").alias("valid_from"),
         F.coalesce(F.date_sub(next_start, 1), day(date.max)).alias("valid_to"),
     )
+
+
+def last_known_day_rates(ledger: Ledger, days: Collection[date]) -> DataFrame:
+    """The most recently quoted ``rate`` per ``currency_rk`` and ``on_date``."""
+    return _daily(ledger, last_known_rates(ledger), days)
+
+
+def _daily(ledger: Ledger, intervals: DataFrame, days: Collection[date]) -> DataFrame:
+    return ledger.broadcast_if_small(on_days(intervals, days), RATES, growth=max(len(days), 1))

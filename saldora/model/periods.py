@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 ONE_DAY = timedelta(days=1)
 
@@ -43,6 +43,11 @@ class Period:
         """The day whose closing balances open the period."""
         return self.first - ONE_DAY
 
+    @property
+    def closed_at(self) -> datetime:
+        """The midnight that ends the period."""
+        return datetime.combine(self.last + ONE_DAY, time.min)
+
     def month_ends(self) -> list[date]:
         return [day for day in self if (day + ONE_DAY).day == 1]
 

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldora.operators.keyed import stack
-from saldora.operators.skew import broadcast_rows, fits_broadcast, lookup_join, shuffle_partitions, slice_rows
+from saldora.operators.skew import fits_broadcast, lookup_join, shuffle_partitions, slice_rows, store_lookup
 from saldora.operators.staging import materialize, materialize_measuring
 
+_ENDS = ("source", "target")
+
 # Nodes with no more edges than this are ordered by their key alone when cycles are listed.
 _LOW_DEGREE = 16
 
@@ -28,17 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     priority, and the merged nodes form the next, smaller graph. Even a long chain needs only a logarithmic
     number of steps. Priority goes by degree first, so that a hub swallows its neighbours at once.
     """
-    spark = edges.sparkSession
     links = materialize(_undirected(edges))
     merges: list[tuple[DataFrame, bool]] = []
     for step in count():
-        leaders, measured = materialize_measuring(_leaders(links, step), nodes=F.count("*"))
-        small = measured["nodes"] <= broadcast_rows(spark)
+        leaders, small = store_lookup(_leaders(links, step))
         merges.append((leaders, small))
-        for end in ("source", "target"):
-            links = lookup_join(links, leaders.withColumnRenamed("node", end), [end], "inner", small=small)
-            links = links.drop(end).withColumnRenamed("leader", end)
-        links, measured = materialize_measuring(_undirected(links.where("source != target")), links=F.count("*"))
+        links, measured = materialize_measuring(_contracted(links, leaders, small), links=F.count("*"))
         if not measured["links"]:
             break
 
@@ -48,11 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         groups = followed.selectExpr("node", "coalesce(root, leader) AS leader")
         small = leaders_small
     groups = materialize(groups)
-    components, measured = materialize_measuring(
-        groups.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size")),
-        components=F.count("*"),
+    components, small = store_lookup(
+        groups.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     )
-    small = measured["components"] <= broadcast_rows(spark)
     return lookup_join(groups, components, ["leader"], "inner", small=small).drop("leader")
 
 
@@ -63,9 +58,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     its score among all nodes.
     """
     weights = materialize(edges.groupBy("source", "target").agg(F.expr("count_if(source != target) AS weight")))
-    outgoing = stack([weights.selectExpr("source AS node", "weight"), weights.selectExpr("target AS node", "0 AS weight")])
+    outgoing = weights.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
+    out_degree = F.count_if(F.col("weight") > 0)
     nodes, measured = materialize_measuring(
-        outgoing.groupBy("node").agg(F.sum("weight").alias("out_weight"), _slices(edges, F.count_if(F.col("weight") > 0))),
+        outgoing.groupBy("node").agg(F.sum("weight").alias("out_weight"), _slices(edges, out_degree)),
         nodes=F.count("*"),
         sinks=F.expr("count_if(out_weight = 0)"),
     )
@@ -140,25 +136,33 @@ def three_cycles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     never combined with each other, and m links cost m^1.5 at worst, as many as they can have cycles.
     """
     links = materialize(edges.where("source != target").groupBy(*scope, "source", "target").count())
-    busy, measured = materialize_measuring(
+    busy, small = store_lookup(
         links.selectExpr(*scope, "explode(array(source, target)) AS node")
         .groupBy(*scope, "node")
         .agg(F.count("*").alias("degree"))
-        .where(F.col("degree") > _LOW_DEGREE),
-        nodes=F.count("*"),
+        .where(F.col("degree") > _LOW_DEGREE)
     )
-    small = measured["nodes"] <= broadcast_rows(edges.sparkSession)
     ranked = links
-    for end in ("source", "target"):
+    for end in _ENDS:
         degrees = busy.withColumnsRenamed({"node": end, "degree": f"{end}_degree"})
-        ranked = lookup_join(ranked, degrees, [*scope, end], small=small)
-    rises = F.expr("(coalesce(source_degree, 0), source) < (coalesce(target_degree, 0), target)")
-    leaving = ranked.where(rises).selectExpr(*scope, "source AS low", "target AS next", "count AS leaving")
-    entering = ranked.where(~rises).selectExpr(*scope, "target AS low", "source AS last", "count AS entering")
-    closing = links.selectExpr(*scope, "source AS next", "target AS last", "count AS closing")
+        ranked = lookup_join(ranked, degrees, [*scope, end], small=small, count_keys_in=links)
+        ranked = ranked.fillna({f"{end}_degree": 1})
+    rises = F.expr("(source_degree, source) < (target_degree, target)")
+    leaving = ranked.where(rises).selectExpr(
+        *scope, "source AS low", "target AS next", "target_degree AS next_degree", "count AS leaving"
+    )
+    entering = ranked.where(~rises).selectExpr(
+        *scope, "target AS low", "source AS last", "source_degree AS last_degree", "count AS entering"
+    )
+    # A link between two hubs may close as many paths as the smaller has neighbours, so these are dealt into slices.
+    paths = leaving.join(entering, [*scope, "low"]).withColumn(
+        "slice", F.pmod(F.xxhash64("low"), _slices(edges, F.least("next_degree", "last_degree")))
+    )
+    closing = ranked.select("*", _slices(edges, F.least("source_degree", "target_degree"))).selectExpr(
+        *scope, "source AS next", "target AS last", "count AS closing", "explode(sequence(0, slices - 1)) AS slice"
+    )
     return (
-        leaving.join(entering, [*scope, "low"])
-        .join(closing, [*scope, "next", "last"])
+        paths.join(closing, [*scope, "next", "last", "slice"])
         .withColumn("cycle", F.expr("least(array(low, next, last), array(next, last, low), array(last, low, next))"))
         .selectExpr(*scope, "cycle[0] AS a", "cycle[1] AS b", "cycle[2] AS c", "leaving + entering + closing AS edges")
     )
@@ -171,22 +175,27 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     """For each ``node``, the ``leader`` with the best priority among itself and its neighbours."""
     ends = links.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
-    priorities, measured = materialize_measuring(
-        ends.groupBy("neighbour").agg(
-            F.expr(f"shiftleft(floor(log2(count(*))), 56) + shiftrightunsigned(xxhash64(neighbour, {step}), 8) AS priority")
-        ),
-        nodes=F.count("*"),
-    )
-    small = measured["nodes"] <= broadcast_rows(links.sparkSession)
-    candidates = stack(
-        [lookup_join(ends, priorities, ["neighbour"], "inner", small=small), priorities.selectExpr("neighbour AS node", "*")]
-    )
+    # The top byte of a priority is the magnitude of the degree; the others are drawn anew in every step.
+    magnitude, lot = F.floor(F.log2(F.count("*"))), F.xxhash64("neighbour", F.lit(step))
+    priority = F.shiftleft(magnitude, 56) + F.shiftrightunsigned(lot, 8)
+    priorities, small = store_lookup(ends.groupBy("neighbour").agg(priority.alias("priority")))
+    neighbours = lookup_join(ends, priorities, ["neighbour"], "inner", small=small)
+    candidates = stack([neighbours, priorities.selectExpr("neighbour AS node", "*")])
     return candidates.groupBy("node").agg(F.max_by("neighbour", "priority").alias("leader"))
 
 
-def _slices(edges: DataFrame, out_degree: Column) -> Column:
-    """Into how many ``slices`` a node's outgoing edges are dealt."""
-    return F.ceil(out_degree / slice_rows(edges.sparkSession)).alias("slices")
+def _contracted(links: DataFrame, leaders: DataFrame, small: bool) -> DataFrame:
+    """The links that remain when every node is replaced by its leader."""
+    led = links
+    for end in _ENDS:
+        lookup = leaders.withColumnsRenamed({"node": end, "leader": f"{end}_leader"})
+        led = lookup_join(led, lookup, [end], "inner", small=small, count_keys_in=links)
+    return _undirected(led.selectExpr("source_leader AS source", "target_leader AS target").where("source != target"))
+
+
+def _slices(edges: DataFrame, degree: Column) -> Column:
+    """Into how many ``slices`` that many edges of one node are dealt."""
+    return F.ceil(degree / slice_rows(edges.sparkSession)).alias("slices")
 
 
 @contextmanager

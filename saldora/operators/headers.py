@@ -43,7 +43,8 @@ class Profiles:
 
     def data_lines(self, lines: DataFrame, *columns: Column | str) -> DataFrame:
         """``attach`` for the lines below ``header_no``, ready to be parsed by all cores."""
-        return self.attach(spread_if_compact(lines, self.line_count), "header_no", *columns).where("line_no > header_no")
+        attached = self.attach(spread_if_compact(lines, self.line_count), "header_no", *columns)
+        return attached.where("line_no > header_no")
 
 
 @dataclass(frozen=True)
@@ -107,13 +108,13 @@ def too_long(columns: Sequence[Field]) -> Column:
     return F.expr(" OR ".join(["false", *(f"length({c.name}) > {c.max_length}" for c in columns if c.max_length)]))
 
 
-def computed_once(value: Column) -> Column:
-    """Wrap a costly column that rows will be filtered on.
+def select_parsed(lines: DataFrame, origin: Sequence[str], parsed: Sequence[str]) -> DataFrame:
+    """Select columns so that each line is parsed once, however the ``parsed`` ones are filtered on later.
 
     Catalyst pushes a filter through projections by copying their expressions into it, which here would
     split and parse a line once per use of a field. It does not push filters through a generator.
     """
-    return F.explode(F.array(value))
+    return lines.selectExpr(*origin, f"inline(array(struct({', '.join(parsed)})))")
 
 
 def _is_none_of(column: Field, fields: Sequence[str]) -> str:

@@ -34,15 +34,19 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1")
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], compared: Sequence[str] | None = None
+) -> DataFrame:
     """Stored rows, each replaced whole by the update with its key, and the updates with new keys.
 
     Both sides have at most one row per key. The added column ``action`` says what happened to a row:
-    inserted, updated, unchanged (the update equals the stored row) or kept (there was no update).
+    inserted, updated, unchanged (the update equals the stored row in the ``compared`` columns, by default
+    all) or kept (there was no update).
     """
-    values = F.struct(*(name for name in stored.columns if name not in key))
-    old, new = F.col("_old"), F.col("_new")
-    action = F.when(new.isNull(), KEPT).when(old.isNull(), INSERTED).when(old == new, UNCHANGED).otherwise(UPDATED)
+    others = [name for name in stored.columns if name not in key]
+    values, old, new = F.struct(*others), F.col("_old"), F.col("_new")
+    same = F.expr(" AND ".join(f"_old.{name} <=> _new.{name}" for name in compared or others))
+    action = F.when(new.isNull(), KEPT).when(old.isNull(), INSERTED).when(same, UNCHANGED).otherwise(UPDATED)
     return (
         stored.select(*key, values.alias("_old"))
         .join(updates.select(*key, values.alias("_new")), list(key), "full")

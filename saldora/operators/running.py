@@ -37,7 +37,9 @@ def with_running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[s
     in_slice = [*group, "_slice"]
     local = with_window_totals(sliced, in_slice, order, **totals)
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = {f"_carried_{name}": F.sum(name).over(earlier_slices).cast(local.schema[name].dataType) for name in totals}
+    carried = {
+        f"_carried_{name}": F.sum(name).over(earlier_slices).cast(local.schema[name].dataType) for name in totals
+    }
     continued = (
         sliced.groupBy(*in_slice)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))

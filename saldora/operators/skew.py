@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldora.operators.staging import materialize_measuring
+
 BROADCAST_ROWS_SETTING = "spark.saldora.broadcastRows"
 SLICE_ROWS_SETTING = "spark.saldora.sliceRows"
 
@@ -33,6 +35,12 @@ def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     return rows.select(F.lit(1)).offset(limit).isEmpty()
 
 
+def store_lookup(rows: DataFrame, width: int = 1) -> tuple[DataFrame, bool]:
+    """Store rows for ``lookup_join`` and tell whether they are ``small``. Each counts as ``width`` plain rows."""
+    stored, measured = materialize_measuring(rows, size=F.count("*"))
+    return stored, measured["size"] * width <= broadcast_rows(rows.sparkSession)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
 ) -> DataFrame:
@@ -52,26 +60,23 @@ def lookup_join(
     condition: Column | None = None,
     *,
     small: bool,
+    count_keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of facts, whose keys may be very uneven, with a table of few rows per key.
 
     ``small`` is the outcome of a size check such as ``fits_broadcast``. A small lookup is broadcast.
     Otherwise the facts of every hot key are dealt out into slices and only those keys' lookup rows are
     copied, once per slice, so that the shuffle stays even.
+
+    Finding the hot keys takes a pass over the key columns. In a chain of lookups, give the rows that the
+    chain starts from as ``count_keys_in``, or that pass would repeat the earlier joins.
     """
     if small:
         return join_on(facts, F.broadcast(lookup), keys, how, condition)
-    per_slice = slice_rows(facts.sparkSession)
-    hot_keys = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(_MOST_HOT_KEYS)
-    )
+    hot_keys = F.broadcast(_hot_keys(facts if count_keys_in is None else count_keys_in, keys))
     slices = F.coalesce("_slices", F.lit(1))
     # The partition number separates identical rows and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), slices)
+    salt = F.when(slices > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), slices)).otherwise(0)
     dealt = facts.join(hot_keys, list(keys), "left").select(*facts.columns, salt.alias("_slice"))
     copied = lookup.join(hot_keys, list(keys), "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
@@ -99,3 +104,14 @@ def spread_if_compact(rows: DataFrame, row_count: int) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more rows than one task should take, with the number of ``_slices`` they need."""
+    return (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / slice_rows(rows.sparkSession)).alias("_slices"))
+        .where("_slices > 1")
+        .orderBy(F.desc("_slices"), *keys)
+        .limit(_MOST_HOT_KEYS)
+    )

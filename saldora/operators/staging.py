@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from saldora.session import scratch_folder
+from saldora.sources.scratch import scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,6 +18,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize`` that evaluates aggregates over the rows while it writes them."""
+    observed, observation = observe(rows, **metrics)
+    return materialize(observed), observation.get
+
+
+def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds the aggregates over them once an action has run."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation

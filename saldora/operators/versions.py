@@ -79,6 +79,8 @@ def timeline(
         stated = stated.where(f"valid_from <= DATE '{period.last}' AND valid_to >= DATE '{period.first}'")
     by_start = Window.partitionBy(versioning.key).orderBy("valid_from")
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    # Only a version that outlasts its successor can come back into force, and few do.
+    may_resume = F.expr("if(valid_to > next_end, (valid_to, version), NULL)")
     intervals = (
         stated.withColumns(
             {
@@ -86,7 +88,7 @@ def timeline(
                 "next_end": F.lead("valid_to").over(by_start),
             }
         )
-        .withColumn("enclosing", F.expr("collect_list(if(valid_to > next_end, (valid_to, version), NULL))").over(earlier))
+        .withColumn("enclosing", F.collect_list(may_resume).over(earlier))
         .selectExpr(versioning.key, f"inline({_GOVERNED_INTERVALS})")
         .selectExpr(versioning.key, "valid_from", "valid_to", "version.*")
     )

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saldora.ingest.queries import archived_files
 from saldora.model.defaults import MONTH, REPORT_DATE
-from saldora.model.periods import ONE_DAY, Period
+from saldora.model.periods import Period
 from saldora.model.tables import BALANCES, FORM101_COPY
 from saldora.plans.backfill import backfill
 from saldora.plans.month_end import close_month
 from saldora.plans.restatement import known_before, restate
-from saldora.session import scratch_folder
 from saldora.sources.ledger import Ledger
+from saldora.sources.scratch import scratch_folder
 from saldora.sources.warehouse import Warehouse
 
 
@@ -28,9 +28,8 @@ def account_balance_range(spark: SparkSession, data_dir: str, period: Period = M
 def late_posting_restatement(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Close a period on what was known when it ended, restate it for all postings and list what changed."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_parquet(spark, data_dir)
-    closed_at = datetime.combine(period.last + ONE_DAY, time.min)
-    backfill(warehouse, known_before(ledger, closed_at), period.eve, period)
-    return restate(warehouse, ledger, period, closed_at)
+    backfill(warehouse, known_before(ledger, period.closed_at), period.eve, period)
+    return restate(warehouse, ledger, period, period.closed_at)
 
 
 def feeds_to_form101(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -104,8 +104,8 @@ def split_by_currency(
 
 def with_chart(rows: DataFrame, ledger: Ledger, periods: Collection[Period], attributes: Sequence[str]) -> DataFrame:
     """Keep report rows whose ledger account is in the chart, adding attributes of its entry on ``to_date``."""
-    chart = chart_on(ledger, [period.last for period in periods])
-    return rows.join(chart.selectExpr("on_date AS to_date", "ledger_account", *attributes), ["to_date", "ledger_account"])
+    chart = chart_on(ledger, [period.last for period in periods]).withColumnRenamed("on_date", "to_date")
+    return rows.join(chart.select("to_date", "ledger_account", *attributes), ["to_date", "ledger_account"])
 
 
 def of_period(report: DataFrame, period: Period) -> DataFrame:

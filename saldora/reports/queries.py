@@ -16,13 +16,14 @@ from saldora.model.defaults import MONTH, QUARTER, REPORT_DATE, REPORT_DATES
 from saldora.model.periods import Period
 from saldora.model.tables import BRANCH_REPORTS, FORM101, FORM101_COPY
 from saldora.plans.backfill import backfill
-from saldora.reports import branches, checks, ledger_sheets, summaries
+from saldora.plans.restatement import known_before
+from saldora.reports import branches, checks, filing, ledger_sheets, summaries
 from saldora.reports.csv_files import read_records
 from saldora.reports.exchange import export_report, import_report
 from saldora.reports.form101 import PERIOD, STANDARD, ReportOptions, account_sheet, in_ledger_order, trial_balance
 from saldora.reports.jobs import refresh_form101
-from saldora.session import scratch_folder
 from saldora.sources.ledger import Ledger, read_table
+from saldora.sources.scratch import scratch_folder
 from saldora.sources.warehouse import Warehouse
 
 
@@ -91,6 +92,23 @@ def form101_continuity_check(spark: SparkSession, data_dir: str, period: Period
     return checks.continuity_check(_monthly_reports(Ledger.from_parquet(spark, data_dir), period), period)
 
 
+def form101_reclassifications(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """The closed and reclassified accounts that keep a month's report from opening where the last one closed."""
+    return checks.reclassified_accounts(Ledger.from_parquet(spark, data_dir), period)
+
+
+def form101_thousands(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """Form 101 in whole thousands of roubles, rounded so that rows which balanced still do."""
+    return filing.in_thousands(_monthly_reports(Ledger.from_parquet(spark, data_dir), period))
+
+
+def form101_amendments(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
+    """What must be corrected in a report that was filed as the month ended, before back-dated postings came."""
+    ledger = Ledger.from_parquet(spark, data_dir)
+    filed = _monthly_reports(known_before(ledger, month.closed_at), month)
+    return filing.amendments(filed, _monthly_reports(ledger, month))
+
+
 def account_period_sheet(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The report drilled down to single accounts, in the chart or not."""
     ledger = Ledger.from_parquet(spark, data_dir)

@@ -12,24 +12,22 @@ from saldora.runlog.recorder import FAILED, STARTED, SUCCESS
 from saldora.sources.warehouse import Warehouse
 
 
-def usable_events(events: DataFrame) -> DataFrame:
-    return events.where(F.isnotnull("logged_at") & F.col("status").isin(STARTED, SUCCESS, FAILED))
-
-
 def runs_from_events(events: DataFrame) -> DataFrame:
     """One row per run, whatever the order of its events and however often they repeat.
 
     The latest SUCCESS or FAILED closes a run; at the same instant a failure wins. Until then it is STARTED.
+    Events without a time or with another status are ignored.
     """
     started = F.col("status") == STARTED
     closing = F.struct("logged_at", (F.col("status") == FAILED).alias("failed"), "rows_loaded", "message", "status")
     return (
-        usable_events(events)
+        events.where(F.isnotnull("logged_at") & F.col("status").isin(STARTED, SUCCESS, FAILED))
         .groupBy("run_id")
         .agg(
             F.min("table_name").alias("table_name"),
             F.min(F.when(started, F.col("logged_at"))).alias("start_time"),
             F.max(F.when(~started, closing)).alias("closing"),
+            F.max("logged_at").alias("last_event_at"),
         )
         .select(
             "run_id",
@@ -39,6 +37,7 @@ def runs_from_events(events: DataFrame) -> DataFrame:
             "start_time",
             F.col("closing.logged_at").alias("end_time"),
             "closing.message",
+            "last_event_at",
         )
     )
 

@@ -1,10 +1,7 @@
-"""The Spark session the jobs are tuned for, and the shared scratch space they work in."""
+"""The Spark session that the jobs are tuned for."""
 
 from __future__ import annotations
 
-import re
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,8 +9,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from saldora.sources.files import Files
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -43,21 +38,3 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(max_workers=len(items) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new, empty folder that every executor can reach. It is removed when the application ends."""
-    folder = f"{_scratch_root(spark).rstrip('/')}/saldora-{label}-{uuid.uuid4().hex}"
-    Files(spark, folder).create_temporary_folder(folder)
-    return folder
-
-
-def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="saldora-"))
-    return context.getCheckpointDir()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -44,10 +45,19 @@ class Files:
         if not self._system.rename(draft, target):
             raise OSError(f"could not create {path}")
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Create a folder that does not exist yet and have it removed when the application ends."""
+    def create_temporary_folder(self, path: str) -> Callable[[], None]:
+        """Create a folder that does not exist yet and have it removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         folder = self._path(path)
         if self._system.exists(folder):
             raise FileExistsError(path)
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
+
+        def remove() -> None:
+            self._system.delete(folder, True)
+            self._system.cancelDeleteOnExit(folder)
+
+        return remove

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from saldora.model import tables
 from saldora.model.tables import Table
+from saldora.operators.skew import fits_broadcast
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -47,6 +48,7 @@ class Ledger:
 
     def __init__(self, read: Callable[[Table], DataFrame]) -> None:
         self.read = cache(read)
+        self._size_checks: dict[tuple[Table, int], bool] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Ledger:
@@ -56,6 +58,19 @@ class Ledger:
         """The same ledger with other rows in some tables, such as only the postings known at some time."""
         return Ledger(lambda table: replacements[table] if table in replacements else self.read(table))
 
+    def is_small(self, table: Table, growth: int = 1) -> bool:
+        """Whether ``growth`` rows for each of the table's could be broadcast. The table is measured once."""
+        if (table, growth) not in self._size_checks:
+            self._size_checks[table, growth] = fits_broadcast(self.read(table), growth)
+        return self._size_checks[table, growth]
+
+    def broadcast_if_small(self, rows: DataFrame, table: Table, growth: int = 1) -> DataFrame:
+        """Hint that rows derived from a table, at most ``growth`` for each of its own, are to be broadcast.
+
+        If they could be too many there is no hint, and Spark chooses the join when it has seen their size.
+        """
+        return rows.hint("broadcast") if self.is_small(table, growth) else rows
+
     @property
     def postings(self) -> DataFrame:
         return self.read(tables.POSTINGS)

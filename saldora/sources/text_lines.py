@@ -13,17 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldora.operators.running import with_running_totals
-from saldora.operators.skew import broadcast_rows, lookup_join
+from saldora.operators.skew import lookup_join, store_lookup
 from saldora.operators.staging import materialize, materialize_measuring
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BLOCK = ["piece", "block_start"]
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line_bytes`` without the line feed, for files and folders."""
+def read_lines(spark: SparkSession, paths: str | Sequence[str], *file_columns: Column) -> DataFrame:
+    """``file_name``, ``line_no`` from 1 and ``line_bytes`` without the line feed, for files and folders.
+
+    ``file_columns`` are further columns that follow from ``file_name`` alone. They are not computed per line.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return number_lines(_with_origin(spark.read.options(**_READ_OPTIONS).text(paths)))
+    return number_lines(_with_origin(spark.read.options(**_READ_OPTIONS).text(paths)), *file_columns)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,35 +40,17 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _with_origin(reader.text(str(folder)))
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, *file_columns: Column) -> DataFrame:
     """Number lines without moving them: count each block of a file, then add the counts of earlier blocks."""
     # Where Spark cuts a file depends on the executors it has, so both passes read one stored scan.
     lines = materialize(
         scanned.select("*", F.monotonically_increasing_id().alias("row_id"), F.length("line_bytes").alias("length"))
     )
-    file_name = F.regexp_replace("piece", r"(?i)(?<=\.csv)/(?![^/]*\.csv)[^/]*$", "")
-    earlier = Window.partitionBy("file_name").orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    # Hadoop's reader swallows a byte-order mark. It shows as three bytes that no line accounts for,
-    # or two if the last line has no line feed.
-    unread_bytes = F.col("piece_size") - F.sum("bytes").over(Window.partitionBy("file_name", "piece"))
-    blocks, measured = materialize_measuring(
-        lines.groupBy(*_BLOCK, "piece_size")
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"), F.expr("sum(length + 1) AS bytes"))
-        .withColumn("file_name", file_name)
-        .select(
-            *_BLOCK,
-            "file_name",
-            "first_id",
-            F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
-            (unread_bytes.isin(2, 3) & (F.col("block_start") == 0)).alias("had_mark"),
-        ),
-        blocks=F.count("*"),
-    )
-    # A block row holds two paths and is about four times as wide as the rows that the limit is meant for.
-    small = 4 * measured["blocks"] <= broadcast_rows(scanned.sparkSession)
+    # A block row holds two paths and is about four times as wide as a plain row.
+    blocks, small = store_lookup(_blocks(lines).withColumn("file", F.struct("file_name", *file_columns)), width=4)
     marked = F.concat(F.lit(codecs.BOM_UTF8), "line_bytes")
     return lookup_join(lines, blocks, _BLOCK, "inner", small=small).select(
-        "file_name",
+        "file.*",
         F.expr("lines_before + row_id - first_id + 1").alias("line_no"),
         F.when(F.expr("had_mark AND row_id = first_id"), marked).otherwise(F.col("line_bytes")).alias("line_bytes"),
     )
@@ -93,7 +78,7 @@ def join_quoted_breaks(lines: DataFrame, most_breaks: int) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("line_no", F.col("line_bytes").cast("string").alias("text"))))
     rejoined = (
         lines.join(records, ["file_name", "line_no"])
-        .groupBy("file_name", "first_line")
+        .groupBy(*lines.drop("line_no", "line_bytes").columns, "first_line")
         .agg(F.array_join(in_order["text"], "\n").cast("binary").alias("line_bytes"))
         .withColumnRenamed("first_line", "line_no")
     )
@@ -112,6 +97,27 @@ def numbers_in_path(*names: str) -> list[Column]:
     ]
 
 
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its ``file_name``, its ``first_id``, the ``lines_before`` it, and whether it ``had_mark``."""
+    file_name = F.regexp_replace("piece", r"(?i)(?<=\.csv)/(?![^/]*\.csv)[^/]*$", "")
+    earlier = Window.partitionBy("file_name").orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    # Hadoop's reader swallows a byte-order mark. It shows as three bytes that no line accounts for,
+    # or two if the last line has no line feed.
+    unread_bytes = F.col("piece_size") - F.sum("bytes").over(Window.partitionBy("file_name", "piece"))
+    return (
+        lines.groupBy(*_BLOCK, "piece_size")
+        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"), F.expr("sum(length + 1) AS bytes"))
+        .withColumn("file_name", file_name)
+        .select(
+            *_BLOCK,
+            "file_name",
+            "first_id",
+            F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
+            (unread_bytes.isin(2, 3) & (F.col("block_start") == 0)).alias("had_mark"),
+        )
+    )
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS piece",

@@ -20,13 +20,14 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldora.model.tables import Table
-from saldora.session import scratch_folder
+from saldora.operators.staging import observe
 from saldora.sources.files import Files
 from saldora.sources.ledger import Ledger, conform, empty_table
+from saldora.sources.scratch import scratch_folder
 
 _MARKER = "_PUBLISHED"
 
@@ -76,6 +77,11 @@ class Warehouse:
             return empty_table(self.spark, table)
         return self.spark.read.load(present, "parquet", table.schema, basePath=location).selectExpr(*table.columns)
 
+    def create_views(self, *tables: Table) -> None:
+        """Make the current rows of tables available to ``spark.sql``, under their names without the layer."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def location(self, table: Table) -> str:
         """The Parquet folder that holds the current rows."""
         return self._folder(table, self.release(table).number)
@@ -89,7 +95,9 @@ class Warehouse:
         """Write the next contents of a table, measuring aggregate ``metrics`` of ``rows`` in the same pass."""
         release = self.release(table).number + 1
         folder = self._folder(table, release)
-        measured = _overwrite(table, _clustered(table, rows), folder, "static", row_count=F.count("*"), **metrics)
+        observed, observation = observe(_clustered(table, rows), row_count=F.count("*"), **metrics)
+        _overwrite(table, observed, folder, "static")
+        measured = observation.get
         return Staged(table, release, self._read_folder(table, folder), measured.pop("row_count"), measured)
 
     def publish(self, staged: Staged, label: str | None = None) -> None:
@@ -113,13 +121,15 @@ class Warehouse:
             return {}
         columns = ", ".join(table.partition_by)
         label_of_row = columns if len(table.partition_by) == 1 else f"concat_ws('/', {columns})"
-        unexpected = f"raise_error(concat('{table.name} was given a row for ', {label_of_row}))"
-        rows = rows.where(f"if({label_of_row} IN ({', '.join(map(repr, labels.values()))}), true, {unexpected})")
-        # The frequent-items sketch is exact here, because it has room for every partition.
+        # The frequent-items sketch counts exactly here, because it has room for every partition.
         counts = F.expr(f"approx_top_k({label_of_row}, {len(labels)}, {len(labels) + 8})")
+        observed, observation = observe(_clustered(table, rows) if len(labels) > 1 else rows, counts=counts)
+        # Filters are not pushed below an observation, so this one sees only the rows that are written.
+        expected = f"{label_of_row} IN ({', '.join(map(repr, labels.values()))})"
+        refusal = f"raise_error(concat('{table.name} was given a row for ', {label_of_row}))"
         location = self.location(table)
-        measured = _overwrite(table, _clustered(table, rows) if len(labels) > 1 else rows, location, "dynamic", counts=counts)
-        written = {str(label): count for label, count in measured["counts"]}
+        _overwrite(table, observed.where(f"if({expected}, true, {refusal})"), location, "dynamic")
+        written = {str(label): count for label, count in observation.get["counts"]}
         for partition, label in labels.items():
             folder = f"{location}/{_partition_folder(table, partition)}"
             if label not in written and self._files.exists(folder):
@@ -169,9 +179,6 @@ def _clustered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
 
 
-def _overwrite(table: Table, rows: DataFrame, folder: str, mode: str, **metrics: Column) -> dict[str, Any]:
-    observation = Observation()
-    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    writer = conform(observed, table).write.mode("overwrite").option("partitionOverwriteMode", mode)
+def _overwrite(table: Table, rows: DataFrame, folder: str, partition_mode: str) -> None:
+    writer = conform(rows, table).write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
     writer.partitionBy(*table.partition_by).parquet(folder)
-    return observation.get

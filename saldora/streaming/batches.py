@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from saldora.model.tables import Table
-from saldora.runlog.recorder import logged_run
+from saldora.runlog.recorder import Run, logged_run
+from saldora.sources.scratch import scratch_scope
 from saldora.sources.warehouse import Warehouse
 
 
@@ -36,11 +38,12 @@ def start_stream(
     and ends. Either way it resumes where the last stream into ``target`` stopped.
     """
 
-    def apply_and_log(batch: DataFrame, batch_no: int) -> None:
-        with logged_run(warehouse, target, f"stream batch {batch_no}") as run:
+    def run_batch(batch: DataFrame, batch_no: int) -> None:
+        message = f"stream batch {batch_no}"
+        with logged_run(warehouse, target, message) if logged else nullcontext(Run(message)) as run, scratch_scope():
             run.rows = apply_batch(batch, batch_no)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply_and_log if logged else apply_batch)
+    writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.stream_checkpoint(target.name)).start()
 

@@ -12,24 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldora.functions.dates import moment
 from saldora.functions.encodings import LATIN_1
-from saldora.ingest.feeds import ACCOUNT_FEED, LOAD_STAMP, POSTING_FEED, Feed
+from saldora.ingest.feeds import LOAD_STAMP, ORIGIN, POSTING_FEED, Feed
 from saldora.ingest.files import FeedFiles
 from saldora.ingest.quarantine import QUARANTINE, CheckedLines
-from saldora.model.tables import ACCOUNTS, BIGINT, POSTINGS, Field, Table
+from saldora.model.tables import BIGINT, POSTINGS, Field, Table
 from saldora.operators.keyed import keep_first, stack
 from saldora.runlog.recorder import now
 from saldora.sources.text_lines import number_lines, numbers_in_path, stream_lines
 from saldora.sources.warehouse import Warehouse
 from saldora.streaming.batches import start_stream
 
-_ORIGIN = (Field("delivery", BIGINT), Field("file_no", BIGINT), Field("line_no", BIGINT))
 _BATCH = Field("batch_no", BIGINT)
 
 # Each batch owns one partition, so repeating it replaces its rows instead of adding them again.
 LANDED_POSTINGS = Table(
     "ds",
     "ft_posting_landed_f",
-    (*_ORIGIN, *POSTINGS.fields, _BATCH),
+    (*ORIGIN, *POSTINGS.fields, _BATCH),
     key=("delivery", "file_no", "line_no"),
     partition_by=("batch_no",),
 )
@@ -37,9 +36,6 @@ LANDED_QUARANTINE = Table(
     "raw", "landed_quarantine", (*QUARANTINE.fields, _BATCH), QUARANTINE.key, partition_by=("feed", "batch_no")
 )
 
-# The account table with the line that each row came from; null for rows that no stream has updated.
-TRACED_ACCOUNTS = ACCOUNTS.extended(*_ORIGIN)
-
 
 def ingest_postings(
     warehouse: Warehouse,
@@ -58,31 +54,36 @@ def ingest_postings(
     return start_stream(lines, warehouse, LANDED_POSTINGS, apply_batch, every)
 
 
-def merge_accounts(
+def merge_files(
     warehouse: Warehouse,
+    feed: Feed,
     landing: str,
     every: str | None = None,
     files_per_batch: int | None = None,
     fallback: str = LATIN_1,
 ) -> StreamingQuery:
-    """Merge the good lines of account files into the account table by key, and set the bad ones aside.
+    """Merge the good lines of a keyed feed's files, such as accounts, into its table, and set the bad ones aside.
 
     The highest delivery wins and, within it, the first line. Stored rows remember their origin and compete
     on the same terms, so neither the order of arrival nor a repeated batch can change the outcome.
     """
+    table = feed.merged_table
+    if not table.key:
+        raise ValueError(f"{feed.name} has no key to merge by")
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
-        candidates = stack([warehouse.read(TRACED_ACCOUNTS), _screen(warehouse, ACCOUNT_FEED, batch, batch_no, fallback)])
-        ranked = candidates.selectExpr(*TRACED_ACCOUNTS.columns, "(delivery IS NULL, ~delivery) AS age")
-        return warehouse.replace(TRACED_ACCOUNTS, keep_first(ranked, ACCOUNTS.key, ["age", "file_no", "line_no"]))
+        candidates = stack([warehouse.read(table), _screen(warehouse, feed, batch, batch_no, fallback)])
+        ranked = candidates.selectExpr(*table.columns, "(delivery IS NULL, -delivery) AS age")
+        return warehouse.replace(table, keep_first(ranked, table.key, ["age", "file_no", "line_no"]))
 
     lines = stream_lines(warehouse.spark, landing, files_per_batch)
-    return start_stream(lines, warehouse, TRACED_ACCOUNTS, apply_batch, every)
+    return start_stream(lines, warehouse, table, apply_batch, every)
 
 
 def _screen(warehouse: Warehouse, feed: Feed, batch: DataFrame, batch_no: int, fallback: str) -> DataFrame:
     """Type the lines of a batch's files, store the bad ones and return the good ones."""
-    lines = number_lines(batch).select("*", F.lit(feed.name).alias("feed"), *numbers_in_path("delivery", "file_no"))
-    checked = CheckedLines.store(FeedFiles.from_lines(lines, fallback).typed(feed).withColumn("batch_no", F.lit(batch_no)))
+    lines = number_lines(batch, F.lit(feed.name).alias("feed"), *numbers_in_path("delivery", "file_no"))
+    typed = FeedFiles.from_lines(lines, fallback).typed(feed)
+    checked = CheckedLines.store(typed.withColumn("batch_no", F.lit(batch_no)))
     warehouse.replace_partitions(LANDED_QUARANTINE, checked.bad, [(feed.name, batch_no)])
     return checked.good

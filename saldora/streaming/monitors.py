@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldora.functions.dates import moment, month_of
-from saldora.model.tables import BIGINT, DATE, INT, LOG_EVENTS, TEXT, TIMESTAMP, Field, Table
-from saldora.operators.keyed import stack, upsert
+from saldora.model.tables import BIGINT, DATE, INT, TEXT, TIMESTAMP, Field, Table
+from saldora.operators.keyed import upsert
 from saldora.runlog.recorder import FAILED
-from saldora.runlog.summary import runs_from_events, usable_events
-from saldora.sources.ledger import empty_table
+from saldora.runlog.summary import runs_from_events
 from saldora.sources.warehouse import Warehouse
 from saldora.streaming.batches import start_stream
 
@@ -31,8 +30,17 @@ HOURLY_ARRIVALS = Table(
     key=("hour_start",),
 )
 
-# Of each run's events, only the first and last time of each status can ever decide an alert.
-WATCHED_EVENTS = Table("work", "watched_events", LOG_EVENTS.fields)
+# The runs that the latest batch changed, and the earlier ones that are still open or have an alert.
+WATCHED_RUNS = Table(
+    "work",
+    "watched_runs",
+    (
+        Field("run_id", BIGINT),
+        Field("status", TEXT),
+        *(Field(name, TIMESTAMP) for name in ("start_time", "end_time", "last_event_at")),
+    ),
+    key=("run_id",),
+)
 
 RUN_ALERTS = Table(
     "logs",
@@ -60,42 +68,44 @@ def watch_arrivals(warehouse: Warehouse, postings: DataFrame, every: str | None
     totals of the hours it changed, so writing them twice does no harm."""
 
     def apply_batch(changed_hours: DataFrame, _batch_no: int) -> int:
-        return warehouse.replace(HOURLY_ARRIVALS, upsert(warehouse.read(HOURLY_ARRIVALS), changed_hours, ["hour_start"]))
+        hours = upsert(warehouse.read(HOURLY_ARRIVALS), changed_hours, HOURLY_ARRIVALS.key)
+        return warehouse.replace(HOURLY_ARRIVALS, hours)
 
     return start_stream(hourly_arrivals(postings), warehouse, HOURLY_ARRIVALS, apply_batch, every)
 
 
-def run_alerts(runs: DataFrame, as_of: datetime, patience: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Runs that failed, ended without a start, took longer than ``patience`` or are open for longer."""
-    deadline = F.col("start_time") + F.lit(patience)
-    alert = (
-        F.when(F.col("status") == FAILED, "failed")
-        .when(F.isnull("start_time"), "no_start")
-        .when(F.col("end_time") > deadline, "overran")
-        .when(F.isnull("end_time") & (moment(as_of) > deadline), "hung")
-    )
-    return runs.withColumn("alert", alert).dropna(subset="alert").select(RUN_ALERTS.columns)
-
-
-def watch_runs(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the table of current alerts as log events arrive in any order.
+def watch_runs(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None, patience: timedelta = timedelta(hours=1)
+) -> StreamingQuery:
+    """Keep an alert for every run that failed, ended without a start, or took or has taken over ``patience``.
 
-    The log's own latest time is the clock. Alerts are derived afresh after each batch, which changes or
-    withdraws those that later events overturn.
+    A streaming aggregate folds events, in any order, into one small state row per run and emits the runs
+    that changed, which alters or withdraws their alerts. The log's own latest time is the clock. Runs that
+    ended well leave the stored table, so a batch costs no more as the log grows.
     """
 
-    def apply_batch(batch: DataFrame, _batch_no: int) -> int:
-        decisive = (
-            stack([warehouse.read(WATCHED_EVENTS), usable_events(batch)])
-            .groupBy("run_id", "status")
-            .agg(F.array(F.min("logged_at"), F.max("logged_at")).alias("times"))
-            .selectExpr("run_id", "status", "explode(array_distinct(times)) AS logged_at")
-        )
-        no_details = empty_table(warehouse.spark, WATCHED_EVENTS)
-        staged = warehouse.stage(WATCHED_EVENTS, stack([no_details, decisive]), latest=F.max("logged_at"))
-        warehouse.publish(staged)
-        alerts = run_alerts(runs_from_events(staged.rows), staged.metrics["latest"] or datetime.min)
+    def apply_batch(changed_runs: DataFrame, _batch_no: int) -> int:
+        unsettled = warehouse.read(WATCHED_RUNS).where(_alert(datetime.max, patience).isNotNull())
+        runs = upsert(unsettled, changed_runs, WATCHED_RUNS.key)
+        staged = warehouse.stage(WATCHED_RUNS, runs, latest=F.max("last_event_at"))
+        clock = staged.metrics["latest"] or datetime.min
+        if clock_before := warehouse.release(WATCHED_RUNS).label:
+            clock = max(clock, datetime.fromisoformat(clock_before))
+        warehouse.publish(staged, clock.isoformat())
+        alerts = staged.rows.withColumn("alert", _alert(clock, patience)).dropna(subset="alert")
         return warehouse.replace(RUN_ALERTS, alerts)
 
+    # Messages can be long and decide no alert, so they are kept out of the state.
+    runs = runs_from_events(events.withColumn("message", F.lit(""))).select(WATCHED_RUNS.columns)
     # Its own batches are not logged: on the warehouse's log each of them would set off the next.
-    return start_stream(events, warehouse, RUN_ALERTS, apply_batch, every, logged=False)
+    return start_stream(runs, warehouse, RUN_ALERTS, apply_batch, every, logged=False)
+
+
+def _alert(clock: datetime, patience: timedelta) -> Column:
+    deadline = F.col("start_time") + F.lit(patience)
+    return (
+        F.when(F.col("status") == FAILED, "failed")
+        .when(F.isnull("start_time"), "no_start")
+        .when(F.col("end_time") > deadline, "overran")
+        .when(F.isnull("end_time") & (moment(clock) > deadline), "hung")
+    )

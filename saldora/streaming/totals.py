@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldora.functions.accounts import signed_movement
-from saldora.functions.dates import day, month_of, within
+from saldora.functions.dates import day, month_of
 from saldora.functions.money import or_zero, totals
 from saldora.marts.balances import snapshot_on
 from saldora.marts.dimensions import account_intervals, charted_ledgers, with_account, with_leg_account
@@ -26,10 +26,17 @@ from saldora.streaming.batches import replace_once, start_stream
 # The new contents of the dates that the latest batch touched.
 PENDING_TURNOVER = Table("work", "pending_turnover", TURNOVER.fields, TURNOVER.key)
 
+# Readers that want only the news pick the rows by ``changed_in_batch``, which is null for opening balances.
 CURRENT_BALANCES = Table(
     "dm",
     "dm_current_balance_f",
-    (Field("account_rk", BIGINT), Field("since_date", DATE), Field("legs", BIGINT), Field("balance_out", MONEY)),
+    (
+        Field("account_rk", BIGINT),
+        Field("since_date", DATE),
+        Field("legs", BIGINT),
+        Field("balance_out", MONEY),
+        Field("changed_in_batch", BIGINT),
+    ),
     key=("account_rk",),
 )
 
@@ -46,7 +53,9 @@ LEDGER_TURNOVER = Table(
 )
 
 
-def follow_turnover(warehouse: Warehouse, ledger: Ledger, postings: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_turnover(
+    warehouse: Warehouse, ledger: Ledger, postings: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Add streamed postings to the turnover mart, rewriting only the dates they touch.
 
     Rouble values are derived again from the new sums, so they are rounded once, as in the nightly job.
@@ -77,9 +86,12 @@ def follow_balances(
     if not warehouse.release(CURRENT_BALANCES).number:
         warehouse.replace(CURRENT_BALANCES, _starting_balances(ledger, period))
 
-    def with_batch(batch: DataFrame) -> DataFrame:
+    def with_batch(batch: DataFrame, batch_no: int) -> DataFrame:
         moves = with_account(daily_sums(batch, period), ledger, ["char_type"], "inner", period).select(
-            "account_rk", "on_date", F.expr("legs AS new_legs"), signed_movement("debet_amount - credit_amount").alias("moved")
+            "account_rk",
+            "on_date",
+            F.col("legs").alias("new_legs"),
+            signed_movement("debet_amount - credit_amount").alias("moved"),
         )
         return (
             join_on(warehouse.read(CURRENT_BALANCES), moves, ["account_rk"], "left", F.expr("on_date >= since_date"))
@@ -87,11 +99,12 @@ def follow_balances(
             .agg(
                 F.expr("max(legs) + coalesce(sum(new_legs), 0) AS legs"),
                 F.expr("max(balance_out) + coalesce(sum(moved), 0) AS balance_out"),
+                F.expr(f"if(count(new_legs) > 0, {batch_no}, max(changed_in_batch)) AS changed_in_batch"),
             )
         )
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
-        return replace_once(warehouse, CURRENT_BALANCES, batch_no, lambda: with_batch(batch))
+        return replace_once(warehouse, CURRENT_BALANCES, batch_no, lambda: with_batch(batch, batch_no))
 
     return start_stream(postings, warehouse, CURRENT_BALANCES, apply_batch, every)
 
@@ -120,7 +133,9 @@ def _starting_balances(ledger: Ledger, period: Period) -> DataFrame:
     opened = join_on(
         still_open, snapshot_on(ledger, period.eve), ["account_rk"], "left", F.col("since_date") == day(period.first)
     )
-    return opened.withColumns({"legs": F.lit(0), "balance_out": or_zero("balance_out")})
+    return opened.withColumns(
+        {"legs": F.lit(0), "balance_out": or_zero("balance_out"), "changed_in_batch": F.lit(None)}
+    )
 
 
 def _ledger_turnover(ledger: Ledger, postings: DataFrame) -> DataFrame:

@@ -166,7 +166,8 @@ def _report_lines(random: Random) -> Iterator[tuple]:
     for branch in range(1, 13):
         for revision in random.sample(range(1, 9), random.randint(1, 4)):
             columns = random.sample(FORM101.columns, random.choice([17, 17, 15]))
-            header = [*map(random.choice([str, str.upper]), columns), *random.choice([[]] * 8 + [["note"], columns[:1]])]
+            header = [*map(random.choice([str, str.upper]), columns)]
+            header += random.choice([[]] * 8 + [["note"], columns[:1]])
             records = [header]
             for _ in range(random.randrange(7)):
                 row = {
@@ -192,5 +193,7 @@ def _log_events(random: Random) -> Iterator[tuple]:
             random.choice([None, "success", "STARTED", "STARTED", "STARTED", "SUCCESS", "SUCCESS", "FAILED"]),
             random.choice([None, 0, 5, 70]),
             random.choice([None, *[logged_at] * 9]),
-            random.choice([None, "", "ошибка\nline two", f"computed for {jan(random.randint(1, 40))}", "computed for 2018-1-5"]),
+            random.choice(
+                [None, "", "ошибка\nline two", f"computed for {jan(random.randint(1, 40))}", "computed for 2018-1-5"]
+            ),
         )

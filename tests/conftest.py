@@ -32,5 +32,6 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small data take the ways meant for large data: nothing is broadcast and busy keys are split."""
-    with settings(spark, {BROADCAST_ROWS_SETTING: 0, SLICE_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {BROADCAST_ROWS_SETTING: 0, SLICE_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
         yield

@@ -33,7 +33,8 @@ def test_splitting_and_unquoting(spark):
 def test_amounts(spark):
     good = {"0E-8": 0, "0E99": 0, "1E-999999999": 0, '"-2.5"': Decimal("-2.5"), "1.5e+3": 1500, "007": 7}
     rounded = {"0.000000005": Decimal("1E-8"), "-5e-9": Decimal("-1E-8"), "4.9e-9": 0}
-    bad = ["1,5", "12 500", " 1", "1\r", "+1", "1.", ".5", "1e", "١٢", "Infinity", '"1', "1E15", "1E999999999", "9" * 50]
+    bad = ["1,5", "12 500", " 1", "1\r", "+1", "1.", ".5", "1e", "١٢", "Infinity", '"1']
+    bad += ["1E15", "1E999999999", "9" * 50]
     check(spark, lambda text: fields.parse_number(text, MONEY), good | rounded | dict.fromkeys(bad))
 
 

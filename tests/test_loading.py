@@ -16,6 +16,7 @@ from saldora.model.tables import ACCOUNTS, CURRENCIES, POSTINGS, RATES, SNAPSHOT
 from tests.support import Stop, frame, jan, logged, rows_of, stop_once, write_files
 
 BALANCE_HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n"
+CURRENCY_HEADER = b"currency_rk;data_actual_date;currency_code;code_iso_char\n"
 POSTING_HEADER = "oper_date;credit_account_rk;debet_account_rk;credit_amount;debet_amount\n"
 OLD_BALANCES = [(jan(0), 1, 1, 100), (jan(0), 2, None, 200), (jan(0), 3, 1, 300)]
 
@@ -72,7 +73,7 @@ def test_a_missing_folder_is_an_error(stocked, tmp_path):
 def test_empty_feeds_are_passed_over_and_a_rejected_one_skips_the_rest(stocked, folder):
     source = folder(
         {
-            "md_currency_d.csv": b"currency_rk;data_actual_date;currency_code;code_iso_char\n1;2018-1-1;036.0;\x98A\xc9D",
+            "md_currency_d.csv": CURRENCY_HEADER + b"1;2018-1-1;036.0;\x98A\xc9D",
             "ft_posting_f.csv": POSTING_HEADER + "1-1-2018;1;2;5;5;surplus",
             "ft_balance_f.csv": BALANCE_HEADER + "1.1.2018;1;1;5",
         }
@@ -86,7 +87,10 @@ def test_empty_feeds_are_passed_over_and_a_rejected_one_skips_the_rest(stocked,
 
 def test_the_first_rate_in_file_order_stays(warehouse, folder):
     header = "data_actual_date;currency_rk;reduced_cource\n"
-    files = {"md_exchange_rate_d-10.csv": header + "2018-01-05;1;3", "md_exchange_rate_d-9.csv": header + "2018-1-5;1;\n2018-1-5;1;2"}
+    files = {
+        "md_exchange_rate_d-10.csv": header + "2018-01-05;1;3",
+        "md_exchange_rate_d-9.csv": header + "2018-1-5;1;\n2018-1-5;1;2",
+    }
     load_feed(warehouse, feeds.RATE_FEED, folder(files))
     assert rows_of(warehouse.read(RATES)) == [(jan(5), None, 1, None, None)]
     assert rows_of(warehouse.read(feeds.RATE_FEED.loaded_table), "repeats_dropped") == [(2,)]
@@ -94,7 +98,8 @@ def test_the_first_rate_in_file_order_stays(warehouse, folder):
 
 def test_a_posting_load_keeps_copies_stamps_them_and_replaces_every_date(warehouse, folder):
     for day in (1, 2, 3):
-        load_feed(warehouse, feeds.POSTING_FEED, folder({"ft_posting_f.csv": POSTING_HEADER + f"{day}-1-2018;1;1;-5\n" * 2}))
+        source = folder({"ft_posting_f.csv": POSTING_HEADER + f"{day}-1-2018;1;1;-5\n" * 2})
+        load_feed(warehouse, feeds.POSTING_FEED, source)
     stored = rows_of(warehouse.read(POSTINGS))
     assert [row[:-1] for row in stored] == [(jan(3), 1, 1, -5, None)] * 2
     started, ended = logged(warehouse, "start_time", "end_time")[-1]
@@ -108,7 +113,9 @@ def test_cyrillic_files_load_with_their_fallback_encoding(spark, warehouse, fold
     assert rows_of(warehouse.read(ACCOUNTS)) == [(jan(1), jan(31), 1, " 0301", LIABILITY, 1, "036")]
 
 
-UPDATES = BALANCE_HEADER + "31.12.2017;1;;\n31.12.2017;1;1;5\n31.12.2017;2;;200\n31.12.2017;3;1;oops\r\n31.12.2017;4;1;4"
+UPDATES = (
+    BALANCE_HEADER + "31.12.2017;1;;\n31.12.2017;1;1;5\n31.12.2017;2;;200\n31.12.2017;3;1;oops\r\n31.12.2017;4;1;4"
+)
 MERGED = [(jan(0), 1, None, None), *OLD_BALANCES[1:], (jan(0), 4, 1, 4)]
 
 

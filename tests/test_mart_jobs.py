@@ -89,7 +89,8 @@ def test_restatement_touches_only_what_late_postings_change(spark, warehouse):
     backfill(warehouse, known_before(ledger, cutoff), DAYS.eve, DAYS)
     earlier = {path for path in data_files(warehouse, BALANCES) if path.parent.name < "on_date=2018-01-03"}
 
-    changes = rows_of(restate(warehouse, ledger, DAYS, cutoff), "on_date", "account_rk", "old_balance_out", "balance_out")
+    restated = restate(warehouse, ledger, DAYS, cutoff)
+    changes = rows_of(restated, "on_date", "account_rk", "old_balance_out", "balance_out")
     assert changes == [(jan(3), 1, 1060, 1065), (jan(3), 3, 30, 35), (jan(4), 1, 1060, 1065)]
     assert earlier < data_files(warehouse, BALANCES)
     assert restate(warehouse, ledger, DAYS, cutoff).isEmpty()

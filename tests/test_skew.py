@@ -32,7 +32,8 @@ def fixed_partitions(spark):
 
 
 def largest_task_share(rows):
-    sizes = [size for _, size, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*"))).collect()]
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*")))
+    sizes = [size for _, size, _ in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -73,7 +74,8 @@ def test_a_long_range_is_numbered_by_many_tasks(spark):
 def test_running_totals_equal_a_sum_in_order(spark, group):
     rows = spark.range(3000).selectExpr("if(id % 2 = 0, 3, id % 7) AS key", "hash(id) AS place", "id % 11 - 5 AS value")
     expected = []
-    for _, members in groupby(sorted(rows.collect(), key=lambda r: (group and r.key, r.place)), lambda r: group and r.key):
+    in_order = sorted(rows.collect(), key=lambda row: (group and row.key, row.place))
+    for _, members in groupby(in_order, lambda row: group and row.key):
         members = list(members)
         expected += [(*row, total) for row, total in zip(members, accumulate(row.value for row in members))]
     assert rows_of(with_running_totals(rows, group, ["place"], total=F.col("value"))) == sorted(expected)

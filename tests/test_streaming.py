@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from saldora import Ledger
+from saldora.ingest.feeds import ACCOUNT_FEED
 from saldora.marts.balances import own_currency_spans
 from saldora.model.defaults import QUARTER
 from saldora.model.tables import ACCOUNTS, LOG_EVENTS, POSTINGS, SNAPSHOTS, TURNOVER
@@ -104,7 +105,9 @@ def test_an_hour_that_spans_batches_has_one_row(spark, warehouse, landing, run_w
 
 def test_later_events_change_and_withdraw_alerts(spark, warehouse, landing):
     def alerts_after(name, *events):
-        rows = [{"run_id": run, "status": status, "logged_at": datetime(2018, 1, 1, hour)} for run, status, hour in events]
+        rows = [
+            {"run_id": run, "status": status, "logged_at": datetime(2018, 1, 1, hour)} for run, status, hour in events
+        ]
         pq.write_table(arrow_table(LOG_EVENTS, rows), landing / f"{name}.parquet")
         monitors.watch_runs(warehouse, table_stream(spark, landing, LOG_EVENTS)).awaitTermination()
         return dict(rows_of(warehouse.read(monitors.RUN_ALERTS), "run_id", "alert"))
@@ -148,13 +151,13 @@ def test_an_older_delivery_never_overwrites_a_newer_one(spark, warehouse, landin
     def land(name, *numbers):
         lines = [";".join(map(str, (jan(1), jan(9), key, number, "П", 1, "643"))) for key, number in numbers]
         write_files(landing, {name: "\n".join([";".join(ACCOUNTS.columns), *lines])})
-        feeds.merge_accounts(warehouse, landing).awaitTermination()
+        feeds.merge_files(warehouse, ACCOUNT_FEED, landing).awaitTermination()
 
     warehouse.replace(ACCOUNTS, frame(spark, ACCOUNTS, [account(1, jan(1)), account(2, jan(1))]))
     land("5/accounts-2.csv", (1, "newer"), (3, "second file"))
     land("4/accounts-1.csv", (1, "older"), (4, "first line"), (4, "second line"))
     land("5/accounts-1.csv", (3, "first file"))
-    assert rows_of(warehouse.read(feeds.TRACED_ACCOUNTS), "account_rk", "account_number", "delivery") == [
+    assert rows_of(warehouse.read(ACCOUNT_FEED.merged_table), "account_rk", "account_number", "delivery") == [
         (1, "newer", 5),
         (2, "30102643000000000002", None),
         (3, "first file", 5),

@@ -23,7 +23,10 @@ NESTED_DOLLS = {(1, start): (30 - start, "ab"[start % 2]) for start in range(15)
 
 
 def versions_of(spark, history):
-    rows = [(key, jan(start), None if end is None else jan(end), code, None) for (key, start), (end, code) in history.items()]
+    rows = [
+        (key, jan(start), None if end is None else jan(end), code, None)
+        for (key, start), (end, code) in history.items()
+    ]
     return frame(spark, CURRENCIES, rows)
 
 
@@ -69,7 +72,8 @@ def test_decades_of_daily_versions_of_one_entity(spark):
 
 def test_interval_faults(spark):
     ends = {1: 10, 5: 7, 11: 12, 14: 9, 16: None, 20: 21}
-    faults = interval_faults(versions_of(spark, {(1, start): (end, "a") for start, end in ends.items()}), CURRENCY_VERSIONS)
+    versions = versions_of(spark, {(1, start): (end, "a") for start, end in ends.items()})
+    faults = interval_faults(versions, CURRENCY_VERSIONS)
     assert rows_of(faults, "start_date", "problem", "days") == [
         (jan(5), "overlap", 3),
         (jan(14), "inverted", 5),

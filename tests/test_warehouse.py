@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saldora.model.tables import BALANCES, FORM101, SNAPSHOTS
 from saldora.runlog.recorder import logged_run
-from saldora.session import scratch_folder
+from saldora.sources.scratch import scratch_folder
 from tests.support import Stop, data_files, frame, jan, logged, rows_of, settings
 
 OLD = [(jan(1), 1, 10, 10), (jan(2), 1, 20, 20), (jan(3), 1, 30, 30)]

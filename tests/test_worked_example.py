@@ -96,7 +96,8 @@ def test_conversion_is_exact_and_rounds_half_away_from_zero(spark):
         RATES: [(jan(1), None, 1, "0.5", None)],
         POSTINGS: [posting(jan(1), 1, 2, "999999999999999.00000001", credit_amount="-0.00000001")],
     }
-    turnover = rows_of(daily_turnover(ledger_of(spark, contents)), "account_rk", "debet_amount_rub", "credit_amount_rub")
+    ledger = ledger_of(spark, contents)
+    turnover = rows_of(daily_turnover(ledger), "account_rk", "debet_amount_rub", "credit_amount_rub")
     assert turnover == [(1, Decimal("499999999999999.50000001"), 0), (2, 0, Decimal("-0.00000001"))]
 
 
