@@ -251,3 +251,5 @@ RUN_LOG = Table(
     ),
     key=("run_id",),
 )
+
+WAREHOUSE_TABLES = (*DETAIL_TABLES, TURNOVER, BALANCES, FORM101, FORM101_COPY, BRANCH_REPORTS, RUN_LOG)

@@ -9,13 +9,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldora.operators.staging import materialize_measuring
+from saldora.operators.staging import materialize, materialize_measuring
 
 BROADCAST_ROWS_SETTING = "spark.saldora.broadcastRows"
 SLICE_ROWS_SETTING = "spark.saldora.sliceRows"
 
 # Only the heaviest keys are split. Any other key then holds less than this fraction of the rows.
 _MOST_HOT_KEYS = 10_000
+# Counting this many of a slice's rows tells a hot key's size to within a few percent.
+_COUNTED_PER_SLICE = 1000
 _LEAST_ROWS_PER_TASK = 10_000
 
 
@@ -107,11 +109,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have more rows than one task should take, with the number of ``_slices`` they need."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / slice_rows(rows.sparkSession)).alias("_slices"))
+    """The keys that have more rows than one task should take, with the number of ``_slices`` they need.
+
+    Their sizes are estimated, which decides how the rows are dealt out but never which of them are joined.
+    The estimate is stored, because both sides of the join must see the same one.
+    """
+    per_slice = slice_rows(rows.sparkSession)
+    counted_per_slice = min(per_slice, _COUNTED_PER_SLICE)
+    estimates = materialize(
+        rows.select(*keys)
+        .sample(counted_per_slice / per_slice, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / counted_per_slice).alias("_slices"))
         .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(_MOST_HOT_KEYS)
     )
+    joinable = estimates.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return joinable.orderBy(F.desc("_slices"), *keys).limit(_MOST_HOT_KEYS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.marts.legs import posting_legs
-from saldora.model.tables import TURNOVER
+from saldora.model.tables import TURNOVER, Table
 from saldora.runlog.recorder import COMPUTED_FOR, SUCCESS
 
 
@@ -16,8 +16,8 @@ def stale_dates(postings: DataFrame, events: DataFrame) -> DataFrame:
     Balances build on the day before, so they are stale from the first date with missed postings on.
     """
     # At most one short row per calendar day, whatever the size of the log.
-    last_runs = F.broadcast(_last_turnover_runs(events))
-    flagged = postings.join(last_runs, "oper_date", "left").withColumn(
+    turnover_runs = F.broadcast(last_runs(events, TURNOVER))
+    flagged = postings.join(turnover_runs, "oper_date", "left").withColumn(
         "missed", F.expr("last_run_at IS NULL OR loaded_at > last_run_at")
     )
     dates = (
@@ -31,11 +31,12 @@ def stale_dates(postings: DataFrame, events: DataFrame) -> DataFrame:
     return dates.withColumn("balances_stale", F.max("missed_postings").over(Window.orderBy("oper_date")) > 0)
 
 
-def _last_turnover_runs(events: DataFrame) -> DataFrame:
+def last_runs(events: DataFrame, mart: Table) -> DataFrame:
+    """``last_run_at`` for every ``oper_date`` that a daily mart has been computed for."""
     run_date = F.regexp_extract("message", rf"^{COMPUTED_FOR}(\d{{4}}-\d\d-\d\d)\z", 1).try_cast("date")
     return (
         events.where(F.col("status") == SUCCESS)
-        .where(F.col("table_name").rlike(rf"(?i)^\Q{TURNOVER.qualified_name}\E\z"))
+        .where(F.col("table_name").rlike(rf"(?i)^\Q{mart.qualified_name}\E\z"))
         .groupBy(run_date.alias("oper_date"))
         .agg(F.max("logged_at").alias("last_run_at"))
     )

@@ -12,10 +12,11 @@ from saldora.marts.rates import RateMatch
 from saldora.marts.views import ComputedMarts
 from saldora.model.tables import BALANCES, CHART, FORM101, LOG_EVENTS, POSTINGS, TURNOVER
 from saldora.plans.backfill import backfill, completed_days, resume_backfill
-from saldora.plans.restatement import known_before, restate
+from saldora.plans.restatement import catch_up, known_before, restate
 from saldora.reports.form101 import ReportOptions
 from saldora.reports.jobs import refresh_form101
 from saldora.runlog.freshness import stale_dates
+from saldora.runlog.recorder import now
 from tests.support import JANUARY, SMALL_BANK, Stop, data_files, jan, ledger_of, logged, posting, rows_of, stop_once
 
 DAYS = Period(jan(1), jan(4))
@@ -108,3 +109,19 @@ def test_a_report_date_replaces_only_its_own_period(spark, warehouse, ledger):
     assert opening_totals() == [(jan(31), 2000), (jan(32), 1000)]
     assert refresh_form101(warehouse, ledger_of(spark, {**SMALL_BANK, CHART: []}), jan(32)) == 0
     assert opening_totals() == [(jan(32), 1000)]
+
+
+def test_catching_up_reruns_only_what_is_behind_and_survives_a_stop(monkeypatch, spark, warehouse, ledger):
+    open_balances(warehouse, ledger, DAYS.eve)
+    assert catch_up(warehouse, ledger, DAYS) == DAYS
+    assert catch_up(warehouse, ledger, DAYS) is None
+
+    late = posting(jan(2), 1, 3, 5, loaded_at=now())
+    ledger = ledger_of(spark, {**SMALL_BANK, POSTINGS: [*SMALL_BANK[POSTINGS], late]})
+    other_days = {path for path in data_files(warehouse, TURNOVER) if "2018-01-02" not in str(path)}
+    stop_once(monkeypatch, warehouse, "replace_days", lambda table, *_: table == BALANCES)
+    with pytest.raises(Stop):
+        catch_up(warehouse, ledger, DAYS)
+    assert catch_up(warehouse, ledger, DAYS) == Period(jan(2), jan(4))
+    assert other_days < data_files(warehouse, TURNOVER)
+    assert_marts_are_complete(warehouse, ledger)

@@ -55,6 +55,16 @@ def test_lookup_join_spreads_identical_rows_of_one_key(spark):
     assert largest_task_share(lookup_join(facts, lookup, ["key"], small=False)) < 0.12
 
 
+@pytest.mark.usefixtures("fixed_partitions")
+def test_hot_keys_that_are_only_estimated_lose_no_row(spark):
+    facts = spark.range(0, 600_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "id")
+    lookup = spark.range(5000).selectExpr("id AS key", "id AS value")
+    with settings(spark, {SLICE_ROWS_SETTING: 5000}):
+        joined = lookup_join(facts, lookup, ["key"], "inner", small=False)
+        assert joined.agg(F.count("*"), F.sum("id")).first() == facts.agg(F.count("*"), F.sum("id")).first()
+        assert largest_task_share(joined) < 0.08
+
+
 def test_broadcast_check_counts_up_to_the_limit(spark):
     with settings(spark, {BROADCAST_ROWS_SETTING: 100}):
         assert fits_broadcast(spark.range(100)) and fits_broadcast(spark.range(50), growth=2)

@@ -83,6 +83,15 @@ def test_streamed_balances_equal_the_balance_mart(spark, warehouse, awkward_dir,
     assert rows_of(warehouse.read(totals.CURRENT_BALANCES), *compared) == rows_of(closing, *compared)
 
 
+def test_streamed_balances_tell_which_batch_changed_them(spark, warehouse, landing):
+    for number, row in enumerate(SMALL_BANK[POSTINGS][1:]):
+        pq.write_table(arrow_table(POSTINGS, [row]), landing / f"{number}.parquet")
+        stream = table_stream(spark, landing, POSTINGS)
+        totals.follow_balances(warehouse, ledger_of(spark, SMALL_BANK), stream, QUARTER).awaitTermination()
+    changes = rows_of(warehouse.read(totals.CURRENT_BALANCES), "account_rk", "changed_in_batch")
+    assert changes == [(1, 0), (2, 0), (3, 1), (4, None), (5, 1)]
+
+
 def test_streamed_ledger_turnover(spark, warehouse, landing, run_with_a_crash):
     stream = in_three_batches(spark, landing, arrow_table(POSTINGS, SMALL_BANK[POSTINGS] * 3))
     run_with_a_crash(lambda: totals.follow_ledger_turnover(warehouse, ledger_of(spark, SMALL_BANK), stream))
@@ -116,6 +125,10 @@ def test_later_events_change_and_withdraw_alerts(spark, warehouse, landing):
     assert alerts_after("early", *early) == {1: "hung", 2: "hung", 3: "no_start"}
     late = [(1, "SUCCESS", 2), (2, "SUCCESS", 3), (3, "STARTED", 3), (4, "SUCCESS", 2), (4, "FAILED", 2)]
     assert alerts_after("late", *late, *early) == {2: "overran", 4: "failed"}
+    assert alerts_after("quiet", (5, "STARTED", 9), (5, "SUCCESS", 9)) == {2: "overran", 4: "failed"}
+    # Neither run 1 nor the time of run 5 is forgotten when these runs settle.
+    old = [(6, "STARTED", 5), (1, "FAILED", 2)]
+    assert alerts_after("old", *old) == {1: "failed", 2: "overran", 4: "failed", 6: "hung"}
 
 
 def test_a_warehouse_can_watch_its_own_log(spark, warehouse):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from saldora.model.tables import BALANCES, FORM101, SNAPSHOTS
 from saldora.runlog.recorder import logged_run
-from saldora.sources.scratch import scratch_folder
+from saldora.sources.files import Files
+from saldora.sources.scratch import scratch_folder, scratch_scope
 from tests.support import Stop, data_files, frame, jan, logged, rows_of, settings
 
 OLD = [(jan(1), 1, 10, 10), (jan(2), 1, 20, 20), (jan(3), 1, 30, 30)]
@@ -97,3 +98,21 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark, tmp_path
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {"spark.checkpoint.dir": tmp_path}):
             assert scratch_folder(spark, "test").startswith(f"{tmp_path}/")
+
+
+def test_a_scratch_scope_removes_its_own_folders_and_no_others(spark):
+    outside = scratch_folder(spark, "test")
+    files = Files(spark, outside)
+    with scratch_scope():
+        outer = scratch_folder(spark, "test")
+        with pytest.raises(Stop), scratch_scope():
+            inner = scratch_folder(spark, "test")
+            raise Stop
+        assert (files.exists(outer), files.exists(inner)) == (True, False)
+    assert (files.exists(outside), files.exists(outer)) == (True, False)
+
+
+def test_the_partition_check_does_not_trip_over_rows_that_a_join_drops(spark, warehouse):
+    wanted = frame(spark, BALANCES, OLD[:1]).repartition(2).select("on_date")
+    rows = frame(spark, BALANCES, OLD).repartition(2).join(wanted, "on_date")
+    assert warehouse.replace_days(BALANCES, rows, [jan(1)]) == {jan(1): 1}
