@@ -1,5 +1,8 @@
+"""Makes the package runnable, with ``python -m saldora`` or through ``spark-submit``."""
+
 import sys
 
 from saldora.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

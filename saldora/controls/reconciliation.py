@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from saldora.model.periods import Period
 from saldora.operators.keyed import stack
 from saldora.operators.skew import join_on
 from saldora.operators.versions import covers
-from saldora.sources.ledger import Ledger, distinct_days
+from saldora.sources.ledger import Ledger, day_span
 
 # A posting falls into the first class whose condition holds.
 POSTING_CLASSES = {
@@ -54,7 +52,7 @@ def snapshot_breaks(ledger: Ledger) -> DataFrame:
     Daily movements and snapshots are sorted into one sequence per account. What moved between two
     snapshots is then the difference of a running sum, and no range join is needed.
     """
-    covered = Period.spanning(distinct_days(ledger.snapshots, "on_date") or [date.min])
+    covered = day_span(ledger.snapshots, "on_date")
     movements = with_account(daily_sums(ledger.postings, covered), ledger, ["char_type"], "inner", covered).select(
         "account_rk", "on_date", signed_movement("debet_amount - credit_amount").alias("movement")
     )

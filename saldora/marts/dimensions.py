@@ -14,7 +14,7 @@ from saldora.model.periods import Period
 from saldora.model.tables import ACCOUNTS, CHART, CURRENCIES
 from saldora.operators.skew import join_on, lookup_join
 from saldora.operators.versions import Versioning, covers, in_force_on, merge_adjacent, timeline
-from saldora.sources.ledger import Ledger
+from saldora.sources.ledger import Ledger, day_span
 
 ACCOUNT_VERSIONS = Versioning("account_rk")
 CURRENCY_VERSIONS = Versioning("currency_rk")
@@ -50,18 +50,15 @@ def with_account(
 
 
 def with_leg_account(
-    legs: DataFrame,
-    ledger: Ledger,
-    attributes: Sequence[str],
-    how: str = "left",
-    period: Period | None = None,
-    prefixes: Sequence[str] = ("",),
+    legs: DataFrame, ledger: Ledger, attributes: Sequence[str], how: str = "left", prefixes: Sequence[str] = ("",)
 ) -> DataFrame:
     """Add attributes of the version in force on ``oper_date`` to rows of which one account may hold most.
 
     The account is looked up once per prefix, from ``<prefix>account_rk`` into ``<prefix><attribute>``.
     """
-    intervals = account_intervals(ledger, attributes, period)
+    # Each leg is compared with all intervals of its account, so only real changes on the legs' days are kept.
+    intervals = account_intervals(ledger, attributes, day_span(legs, "oper_date"))
+    intervals = merge_adjacent(intervals, "account_rk", attributes)
     # A version opens one interval and, when it ends, resumes at most one other.
     small = ledger.is_small(ACCOUNTS, growth=2)
     joined = legs

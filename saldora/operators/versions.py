@@ -77,6 +77,7 @@ def timeline(
     ).where("valid_from <= valid_to")
     if period is not None:
         stated = stated.where(f"valid_from <= DATE '{period.last}' AND valid_to >= DATE '{period.first}'")
+        stated = stated.withColumn("valid_to", F.least("valid_to", day(period.last)))
     by_start = Window.partitionBy(versioning.key).orderBy("valid_from")
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     # Only a version that outlasts its successor can come back into force, and few do.

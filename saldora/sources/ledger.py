@@ -8,10 +8,12 @@ from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from saldora.model import tables
+from saldora.model.periods import Period
 from saldora.model.tables import Table
 from saldora.operators.skew import fits_broadcast
 
@@ -43,6 +45,12 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[column] for row in rows.select(column).distinct().collect())
 
 
+def day_span(rows: DataFrame, column: str) -> Period | None:
+    """From the least date in a column to the greatest; None if there is none."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return None if first is None else Period(first, last)
+
+
 class Ledger:
     """The six detail tables. Each is opened when it is first needed."""
 
