@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldora.operators.keyed import stack
-from saldora.operators.skew import fits_broadcast, lookup_join, shuffle_partitions, slice_rows, store_lookup
+from saldora.operators.skew import fits_broadcast, lookup_join, slice_rows, store_lookup, tasks_for
 from saldora.operators.staging import materialize, materialize_measuring
 
 _ENDS = ("source", "target")
@@ -206,7 +206,7 @@ def _sliced_edges(edges: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
         lookup_join(edges, hubs, ["source"], small=fits_broadcast(hubs))
         .withColumn("slice", F.expr("pmod(xxhash64(target), coalesce(slices, 1))"))
         .drop("slices")
-        .repartition(shuffle_partitions(edges.sparkSession), "source", "slice")
+        .repartition(tasks_for(edges.sparkSession, edges.count()), "source", "slice")
         .persist()
     )
     try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -99,9 +100,19 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
 def spread_if_compact(rows: DataFrame, row_count: int) -> DataFrame:
     """Deal out rows that are costly to process but so few that their scan would leave most cores idle."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, row_count // _LEAST_ROWS_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and row_count < cores * slice_rows(spark) else rows
+    tasks = tasks_for(spark, row_count)
+    return rows.repartition(tasks) if tasks > 1 and row_count < cores(spark) * slice_rows(spark) else rows
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Into how many partitions to deal that many rows where Spark cannot adapt the number afterwards."""
+    to_fill_cores = min(cores(spark), row_count // _LEAST_ROWS_PER_TASK)
+    to_stay_small = min(shuffle_partitions(spark), math.ceil(row_count / slice_rows(spark)))
+    return max(to_fill_cores, to_stay_small, 1)
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as postings, feed files and log events land.
 
-Back-dated rows always count in a ledger, so no job has a watermark. Totals that grow with the data are
-kept in the published tables themselves, not in executor state. Spark repeats the last micro-batch after a
-stop, and every job makes that repeat harmless.
+Back-dated rows always count in a ledger, so no job has a watermark. Totals per account are kept in the
+published tables themselves; only the two monitors keep state in Spark. Spark repeats the last micro-batch
+after a stop, and every job makes that repeat harmless.
 """

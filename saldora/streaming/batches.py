@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,9 @@ from saldora.runlog.recorder import Run, logged_run
 from saldora.sources.scratch import scratch_scope
 from saldora.sources.warehouse import Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 def table_stream(
     spark: SparkSession, folder: str, table: Table, file_format: str = "parquet", files_per_batch: int | None = None
@@ -30,12 +34,17 @@ def start_stream(
     target: Table,
     apply_batch: Callable[[DataFrame, int], int],
     every: str | None = None,
+    *,
     logged: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Feed micro-batches to ``apply_batch``, which returns the rows it stored, and log a run for each.
 
     ``every`` is a trigger interval such as ``"1 minute"``. Without it the stream works off what has landed
     and ends. Either way it resumes where the last stream into ``target`` stopped.
+
+    An aggregating stream writes a checkpoint file per batch for each of its ``state_partitions``. Their
+    number is fixed when it first starts, by default at the session's shuffle partitions.
     """
 
     def run_batch(batch: DataFrame, batch_no: int) -> None:
@@ -45,7 +54,8 @@ def start_stream(
 
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", warehouse.stream_checkpoint(target.name)).start()
+    with _shuffling_into(rows.sparkSession, state_partitions):
+        return writer.option("checkpointLocation", warehouse.stream_checkpoint(target.name)).start()
 
 
 def replace_once(warehouse: Warehouse, table: Table, batch_no: int, compute: Callable[[], DataFrame]) -> int:
@@ -55,3 +65,15 @@ def replace_once(warehouse: Warehouse, table: Table, batch_no: int, compute: Cal
     """
     label = f"batch {batch_no}"
     return 0 if warehouse.release(table).label == label else warehouse.replace(table, compute(), label)
+
+
+@contextmanager
+def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's shuffle partitions for the moment in which a starting stream copies its settings."""
+    with _starting:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

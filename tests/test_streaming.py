@@ -30,6 +30,7 @@ from tests.support import (
     logged,
     posting,
     rows_of,
+    settings,
     stop_once,
     write_files,
 )
@@ -112,6 +113,15 @@ def test_an_hour_that_spans_batches_has_one_row(spark, warehouse, landing, run_w
     ]
 
 
+def test_small_state_is_kept_in_few_partitions_and_the_session_stays_as_it_was(spark, warehouse, landing):
+    pq.write_table(arrow_table(POSTINGS, SMALL_BANK[POSTINGS]), landing / "1.parquet")
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        monitors.watch_arrivals(warehouse, table_stream(spark, landing, POSTINGS)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    state = spark.read.load(warehouse.stream_checkpoint(monitors.HOURLY_ARRIVALS.name), "state-metadata")
+    assert rows_of(state, "numPartitions") == [(4,)]
+
+
 def test_later_events_change_and_withdraw_alerts(spark, warehouse, landing):
     def alerts_after(name, *events):
         rows = [
