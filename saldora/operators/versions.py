@@ -20,7 +20,7 @@ from saldora.model.periods import Period
 # Starts with a version's own days and lets each enclosing version add the days that are still uncovered.
 _GOVERNED_INTERVALS = """
     aggregate(
-        reverse(enclosing),
+        if(valid_to >= governs_until, array(), reverse(filter(enclosing, older -> older.valid_to > valid_to))),
         array(struct(valid_from, least(valid_to, governs_until) AS valid_to, version)),
         (done, older) -> if(
             element_at(done, -1).valid_to >= least(older.valid_to, governs_until),

@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from saldora import Warehouse, build_session
-from saldora.operators.skew import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
 from tests.awkward_bank import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_HUGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +30,5 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the ways meant for large data: nothing is broadcast and busy keys are split."""
-    limits = {BROADCAST_ROWS_SETTING: 0, SLICE_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, limits):
+    with settings(spark, AS_IF_HUGE):
         yield

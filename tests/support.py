@@ -24,12 +24,16 @@ from saldora.functions.accounts import ASSET, LIABILITY
 from saldora.ingest.feeds import FEED_LINES
 from saldora.model import tables
 from saldora.model.tables import Table
+from saldora.operators.skew import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
 from saldora.reports.branches import REPORT_LINES
 from saldora.runlog.summary import runs_from_events
 
 INPUT_TABLES = (*tables.DETAIL_TABLES, FEED_LINES, REPORT_LINES, tables.LOG_EVENTS)
 OPEN_END = date(2050, 12, 31)
 
+# Makes small data take the ways meant for large data: nothing is broadcast and busy keys are split.
+AS_IF_HUGE = {BROADCAST_ROWS_SETTING: 0, SLICE_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _SPARK_NAME_OF_SQL_TYPE = {
     "varchar": "string",
     "varchar[]": "array<string>",
