@@ -11,7 +11,7 @@ from saldora.ingest.feeds import KEYED_FEEDS, Feed
 from saldora.ingest.files import Delivery
 from saldora.ingest.load import describe, open_delivery
 from saldora.ingest.quarantine import QUARANTINE, CheckedLines
-from saldora.operators.keyed import INSERTED, UNCHANGED, UPDATED, keep_first, upsert
+from saldora.operators.keyed import INSERTED, UNCHANGED, UPDATED, keep_first, rework_keys, upsert
 from saldora.runlog.recorder import logged_run
 from saldora.session import run_concurrently
 from saldora.sources.scratch import scratch_scope
@@ -58,11 +58,14 @@ def _merge(warehouse: Warehouse, feed: Feed, delivery: Delivery) -> MergeResult:
     lines = CheckedLines.store(delivery.typed(feed))
     bad_count = sum(warehouse.replace_partitions(QUARANTINE, lines.bad, [(feed.name, delivery.number)]).values())
     updates = keep_first(lines.good.selectExpr(*table.columns), table.key, ["file_no", "line_no"])
-    staged = warehouse.stage(
-        table,
-        upsert(warehouse.read(table), updates, table.key, compared=feed.table.value_columns),
-        **{action: F.expr(f"count_if(action = '{action}')") for action in (INSERTED, UPDATED, UNCHANGED)},
+    merged = rework_keys(
+        warehouse.read(table),
+        lines.good.select(*table.key),
+        lambda stored: upsert(stored, updates, table.key, compared=feed.table.value_columns),
+        small=lines.few,
     )
+    counts = {action: F.expr(f"count_if(action = '{action}')") for action in (INSERTED, UPDATED, UNCHANGED)}
+    staged = warehouse.stage(table, merged, **counts)
     warehouse.publish(staged)
     repeats = lines.good_count - sum(staged.metrics.values())
     return MergeResult(feed.name, bad_count, repeats, **staged.metrics, table_rows=staged.row_count)

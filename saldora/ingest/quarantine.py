@@ -12,6 +12,7 @@ from saldora.ingest.feeds import FEED_LINES, FEEDS, LINE_KEY, Feed
 from saldora.ingest.files import FeedFiles
 from saldora.model.tables import TEXT, Field, Table
 from saldora.operators.keyed import stack
+from saldora.operators.skew import broadcast_rows
 from saldora.operators.staging import materialize_measuring
 from saldora.runlog.recorder import logged_run
 from saldora.sources.warehouse import Warehouse
@@ -40,6 +41,11 @@ class CheckedLines:
         stored, measured = materialize_measuring(slim, good=F.expr("count_if(reason IS NULL)"))
         return cls(good_lines(stored), bad_lines(stored), measured["good"])
 
+    @property
+    def few(self) -> bool:
+        """Whether the keys of the good lines can be broadcast."""
+        return self.good_count <= broadcast_rows(self.good.sparkSession)
+
 
 def good_lines(typed: DataFrame) -> DataFrame:
     return typed.where("reason IS NULL")

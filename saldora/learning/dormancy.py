@@ -37,15 +37,15 @@ def predict_dormancy(ledger: Ledger, month: Period) -> DataFrame:
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-5).fit(
             training.select(array_to_vector("features").alias("features"), F.expr("double(went_idle) AS label"))
         )
+        # The last digits of a fit depend on the order in which partitions were summed, so they are cut off.
+        *weights, intercept = (round(float(value), 4) for value in (*model.coefficients, model.intercept))
         # As a plain expression the model is applied in generated code, without building vectors.
-        weights = model.coefficients.toArray().tolist()
         margin = sum(F.col("features")[index] * weight for index, weight in enumerate(weights))
-        probability = 1 / (1 + F.exp(-(margin + model.intercept)))
+        probability = 1 / (1 + F.exp(-(margin + intercept)))
     else:
         # With one outcome or none there is nothing to tell apart; the smoothed base rate is the best guess.
         probability = F.lit((measured["idle"] + 1) / (measured["examples"] + 2))
-    # Rounding hides the last bits, which depend on the order in which partitions were summed.
-    return accounts.select("account_rk", "went_idle", F.round(probability, 6).alias("probability"))
+    return accounts.select("account_rk", "went_idle", probability.alias("probability"))
 
 
 def _examples(ledger: Ledger, activity: DataFrame, month: Period) -> DataFrame:

@@ -62,6 +62,11 @@ class Ledger:
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Ledger:
         return cls(lambda table: read_table(spark, data_dir, table))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str = "ds") -> Ledger:
+        """From tables or views that Spark's catalog already knows, in whatever format."""
+        return cls(lambda table: conform(spark.table(f"{database}.{table.name}"), table))
+
     def replacing(self, replacements: Mapping[Table, DataFrame]) -> Ledger:
         """The same ledger with other rows in some tables, such as only the postings known at some time."""
         return Ledger(lambda table: replacements[table] if table in replacements else self.read(table))

@@ -16,7 +16,7 @@ from saldora.ingest.feeds import LOAD_STAMP, ORIGIN, POSTING_FEED, Feed
 from saldora.ingest.files import FeedFiles
 from saldora.ingest.quarantine import QUARANTINE, CheckedLines
 from saldora.model.tables import BIGINT, POSTINGS, Field, Table
-from saldora.operators.keyed import keep_first, stack
+from saldora.operators.keyed import keep_first, rework_keys, stack
 from saldora.runlog.recorder import now
 from saldora.sources.text_lines import number_lines, numbers_in_path, stream_lines
 from saldora.sources.warehouse import Warehouse
@@ -47,7 +47,8 @@ def ingest_postings(
     """Append the good lines of posting files exactly once, and set the bad ones aside."""
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
-        postings = _screen(warehouse, POSTING_FEED, batch, batch_no, fallback).withColumn(LOAD_STAMP, moment(now()))
+        landed = _screen(warehouse, POSTING_FEED, batch, batch_no, fallback)
+        postings = landed.good.withColumn(LOAD_STAMP, moment(now()))
         return sum(warehouse.replace_partitions(LANDED_POSTINGS, postings, [(batch_no,)]).values())
 
     lines = stream_lines(warehouse.spark, landing, files_per_batch)
@@ -72,18 +73,23 @@ def merge_files(
         raise ValueError(f"{feed.name} has no key to merge by")
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
-        candidates = stack([warehouse.read(table), _screen(warehouse, feed, batch, batch_no, fallback)])
-        ranked = candidates.selectExpr(*table.columns, "(delivery IS NULL, -delivery) AS age")
-        return warehouse.replace(table, keep_first(ranked, table.key, ["age", "file_no", "line_no"]))
+        landed = _screen(warehouse, feed, batch, batch_no, fallback)
+
+        def winners(stored: DataFrame) -> DataFrame:
+            ranked = stack([stored, landed.good]).selectExpr(*table.columns, "(delivery IS NULL, -delivery) AS age")
+            return keep_first(ranked, table.key, ["age", "file_no", "line_no"])
+
+        keys = landed.good.select(*table.key)
+        return warehouse.replace(table, rework_keys(warehouse.read(table), keys, winners, small=landed.few))
 
     lines = stream_lines(warehouse.spark, landing, files_per_batch)
     return start_stream(lines, warehouse, table, apply_batch, every)
 
 
-def _screen(warehouse: Warehouse, feed: Feed, batch: DataFrame, batch_no: int, fallback: str) -> DataFrame:
-    """Type the lines of a batch's files, store the bad ones and return the good ones."""
+def _screen(warehouse: Warehouse, feed: Feed, batch: DataFrame, batch_no: int, fallback: str) -> CheckedLines:
+    """Type the lines of a batch's files and store the bad ones."""
     lines = number_lines(batch, F.lit(feed.name).alias("feed"), *numbers_in_path("delivery", "file_no"))
     typed = FeedFiles.from_lines(lines, fallback).typed(feed)
     checked = CheckedLines.store(typed.withColumn("batch_no", F.lit(batch_no)))
     warehouse.replace_partitions(LANDED_QUARANTINE, checked.bad, [(feed.name, batch_no)])
-    return checked.good
+    return checked

@@ -15,8 +15,8 @@ from saldora.marts.legs import posting_legs, with_rouble_value
 from saldora.marts.turnover import daily_sums, with_rouble_sums
 from saldora.model.periods import Period
 from saldora.model.tables import BIGINT, DATE, MONEY, REPORT_AMOUNTS, TEXT, TURNOVER, Field, Table
-from saldora.operators.keyed import stack
-from saldora.operators.skew import join_on
+from saldora.operators.keyed import rework_keys, stack
+from saldora.operators.skew import join_on, store_lookup
 from saldora.operators.versions import with_run_start
 from saldora.reports.form101 import split_by_currency
 from saldora.sources.ledger import Ledger, distinct_days
@@ -63,10 +63,14 @@ def follow_turnover(
     """
 
     def with_batch(batch: DataFrame) -> DataFrame:
-        days = distinct_days(batch, "oper_date")
-        old_and_new = stack([warehouse.read_days(TURNOVER, days), daily_sums(batch)])
-        sums = old_and_new.groupBy(*TURNOVER.key).agg(*totals("credit_amount", "debet_amount"))
-        return with_rouble_sums(sums, ledger, days)
+        new_sums, small = store_lookup(daily_sums(batch))
+        days = distinct_days(new_sums, "on_date")
+
+        def added_to(stored: DataFrame) -> DataFrame:
+            sums = stack([stored, new_sums]).groupBy(*TURNOVER.key).agg(*totals("credit_amount", "debet_amount"))
+            return with_rouble_sums(sums, ledger, days)
+
+        return rework_keys(warehouse.read_days(TURNOVER, days), new_sums.select(*TURNOVER.key), added_to, small=small)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
         replace_once(warehouse, PENDING_TURNOVER, batch_no, lambda: with_batch(batch))
@@ -87,21 +91,20 @@ def follow_balances(
         warehouse.replace(CURRENT_BALANCES, _starting_balances(ledger, period))
 
     def with_batch(batch: DataFrame, batch_no: int) -> DataFrame:
-        moves = with_account(daily_sums(batch, period), ledger, ["char_type"], "inner", period).select(
-            "account_rk",
-            "on_date",
-            F.col("legs").alias("new_legs"),
-            signed_movement("debet_amount - credit_amount").alias("moved"),
-        )
-        return (
-            join_on(warehouse.read(CURRENT_BALANCES), moves, ["account_rk"], "left", F.expr("on_date >= since_date"))
-            .groupBy("account_rk", "since_date")
-            .agg(
-                F.expr("max(legs) + coalesce(sum(new_legs), 0) AS legs"),
-                F.expr("max(balance_out) + coalesce(sum(moved), 0) AS balance_out"),
-                F.expr(f"if(count(new_legs) > 0, {batch_no}, max(changed_in_batch)) AS changed_in_batch"),
+        moves, small = store_lookup(_daily_moves(ledger, batch, period))
+
+        def added_to(stored: DataFrame) -> DataFrame:
+            return (
+                join_on(stored, moves, ["account_rk"], "left", F.expr("on_date >= since_date"))
+                .groupBy("account_rk", "since_date")
+                .agg(
+                    F.expr("max(legs) + coalesce(sum(new_legs), 0) AS legs"),
+                    F.expr("max(balance_out) + coalesce(sum(moved), 0) AS balance_out"),
+                    F.expr(f"if(count(new_legs) > 0, {batch_no}, max(changed_in_batch)) AS changed_in_batch"),
+                )
             )
-        )
+
+        return rework_keys(warehouse.read(CURRENT_BALANCES), moves.select("account_rk"), added_to, small=small)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
         return replace_once(warehouse, CURRENT_BALANCES, batch_no, lambda: with_batch(batch, batch_no))
@@ -138,6 +141,16 @@ def _starting_balances(ledger: Ledger, period: Period) -> DataFrame:
     )
 
 
+def _daily_moves(ledger: Ledger, postings: DataFrame, period: Period) -> DataFrame:
+    """Per open account and day of the period: its ``new_legs`` and how far they ``moved`` its balance."""
+    return with_account(daily_sums(postings, period), ledger, ["char_type"], "inner", period).select(
+        "account_rk",
+        "on_date",
+        F.col("legs").alias("new_legs"),
+        signed_movement("debet_amount - credit_amount").alias("moved"),
+    )
+
+
 def _ledger_turnover(ledger: Ledger, postings: DataFrame) -> DataFrame:
     """Turnover per month and report row; accounts are classified as on the month's last day."""
     legs = with_rouble_value(with_leg_account(posting_legs(postings), ledger, ["currency_rk"]), ledger)

@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from saldora.operators.keyed import keep_first, upsert
+from saldora.operators.keyed import keep_first, rework_keys, upsert
 from saldora.operators.running import with_running_totals
 from saldora.operators.skew import (
     BROADCAST_ROWS_SETTING,
@@ -113,3 +113,16 @@ def test_upsert_treats_null_as_equal_to_null(spark):
         (3, None, "updated"),
         (4, "d", "inserted"),
     ]
+
+
+@pytest.mark.parametrize(("small", "shuffled"), [(True, 2), (False, 1000)])
+def test_few_updates_send_only_their_own_rows_through_a_merge(spark, small, shuffled):
+    stored = spark.range(1000).selectExpr("id AS key", "'old' AS value")
+    updates = spark.range(998, 1001).selectExpr("id AS key", "'new' AS value")
+
+    def merge(rows):
+        assert rows.count() == shuffled
+        return upsert(rows, updates, ["key"])
+
+    merged = rework_keys(stored, updates.select("key"), merge, small=small)
+    assert rows_of(merged, "key", "value") == [(key, "old" if key < 998 else "new") for key in range(1001)]

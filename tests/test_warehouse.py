@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from saldora import Ledger
 from saldora.model.tables import BALANCES, FORM101, SNAPSHOTS
 from saldora.runlog.recorder import logged_run
 from saldora.sources.files import Files
@@ -116,3 +117,10 @@ def test_the_partition_check_does_not_trip_over_rows_that_a_join_drops(spark, wa
     wanted = frame(spark, BALANCES, OLD[:1]).repartition(2).select("on_date")
     rows = frame(spark, BALANCES, OLD).repartition(2).join(wanted, "on_date")
     assert warehouse.replace_days(BALANCES, rows, [jan(1)]) == {jan(1): 1}
+
+
+def test_a_ledger_from_the_catalog_has_the_declared_types(spark):
+    loose = frame(spark, SNAPSHOTS, OLD).withColumn("balance_out", F.col("balance_out").cast("double"))
+    loose.createOrReplaceGlobalTempView(SNAPSHOTS.name)
+    snapshots = Ledger.from_catalog(spark, "global_temp").snapshots
+    assert (snapshots.schema, rows_of(snapshots)) == (SNAPSHOTS.schema, OLD)
