@@ -49,13 +49,12 @@ def score_postings(ledger: Ledger) -> DataFrame:
         surprises = [value.alias(f"{side}_{aspect}_score") for aspect, value in _surprises(bank).items()]
         with_profile = lookup_join(scored, profiles, [account], "inner", small=small, count_keys_in=postings)
         scored = with_profile.select(*scored.columns, *surprises)
-    scores = {a: F.expr(f"round(({DEBIT}_{a}_score + {CREDIT}_{a}_score) / 2, 6)") for a in _ASPECTS}
-    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(a).alias("aspect")) for a, score in scores.items()))
-    return scored.select(
-        *POSTINGS.columns,
-        *(score.alias(f"{aspect}_score") for aspect, score in scores.items()),
-        F.round(sum(scores.values()), 6).alias("score"),
-        F.when(strongest["score"] > 0, strongest["aspect"]).alias("main_reason"),
+    means = (f"({DEBIT}_{aspect}_score + {CREDIT}_{aspect}_score) / 2 AS {aspect}_score" for aspect in _ASPECTS)
+    scores = {aspect: F.col(f"{aspect}_score") for aspect in _ASPECTS}
+    highest = F.greatest(*scores.values())
+    reasons = (F.when((score == highest) & (score > 0), aspect) for aspect, score in scores.items())
+    return scored.selectExpr(*POSTINGS.columns, *means).withColumns(
+        {"score": sum(scores.values()), "main_reason": F.coalesce(*reasons)}
     )
 
 
