@@ -112,6 +112,13 @@ def test_the_neighbours_of_a_hub_are_not_combined_with_each_other(spark):
     assert rows_of(cycles) == [(0, 0, 5, 9, 3)]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_link_between_two_hubs_closes_each_of_its_many_cycles_once(spark):
+    spokes = range(2, 502)
+    edges = [(0, 1, 0), *((1, spoke, 0) for spoke in spokes), *((spoke, 0, 0) for spoke in spokes)]
+    assert rows_of(graphs.three_cycles(edge_frame(spark, edges), ["day"])) == [(0, 0, 1, spoke, 3) for spoke in spokes]
+
+
 def test_a_graph_without_edges(spark):
     nothing = edge_frame(spark, [])
     assert graphs.connected_components(nothing).isEmpty() and graphs.page_rank(nothing, 2).isEmpty()

@@ -13,9 +13,10 @@ from saldora.marts.balances import own_currency_spans
 from saldora.marts.legs import journal
 from saldora.marts.turnover import daily_turnover
 from saldora.marts.views import ComputedMarts
+from saldora.model.tables import POSTINGS
 from saldora.reports import ledger_sheets
 from saldora.reports.form101 import trial_balance
-from tests.support import JANUARY, sample_dir
+from tests.support import JANUARY, SMALL_BANK, frame, jan, sample_dir, settings
 
 CALCULATIONS = {
     "form101": lambda ledger: trial_balance(ledger, ComputedMarts(ledger, JANUARY), [JANUARY]),
@@ -59,6 +60,18 @@ def test_turnover_reads_the_postings_once_and_only_what_it_needs(ledger, plan_of
     assert "loaded_at" not in scan
 
 
+def test_the_nightly_job_reads_one_partition_of_the_stored_postings(spark, warehouse, plan_of):
+    warehouse.replace(POSTINGS, frame(spark, POSTINGS, SMALL_BANK[POSTINGS]))
+    plan = plan_of(daily_turnover(warehouse.ledger(), [jan(2)]), "formatted")
+    assert re.search(r"PartitionFilters: .*oper_date#\d+ >= 2018-01-02.*oper_date#\d+ <= 2018-01-02", plan)
+
+
+def test_small_directories_are_broadcast_even_where_spark_would_not(spark, ledger, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(journal(ledger))
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 def test_legs_are_summed_before_they_are_shuffled(ledger, plan_of):
     steps = plan_of(daily_turnover(ledger, JANUARY)).split("ft_posting_f")[0].split("Exchange hashpartitioning")[-1]
     assert "partial_sum" in steps and "Join" not in steps
