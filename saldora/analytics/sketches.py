@@ -12,7 +12,7 @@ from saldora.functions.dates import month_of
 from saldora.marts.dimensions import with_leg_account
 from saldora.marts.legs import posting_legs
 from saldora.operators.running import with_window_totals
-from saldora.operators.skew import lookup_join, store_lookup
+from saldora.operators.skew import cores, lookup_join, shuffle_partitions, store_lookup
 from saldora.sources.ledger import Ledger
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,7 +26,7 @@ def active_accounts(ledger: Ledger, precision_bits: int = 14) -> DataFrame:
     """
     counted = {"active_accounts": "account_rk", "counterparties": "other_account_rk"}
     monthly = (
-        with_leg_account(posting_legs(ledger.postings), ledger, ["ledger_account"])
+        _in_few_tasks(with_leg_account(posting_legs(ledger.postings), ledger, ["ledger_account"]))
         .groupBy(ledger_or_unknown().alias("ledger_account"), month_of("oper_date").alias("month"))
         .agg(
             F.count("*").alias("legs"),
@@ -55,7 +55,7 @@ def amount_quantiles(ledger: Ledger, rank_error: float = 0.0002) -> DataFrame:
         month_of("oper_date").alias("month"), "currency_rk", "amount", F.expr("double(amount) AS rough")
     )
     sketch = F.percentile_approx("rough", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    estimates, small = store_lookup(amounts.groupBy(*group).agg(sketch.alias("estimates")))
+    estimates, small = store_lookup(_in_few_tasks(amounts).groupBy(*group).agg(sketch.alias("estimates")))
     # An amount that meets an estimate is a band of its own; the others are banded by the estimates below them.
     band = [
         F.expr("if(array_contains(estimates, rough), amount, NULL)"),
@@ -92,10 +92,17 @@ def busy_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(12 / share)
     return (
-        posting_legs(postings)
+        _in_few_tasks(posting_legs(postings))
         .groupBy(month_of("oper_date").alias("month"))
         .agg(F.count("*").alias("month_legs"), F.expr(f"approx_top_k(account_rk, {candidates}, {tracked}) AS busiest"))
         .select("month", F.inline("busiest").alias("account_rk", "legs_estimate"), "month_legs")
         .where(F.col("legs_estimate") >= F.col("month_legs") * (0.75 * share))
         .select("month", "account_rk", "month_legs", "legs_estimate")
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """A group's sketches, one from each task, are merged by a single task. With a few tasks per core their
+    number grows with the cluster and not with the data."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(4 * cores(spark), shuffle_partitions(spark)))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from saldora.functions.dates import moment, month_of
 from saldora.model.tables import BIGINT, DATE, INT, TEXT, TIMESTAMP, Field, Table
 from saldora.operators.keyed import upsert
-from saldora.operators.skew import cores
+from saldora.operators.skew import cores, shuffle_partitions
 from saldora.runlog.recorder import FAILED
 from saldora.runlog.summary import runs_from_events
 from saldora.sources.warehouse import Warehouse
@@ -98,10 +98,9 @@ def watch_runs(
 
     # Messages can be long and decide no alert, so they are kept out of the state.
     runs = runs_from_events(events.withColumn("message", F.lit(""))).select(WATCHED_RUNS.columns)
+    partitions = min(cores(warehouse.spark), shuffle_partitions(warehouse.spark))
     # Its own batches are not logged: on the warehouse's log each of them would set off the next.
-    return start_stream(
-        runs, warehouse, RUN_ALERTS, apply_batch, every, logged=False, state_partitions=cores(warehouse.spark)
-    )
+    return start_stream(runs, warehouse, RUN_ALERTS, apply_batch, every, logged=False, state_partitions=partitions)
 
 
 def _alert(clock: datetime, patience: timedelta) -> Column:
