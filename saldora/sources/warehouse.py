@@ -119,17 +119,8 @@ class Warehouse:
         labels = {partition: "/".join(map(str, partition)) for partition in partitions}
         if not labels:
             return {}
-        columns = ", ".join(table.partition_by)
-        label_of_row = columns if len(table.partition_by) == 1 else f"concat_ws('/', {columns})"
-        # The frequent-items sketch counts exactly here, because it has room for every partition.
-        counts = F.expr(f"approx_top_k({label_of_row}, {len(labels)}, {len(labels) + 8})")
-        observed, observation = observe(_clustered(table, rows) if len(labels) > 1 else rows, counts=counts)
-        # Filters are not pushed below an observation, so this one sees only the rows that are written.
-        expected = f"{label_of_row} IN ({', '.join(map(repr, labels.values()))})"
-        refusal = f"raise_error(concat('{table.name} was given a row for ', {label_of_row}))"
         location = self.location(table)
-        _overwrite(table, observed.where(f"if({expected}, true, {refusal})"), location, "dynamic")
-        written = {str(label): count for label, count in observation.get["counts"]}
+        written = _overwrite_partitions(table, rows, location, list(labels.values()))
         for partition, label in labels.items():
             folder = f"{location}/{_partition_folder(table, partition)}"
             if label not in written and self._files.exists(folder):
@@ -179,6 +170,23 @@ def _clustered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
 
 
+def _overwrite_partitions(table: Table, rows: DataFrame, folder: str, labels: Sequence[str]) -> dict[str, int]:
+    """Write rows that must belong to the labelled partitions, and count them per partition in the same pass."""
+    columns = ", ".join(table.partition_by)
+    label = columns if len(table.partition_by) == 1 else f"concat_ws('/', {columns})"
+    # The frequent-items sketch counts exactly here, because it has room for every partition.
+    counts = F.expr(f"approx_top_k({label}, {len(labels)}, {len(labels) + 8})")
+    observed, observation = observe(
+        _clustered(table, rows) if len(labels) > 1 else rows,
+        counts=counts.cast("array<struct<label: string, size: bigint>>"),
+    )
+    # Filters are not pushed below an observation, so this one sees only the rows that are written.
+    expected = f"{label} IN ({', '.join(map(repr, labels))})"
+    refusal = f"raise_error(concat('{table.name} was given a row for ', {label}))"
+    _overwrite(table, observed.where(f"if({expected}, true, {refusal})"), folder, "dynamic")
+    return dict(observation.get["counts"])
+
+
 def _overwrite(table: Table, rows: DataFrame, folder: str, partition_mode: str) -> None:
     writer = conform(rows, table).write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
     writer.partitionBy(*table.partition_by).parquet(folder)

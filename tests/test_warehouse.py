@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,13 @@ def test_row_counts_are_exact_for_many_partitions(spark, warehouse):
     assert warehouse.replace_days(BALANCES, frame(spark, BALANCES, rows), sizes) == sizes
 
 
+def test_days_at_the_edges_of_the_calendar_keep_their_rows(spark, warehouse):
+    days = [date.min, date(1582, 10, 10), date.max]
+    rows = [(day, 1, 0, 0) for day in days]
+    assert warehouse.replace_days(BALANCES, frame(spark, BALANCES, rows), days) == dict.fromkeys(days, 1)
+    assert rows_of(warehouse.read(BALANCES)) == rows
+
+
 def test_a_row_outside_the_named_partitions_fails_the_write(spark, warehouse):
     warehouse.replace_days(BALANCES, frame(spark, BALANCES, OLD[1:2]), [jan(2)])
     with pytest.raises(Exception, match="was given a row for 2018-01-0[23]"):
