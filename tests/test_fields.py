@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,20 @@ def test_amounts(spark):
     check(spark, lambda text: fields.parse_number(text, MONEY), good | rounded | dict.fromkeys(bad))
 
 
+def test_amounts_of_any_length_round_as_python_decimals_do(spark):
+    random = Random(3)
+
+    def digits():
+        return "".join(random.choices("00014599", k=random.choice([1, 3, 9, 15, 45])))
+
+    def expected(text):
+        amount = Decimal(text).quantize(Decimal("1E-8"), ROUND_HALF_UP, Context(prec=200))
+        return amount if -(10**15) < amount < 10**15 else None
+
+    texts = [f"{random.choice(['', '-'])}{digits()}.{digits()}E{random.randint(-50, 20)}" for _ in range(2000)]
+    check(spark, lambda text: fields.parse_number(text, MONEY), {text: expected(text) for text in texts})
+
+
 @pytest.mark.parametrize(
     ("kind", "largest", "too_large"),
     [(INT, 2**31 - 1, 2**31), (BIGINT, 2**63 - 1, 2**63), (RATE, Decimal("999999.99999999"), "999999.999999995")],
