@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregates over an edge table with the columns ``source`` and ``target``.
 
 All of them expect hubs that touch a large share of the edges. Iterations are stored in shared scratch
-space, so plans stay short and a lost executor costs one step at most.
+space, so plans stay short and a lost executor costs one step at most. A step removes the one before it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from saldora.operators.keyed import stack
 from saldora.operators.skew import fits_broadcast, lookup_join, slice_rows, store_lookup, tasks_for
-from saldora.operators.staging import materialize, materialize_measuring
+from saldora.operators.staging import Succession, materialize, materialize_measuring
 
 _ENDS = ("source", "target")
 
@@ -30,12 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     priority, and the merged nodes form the next, smaller graph. Even a long chain needs only a logarithmic
     number of steps. Priority goes by degree first, so that a hub swallows its neighbours at once.
     """
-    links = materialize(_undirected(edges))
+    steps = Succession()
+    links, _ = steps.store(_undirected(edges), links=F.count("*"))
     merges: list[tuple[DataFrame, bool]] = []
     for step in count():
         leaders, small = store_lookup(_leaders(links, step))
         merges.append((leaders, small))
-        links, measured = materialize_measuring(_contracted(links, leaders, small), links=F.count("*"))
+        links, measured = steps.store(_contracted(links, leaders, small), links=F.count("*"))
         if not measured["links"]:
             break
 
@@ -68,12 +69,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     size, sinks = max(measured["nodes"], 1), measured["sinks"]
     # A score is ``base``, the same for all nodes, plus the damped ``inflow`` that is stored per node.
     nodes, base, sink_inflow = nodes.withColumn("inflow", F.lit(0.0)), 1 / size, 0.0
+    steps = Succession()
     with _sliced_edges(weights.where("weight > 0"), nodes) as links:
         for _ in range(iterations):
             senders = nodes.select("node", "slices", F.try_divide(F.col("inflow") + base, "out_weight").alias("unit"))
             received = _along(links, senders).selectExpr("target AS node", "unit * weight AS received")
             base = (1 - damping + damping * (sinks * base + sink_inflow)) / size
-            nodes, measured = materialize_measuring(
+            nodes, measured = steps.store(
                 stack([nodes, received])
                 .groupBy("node")
                 .agg(
@@ -101,6 +103,7 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, time: str) -> DataFr
             {"arrival": F.lit(None).cast(edges.schema[time].dataType), "improved": F.isnotnull("hops")}
         )
     )
+    steps = Succession()
     with _sliced_edges(edges, nodes) as links:
         for hop in count(1):
             offers = (
@@ -109,7 +112,7 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, time: str) -> DataFr
                 .selectExpr("target AS node", f"{time} AS offer")
             )
             best = (F.min(name).alias(name) for name in ("slices", "hops", "arrival", "offer"))
-            nodes, measured = materialize_measuring(
+            nodes, measured = steps.store(
                 stack([nodes, offers])
                 .groupBy("node")
                 .agg(*best)

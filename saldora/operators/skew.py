@@ -6,22 +6,48 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldora.operators.staging import materialize, materialize_measuring
+from saldora.operators.staging import materialize_measuring
 
 BROADCAST_ROWS_SETTING = "spark.saldora.broadcastRows"
 SLICE_ROWS_SETTING = "spark.saldora.sliceRows"
 
-# Only the heaviest keys are split. Any other key then holds less than this fraction of the rows.
-_MOST_HOT_KEYS = 10_000
+# So few keys are less than a megabyte, and are broadcast whatever the limit for lookups.
+_FEW_HOT_KEYS = 10_000
 # Counting this many of a slice's rows tells a hot key's size to within a few percent.
 _COUNTED_PER_SLICE = 1000
 _LEAST_ROWS_PER_TASK = 10_000
 
 
+class HotKeys(NamedTuple):
+    """Every key that has more rows than one task should take, with the number of ``_slices`` it needs.
+
+    The sizes decide how rows are dealt out but never which of them are joined, so they may be estimates. They
+    are stored, because both sides of a join must see the same ones.
+    """
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def from_counts(cls, rows: DataFrame, keys: Sequence[str], row_count: Column) -> HotKeys:
+        """From rows that each stand for ``row_count`` rows of their key."""
+        slices = F.ceil(F.sum(row_count) / slice_rows(rows.sparkSession)).alias("_slices")
+        joinable = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        hot = joinable.groupBy(*keys).agg(slices).where("_slices > 1")
+        stored, measured = materialize_measuring(hot, size=F.count("*"))
+        return cls(stored, measured["size"])
+
+    @classmethod
+    def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        share = min(_COUNTED_PER_SLICE / slice_rows(rows.sparkSession), 1.0)
+        return cls.from_counts(rows.select(*keys).sample(share, seed=0), keys, F.lit(1 / share))
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows of about a hundred bytes that are sent to every executor."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
@@ -64,6 +90,7 @@ def lookup_join(
     *,
     small: bool,
     count_keys_in: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner or left join of facts, whose keys may be very uneven, with a table of few rows per key.
 
@@ -71,12 +98,18 @@ def lookup_join(
     Otherwise the facts of every hot key are dealt out into slices and only those keys' lookup rows are
     copied, once per slice, so that the shuffle stays even.
 
-    Finding the hot keys takes a pass over the key columns. In a chain of lookups, give the rows that the
-    chain starts from as ``count_keys_in``, or that pass would repeat the earlier joins.
+    Unless the ``hot`` keys are given, finding them takes a pass over the key columns. In a chain of lookups,
+    give the rows that the chain starts from as ``count_keys_in``, or that pass would repeat the earlier joins.
     """
     if small:
         return join_on(facts, F.broadcast(lookup), keys, how, condition)
-    hot_keys = F.broadcast(_hot_keys(facts if count_keys_in is None else count_keys_in, keys))
+    hot = hot or HotKeys.estimate(facts if count_keys_in is None else count_keys_in, keys)
+    if not hot.size:
+        return join_on(facts, lookup, keys, how, condition)
+    hot_keys = hot.rows.toDF(*keys, "_slices")
+    # More hot keys than can be broadcast are attached by a join that adaptive execution splits where it is uneven.
+    if hot.size <= max(broadcast_rows(facts.sparkSession), _FEW_HOT_KEYS):
+        hot_keys = F.broadcast(hot_keys)
     slices = F.coalesce("_slices", F.lit(1))
     # The partition number separates identical rows and, unlike a random number, is the same on a retry.
     salt = F.when(slices > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), slices)).otherwise(0)
@@ -117,22 +150,3 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have more rows than one task should take, with the number of ``_slices`` they need.
-
-    Their sizes are estimated, which decides how the rows are dealt out but never which of them are joined.
-    The estimate is stored, because both sides of the join must see the same one.
-    """
-    per_slice = slice_rows(rows.sparkSession)
-    counted_per_slice = min(per_slice, _COUNTED_PER_SLICE)
-    estimates = materialize(
-        rows.select(*keys)
-        .sample(counted_per_slice / per_slice, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / counted_per_slice).alias("_slices"))
-        .where("_slices > 1")
-    )
-    joinable = estimates.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return joinable.orderBy(F.desc("_slices"), *keys).limit(_MOST_HOT_KEYS)

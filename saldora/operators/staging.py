@@ -6,14 +6,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from saldora.sources.scratch import scratch_folder
+from saldora.sources.scratch import removable_scratch_folder, scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. Later plans read the Parquet copy and so also know its true size."""
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -26,3 +24,24 @@ def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]
     """The same rows, and an observation that holds the aggregates over them once an action has run."""
     observation = Observation()
     return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
+
+
+class Succession:
+    """The stored state of an iteration. Each step's rows replace the previous step's, which are then removed."""
+
+    def __init__(self) -> None:
+        self._remove_previous = lambda: None
+
+    def store(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_measuring``. What the previous call returned cannot be read afterwards."""
+        folder, remove = removable_scratch_folder(rows.sparkSession, "step")
+        observed, observation = observe(rows, **metrics)
+        stored = _stored(observed, folder)
+        self._remove_previous()
+        self._remove_previous = remove
+        return stored, observation.get
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

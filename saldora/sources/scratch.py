@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -21,11 +22,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It is removed when the enclosing ``scratch_scope`` ends or, outside of one, when the application does.
     """
+    return removable_scratch_folder(spark, label)[0]
+
+
+def removable_scratch_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], None]]:
+    """A ``scratch_folder`` and a function that removes it sooner."""
     folder = f"{_scratch_root(spark).rstrip('/')}/saldora-{label}-{uuid.uuid4().hex}"
     remove = Files(spark, folder).create_temporary_folder(folder)
     if (scope := _scope.get()) is not None:
         scope.callback(remove)
-    return folder
+    return folder, remove
 
 
 @contextmanager
@@ -46,5 +52,4 @@ def _scratch_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="saldora-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

@@ -43,6 +43,8 @@ _SPARK_NAME_OF_SQL_TYPE = {
 
 
 def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
