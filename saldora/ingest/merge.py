@@ -11,8 +11,8 @@ from saldora.ingest.feeds import KEYED_FEEDS, Feed
 from saldora.ingest.files import Delivery
 from saldora.ingest.load import describe, open_delivery
 from saldora.ingest.quarantine import QUARANTINE, CheckedLines
-from saldora.operators.keyed import INSERTED, UNCHANGED, UPDATED, keep_first, rework_keys, upsert
-from saldora.runlog.recorder import logged_run
+from saldora.operators.keyed import INSERTED, UNCHANGED, UPDATED, having_keys, keep_first, upsert
+from saldora.runlog.recorder import MERGED_FROM, logged_run
 from saldora.session import run_concurrently
 from saldora.sources.scratch import scratch_scope
 from saldora.sources.warehouse import Warehouse
@@ -34,11 +34,12 @@ def merge_feed(warehouse: Warehouse, feed: Feed, source: str | Delivery) -> Merg
     """Merge one feed from a folder of CSV files, or from a delivery that is already open.
 
     Bad lines go to the quarantine and block nothing. The first good line of each key replaces the stored
-    row whole. The merged table goes live in one step, so a stopped merge loses nothing and can be rerun.
+    row whole. Only these rows are written, and they go live in one step, so a stopped merge loses nothing and
+    can be rerun.
     """
     if not feed.table.key:
         raise ValueError(f"{feed.name} has no key to merge by")
-    with logged_run(warehouse, feed.table, f"merge from {describe(source)}") as run, scratch_scope():
+    with logged_run(warehouse, feed.table, f"{MERGED_FROM}{describe(source)}") as run, scratch_scope():
         result = _merge(warehouse, feed, open_delivery(warehouse, source, [feed]))
         run.rows = result.inserted + result.updated + result.unchanged
     return result
@@ -58,14 +59,9 @@ def _merge(warehouse: Warehouse, feed: Feed, delivery: Delivery) -> MergeResult:
     lines = CheckedLines.store(delivery.typed(feed))
     bad_count = sum(warehouse.replace_partitions(QUARANTINE, lines.bad, [(feed.name, delivery.number)]).values())
     updates = keep_first(lines.good.selectExpr(*table.columns), table.key, ["file_no", "line_no"])
-    merged = rework_keys(
-        warehouse.read(table),
-        lines.good.select(*table.key),
-        lambda stored: upsert(stored, updates, table.key, compared=feed.table.value_columns),
-        small=lines.few,
-    )
-    counts = {action: F.expr(f"count_if(action = '{action}')") for action in (INSERTED, UPDATED, UNCHANGED)}
-    staged = warehouse.stage(table, merged, **counts)
-    warehouse.publish(staged)
-    repeats = lines.good_count - sum(staged.metrics.values())
-    return MergeResult(feed.name, bad_count, repeats, **staged.metrics, table_rows=staged.row_count)
+    touched = having_keys(warehouse.read(table), lines.good.select(*table.key), small=lines.few)
+    merged = upsert(touched, updates, table.key, compared=feed.table.value_columns)
+    actions = {action: F.expr(f"count_if(action = '{action}')") for action in (INSERTED, UPDATED, UNCHANGED)}
+    counts = warehouse.patch(table, merged, **actions)
+    repeats = lines.good_count - counts.pop("row_count")
+    return MergeResult(feed.name, bad_count, repeats, **counts, table_rows=warehouse.read(table).count())

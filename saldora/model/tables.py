@@ -165,6 +165,21 @@ CHART = Table(
 
 DETAIL_TABLES = (ACCOUNTS, CURRENCIES, RATES, CHART, POSTINGS, SNAPSHOTS)
 
+# Rows that share ledger account, currency and start are the tiers of one version. The table has no feed.
+INTEREST_RATES = Table(
+    "ds",
+    "md_interest_rate_d",
+    (
+        Field("ledger_account", BIGINT, required=True),
+        Field("currency_rk", BIGINT, required=True),
+        Field("data_actual_date", DATE, required=True),
+        Field("data_actual_end_date", DATE),
+        Field("tier_from", MONEY, required=True),
+        Field("annual_rate", T.DecimalType(9, 8)),
+    ),
+    key=("ledger_account", "currency_rk", "data_actual_date", "tier_from"),
+)
+
 # In the daily marts ``_rub`` means "converted to roubles".
 TURNOVER = Table(
     "dm",

@@ -55,6 +55,15 @@ class Binding:
     date_format: DateFormat
     missing: Sequence[str]
 
+    @property
+    def misfit(self) -> str:
+        """SQL for whether a ``header`` has a name that is unknown or repeated."""
+        return f"size(array_intersect(header, {self._names})) < size(header)"
+
+    @property
+    def _names(self) -> str:
+        return f"array({', '.join(repr(column.name) for column in self.columns)})"
+
     @cached_property
     def layout(self) -> list[Column]:
         """What a file's ``header`` means for these columns.
@@ -62,11 +71,10 @@ class Binding:
         ``width`` is its number of fields, ``bad_header`` tells whether a name is unknown or repeated, and
         ``positions`` holds the place of each column, from 0, or -1 if the file lacks it.
         """
-        names = f"array({', '.join(repr(column.name) for column in self.columns)})"
         return [
             F.expr("size(header) AS width"),
-            F.expr(f"size(array_intersect(header, {names})) < size(header) AS bad_header"),
-            F.expr(f"transform({names}, name -> int(array_position(header, name)) - 1) AS positions"),
+            F.expr(f"{self.misfit} AS bad_header"),
+            F.expr(f"transform({self._names}, name -> int(array_position(header, name)) - 1) AS positions"),
         ]
 
     def read(self, lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,17 +34,12 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1")
 
 
-def rework_keys(
-    stored: DataFrame, keys: DataFrame, rework: Callable[[DataFrame], DataFrame], *, small: bool
-) -> DataFrame:
-    """Apply ``rework``, which changes only rows that have one of the ``keys``, to a stored table.
+def having_keys(rows: DataFrame, keys: DataFrame, how: str = "semi", *, small: bool) -> DataFrame:
+    """The rows that have one of the ``keys`` or, with ``how="anti"``, none of them.
 
-    If a size check has found the keys ``small``, they are broadcast and all other rows pass by unshuffled.
+    If a size check has found the keys ``small``, they are broadcast and the rows are not shuffled.
     """
-    if not small:
-        return rework(stored)
-    touched, untouched = (stored.join(F.broadcast(keys), keys.columns, how) for how in ("semi", "anti"))
-    return stack([rework(touched), untouched])
+    return rows.join(F.broadcast(keys) if small else keys, keys.columns, how).select(rows.columns)
 
 
 def upsert(

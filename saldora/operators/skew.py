@@ -44,7 +44,7 @@ class HotKeys(NamedTuple):
 
     @classmethod
     def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        share = min(_COUNTED_PER_SLICE / slice_rows(rows.sparkSession), 1.0)
+        share = counted_share(rows.sparkSession)
         return cls.from_counts(rows.select(*keys).sample(share, seed=0), keys, F.lit(1 / share))
 
 
@@ -58,6 +58,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, "500000"))
 
 
+def counted_share(spark: SparkSession) -> float:
+    """The share of all rows that is enough to size the hot keys."""
+    return min(_COUNTED_PER_SLICE / slice_rows(spark), 1.0)
+
+
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     """Whether ``growth`` times as many rows could be broadcast. Counting stops at the limit."""
     limit = broadcast_rows(rows.sparkSession) // growth

@@ -13,8 +13,10 @@ from saldora.sources.warehouse import Warehouse
 
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"
 
-# A daily mart run logs this text followed by its date.
-COMPUTED_FOR = "computed for "
+# A daily mart run logs one of these texts followed by its date.
+COMPUTED_FOR, OPENED_ON = "computed for ", "opened on "
+# Runs that may have changed any row of their table log one of these, followed by their source.
+LOADED_FROM, MERGED_FROM, STREAM_BATCH = "load from ", "merge from ", "stream batch "
 
 
 @dataclass

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MOST_CONCURRENT_JOBS = 8
+
 SESSION_DEFAULTS = {
     # An amount that overflows its type must stop the job instead of turning into null.
     "spark.sql.ansi.enabled": "true",
@@ -50,8 +52,15 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts a job with the given arguments in another thread. All have ended when the block does."""
+    with ThreadPoolExecutor(_MOST_CONCURRENT_JOBS) as pool:
+        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit a few independent jobs at once, so that small ones fill the cores that a large one leaves idle."""
-    with ThreadPoolExecutor(max_workers=len(items) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with background_jobs(spark) as start:
+        futures = [start(job, item) for item in items]
         return [future.result() for future in futures]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from saldora.functions.dates import day
 from saldora.model import tables
+from saldora.model.defaults import OPENING_DATE
 from saldora.model.periods import Period
 from saldora.model.tables import Table
 from saldora.operators.skew import fits_broadcast
@@ -51,25 +53,45 @@ def day_span(rows: DataFrame, column: str) -> Period | None:
     return None if first is None else Period(first, last)
 
 
+class MissingSnapshot(Exception):
+    """Balances would start from zero, or stored ones be lost, only because a source snapshot is missing."""
+
+
 class Ledger:
-    """The six detail tables. Each is opened when it is first needed."""
+    """The six detail tables. Each is opened when it is first needed and then stays as it was at that moment.
+
+    Balances are rolled forward from the source snapshot of ``opening_date``; see ``opening_date_for``.
+    """
 
-    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
+    def __init__(self, read: Callable[[Table], DataFrame], opening_date: date | None = None) -> None:
         self.read = cache(read)
+        self.opening_date = opening_date
         self._size_checks: dict[tuple[Table, int], bool] = {}
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> Ledger:
-        return cls(lambda table: read_table(spark, data_dir, table))
+    def from_parquet(cls, spark: SparkSession, data_dir: str, opening_date: date | None = OPENING_DATE) -> Ledger:
+        return cls(lambda table: read_table(spark, data_dir, table), opening_date)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str = "ds") -> Ledger:
+    def from_catalog(cls, spark: SparkSession, database: str = "ds", opening_date: date | None = None) -> Ledger:
         """From tables or views that Spark's catalog already knows, in whatever format."""
-        return cls(lambda table: conform(spark.table(f"{database}.{table.name}"), table))
+        return cls(lambda table: conform(spark.table(f"{database}.{table.name}"), table), opening_date)
 
     def replacing(self, replacements: Mapping[Table, DataFrame]) -> Ledger:
         """The same ledger with other rows in some tables, such as only the postings known at some time."""
-        return Ledger(lambda table: replacements[table] if table in replacements else self.read(table))
+        return Ledger(lambda one: replacements[one] if one in replacements else self.read(one), self.opening_date)
+
+    def reopened(self) -> Ledger:
+        """A ledger that sees the tables as they are now. Long-lived jobs take one for each piece of work."""
+        return Ledger(self.read.__wrapped__, self.opening_date)
+
+    def opening_date_for(self, period: Period) -> date:
+        """The ledger's own opening date if it precedes the period, otherwise that of the latest snapshot that does."""
+        if self.opening_date and self.opening_date < period.first:
+            return self.opening_date
+        if earlier := day_span(self.snapshots.where(F.col("on_date") < day(period.first)), "on_date"):
+            return earlier.last
+        raise MissingSnapshot(f"there is no snapshot before {period.first} to open the balances from")
 
     def is_small(self, table: Table, growth: int = 1) -> bool:
         """Whether ``growth`` rows for each of the table's could be broadcast. The table is measured once."""

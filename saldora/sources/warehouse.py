@@ -1,11 +1,14 @@
 """Parquet tables under one root folder, written so that a failed or stopped job leaves the old rows.
 
-There are three ways to write:
+There are five ways to write:
 
-* ``replace`` swaps a whole table. Every table has two folders. New rows are written to the one that is
-  not being read, can be checked there, and go live when a small marker file is added to it.
+* ``replace`` swaps a whole table. New rows go to a folder that no recent state of the table uses, can be checked
+  there, and go live with a small manifest.
 * ``replace_partitions`` rewrites some dates or periods through Spark's dynamic partition overwrite, which
   touches the old files only after all new ones are written.
+* ``patch`` stores just the changed rows of a keyed table. Readers lay them over the others, and from time to
+  time they are folded into the partitions that they have changed most.
+* ``append`` adds rows in new files.
 * ``append_records`` adds a few rows to a journal such as the run log.
 
 A table must have one writer at a time.
@@ -18,25 +21,28 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldora.functions.dates import among
 from saldora.model.tables import Table
+from saldora.operators.keyed import having_keys, keep_first, stack
+from saldora.operators.skew import broadcast_rows
 from saldora.operators.staging import observe
 from saldora.sources.files import Files
-from saldora.sources.ledger import Ledger, conform, empty_table
+from saldora.sources.folders import DataFolder, in_parts, part_label
+from saldora.sources.ledger import Ledger, conform
+from saldora.sources.releases import Patch, Release, ReleaseChain
 from saldora.sources.scratch import scratch_folder
 
-_MARKER = "_PUBLISHED"
-
-
-class Release(NamedTuple):
-    """How often a table has been replaced, and the label that its last writer left."""
-
-    number: int = 0
-    label: str | None = None
+# Folders are reused in turn. A reader can go on reading while its table is replaced three more times.
+_GENERATIONS_KEPT = 4
+_MOST_PATCHES = 8
+_PATCHES_KEPT = 3 * _MOST_PATCHES
+# A partition is rewritten once its patches are this share of it, so a row is copied at most five times per change.
+_FOLDED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,7 @@ class Staged:
     """New contents of a table, written but not yet visible to its readers."""
 
     table: Table
-    release: int
+    generation: int
     rows: DataFrame
     row_count: int
     metrics: Mapping[str, Any]
@@ -55,55 +61,56 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
+        self._chains: dict[str, ReleaseChain] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared scratch space, kept until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def ledger(self) -> Ledger:
-        return Ledger(self.read)
+    def ledger(self, opening_date: date | None = None) -> Ledger:
+        return Ledger(self.read, opening_date)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows; none if the table was never written."""
-        return self._read_folder(table, self.location(table))
+        release = self.release(table)
+        return self._patched(table, self._generation(table, release.generation).read(), release.patches)
 
     def read_days(self, table: Table, days: Iterable[date]) -> DataFrame:
         """Some days of a table that is partitioned by date. The files of other days are not even listed."""
-        location = self.location(table)
-        folders = [f"{location}/{_partition_folder(table, (day,))}" for day in sorted(set(days))]
-        present = [folder for folder in folders if self._files.exists(folder)]
-        if not present:
-            return empty_table(self.spark, table)
-        return self.spark.read.load(present, "parquet", table.schema, basePath=location).selectExpr(*table.columns)
+        release, days = self.release(table), sorted(set(days))
+        stored = self._generation(table, release.generation).read([(day,) for day in days])
+        if not release.patches:
+            return stored
+        return self._patched(table, stored, release.patches).where(among(*table.partition_by, days))
 
     def create_views(self, *tables: Table) -> None:
         """Make the current rows of tables available to ``spark.sql``, under their names without the layer."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
+    def data_folder(self, table: Table) -> DataFolder:
+        """The files that hold the current rows, but for those in patches."""
+        return self._generation(table, self.release(table).generation)
+
     def location(self, table: Table) -> str:
-        """The Parquet folder that holds the current rows."""
-        return self._folder(table, self.release(table).number)
+        return self.data_folder(table).path
 
     def release(self, table: Table) -> Release:
-        markers = (f"{self._folder(table, number)}/{_MARKER}" for number in (0, 1))
-        found = [Release(**json.loads(self._files.read_text(path))) for path in markers if self._files.exists(path)]
-        return max(found, default=Release())
+        return self._chain(table).latest()
 
     def stage(self, table: Table, rows: DataFrame, **metrics: Column) -> Staged:
         """Write the next contents of a table, measuring aggregate ``metrics`` of ``rows`` in the same pass."""
-        release = self.release(table).number + 1
-        folder = self._folder(table, release)
+        generation = self.release(table).generation + 1
+        folder = self._generation(table, generation)
         observed, observation = observe(_clustered(table, rows), row_count=F.count("*"), **metrics)
-        _overwrite(table, observed, folder, "static")
+        folder.write(conform(observed, table), "overwrite")
         measured = observation.get
-        return Staged(table, release, self._read_folder(table, folder), measured.pop("row_count"), measured)
+        return Staged(table, generation, folder.read(), measured.pop("row_count"), measured)
 
     def publish(self, staged: Staged, label: str | None = None) -> None:
         """Make staged rows the table's contents. The label goes live together with them."""
-        marker = f"{self._folder(staged.table, staged.release)}/{_MARKER}"
-        self._files.create_text(marker, json.dumps(Release(staged.release, label)._asdict()))
+        self._chain(staged.table).add(label=label, generation=staged.generation, patches=())
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> int:
         """Replace all rows and return their number. ``rows`` may be computed from the table itself."""
@@ -111,58 +118,135 @@ class Warehouse:
         self.publish(staged, label)
         return staged.row_count
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[tuple]) -> dict[tuple, int]:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Sequence[tuple], *, clustered: bool = False
+    ) -> dict[tuple, int]:
         """Replace exactly the given partitions with ``rows`` and return the row count of each.
 
-        A partition that gets no rows is cleared. A row for any other partition fails the write.
+        A partition that gets no rows is cleared. A row for any other partition fails the write. Rows that are
+        already ``clustered``, with few partitions in each task, are written without a shuffle.
         """
         labels = {partition: "/".join(map(str, partition)) for partition in partitions}
         if not labels:
             return {}
-        location = self.location(table)
-        written = _overwrite_partitions(table, rows, location, list(labels.values()))
+        folder = self.data_folder(table)
+        arranged = rows if clustered or len(labels) == 1 else _clustered(table, rows)
+        written = _overwrite_partitions(folder, arranged, list(labels.values()))
         for partition, label in labels.items():
-            folder = f"{location}/{_partition_folder(table, partition)}"
-            if label not in written and self._files.exists(folder):
-                empty_table(self.spark, table).drop(*table.partition_by).write.mode("overwrite").parquet(folder)
+            if label not in written:
+                folder.clear(partition)
+        if patches := self.release(table).patches:
+            self._merge_patches(table, self._patch_rows(table, patches).where(~in_parts(table, labels.values())))
         return {partition: written.get(label, 0) for partition, label in labels.items()}
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> dict[date, int]:
+    def replace_days(
+        self, table: Table, rows: DataFrame, days: Iterable[date], *, clustered: bool = False
+    ) -> dict[date, int]:
         """``replace_partitions`` for a table that is partitioned by date."""
-        counts = self.replace_partitions(table, rows, [(day,) for day in days])
+        counts = self.replace_partitions(table, rows, [(day,) for day in days], clustered=clustered)
         return {day: count for (day,), count in counts.items()}
 
+    def patch(self, table: Table, rows: DataFrame, label: str | None = None, **metrics: Column) -> dict[str, Any]:
+        """Insert rows or replace those of the same key, all at once, without rewriting any other row.
+
+        Keys must be distinct and not null. Returns the ``row_count`` of ``rows`` and their aggregate ``metrics``.
+        """
+        patch, measured = self._write_patch(table, rows, **metrics)
+        patches = self.release(table).patches + patch
+        self._chain(table).add(label=label, patches=patches)
+        if patches and self.release(table).number - patches[0].number >= _MOST_PATCHES:
+            self.fold_patches(table, _FOLDED_SHARE)
+        return measured
+
+    def fold_patches(self, table: Table, least_share: float = 0.0) -> None:
+        """Rewrite the partitions whose patches are at least that share of them, and merge the other patches."""
+        release = self.release(table)
+        if not release.patches:
+            return
+        changed = self._patch_rows(table, release.patches)
+        # There is one count for each date or period of the table.
+        sizes = {tuple(row[:-1]): row[-1] for row in changed.groupBy(*table.partition_by).count().collect()}
+        stored = self.data_folder(table).read(list(sizes) if table.partition_by else None)
+        totals = {tuple(row[:-1]): row[-1] for row in stored.groupBy(*table.partition_by).count().collect()}
+        due = [partition for partition, size in sizes.items() if size >= least_share * totals.get(partition, 0)]
+        if not due:
+            self._merge_patches(table, changed)
+        elif table.partition_by:
+            labels = ["/".join(map(str, partition)) for partition in due]
+            rows = self._patched(table, stored, release.patches).where(in_parts(table, labels))
+            self.replace_partitions(table, rows, due)
+        else:
+            self.replace(table, self.read(table), release.label)
+
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add rows to a table without a key and return their number."""
+        observed, observation = observe(_clustered(table, rows), row_count=F.count("*"))
+        self.data_folder(table).write(conform(observed, table), "append")
+        return observation.get["row_count"]
+
+    def journal(self, journal: Table) -> DataFolder:
+        return DataFolder(self.spark, self._files, journal, self._home(journal), "json")
+
     def append_records(self, journal: Table, records: Iterable[Mapping[str, Any]]) -> None:
         """Add a handful of rows to a journal as one JSON file, without starting a Spark job."""
         text = "".join(f"{json.dumps(record, default=lambda value: value.isoformat())}\n" for record in records)
-        self._files.create_text(f"{self.journal_folder(journal)}/{uuid.uuid4().hex}.json", text)
+        folder = self.journal(journal)
+        folder.finish_swap()
+        self._files.create_text(f"{folder.path}/{uuid.uuid4().hex}.json", text)
 
     def append_rows(self, journal: Table, rows: DataFrame) -> None:
         """Add any number of rows to a journal."""
-        writer = rows.select(journal.columns).write.mode("append")
-        writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(self.journal_folder(journal))
+        self.journal(journal).write(rows.select(journal.columns), "append")
 
     def read_journal(self, journal: Table) -> DataFrame:
-        return self._read_folder(journal, self.journal_folder(journal), "json")
+        return self.journal(journal).read()
 
     def journal_folder(self, journal: Table) -> str:
-        return f"{self.root}/{journal.layer}/{journal.name}"
+        return self.journal(journal).path
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: beside the tables, because the two must move together."""
         return f"{self.root}/streams/{name}"
 
-    def _folder(self, table: Table, release: int) -> str:
-        return f"{self.root}/{table.layer}/{table.name}/{('even', 'odd')[release % 2]}"
+    def _home(self, table: Table) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
 
-    def _read_folder(self, table: Table, folder: str, file_format: str = "parquet") -> DataFrame:
-        if not self._files.exists(folder):
-            return empty_table(self.spark, table)
-        return self.spark.read.load(folder, file_format, table.schema).selectExpr(*table.columns)
+    def _chain(self, table: Table) -> ReleaseChain:
+        return self._chains.setdefault(table.qualified_name, ReleaseChain(self._files, f"{self._home(table)}/releases"))
 
+    def _generation(self, table: Table, generation: int) -> DataFolder:
+        return DataFolder(self.spark, self._files, table, f"{self._home(table)}/rows-{generation % _GENERATIONS_KEPT}")
 
-def _partition_folder(table: Table, partition: tuple) -> str:
-    return "/".join(f"{name}={value}" for name, value in zip(table.partition_by, partition, strict=True))
+    def _patch_folder(self, table: Table, number: int) -> str:
+        return f"{self._home(table)}/patch-{number % _PATCHES_KEPT}"
+
+    def _write_patch(self, table: Table, rows: DataFrame, **metrics: Column) -> tuple[tuple[Patch, ...], dict]:
+        """The patch for the next release, or none if there are no rows, and what was measured."""
+        number = self.release(table).number + 1
+        observed, observation = observe(rows, row_count=F.count("*"), **metrics)
+        conform(observed, table).write.mode("overwrite").parquet(self._patch_folder(table, number))
+        measured = observation.get
+        return (Patch(number, measured["row_count"]),) if measured["row_count"] else (), measured
+
+    def _merge_patches(self, table: Table, rows: DataFrame) -> None:
+        self._chain(table).add(patches=self._write_patch(table, rows)[0])
+
+    def _patch_rows(self, table: Table, patches: Sequence[Patch]) -> DataFrame:
+        """The newest row of each patched key."""
+        versions = self._patch_versions(table, patches)
+        return (keep_first(versions, table.key, ["age"]) if len(patches) > 1 else versions).select(table.columns)
+
+    def _patch_versions(self, table: Table, patches: Sequence[Patch]) -> DataFrame:
+        folders = {-patch.number: self._patch_folder(table, patch.number) for patch in patches}
+        reader = self.spark.read.schema(table.schema)
+        return stack(reader.parquet(folder).withColumn("age", F.lit(age)) for age, folder in folders.items())
+
+    def _patched(self, table: Table, stored: DataFrame, patches: Sequence[Patch]) -> DataFrame:
+        if not patches:
+            return stored
+        small = sum(patch.row_count for patch in patches) <= broadcast_rows(self.spark)
+        keys = self._patch_versions(table, patches).select(*table.key)
+        return stack([having_keys(stored, keys, "anti", small=small), self._patch_rows(table, patches)])
 
 
 def _clustered(table: Table, rows: DataFrame) -> DataFrame:
@@ -170,23 +254,14 @@ def _clustered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
 
 
-def _overwrite_partitions(table: Table, rows: DataFrame, folder: str, labels: Sequence[str]) -> dict[str, int]:
+def _overwrite_partitions(folder: DataFolder, rows: DataFrame, labels: Sequence[str]) -> dict[str, int]:
     """Write rows that must belong to the labelled partitions, and count them per partition in the same pass."""
-    columns = ", ".join(table.partition_by)
-    label = columns if len(table.partition_by) == 1 else f"concat_ws('/', {columns})"
+    table, label = folder.table, part_label(folder.table)
     # The frequent-items sketch counts exactly here, because it has room for every partition.
     counts = F.expr(f"approx_top_k({label}, {len(labels)}, {len(labels) + 8})")
-    observed, observation = observe(
-        _clustered(table, rows) if len(labels) > 1 else rows,
-        counts=counts.cast("array<struct<label: string, size: bigint>>"),
-    )
+    observed, observation = observe(rows, counts=counts.cast("array<struct<label: string, size: bigint>>"))
     # Filters are not pushed below an observation, so this one sees only the rows that are written.
-    expected = f"{label} IN ({', '.join(map(repr, labels))})"
-    refusal = f"raise_error(concat('{table.name} was given a row for ', {label}))"
-    _overwrite(table, observed.where(f"if({expected}, true, {refusal})"), folder, "dynamic")
+    refusal = F.expr(f"raise_error(concat('{table.name} was given a row for ', {label}))")
+    checked = observed.where(F.when(in_parts(table, labels), True).otherwise(refusal))
+    folder.write(conform(checked, table), "overwrite", only_its_partitions=True)
     return dict(observation.get["counts"])
-
-
-def _overwrite(table: Table, rows: DataFrame, folder: str, partition_mode: str) -> None:
-    writer = conform(rows, table).write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
-    writer.partitionBy(*table.partition_by).parquet(folder)

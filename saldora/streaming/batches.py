@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from saldora.model.tables import Table
-from saldora.runlog.recorder import Run, logged_run
+from saldora.runlog.recorder import STREAM_BATCH, Run, logged_run
+from saldora.session import settings
 from saldora.sources.scratch import scratch_scope
 from saldora.sources.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A stream copies the session's settings as it starts, so they are changed for just that moment.
 _starting = Lock()
 
 
@@ -37,6 +44,7 @@ def start_stream(
     *,
     logged: bool = True,
     state_partitions: int | None = None,
+    state_on_disk: bool = False,
 ) -> StreamingQuery:
     """Feed micro-batches to ``apply_batch``, which returns the rows it stored, and log a run for each.
 
@@ -44,36 +52,26 @@ def start_stream(
     and ends. Either way it resumes where the last stream into ``target`` stopped.
 
     An aggregating stream writes a checkpoint file per batch for each of its ``state_partitions``. Their
-    number is fixed when it first starts, by default at the session's shuffle partitions.
+    number is fixed when it first starts, by default at the session's shuffle partitions. State that grows
+    without limit belongs in RocksDB, ``state_on_disk``, and not on the executors' heap.
     """
 
     def run_batch(batch: DataFrame, batch_no: int) -> None:
-        message = f"stream batch {batch_no}"
+        message = f"{STREAM_BATCH}{batch_no}"
         with logged_run(warehouse, target, message) if logged else nullcontext(Run(message)) as run, scratch_scope():
             run.rows = apply_batch(batch, batch_no)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _shuffling_into(rows.sparkSession, state_partitions):
+    partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with _starting, settings(rows.sparkSession, partitions | (_STATE_ON_DISK if state_on_disk else {})):
         return writer.option("checkpointLocation", warehouse.stream_checkpoint(target.name)).start()
 
 
-def replace_once(warehouse: Warehouse, table: Table, batch_no: int, compute: Callable[[], DataFrame]) -> int:
-    """Replace a table with totals that include a batch, unless they include it already.
+def patch_once(warehouse: Warehouse, table: Table, batch_no: int, changed_rows: Callable[[], DataFrame]) -> int:
+    """Store the totals that a batch changes, unless the table includes the batch already.
 
     The batch number goes live in the same step as the rows, so the two cannot disagree.
     """
     label = f"batch {batch_no}"
-    return 0 if warehouse.release(table).label == label else warehouse.replace(table, compute(), label)
-
-
-@contextmanager
-def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session's shuffle partitions for the moment in which a starting stream copies its settings."""
-    with _starting:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    return 0 if warehouse.release(table).label == label else warehouse.patch(table, changed_rows(), label)["row_count"]

@@ -16,7 +16,7 @@ from saldora.ingest.feeds import LOAD_STAMP, ORIGIN, POSTING_FEED, Feed
 from saldora.ingest.files import FeedFiles
 from saldora.ingest.quarantine import QUARANTINE, CheckedLines
 from saldora.model.tables import BIGINT, POSTINGS, Field, Table
-from saldora.operators.keyed import keep_first, rework_keys, stack
+from saldora.operators.keyed import having_keys, keep_first, stack
 from saldora.runlog.recorder import now
 from saldora.sources.text_lines import number_lines, numbers_in_path, stream_lines
 from saldora.sources.warehouse import Warehouse
@@ -74,13 +74,9 @@ def merge_files(
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
         landed = _screen(warehouse, feed, batch, batch_no, fallback)
-
-        def winners(stored: DataFrame) -> DataFrame:
-            ranked = stack([stored, landed.good]).selectExpr(*table.columns, "(delivery IS NULL, -delivery) AS age")
-            return keep_first(ranked, table.key, ["age", "file_no", "line_no"])
-
-        keys = landed.good.select(*table.key)
-        return warehouse.replace(table, rework_keys(warehouse.read(table), keys, winners, small=landed.few))
+        rivals = having_keys(warehouse.read(table), landed.good.select(*table.key), small=landed.few)
+        ranked = stack([rivals, landed.good]).selectExpr(*table.columns, "(delivery IS NULL, -delivery) AS age")
+        return warehouse.patch(table, keep_first(ranked, table.key, ["age", "file_no", "line_no"]))["row_count"]
 
     lines = stream_lines(warehouse.spark, landing, files_per_batch)
     return start_stream(lines, warehouse, table, apply_batch, every)

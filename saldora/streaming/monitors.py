@@ -82,7 +82,8 @@ def watch_runs(
 
     A streaming aggregate folds events, in any order, into one small state row per run and emits the runs
     that changed, which alters or withdraws their alerts. The log's own latest time is the clock. Runs that
-    ended well leave the stored table, so a batch costs no more as the log grows.
+    ended well leave the stored table, so a batch costs no more as the log grows. No event is ever too late, so
+    the state keeps every run, on disk.
     """
 
     def apply_batch(changed_runs: DataFrame, _batch_no: int) -> int:
@@ -100,7 +101,9 @@ def watch_runs(
     runs = runs_from_events(events.withColumn("message", F.lit(""))).select(WATCHED_RUNS.columns)
     partitions = min(cores(warehouse.spark), shuffle_partitions(warehouse.spark))
     # Its own batches are not logged: on the warehouse's log each of them would set off the next.
-    return start_stream(runs, warehouse, RUN_ALERTS, apply_batch, every, logged=False, state_partitions=partitions)
+    return start_stream(
+        runs, warehouse, RUN_ALERTS, apply_batch, every, logged=False, state_partitions=partitions, state_on_disk=True
+    )
 
 
 def _alert(clock: datetime, patience: timedelta) -> Column:

@@ -1,4 +1,7 @@
-"""Turnover, balances and report columns that follow a stream of postings."""
+"""Turnover, balances and report columns that follow a stream of postings.
+
+Each batch opens the ledger anew, and so uses the accounts and rates that were last loaded.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from saldora.functions.accounts import signed_movement
 from saldora.functions.dates import day, month_of
 from saldora.functions.money import or_zero, totals
-from saldora.marts.balances import snapshot_on
+from saldora.marts.balances import own_currency_eve_balances
 from saldora.marts.dimensions import account_intervals, charted_ledgers, with_account, with_leg_account
 from saldora.marts.legs import posting_legs, with_rouble_value
 from saldora.marts.turnover import daily_sums, with_rouble_sums
 from saldora.model.periods import Period
 from saldora.model.tables import BIGINT, DATE, MONEY, REPORT_AMOUNTS, TEXT, TURNOVER, Field, Table
-from saldora.operators.keyed import rework_keys, stack
+from saldora.operators.keyed import having_keys, stack
 from saldora.operators.skew import join_on, store_lookup
 from saldora.operators.versions import with_run_start
 from saldora.reports.form101 import split_by_currency
 from saldora.sources.ledger import Ledger, distinct_days
 from saldora.sources.warehouse import Warehouse
-from saldora.streaming.batches import replace_once, start_stream
-
-# The new contents of the dates that the latest batch touched.
-PENDING_TURNOVER = Table("work", "pending_turnover", TURNOVER.fields, TURNOVER.key)
+from saldora.streaming.batches import patch_once, start_stream
 
 # Readers that want only the news pick the rows by ``changed_in_batch``, which is null for opening balances.
 CURRENT_BALANCES = Table(
@@ -56,26 +56,20 @@ LEDGER_TURNOVER = Table(
 def follow_turnover(
     warehouse: Warehouse, ledger: Ledger, postings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Add streamed postings to the turnover mart, rewriting only the dates they touch.
+    """Add streamed postings to the turnover mart, writing only the rows they change.
 
     Rouble values are derived again from the new sums, so they are rounded once, as in the nightly job.
-    The new dates are saved whole before the mart is touched; a repeated batch just copies them again.
     """
 
-    def with_batch(batch: DataFrame) -> DataFrame:
+    def changed_rows(batch: DataFrame) -> DataFrame:
         new_sums, small = store_lookup(daily_sums(batch))
         days = distinct_days(new_sums, "on_date")
-
-        def added_to(stored: DataFrame) -> DataFrame:
-            sums = stack([stored, new_sums]).groupBy(*TURNOVER.key).agg(*totals("credit_amount", "debet_amount"))
-            return with_rouble_sums(sums, ledger, days)
-
-        return rework_keys(warehouse.read_days(TURNOVER, days), new_sums.select(*TURNOVER.key), added_to, small=small)
+        stored = having_keys(warehouse.read_days(TURNOVER, days), new_sums.select(*TURNOVER.key), small=small)
+        sums = stack([stored, new_sums]).groupBy(*TURNOVER.key).agg(*totals("credit_amount", "debet_amount"))
+        return with_rouble_sums(sums, ledger.reopened(), days)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
-        replace_once(warehouse, PENDING_TURNOVER, batch_no, lambda: with_batch(batch))
-        pending = warehouse.read(PENDING_TURNOVER)
-        return sum(warehouse.replace_days(TURNOVER, pending, distinct_days(pending, "on_date")).values())
+        return patch_once(warehouse, TURNOVER, batch_no, lambda: changed_rows(batch))
 
     return start_stream(postings, warehouse, TURNOVER, apply_batch, every)
 
@@ -90,24 +84,18 @@ def follow_balances(
     if not warehouse.release(CURRENT_BALANCES).number:
         warehouse.replace(CURRENT_BALANCES, _starting_balances(ledger, period))
 
-    def with_batch(batch: DataFrame, batch_no: int) -> DataFrame:
-        moves, small = store_lookup(_daily_moves(ledger, batch, period))
-
-        def added_to(stored: DataFrame) -> DataFrame:
-            return (
-                join_on(stored, moves, ["account_rk"], "left", F.expr("on_date >= since_date"))
-                .groupBy("account_rk", "since_date")
-                .agg(
-                    F.expr("max(legs) + coalesce(sum(new_legs), 0) AS legs"),
-                    F.expr("max(balance_out) + coalesce(sum(moved), 0) AS balance_out"),
-                    F.expr(f"if(count(new_legs) > 0, {batch_no}, max(changed_in_batch)) AS changed_in_batch"),
-                )
-            )
-
-        return rework_keys(warehouse.read(CURRENT_BALANCES), moves.select("account_rk"), added_to, small=small)
+    def changed_rows(batch: DataFrame, batch_no: int) -> DataFrame:
+        moves, small = store_lookup(_daily_moves(ledger.reopened(), batch, period))
+        stored = having_keys(warehouse.read(CURRENT_BALANCES), moves.select("account_rk"), small=small)
+        return (
+            join_on(stored, moves, ["account_rk"], "inner", F.expr("on_date >= since_date"))
+            .groupBy("account_rk", "since_date")
+            .agg(F.expr("max(legs) + sum(new_legs) AS legs"), F.expr("max(balance_out) + sum(moved) AS balance_out"))
+            .withColumn("changed_in_batch", F.lit(batch_no))
+        )
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
-        return replace_once(warehouse, CURRENT_BALANCES, batch_no, lambda: with_batch(batch, batch_no))
+        return patch_once(warehouse, CURRENT_BALANCES, batch_no, lambda: changed_rows(batch, batch_no))
 
     return start_stream(postings, warehouse, CURRENT_BALANCES, apply_batch, every)
 
@@ -117,15 +105,13 @@ def follow_ledger_turnover(
 ) -> StreamingQuery:
     """Keep the month-to-date turnover columns of Form 101. Each leg is converted and rounded on its own."""
 
-    def with_batch(batch: DataFrame) -> DataFrame:
-        return (
-            stack([warehouse.read(LEDGER_TURNOVER), _ledger_turnover(ledger, batch)])
-            .groupBy(*LEDGER_TURNOVER.key)
-            .agg(*totals(*LEDGER_TURNOVER.value_columns))
-        )
+    def changed_rows(batch: DataFrame) -> DataFrame:
+        added, small = store_lookup(_ledger_turnover(ledger.reopened(), batch))
+        stored = having_keys(warehouse.read(LEDGER_TURNOVER), added.select(*LEDGER_TURNOVER.key), small=small)
+        return stack([stored, added]).groupBy(*LEDGER_TURNOVER.key).agg(*totals(*LEDGER_TURNOVER.value_columns))
 
     def apply_batch(batch: DataFrame, batch_no: int) -> int:
-        return replace_once(warehouse, LEDGER_TURNOVER, batch_no, lambda: with_batch(batch))
+        return patch_once(warehouse, LEDGER_TURNOVER, batch_no, lambda: changed_rows(batch))
 
     return start_stream(postings, warehouse, LEDGER_TURNOVER, apply_batch, every)
 
@@ -133,9 +119,8 @@ def follow_ledger_turnover(
 def _starting_balances(ledger: Ledger, period: Period) -> DataFrame:
     runs = with_run_start(account_intervals(ledger, [], period), "account_rk")
     still_open = runs.where(F.col("valid_to") == day(period.last)).selectExpr("account_rk", "run_start AS since_date")
-    opened = join_on(
-        still_open, snapshot_on(ledger, period.eve), ["account_rk"], "left", F.col("since_date") == day(period.first)
-    )
+    opening = own_currency_eve_balances(ledger, period)
+    opened = join_on(still_open, opening, ["account_rk"], "left", F.col("since_date") == day(period.first))
     return opened.withColumns(
         {"legs": F.lit(0), "balance_out": or_zero("balance_out"), "changed_in_batch": F.lit(None)}
     )

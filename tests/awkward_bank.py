@@ -7,6 +7,7 @@ import codecs
 from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 from saldora.functions.accounts import ASSET, LIABILITY
@@ -31,9 +32,18 @@ def awkward_tables(seed: int) -> dict[Table, list]:
         FEED_LINES: list(_feed_lines(random)),
         REPORT_LINES: list(_report_lines(random)),
         tables.LOG_EVENTS: list(_log_events(random)),
+        tables.INTEREST_RATES: list(_interest_rates(random)),
     }
 
 
+def _interest_rates(random: Random) -> Iterator[tuple]:
+    for ledger, currency in product((30102, 40702, 45201, 99999, 301), (1, 2, 3, 4)):
+        for start, end in _validities(random, 4, None):
+            for tier in random.sample([-5, 0, 100, 5000, 10**9], random.randint(1, 4)):
+                rate = random.choice([None, 0, "-0.005", "0.0725", "0.12345678"])
+                yield ledger, currency, start, random.choice([end, end, jan(45)]), tier, rate
+
+
 def _detail_tables(random: Random, postings: int = 900) -> dict[Table, list]:
     return {
         tables.POSTINGS: list(_postings(random, postings)),

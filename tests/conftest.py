@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from saldora import Warehouse, build_session
+from saldora.session import settings
 from tests.awkward_bank import awkward_tables
-from tests.support import AS_IF_HUGE, settings, write_tables
+from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -28,7 +27,7 @@ from saldora.operators.skew import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
 from saldora.reports.branches import REPORT_LINES
 from saldora.runlog.summary import runs_from_events
 
-INPUT_TABLES = (*tables.DETAIL_TABLES, FEED_LINES, REPORT_LINES, tables.LOG_EVENTS)
+INPUT_TABLES = (*tables.DETAIL_TABLES, FEED_LINES, REPORT_LINES, tables.LOG_EVENTS, tables.INTEREST_RATES)
 OPEN_END = date(2050, 12, 31)
 
 # Makes small data take the ways meant for large data: nothing is broadcast and busy keys are split.
@@ -134,9 +133,9 @@ class Stop(Exception):
     """Stands for a crash at a chosen moment."""
 
 
-def stop_once(monkeypatch: pytest.MonkeyPatch, warehouse: Warehouse, method: str, when: Callable[..., bool]) -> None:
-    """Make a warehouse method raise ``Stop`` instead of running, the first time its arguments satisfy ``when``."""
-    original, armed = getattr(warehouse, method), [True]
+def stop_once(monkeypatch: pytest.MonkeyPatch, owner: object, method: str, when: Callable[..., bool]) -> None:
+    """Make a method raise ``Stop`` instead of running, the first time its arguments satisfy ``when``."""
+    original, armed = getattr(owner, method), [True]
 
     def stopping(*args, **kwargs):
         if armed and when(*args):
@@ -144,25 +143,13 @@ def stop_once(monkeypatch: pytest.MonkeyPatch, warehouse: Warehouse, method: str
             raise Stop
         return original(*args, **kwargs)
 
-    monkeypatch.setattr(warehouse, method, stopping)
+    monkeypatch.setattr(owner, method, stopping)
 
 
 def data_files(warehouse: Warehouse, table: Table) -> set[Path]:
     return set(Path(warehouse.location(table)).rglob("*.parquet"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def sql_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in INPUT_TABLES:

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from itertools import accumulate, groupby
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from saldora.operators.keyed import keep_first, rework_keys, upsert
+from saldora.operators.keyed import having_keys, keep_first, upsert
 from saldora.operators.running import with_running_totals
 from saldora.operators.skew import (
     BROADCAST_ROWS_SETTING,
     SLICE_ROWS_SETTING,
+    HotKeys,
     explode_range,
     fits_broadcast,
     lookup_join,
 )
-from tests.support import rows_of, settings
+from saldora.operators.staging import Succession
+from saldora.session import settings
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -115,14 +120,26 @@ def test_upsert_treats_null_as_equal_to_null(spark):
     ]
 
 
-@pytest.mark.parametrize(("small", "shuffled"), [(True, 2), (False, 1000)])
-def test_few_updates_send_only_their_own_rows_through_a_merge(spark, small, shuffled):
+@pytest.mark.parametrize("small", [True, False])
+def test_few_updates_send_only_their_own_rows_through_a_merge(spark, small):
     stored = spark.range(1000).selectExpr("id AS key", "'old' AS value")
     updates = spark.range(998, 1001).selectExpr("id AS key", "'new' AS value")
+    touched, untouched = (having_keys(stored, updates.select("key"), how, small=small) for how in ("semi", "anti"))
+    merged = upsert(touched, updates, ["key"]).drop("action").union(untouched)
+    assert touched.count() == 2 and rows_of(merged) == [(key, "old" if key < 998 else "new") for key in range(1001)]
+
+
+def test_more_hot_keys_than_can_be_broadcast_are_all_split(spark):
+    facts = spark.range(36_000).selectExpr("id % 12000 AS key", "id")
+    with settings(spark, {BROADCAST_ROWS_SETTING: 0, SLICE_ROWS_SETTING: 2}):
+        hot = HotKeys.estimate(facts, ["key"])
+        joined = lookup_join(facts, spark.range(12_000).toDF("key"), ["key"], "inner", small=False, hot=hot)
+    assert hot.size == 12_000 and rows_of(joined) == rows_of(facts)
 
-    def merge(rows):
-        assert rows.count() == shuffled
-        return upsert(rows, updates, ["key"])
 
-    merged = rework_keys(stored, updates.select("key"), merge, small=small)
-    assert rows_of(merged, "key", "value") == [(key, "old" if key < 998 else "new") for key in range(1001)]
+def test_an_iteration_keeps_only_its_latest_step(spark):
+    steps = Succession()
+    first, _ = steps.store(spark.range(3), size=F.count("*"))
+    files = [Path(urlparse(name).path) for name in first.inputFiles()]
+    second, measured = steps.store(first.where("id > 0"), size=F.count("*"))
+    assert (rows_of(second), measured) == ([(1,), (2,)], {"size": 2}) and not any(map(Path.exists, files))

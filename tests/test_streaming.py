@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 from saldora import Ledger
 from saldora.ingest.feeds import ACCOUNT_FEED
 from saldora.marts.balances import own_currency_spans
+from saldora.marts.jobs import refresh_turnover
 from saldora.model.defaults import QUARTER
-from saldora.model.tables import ACCOUNTS, LOG_EVENTS, POSTINGS, SNAPSHOTS, TURNOVER
+from saldora.model.tables import ACCOUNTS, LOG_EVENTS, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from saldora.operators.versions import on_days
 from saldora.runlog.recorder import logged_run
+from saldora.session import settings
 from saldora.specs import sql_specs
 from saldora.streaming import feeds, monitors, totals
 from saldora.streaming.batches import table_stream
@@ -24,13 +27,13 @@ from tests.support import (
     account,
     arrow_table,
     assert_matches_sql,
+    data_files,
     frame,
     jan,
     ledger_of,
     logged,
     posting,
     rows_of,
-    settings,
     stop_once,
     write_files,
 )
@@ -139,6 +142,7 @@ def test_later_events_change_and_withdraw_alerts(spark, warehouse, landing):
     # Neither run 1 nor the time of run 5 is forgotten when these runs settle.
     old = [(6, "STARTED", 5), (1, "FAILED", 2)]
     assert alerts_after("old", *old) == {1: "failed", 2: "overran", 4: "failed", 6: "hung"}
+    assert "RocksDB" in Path(warehouse.stream_checkpoint(monitors.RUN_ALERTS.name), "offsets", "0").read_text()
 
 
 def test_a_warehouse_can_watch_its_own_log(spark, warehouse):
@@ -186,3 +190,22 @@ def test_an_older_delivery_never_overwrites_a_newer_one(spark, warehouse, landin
         (3, "first file", 5),
         (4, "first line", 4),
     ]
+
+
+def test_a_running_stream_writes_only_its_batch_and_uses_reloaded_rates(spark, warehouse, landing):
+    for table, rows in SMALL_BANK.items():
+        warehouse.replace(table, frame(spark, table, rows))
+    refresh_turnover(warehouse, warehouse.ledger(), [jan(1), jan(2), jan(3)])
+    before = data_files(warehouse, TURNOVER)
+    stream = totals.follow_turnover(warehouse, warehouse.ledger(), table_stream(spark, landing, POSTINGS), "1 second")
+    try:
+        for day in (1, 2, 3):
+            warehouse.replace(RATES, frame(spark, RATES, [(jan(day), None, 2, 10 * day, "840")]))
+            pq.write_table(arrow_table(POSTINGS, [posting(jan(day), 4, 9)]), landing / ".draft")
+            (landing / ".draft").rename(landing / f"{day}.parquet")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(warehouse.read(TURNOVER).where("account_rk = 4"), "debet_amount_rub") == [(10,), (20,), (30,)]
+    assert data_files(warehouse, TURNOVER) == before
+    assert [patch.row_count for patch in warehouse.release(TURNOVER).patches] == [2, 2, 2]

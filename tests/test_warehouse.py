@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from saldora import Ledger
 from saldora.model.tables import BALANCES, FORM101, SNAPSHOTS
 from saldora.runlog.recorder import logged_run
+from saldora.session import settings
 from saldora.sources.files import Files
 from saldora.sources.scratch import scratch_folder, scratch_scope
-from tests.support import Stop, data_files, frame, jan, logged, rows_of, settings
+from tests.support import Stop, data_files, frame, jan, logged, rows_of
 
 OLD = [(jan(1), 1, 10, 10), (jan(2), 1, 20, 20), (jan(3), 1, 30, 30)]
 
@@ -133,3 +134,32 @@ def test_a_ledger_from_the_catalog_has_the_declared_types(spark):
     loose.createOrReplaceGlobalTempView(SNAPSHOTS.name)
     snapshots = Ledger.from_catalog(spark, "global_temp").snapshots
     assert (snapshots.schema, rows_of(snapshots)) == (SNAPSHOTS.schema, OLD)
+
+
+def test_a_reader_outlives_the_next_loads_of_its_table(spark, warehouse):
+    warehouse.replace(SNAPSHOTS, frame(spark, SNAPSHOTS, OLD))
+    ledger = warehouse.ledger()
+    assert ledger.snapshots.count() == 3
+    for kept in (2, 1):
+        warehouse.replace(SNAPSHOTS, frame(spark, SNAPSHOTS, OLD[:kept]))
+        warehouse.stage(SNAPSHOTS, frame(spark, SNAPSHOTS, []))
+    assert (rows_of(ledger.snapshots), rows_of(ledger.reopened().snapshots)) == (OLD, OLD[:1])
+
+
+def test_patches_are_folded_only_into_the_days_they_have_changed_much(spark, warehouse):
+    expected = {(jan(day), key): 0 for day, size in ((1, 100), (2, 2)) for key in range(size)}
+
+    def rows(values):
+        return sorted((*key, value, value) for key, value in values.items())
+
+    warehouse.replace(BALANCES, frame(spark, BALANCES, rows(expected)))
+    large_day = {path for path in data_files(warehouse, BALANCES) if "2018-01-01" in str(path)}
+    for step in range(1, 10):
+        expected |= (changes := {(jan(1), step % 3): step, (jan(2), step): step})
+        warehouse.patch(BALANCES, frame(spark, BALANCES, rows(changes)), f"step {step}")
+    release = warehouse.release(BALANCES)
+    assert (release.label, [patch.row_count for patch in release.patches]) == ("step 9", [3])
+    assert rows_of(warehouse.read(BALANCES)) == rows(expected) and large_day < data_files(warehouse, BALANCES)
+
+    warehouse.replace_days(BALANCES, frame(spark, BALANCES, OLD[:1]), [jan(1)])
+    assert rows_of(warehouse.read_days(BALANCES, [jan(1)])) == OLD[:1]
