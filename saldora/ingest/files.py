@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.encodings import (
@@ -23,6 +23,7 @@ from saldora.ingest.feeds import FEEDS, FILE_KEY, LINE_KEY, MISSING_FIELDS, SEPA
 from saldora.ingest.typing_rules import binding, with_values
 from saldora.operators.headers import Profiles, select_parsed
 from saldora.sources.files import Files
+from saldora.sources.scratch import scratch_folder
 from saldora.sources.text_lines import read_lines
 
 
@@ -55,14 +56,22 @@ class FeedFiles:
         """
         return cls.from_lines(_folder_lines(spark, str(folder).rstrip("/"), feeds, delivery), fallback)
 
+    def split(self) -> FeedFiles:
+        """The files of the known feeds, stored apart by delivery and feed, so that each load reads only its own."""
+        spark = self.lines.sparkSession
+        folder = scratch_folder(spark, "loads")
+        known = self.lines.where(F.col("feed").isin([feed.name for feed in FEEDS]))
+        known.write.mode("append").partitionBy("delivery", "feed").parquet(folder)
+        return replace(self, lines=spark.read.schema(self.lines.schema).parquet(folder))
+
     def deliveries(self) -> list[Delivery]:
         """The deliveries in the order they were sent."""
-        return [Delivery(number, self) for number in sorted({number for number, _ in self._line_counts})]
+        return [Delivery(number, self) for number in sorted({number for number, _ in self.loads})]
 
     def line_count(self, feed: Feed, delivery: int | None = None) -> int:
         """The number of a feed's data lines, in one delivery or in all."""
-        counts = self._line_counts.items()
-        return sum(lines for (number, name), lines in counts if name == feed.name and delivery in (None, number))
+        loads = self.loads.items()
+        return sum(load.lines for (number, name), load in loads if name == feed.name and delivery in (None, number))
 
     def cells(self) -> DataFrame:
         """The files as untyped text: one row per data line and header position, missing values as null."""
@@ -81,11 +90,17 @@ class FeedFiles:
         return select_parsed(with_values(lines, feed), origin, [*feed.columns, "reason"])
 
     @cached_property
-    def _line_counts(self) -> dict[tuple[int, str | None], int]:
-        """Data lines per delivery and known feed."""
+    def loads(self) -> dict[tuple[int, str | None], Row]:
+        """Per delivery and known feed: its data ``lines`` and its first ``bad_header``."""
         known_feed = F.when(F.col("feed").isin([feed.name for feed in FEEDS]), F.col("feed"))
-        counts = self.profiles.rows.groupBy("delivery", known_feed).sum("data_lines").collect()
-        return {(delivery, feed): lines for delivery, feed, lines in counts}
+        misfits = " ".join(f"WHEN '{feed.name}' THEN {binding(feed).misfit}" for feed in FEEDS)
+        loads = self.profiles.rows.groupBy("delivery", known_feed.alias("feed")).agg(
+            F.sum("data_lines").alias("lines"),
+            F.expr(
+                f"min(struct(file_no, file_name, header_no)) FILTER (WHERE data_lines > 0 AND CASE feed {misfits} END)"
+            ).alias("bad_header"),
+        )
+        return {(load.delivery, load.feed): load for load in loads.collect()}
 
     def _records(self, *profile_columns: Column | str) -> DataFrame:
         blank, text, fields = _line_reading()
@@ -109,6 +124,11 @@ class Delivery:
     def has_data(self, feed: Feed) -> bool:
         return self.files.line_count(feed, self.number) > 0
 
+    def bad_header(self, feed: Feed) -> Row | None:
+        """Where the first header is that makes all its file's data lines bad, which is known without parsing them."""
+        load = self.files.loads.get((self.number, feed.name))
+        return load and load.bad_header
+
     def typed(self, feed: Feed) -> DataFrame:
         return self.files.typed(feed, self.number)
 
@@ -155,10 +175,12 @@ def _profiles(lines: DataFrame, fallback: str) -> DataFrame:
         lines.groupBy(*FILE_KEY)
         .agg(
             encoding.alias("encoding"),
+            F.min("file_name").alias("file_name"),
             F.when(encoding == UTF_8, contents(True)).otherwise(contents(False)).alias("contents"),
         )
         .select(
             *FILE_KEY,
+            "file_name",
             "encoding",
             "contents.header_no",
             "contents.data_lines",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from saldora.controls.completeness import row_counts
 from saldora.ingest.feeds import FEEDS, FILE_KEY, LINE_KEY, Feed
 from saldora.ingest.files import FeedFiles
-from saldora.ingest.quarantine import good_lines
+from saldora.ingest.load import LoadResult, Outcome, in_turn, outcome_of
 from saldora.ingest.typing_rules import REASONS
 from saldora.model.tables import Field
 from saldora.operators.keyed import keep_first, stack
-from saldora.sources.ledger import Ledger
+from saldora.sources.ledger import Ledger, from_records
 
 _LOAD = ["delivery", "feed"]
 
@@ -60,21 +61,46 @@ def header_drift(files: FeedFiles) -> DataFrame:
 
 
 def reload_effects(files: FeedFiles, ledger: Ledger, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Per delivery and feed with good lines: what replacing the stored table with them would do to its rows.
+    """Per delivery and feed: the ``outcome`` that a full load would have, and what it would do to the stored rows.
 
-    A full load silently drops whatever the delivery lacks, so a partial extract shows here as many rows
-    ``removed``. Of a repeated key the first line counts. Postings have no key: they are matched one to one
-    by their values, and are added or removed but never ``changed``.
+    Only a load that would be LOADED changes any. It silently drops whatever the delivery lacks, so a partial
+    extract shows here as many rows ``removed``. Of a repeated rate the first line counts. Postings have no key:
+    they are matched one to one by their values, and are added or removed but never ``changed``. Each delivery
+    is compared with the tables as they are now.
     """
-    effects = stack(_compared(good_lines(files.typed(feed)), ledger.read(feed.table), feed) for feed in feeds)
+    foreseen = foreseen_outcomes(files, feeds)
+    effects = [from_records(files.lines.sparkSession, foreseen, "delivery bigint, feed string, outcome string")]
+    for feed in feeds:
+        accepted = [number for number, *load in foreseen if load == [feed.name, Outcome.LOADED]]
+        lines = files.typed(feed).where(F.col("delivery").isin(accepted))
+        effects.append(_compared(lines, ledger.read(feed.table), feed))
+    counts = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("added", "changed", "unchanged"))
     return (
-        effects.groupBy(*_LOAD)
-        .agg(*(F.sum(name).alias(name) for name in ("added", "changed", "unchanged")))
+        stack(effects)
+        .groupBy(*_LOAD)
+        .agg(F.max("outcome").alias("outcome"), *counts)
         .join(row_counts(ledger), F.expr("feed = table_name"))
-        .selectExpr(*_LOAD, "added", "changed", "unchanged", "row_count - changed - unchanged AS removed")
+        .withColumn("unchanged", F.expr(f"if(outcome = '{Outcome.LOADED}', unchanged, row_count)"))
+        .selectExpr(*_LOAD, "outcome", "added", "changed", "unchanged", "row_count - changed - unchanged AS removed")
     )
 
 
+def foreseen_outcomes(files: FeedFiles, feeds: Sequence[Feed] = FEEDS) -> list[tuple[int, str, str]]:
+    """The delivery, feed and outcome of every load, by the loader's own rules but without writing a table."""
+    reports = {(row.delivery, row.feed): row for row in constraint_report(files).collect()}
+
+    def attempt(delivery: int, feed: Feed) -> LoadResult:
+        row = reports.get((delivery, feed.name))
+        counts = (row.data_lines, row.data_lines - row.good_lines, row.repeated_lines) if row else (0, 0, 0)
+        return LoadResult(feed.name, outcome_of(feed, *counts))
+
+    return [
+        (delivery.number, result.feed, result.outcome.value)
+        for delivery in files.deliveries()
+        for result in in_turn(feeds, partial(attempt, delivery.number))
+    ]
+
+
 def _compared(lines: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     """For each distinct delivered row: how many rows it makes ``added``, ``changed`` and ``unchanged``."""
     # Structs are equal where both hold null, which plain columns are not.

@@ -8,12 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldora.controls.completeness import row_counts
 from saldora.functions.encodings import LATIN_1, WINDOWS_1251
 from saldora.ingest import feeds
 from saldora.ingest.feeds import FEED_LINES, KEYED_FEEDS, LINE_KEY, LOAD_STAMP, Feed
-from saldora.ingest.files import FeedFiles, decoded_lines
-from saldora.ingest.load import load_delivery, load_feed
+from saldora.ingest.files import Delivery, FeedFiles, decoded_lines
+from saldora.ingest.load import Outcome, load_delivery, load_feed
 from saldora.ingest.merge import MergeResult, merge_delivery, merge_feed
 from saldora.ingest.profiling import constraint_report, header_drift, reload_effects
 from saldora.ingest.quarantine import QUARANTINE, screen_files
@@ -30,6 +29,11 @@ def archived_files(spark: SparkSession, data_dir: str, feed: Feed | None = None)
     return FeedFiles.from_lines(lines if feed is None else lines.where(F.col("feed") == feed.name))
 
 
+def archived_deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
+    """The deliveries of all feeds in the order they were sent. The archive is scanned once for all their loads."""
+    return archived_files(spark, data_dir).split().deliveries()
+
+
 def csv_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every data line as text, under its header name, with missing-value markers as null."""
     return archived_files(spark, data_dir).cells()
@@ -59,7 +63,7 @@ def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows a full load of each delivery would add to, change in and remove from the detail tables."""
+    """Whether a full load of each delivery would be accepted, and how many rows it would add, change and remove."""
     return reload_effects(archived_files(spark, data_dir), Ledger.from_parquet(spark, data_dir))
 
 
@@ -95,10 +99,10 @@ def load_balance_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all six feeds from every delivery: each load's outcome, and its table's row count afterwards."""
-    warehouse, summary = Warehouse.temporary(spark), []
-    for delivery in archived_files(spark, data_dir).deliveries():
+    warehouse, summary, stored = Warehouse.temporary(spark), [], {feed.name: 0 for feed in feeds.FEEDS}
+    for delivery in archived_deliveries(spark, data_dir):
         results = load_delivery(warehouse, delivery)
-        stored = dict(row_counts(warehouse.ledger()).collect())
+        stored |= {result.feed: result.rows_loaded for result in results if result.outcome is Outcome.LOADED}
         summary += [(delivery.number, r.feed, r.outcome.value, r.rows_loaded, stored[r.feed]) for r in results]
     return from_records(
         spark, summary, "delivery bigint, feed string, outcome string, rows_loaded bigint, table_rows bigint"
@@ -121,7 +125,7 @@ def upsert_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     run_concurrently(spark, lambda feed: warehouse.replace(feed.table, ledger.read(feed.table)), KEYED_FEEDS)
     summary = [
         (delivery.number, *result)
-        for delivery in archived_files(spark, data_dir).deliveries()
+        for delivery in archived_deliveries(spark, data_dir)
         for result in merge_delivery(warehouse, delivery)
     ]
     counts = ", ".join(f"{name} bigint" for name in MergeResult._fields[1:])

@@ -1,5 +1,5 @@
 -- The copies of a posting are numbered, which gives each of them a key.
--- uses: keyed_rows, posting_lines
+-- uses: keyed_rows, posting_lines, load_detail_layer
 WITH postings AS (
     SELECT delivery, (oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount)::VARCHAR AS content
     FROM (FROM ft_posting_f UNION ALL BY NAME FROM posting_lines)
@@ -8,15 +8,20 @@ WITH postings AS (
     UNION ALL
     SELECT 'ft_posting_f', delivery, content || row_number() OVER (PARTITION BY delivery, content), content
     FROM postings
-), new AS (
-    SELECT * FROM all_rows WHERE delivery IS NOT NULL
 ), old AS (
-    SELECT feed, loads.delivery, row_key, content
-    FROM all_rows JOIN (SELECT DISTINCT feed, delivery FROM new) AS loads USING (feed)
+    SELECT feed, loads.delivery, outcome, row_key, content
+    FROM all_rows JOIN load_detail_layer AS loads USING (feed)
     WHERE all_rows.delivery IS NULL
+), new AS (
+    SELECT feed, delivery, row_key, content FROM all_rows JOIN load_detail_layer USING (feed, delivery)
+    WHERE outcome = 'LOADED'
+    UNION ALL
+    SELECT feed, delivery, row_key, content FROM old WHERE outcome <> 'LOADED'
+), compared AS (
+    SELECT delivery, feed, old.content AS before, new.content AS after FROM old FULL JOIN new USING (feed, delivery, row_key)
 )
-SELECT delivery, feed,
-       count(*) FILTER (old.content IS NULL) AS added, count(*) FILTER (old.content <> new.content) AS changed,
-       count(*) FILTER (old.content = new.content) AS unchanged, count(*) FILTER (new.content IS NULL) AS removed
-FROM old FULL JOIN new USING (feed, delivery, row_key)
-GROUP BY delivery, feed
+SELECT delivery, feed, outcome,
+       count(after) FILTER (before IS NULL) AS added, count(*) FILTER (before <> after) AS changed,
+       count(*) FILTER (before = after) AS unchanged, count(before) FILTER (after IS NULL) AS removed
+FROM load_detail_layer LEFT JOIN compared USING (delivery, feed)
+GROUP BY delivery, feed, outcome

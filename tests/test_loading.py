@@ -11,9 +11,11 @@ from saldora.ingest.feeds import BALANCE_FEED
 from saldora.ingest.files import Delivery, FeedFiles
 from saldora.ingest.load import Outcome, load_delivery, load_feed
 from saldora.ingest.merge import merge_delivery, merge_feed
+from saldora.ingest.profiling import reload_effects
 from saldora.ingest.quarantine import QUARANTINE, screen_files
 from saldora.model.tables import ACCOUNTS, CURRENCIES, POSTINGS, RATES, SNAPSHOTS
-from tests.support import Stop, frame, jan, logged, rows_of, stop_once, write_files
+from saldora.sources.releases import ReleaseChain
+from tests.support import Stop, data_files, frame, jan, logged, rows_of, stop_once, write_files
 
 BALANCE_HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n"
 CURRENCY_HEADER = b"currency_rk;data_actual_date;currency_code;code_iso_char\n"
@@ -50,7 +52,7 @@ def test_files_with_different_headers_bind_by_name(spark, stocked, folder):
     ("content", "outcome", "problem"),
     [
         (BALANCE_HEADER, Outcome.EMPTY, "no data lines"),
-        ("on_date;account_rk;note\n1.1.2018;1;x", Outcome.REJECTED, "bad_header in line 2"),
+        ("on_date;account_rk;note\n1.1.2018;1;x", Outcome.REJECTED, "bad_header in line 1"),
         (BALANCE_HEADER + "1.1.2018;1;1;5\n1.1.2018;2;1;1,5", Outcome.REJECTED, "bad_number in line 3"),
         (BALANCE_HEADER + "31.02.2018;1;1;5", Outcome.REJECTED, "missing_required"),
         (BALANCE_HEADER + "1.1.2018;1;1;5\n01.01.2018;01;1;5", Outcome.REJECTED, "2 lines have the key"),
@@ -130,7 +132,7 @@ def test_a_merge_accounts_for_every_line_and_can_be_repeated(stocked, folder):
 
 def test_a_stopped_merge_loses_nothing(monkeypatch, stocked, folder):
     source = folder({"ft_balance_f.csv": UPDATES})
-    stop_once(monkeypatch, stocked, "publish", lambda *_: True)
+    stop_once(monkeypatch, ReleaseChain, "add", lambda *_: True)
     with pytest.raises(Stop):
         merge_feed(stocked, BALANCE_FEED, source)
     assert rows_of(stocked.read(SNAPSHOTS)) == OLD_BALANCES
@@ -149,3 +151,23 @@ def test_screening_a_corrected_delivery_clears_its_quarantine(spark, stocked, fo
         files = FeedFiles.from_folder(spark, folder({"ft_balance_f.csv": content}))
         assert screen_files(stocked, files, [BALANCE_FEED]) == stocked.read(QUARANTINE).count() == bad_lines
     assert rows_of(stocked.read(SNAPSHOTS)) == OLD_BALANCES
+
+
+def test_a_merge_of_one_row_rewrites_no_other(stocked, folder):
+    before = data_files(stocked, SNAPSHOTS)
+    merge_feed(stocked, BALANCE_FEED, folder({"ft_balance_f.csv": BALANCE_HEADER + "31.12.2017;3;1;7"}))
+    assert data_files(stocked, SNAPSHOTS) == before and [rows for _, rows in stocked.release(SNAPSHOTS).patches] == [1]
+
+
+def test_the_preview_shows_no_change_for_loads_that_would_not_be_accepted(spark, stocked, folder):
+    files = {
+        "md_currency_d.csv": CURRENCY_HEADER + b"1;2018-1-1;643;RUB",
+        "ft_posting_f.csv": POSTING_HEADER + "1-1-2018;1;2;5;5\n1-1-2018;1;2;oops;5",
+        "ft_balance_f.csv": BALANCE_HEADER + "1.1.2018;1;1;5",
+    }
+    preview = reload_effects(FeedFiles.from_folder(spark, folder(files)), stocked.ledger())
+    assert rows_of(preview.where("outcome != 'EMPTY'").drop("delivery")) == [
+        ("ft_balance_f", "SKIPPED", 0, 0, 3, 0),
+        ("ft_posting_f", "REJECTED", 0, 0, 0, 0),
+        ("md_currency_d", "LOADED", 1, 0, 0, 0),
+    ]
