@@ -20,8 +20,8 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_rows_per_date(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Backfill a temporary warehouse and count the stored rows of both marts for every day."""
-    warehouse = Warehouse.temporary(spark)
-    backfill(warehouse, Ledger.from_parquet(spark, data_dir), period.eve, period)
+    warehouse, ledger = Warehouse.temporary(spark), Ledger.from_parquet(spark, data_dir)
+    backfill(warehouse, ledger, ledger.opening_date_for(period), period)
     return completeness.rows_per_date(StoredMarts(warehouse), period)
 
 

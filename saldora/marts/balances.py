@@ -21,7 +21,7 @@ from saldora.functions.money import converted, money
 from saldora.marts.dimensions import account_intervals, accounts_on
 from saldora.marts.rates import day_rates, with_rate
 from saldora.marts.turnover import daily_sums, daily_turnover
-from saldora.model.periods import Period
+from saldora.model.periods import ONE_DAY, Period
 from saldora.model.tables import BALANCES, TURNOVER
 from saldora.operators.keyed import stack
 from saldora.operators.versions import on_days, with_run_start
@@ -44,6 +44,10 @@ def snapshot_on(ledger: Ledger, on_date: date) -> DataFrame:
     return ledger.snapshots.where(F.col("on_date") == day(on_date))
 
 
+def has_snapshot(ledger: Ledger, on_date: date) -> bool:
+    return not snapshot_on(ledger, on_date).isEmpty()
+
+
 def opening_balances(
     ledger: Ledger, opening_date: date, currency_from: CurrencySource = CurrencySource.ACCOUNT
 ) -> DataFrame:
@@ -120,18 +124,52 @@ def roll_forward(
     )
 
 
+def eve_balances(ledger: Ledger, period: Period) -> DataFrame:
+    """The mart's rows of the period's eve: the ledger's opening balances, rolled forward if they are older."""
+    opening_date = ledger.opening_date_for(period)
+    if opening_date == period.eve:
+        return opening_balances(ledger, opening_date)
+    return daily_balances(balance_spans(ledger, Period(opening_date + ONE_DAY, period.eve)), [period.eve])
+
+
+def own_currency_eve_balances(ledger: Ledger, period: Period) -> DataFrame:
+    """``account_rk`` and ``balance_out`` of ``eve_balances``, which need no rates."""
+    opening_date = ledger.opening_date_for(period)
+    balances = snapshot_on(ledger, opening_date)
+    if opening_date < period.eve:
+        balances = on_days(own_currency_spans(ledger, Period(opening_date + ONE_DAY, period.eve)), [period.eve])
+    return balances.select("account_rk", "balance_out")
+
+
 def balance_spans(ledger: Ledger, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
-    """Spans in both currencies, straight from the postings and the snapshot on the period's eve."""
-    opening = opening_balances(ledger, period.eve)
+    """Spans in both currencies, straight from the postings and the opening snapshot."""
+    opening = eve_balances(ledger, period)
     return roll_forward(ledger, opening, daily_turnover(ledger, period).drop("rate"), period, attributes)
 
 
 def own_currency_spans(ledger: Ledger, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
     """``balance_spans`` without the rouble columns, which saves the joins that find the rates."""
-    opening = snapshot_on(ledger, period.eve)
+    opening = own_currency_eve_balances(ledger, period)
     return roll_forward(ledger, opening, daily_sums(ledger.postings, period), period, attributes)
 
 
 def daily_balances(spans: DataFrame, days: Iterable[date]) -> DataFrame:
     """Rows of the balance mart for the given days."""
     return on_days(spans, days).select(BALANCES.columns)
+
+
+def clustered_daily_balances(spans: DataFrame, period: Period) -> DataFrame:
+    """``daily_balances`` with only a few dates in each task, ready to be written as large files.
+
+    The spans are cut into weeks and shuffled by week, and a large week is split by the tasks that its accounts
+    come from. Only then are they laid out over days, so the table of accounts times days is never shuffled.
+    """
+    first_week = f"date_sub(valid_from, datediff(valid_from, DATE '{period.first}') % 7)"
+    weeks = spans.selectExpr("*", f"explode(sequence({first_week}, valid_to, INTERVAL 7 DAYS)) AS week").selectExpr(
+        "week",
+        "account_rk",
+        "greatest(valid_from, week) AS valid_from",
+        "least(valid_to, date_add(week, 6)) AS valid_to",
+        *BALANCES.value_columns,
+    )
+    return daily_balances(weeks.hint("rebalance", "week") if len(period) > 1 else spans, period)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from saldora.functions.accounts import is_rouble, ledger_account
 from saldora.functions.dates import day_array
 from saldora.model.periods import Period
 from saldora.model.tables import ACCOUNTS, CHART, CURRENCIES
-from saldora.operators.skew import join_on, lookup_join
+from saldora.operators.skew import HotKeys, counted_share, join_on, lookup_join
+from saldora.operators.staging import materialize
 from saldora.operators.versions import Versioning, covers, in_force_on, merge_adjacent, timeline
-from saldora.sources.ledger import Ledger, day_span
+from saldora.sources.ledger import Ledger, distinct_days
 
 ACCOUNT_VERSIONS = Versioning("account_rk")
 CURRENCY_VERSIONS = Versioning("currency_rk")
@@ -45,28 +47,52 @@ def account_history(ledger: Ledger) -> DataFrame:
 def with_account(
     account_days: DataFrame, ledger: Ledger, attributes: Sequence[str], how: str = "left", period: Period | None = None
 ) -> DataFrame:
-    """Add attributes of the version in force on ``on_date`` to rows that are unique per account and day."""
+    """Add attributes of the version in force on ``on_date`` to rows that are few per account and day."""
     return join_on(account_days, account_intervals(ledger, attributes, period), ["account_rk"], how, covers("on_date"))
 
 
+class LegProfile(NamedTuple):
+    """What one pass over some legs tells: the ``days`` they fall on and the ``hot`` accounts of all their sides."""
+
+    days: list[date]
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, legs: DataFrame, prefixes: Sequence[str] = ("",)) -> LegProfile:
+        sides = [f"{prefix}account_rk" for prefix in prefixes]
+        accounts = legs.select("oper_date", F.explode(F.array(*sides)).alias("account_rk"))
+        # Every day is counted, under no account if need be, but only a sample of the legs under their own.
+        share = counted_share(legs.sparkSession)
+        sampled = accounts.withColumn("account_rk", F.when(F.rand(0) < share, F.col("account_rk")))
+        counts = materialize(sampled.groupBy(*sampled.columns).count())
+        hot = HotKeys.from_counts(counts, ["account_rk"], F.col("count") / share)
+        return cls(distinct_days(counts, "oper_date"), hot)
+
+
 def with_leg_account(
-    legs: DataFrame, ledger: Ledger, attributes: Sequence[str], how: str = "left", prefixes: Sequence[str] = ("",)
+    legs: DataFrame,
+    ledger: Ledger,
+    attributes: Sequence[str],
+    how: str = "left",
+    prefixes: Sequence[str] = ("",),
+    profile: LegProfile | None = None,
 ) -> DataFrame:
     """Add attributes of the version in force on ``oper_date`` to rows of which one account may hold most.
 
-    The account is looked up once per prefix, from ``<prefix>account_rk`` into ``<prefix><attribute>``.
+    The account is looked up once per prefix, from ``<prefix>account_rk`` into ``<prefix><attribute>``. If the
+    directory is too large to broadcast, that takes one more pass over the legs, unless their ``profile`` is given.
     """
-    # Each leg is compared with all intervals of its account, so only real changes on the legs' days are kept.
-    intervals = account_intervals(ledger, attributes, day_span(legs, "oper_date"))
-    intervals = merge_adjacent(intervals, "account_rk", attributes)
     # A version opens one interval and, when it ends, resumes at most one other.
     small = ledger.is_small(ACCOUNTS, growth=2)
+    days, hot = profile or (([], None) if small else LegProfile.of(legs, prefixes))
+    # Each leg is compared with all intervals of its account, so only real changes are kept.
+    intervals = account_intervals(ledger, attributes, Period.spanning(days) if days else None)
+    intervals = merge_adjacent(intervals, "account_rk", attributes)
     joined = legs
     for prefix in prefixes:
         lookup = intervals.withColumnsRenamed({name: prefix + name for name in ("account_rk", *attributes)})
-        joined = lookup_join(
-            joined, lookup, [f"{prefix}account_rk"], how, covers("oper_date"), small=small, count_keys_in=legs
-        ).drop("valid_from", "valid_to")
+        joined = lookup_join(joined, lookup, [f"{prefix}account_rk"], how, covers("oper_date"), small=small, hot=hot)
+        joined = joined.drop("valid_from", "valid_to")
     return joined
 
 

@@ -7,22 +7,33 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from saldora.marts.balances import CurrencySource, daily_balances, opening_balances, roll_forward
+from saldora.marts.balances import (
+    CurrencySource,
+    clustered_daily_balances,
+    has_snapshot,
+    opening_balances,
+    roll_forward,
+)
 from saldora.marts.rates import RateMatch
 from saldora.marts.turnover import daily_turnover
 from saldora.marts.views import StoredMarts
 from saldora.model.periods import Period
 from saldora.model.tables import BALANCES, TURNOVER, Table
-from saldora.runlog.recorder import COMPUTED_FOR, logged_run, logged_runs
-from saldora.sources.ledger import Ledger
+from saldora.runlog.recorder import COMPUTED_FOR, OPENED_ON, logged_run, logged_runs
+from saldora.sources.ledger import Ledger, MissingSnapshot
 from saldora.sources.warehouse import Warehouse
 
 
 def open_balances(
     warehouse: Warehouse, ledger: Ledger, opening_date: date, currency_from: CurrencySource = CurrencySource.ACCOUNT
 ) -> int:
-    """Put one date's source snapshot into the balance mart and return its row count."""
-    with logged_run(warehouse, BALANCES, f"opened on {opening_date}") as run:
+    """Put one date's source snapshot into the balance mart and return its row count.
+
+    Balances that are stored for the date are never cleared for lack of a snapshot.
+    """
+    with logged_run(warehouse, BALANCES, f"{OPENED_ON}{opening_date}") as run:
+        if warehouse.data_folder(BALANCES).has_partition((opening_date,)) and not has_snapshot(ledger, opening_date):
+            raise MissingSnapshot(f"there is no snapshot to replace the stored balances of {opening_date}")
         rows = opening_balances(ledger, opening_date, currency_from)
         run.rows = warehouse.replace_days(BALANCES, rows, [opening_date])[opening_date]
     return run.rows
@@ -33,7 +44,7 @@ def refresh_turnover(
 ) -> int:
     """Recompute the turnover of one day, a period or any set of days, and return the rows stored."""
     days = [days] if isinstance(days, date) else sorted(set(days))
-    return _replace_days(warehouse, TURNOVER, days, lambda: daily_turnover(ledger, days, rate_match))
+    return store_days(warehouse, TURNOVER, days, lambda: daily_turnover(ledger, days, rate_match))
 
 
 def refresh_balances(warehouse: Warehouse, ledger: Ledger, days: date | Period) -> int:
@@ -42,21 +53,23 @@ def refresh_balances(warehouse: Warehouse, ledger: Ledger, days: date | Period)
     Later days are not touched. If they exist, they are stale until they are refreshed too.
     """
     period = Period.of_day(days) if isinstance(days, date) else days
-    return _replace_days(warehouse, BALANCES, period, lambda: rolled_balances(warehouse, ledger, period))
+    marts = StoredMarts(warehouse)
 
+    def rolled() -> DataFrame:
+        spans = roll_forward(ledger, marts.balances([period.eve]), marts.turnover(period), period)
+        return clustered_daily_balances(spans, period)
 
-def rolled_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:
-    """The period's balances as they follow from the stored balances on its eve and its stored turnover."""
-    marts = StoredMarts(warehouse)
-    return daily_balances(roll_forward(ledger, marts.balances([period.eve]), marts.turnover(period), period), period)
+    return store_days(warehouse, BALANCES, period, rolled, clustered=True)
 
 
-def _replace_days(warehouse: Warehouse, mart: Table, days: Collection[date], compute: Callable[[], DataFrame]) -> int:
+def store_days(
+    warehouse: Warehouse, mart: Table, days: Collection[date], compute: Callable[[], DataFrame], clustered: bool = False
+) -> int:
     """Write all days in one pass, but log a run for each, so that the log tells how fresh every date is."""
     if not days:
         return 0
     with logged_runs(warehouse, mart, [f"{COMPUTED_FOR}{day}" for day in days]) as runs:
-        counts = warehouse.replace_days(mart, compute(), days)
+        counts = warehouse.replace_days(mart, compute(), days, clustered=clustered)
         for run, day in zip(runs, days):
             run.rows = counts[day]
     return sum(counts.values())

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from saldora.functions.dates import among
-from saldora.marts.balances import daily_balances, opening_balances, roll_forward
+from saldora.marts.balances import daily_balances, eve_balances, roll_forward
 from saldora.marts.turnover import daily_turnover
 from saldora.model.periods import Period
 from saldora.model.tables import BALANCES, TURNOVER
@@ -38,7 +38,7 @@ class StoredMarts:
 
 @dataclass(frozen=True)
 class ComputedMarts:
-    """What a backfill of ``period``, opened from the snapshot on its eve, would store."""
+    """What a backfill from the ledger's opening would store for ``period`` and its eve."""
 
     ledger: Ledger
     period: Period
@@ -47,7 +47,7 @@ class ComputedMarts:
         return self._turnover.where(among("on_date", days))
 
     def balances(self, days: Collection[date]) -> DataFrame:
-        opening = opening_balances(self.ledger, self.period.eve)
+        opening = eve_balances(self.ledger, self.period)
         balances = daily_balances(roll_forward(self.ledger, opening, self._turnover, self.period), days)
         return balances.unionByName(opening) if self.period.eve in days else balances
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from saldora.ingest.queries import archived_files
-from saldora.model.defaults import MONTH, REPORT_DATE
-from saldora.model.periods import Period
-from saldora.model.tables import BALANCES, FORM101_COPY
+from pyspark.sql import functions as F
+
+from saldora.ingest.queries import archived_deliveries
+from saldora.marts.dimensions import accounts_on
+from saldora.marts.jobs import open_balances
+from saldora.model.defaults import MONTH, OPENING_DATE, QUARTER, REPORT_DATE
+from saldora.model.periods import ONE_DAY, Period
+from saldora.model.tables import BALANCES, FORM101, FORM101_COPY
 from saldora.plans.backfill import backfill
-from saldora.plans.month_end import close_month
+from saldora.plans.month_end import Opening, close_month, close_period
 from saldora.plans.restatement import known_before, restate
 from saldora.sources.ledger import Ledger
 from saldora.sources.scratch import scratch_folder
@@ -20,20 +23,41 @@ from saldora.sources.warehouse import Warehouse
 
 def account_balance_range(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Backfill both daily marts and return the balance mart, opening balances included."""
-    warehouse = Warehouse.temporary(spark)
-    backfill(warehouse, Ledger.from_parquet(spark, data_dir), period.eve, period)
+    warehouse, ledger = Warehouse.temporary(spark), Ledger.from_parquet(spark, data_dir)
+    backfill(warehouse, ledger, ledger.opening_date_for(period), period)
     return warehouse.read(BALANCES)
 
 
 def late_posting_restatement(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Close a period on what was known when it ended, restate it for all postings and list what changed."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_parquet(spark, data_dir)
-    backfill(warehouse, known_before(ledger, period.closed_at), period.eve, period)
+    backfill(warehouse, known_before(ledger, period.closed_at), ledger.opening_date_for(period), period)
     return restate(warehouse, ledger, period, period.closed_at)
 
 
 def feeds_to_form101(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Run the whole month-end close on the archived feed files and return the imported copy of the report."""
-    warehouse = Warehouse.temporary(spark)
-    close_month(warehouse, archived_files(spark, data_dir).deliveries(), report_date, scratch_folder(spark, "export"))
+    warehouse, opening = Warehouse.temporary(spark), Opening(OPENING_DATE, may_be_empty=True)
+    close_month(warehouse, archived_deliveries(spark, data_dir), report_date, scratch_folder(spark, "export"), opening)
     return warehouse.read(FORM101_COPY)
+
+
+def consecutive_month_close(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """Open one warehouse and close month after month, each on the postings known when it ended.
+
+    Returns the stored reports. ``stored_balances`` counts a row's accounts whose month-end balance is still in
+    the mart after the last close, which must be all of them.
+    """
+    warehouse, ledger = Warehouse.temporary(spark), Ledger.from_parquet(spark, data_dir)
+    opening_date = ledger.opening_date_for(period)
+    open_balances(warehouse, ledger, opening_date)
+    for month in period.months():
+        close_period(warehouse, known_before(ledger, month.closed_at), month.last + ONE_DAY, Opening(opening_date))
+    row = ["to_date", "ledger_account", "characteristic"]
+    stored = (
+        accounts_on(ledger, period.month_ends())
+        .join(warehouse.read_days(BALANCES, period.month_ends()), list(BALANCES.key), "semi")
+        .withColumnsRenamed({"on_date": "to_date", "char_type": "characteristic"})
+    )
+    report = warehouse.read(FORM101).join(stored.groupBy(*row).count(), row, "left")
+    return report.select(*FORM101.columns, F.coalesce("count", F.lit(0)).alias("stored_balances"))

@@ -159,6 +159,6 @@ def _monthly_reports(ledger: Ledger, period: Period, options: ReportOptions = ST
 def _reported_warehouse(spark: SparkSession, data_dir: str, report_dates: Sequence[date]) -> Warehouse:
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_parquet(spark, data_dir)
     covered = Period(Period.for_report_date(min(report_dates)).first, Period.for_report_date(max(report_dates)).last)
-    backfill(warehouse, ledger, covered.eve, covered)
+    backfill(warehouse, ledger, ledger.opening_date_for(covered), covered)
     refresh_form101(warehouse, ledger, report_dates)
     return warehouse

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saldora.marts.legs import posting_legs
 from saldora.model.tables import TURNOVER, Table
+from saldora.operators.skew import lookup_join, store_lookup
 from saldora.runlog.recorder import COMPUTED_FOR, SUCCESS
 
 
@@ -15,9 +16,8 @@ def stale_dates(postings: DataFrame, events: DataFrame) -> DataFrame:
 
     Balances build on the day before, so they are stale from the first date with missed postings on.
     """
-    # At most one short row per calendar day, whatever the size of the log.
-    turnover_runs = F.broadcast(last_runs(events, TURNOVER))
-    flagged = postings.join(turnover_runs, "oper_date", "left").withColumn(
+    turnover_runs, small = store_lookup(last_runs(events, TURNOVER))
+    flagged = lookup_join(postings, turnover_runs, ["oper_date"], small=small).withColumn(
         "missed", F.expr("last_run_at IS NULL OR loaded_at > last_run_at")
     )
     dates = (

@@ -7,17 +7,31 @@ from datetime import datetime
 import pytest
 
 from saldora import Period
+from saldora.ingest.load import append_postings, reload_table
 from saldora.marts.jobs import open_balances, refresh_balances, refresh_turnover
 from saldora.marts.rates import RateMatch
 from saldora.marts.views import ComputedMarts
-from saldora.model.tables import BALANCES, CHART, FORM101, LOG_EVENTS, POSTINGS, TURNOVER
+from saldora.model.tables import BALANCES, CHART, FORM101, LOG_EVENTS, POSTINGS, RATES, TURNOVER
 from saldora.plans.backfill import backfill, completed_days, resume_backfill
-from saldora.plans.restatement import catch_up, known_before, restate
+from saldora.plans.catch_up import catch_up
+from saldora.plans.restatement import known_before, restate
 from saldora.reports.form101 import ReportOptions
 from saldora.reports.jobs import refresh_form101
 from saldora.runlog.freshness import stale_dates
 from saldora.runlog.recorder import now
-from tests.support import JANUARY, SMALL_BANK, Stop, data_files, jan, ledger_of, logged, posting, rows_of, stop_once
+from tests.support import (
+    JANUARY,
+    SMALL_BANK,
+    Stop,
+    data_files,
+    frame,
+    jan,
+    ledger_of,
+    logged,
+    posting,
+    rows_of,
+    stop_once,
+)
 
 DAYS = Period(jan(1), jan(4))
 
@@ -112,16 +126,37 @@ def test_a_report_date_replaces_only_its_own_period(spark, warehouse, ledger):
 
 
 def test_catching_up_reruns_only_what_is_behind_and_survives_a_stop(monkeypatch, spark, warehouse, ledger):
-    open_balances(warehouse, ledger, DAYS.eve)
-    assert catch_up(warehouse, ledger, DAYS) == DAYS
-    assert catch_up(warehouse, ledger, DAYS) is None
+    assert catch_up(warehouse, ledger, DAYS.eve, DAYS) == (list(DAYS), DAYS)
+    assert catch_up(warehouse, ledger, DAYS.eve, DAYS) == ([], None)
 
     late = posting(jan(2), 1, 3, 5, loaded_at=now())
     ledger = ledger_of(spark, {**SMALL_BANK, POSTINGS: [*SMALL_BANK[POSTINGS], late]})
     other_days = {path for path in data_files(warehouse, TURNOVER) if "2018-01-02" not in str(path)}
     stop_once(monkeypatch, warehouse, "replace_days", lambda table, *_: table == BALANCES)
     with pytest.raises(Stop):
-        catch_up(warehouse, ledger, DAYS)
-    assert catch_up(warehouse, ledger, DAYS) == Period(jan(2), jan(4))
+        catch_up(warehouse, ledger, DAYS.eve, DAYS)
+    assert catch_up(warehouse, ledger, DAYS.eve, DAYS) == ([], Period(jan(2), jan(4)))
     assert other_days < data_files(warehouse, TURNOVER)
     assert_marts_are_complete(warehouse, ledger)
+
+
+def test_catching_up_follows_reloads_and_appends(spark, warehouse):
+    def reruns():
+        done = catch_up(warehouse, warehouse.ledger(), DAYS.eve, DAYS)
+        assert_marts_are_complete(warehouse, warehouse.ledger())
+        return done
+
+    for table, rows in SMALL_BANK.items():
+        reload_table(warehouse, table, frame(spark, table, rows), "a test")
+    reruns()
+    reload_table(warehouse, POSTINGS, frame(spark, POSTINGS, SMALL_BANK[POSTINGS][:2]), "a test")
+    assert reruns() == (list(DAYS), DAYS) and warehouse.read_days(TURNOVER, [jan(3)]).isEmpty()
+    reload_table(warehouse, RATES, frame(spark, RATES, [(jan(0), None, 2, 77, "840")]), "a test")
+    assert reruns() == (list(DAYS), DAYS)
+    append_postings(warehouse, frame(spark, POSTINGS, [posting(jan(3), 1, 2, None)]), "a test")
+    assert reruns() == ([jan(3)], Period(jan(3), jan(4)))
+
+
+def test_a_range_whose_eve_was_never_computed_is_reached_from_the_opening(warehouse, ledger):
+    backfill(warehouse, ledger, DAYS.eve, Period(jan(3), jan(4)))
+    assert_marts_are_complete(warehouse, ledger)
