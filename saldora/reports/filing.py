@@ -18,19 +18,17 @@ _PARTS = ("rub", "val")
 def in_thousands(report: DataFrame) -> DataFrame:
     """The report in whole thousands of roubles, rounded so that its arithmetic survives.
 
-    Balances are rounded half away from zero, so a month still opens where the last one closed. Where opening
-    balance and turnover gave the closing balance before rounding, the turnover of the side that falls short
-    is raised until they do again; ``turnover_added`` says by how much. Totals add up the rounded parts.
+    Every figure goes to one of its two neighbouring thousands, so zero stays zero and none is off by a whole
+    thousand. It goes to the nearer one, half away from zero, unless opening balance and turnover gave the closing
+    balance before rounding and would not afterwards. Then as few figures as possible go the other way, turnover
+    rather than balances, so that a month opens where the last one closed whenever that can be had.
+    ``figures_adjusted`` counts them. Totals add up the rounded parts.
     """
-    rounded, added = {}, F.lit(0)
-    for part in _PARTS:
-        shortfall = _debit_shortfall(part)
-        rounded |= {f"{measure}_{part}": _thousands(f"{measure}_{part}") for measure in MEASURES}
-        rounded[f"turn_deb_{part}"] += F.greatest(shortfall, F.lit(0))
-        rounded[f"turn_cre_{part}"] += F.greatest(-shortfall, F.lit(0))
-        added += F.abs(shortfall)
+    chosen = report.withColumns({f"_{part}": _best_rounding(part) for part in _PARTS})
+    rounded = {f"{measure}_{part}": F.col(f"_{part}.{measure}") for measure in MEASURES for part in _PARTS}
     sums = {f"{measure}_total": F.expr(f"{measure}_rub + {measure}_val") for measure in MEASURES}
-    return report.withColumns({**rounded, "turnover_added": added}).withColumns(sums)
+    adjusted = sum(F.col(f"_{part}.adjusted") for part in _PARTS).cast("bigint").alias("figures_adjusted")
+    return chosen.withColumns(rounded).withColumns(sums).select(*report.columns, adjusted)
 
 
 def amendments(filed: DataFrame, current: DataFrame) -> DataFrame:
@@ -60,14 +58,27 @@ def changed_amounts(report_rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _thousands(amount: str) -> Column:
-    return F.expr(f"round({amount}, -3) DIV 1000")
-
-
-def _debit_shortfall(part: str) -> Column:
-    """The thousands by which rounding leaves debits less credits short of the change in the balance."""
+def _best_rounding(part: str) -> Column:
+    """The best of the sixteen ways to round a part's four figures down or up; each bit of a choice stands for one."""
     exact = [f"{measure}_{part}" for measure in MEASURES]
-    opening, debit, credit, closing = map(_thousands, exact)
     balanced = F.col("characteristic").isin(ASSET, LIABILITY) & (expected_closing(*exact[:3]) == F.col(exact[3]))
-    net_debit = F.when(F.col("characteristic") == ASSET, closing - opening).otherwise(opening - closing)
-    return F.when(balanced, net_debit - (debit - credit)).otherwise(0)
+
+    def rounding(choice: Column) -> Column:
+        figures = [
+            F.expr(f"({name} - pmod({name}, 1000)) DIV 1000")
+            + F.expr(f"int(pmod({name}, 1000) > 0)") * F.getbit(choice, F.lit(place))
+            for place, name in enumerate(exact)
+        ]
+        opening, debit, credit, closing = figures
+        net_debit = F.when(F.col("characteristic") == ASSET, closing - opening).otherwise(opening - closing)
+        off = [(figure != F.expr(f"round({name}, -3) DIV 1000")).cast("int") for figure, name in zip(figures, exact)]
+        return F.struct(
+            (balanced & (net_debit != debit - credit)).eqNullSafe(True).alias("breaks_the_row"),
+            (off[0] + off[3]).alias("balances_adjusted"),
+            sum(off).alias("adjusted"),
+            sum(F.abs(figure * 1000 - F.col(name)) for figure, name in zip(figures, exact)).alias("error"),
+            choice.alias("choice"),
+            *(figure.alias(measure) for figure, measure in zip(figures, MEASURES)),
+        )
+
+    return F.array_min(F.transform(F.sequence(F.lit(0), F.lit(2 ** len(MEASURES) - 1)), rounding))

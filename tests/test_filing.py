@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 from saldora import Ledger, Period
 from saldora.controls.reconciliation import stranded_balances
 from saldora.functions.accounts import ASSET, LIABILITY
 from saldora.marts.views import ComputedMarts
 from saldora.model.defaults import QUARTER
-from saldora.model.tables import FORM101, MEASURES, REPORT_TOTALS
+from saldora.model.tables import ACCOUNTS, CHART, FORM101, MEASURES, REPORT_TOTALS, SNAPSHOTS
 from saldora.reports.checks import continuity_check, reclassified_accounts
 from saldora.reports.filing import amendments, in_thousands
 from saldora.reports.form101 import trial_balance
-from tests.support import SMALL_BANK, frame, jan, ledger_of, rows_of
+from tests.support import SMALL_BANK, account, frame, jan, ledger_of, rows_of
 
 
 def report_row(ledger, kind, rub, val=(0, 0, 0, 0)):
@@ -29,17 +30,39 @@ def test_rows_that_balanced_still_do_in_thousands(spark):
         report_row("3", LIABILITY, (400, 0, 400, 800)),
         report_row("4", ASSET, (400, 400, 0, 9000)),
         report_row("5", "A", (1400, 700, 0, 1400)),
+        report_row("6", ASSET, (400, 0, 0, 400), (600, 700, 0, 1300)),
+        report_row("7", ASSET, (-500, 1000, 0, 500)),
     ]
     rounded = in_thousands(frame(spark, FORM101, report))
-    assert rows_of(rounded, "ledger_account", *REPORT_TOTALS, "turnover_added") == [
+    assert rows_of(rounded, "ledger_account", *REPORT_TOTALS, "figures_adjusted") == [
         ("1", 0, 1, 0, 1, 1),
-        ("2", 0, 2, 2, 0, 2),
+        ("2", 0, 0, 0, 0, 2),
         ("3", 0, 0, 1, 1, 1),
         ("4", 0, 0, 0, 9, 0),
         ("5", 1, 1, 0, 1, 0),
+        ("6", 1, 0, 0, 1, 1),
+        ("7", -1, 1, 0, 0, 1),
     ]
 
 
+def test_no_figure_moves_by_a_whole_thousand_so_zero_stays_zero(spark):
+    amounts = (-1500, -500, 0, 1, 499, 500, 1000, 2600)
+    exact = [(start, debit, credit, start + debit - credit) for start, debit, credit in product(amounts, repeat=3)]
+    report = frame(spark, FORM101, [report_row(f"{number:03}", ASSET, row) for number, row in enumerate(exact)])
+    for row, (_, *rounded) in zip(exact, rows_of(in_thousands(report), "ledger_account", *REPORT_TOTALS), strict=True):
+        assert all(abs(figure * 1000 - amount) < 1000 for figure, amount in zip(rounded, row))
+        assert rounded[0] + rounded[1] - rounded[2] == rounded[3]
+
+
+def test_an_account_without_a_balance_or_outside_the_chart_is_behind_no_break(spark):
+    accounts = [account(1, end=jan(40)), account(2, end=jan(40)), account(3, end=jan(40), ledger="99999")]
+    accounts += [account(4, ledger="99999"), account(4, jan(40))]
+    snapshots = [(jan(0), key, 1, balance) for key, balance in [(1, 7), (2, 0), (3, 7), (4, 9)]]
+    ledger = ledger_of(spark, {ACCOUNTS: accounts, SNAPSHOTS: snapshots, CHART: SMALL_BANK[CHART]})
+    moved = rows_of(reclassified_accounts(ledger, QUARTER), "account_rk", "balance_rub", "ledger_account")
+    assert moved == [(1, 7, None), (4, 9, "30102")]
+
+
 def test_amendments_list_changed_amounts_and_withdrawn_rows(spark):
     filed = [report_row("1", ASSET, (5, 0, 0, 5)), report_row("2", ASSET, (7, 0, 0, 7))]
     current = [report_row("1", ASSET, (5, 2, 0, 7))]
