@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldora.analytics import balances, currencies, flows, sketches
+from saldora.analytics.interest import accrued_interest
 from saldora.analytics.spikes import spikes
 from saldora.analytics.statements import intraday_dips, statements
 from saldora.model.defaults import QUARTER
 from saldora.model.periods import Period
-from saldora.sources.ledger import Ledger
+from saldora.model.tables import INTEREST_RATES
+from saldora.sources.ledger import Ledger, read_table
 
 
 def account_statement(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
@@ -19,7 +21,7 @@ def account_statement(spark: SparkSession, data_dir: str, period: Period = QUART
 
 def intraday_overdrafts(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """Days on which an account went below zero and recovered before the close."""
-    return intraday_dips(statements(Ledger.from_parquet(spark, data_dir), period))
+    return intraday_dips(Ledger.from_parquet(spark, data_dir), period)
 
 
 def average_daily_balance(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
@@ -27,6 +29,11 @@ def average_daily_balance(spark: SparkSession, data_dir: str, period: Period = Q
     return balances.monthly_averages(Ledger.from_parquet(spark, data_dir), period)
 
 
+def interest_accrual(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """The interest that each account's closing balances earn per month, at its ledger account's tiered rates."""
+    return accrued_interest(Ledger.from_parquet(spark, data_dir), read_table(spark, data_dir, INTEREST_RATES), period)
+
+
 def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """Every unbroken run of days on which an account closed below zero."""
     return balances.overdraft_spells(Ledger.from_parquet(spark, data_dir), period)

@@ -1,37 +1,56 @@
-"""Approximate summaries of the postings. Tasks exchange small sketches instead of rows."""
+"""Approximate summaries of the postings. Tasks exchange small sketches instead of rows.
+
+The scan keeps all its tasks. Their sketches are merged in two levels, by group and bucket and then by group, so
+that even with a million tasks none merges more than a thousand sketches of a group.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.accounts import ledger_or_unknown
 from saldora.functions.dates import month_of
-from saldora.marts.dimensions import with_leg_account
+from saldora.marts.dimensions import with_account, with_leg_account
 from saldora.marts.legs import posting_legs
 from saldora.operators.running import with_window_totals
-from saldora.operators.skew import cores, lookup_join, shuffle_partitions, store_lookup
+from saldora.operators.skew import lookup_join, store_lookup
+from saldora.operators.staging import materialize
 from saldora.sources.ledger import Ledger
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_BUCKETS = 1000
+
 
 def active_accounts(ledger: Ledger, precision_bits: int = 14) -> DataFrame:
     """Distinct accounts and counterparties per ledger account, for each month and for ``all`` time.
 
-    HyperLogLog sketches with a standard error of 0.8% at the default precision. The monthly sketches are
-    merged for the all-time figure, so the postings are read once.
+    HyperLogLog sketches with a standard error of 0.8% at the default precision. Legs are reduced to one row per
+    account and day before the account is looked up, and the monthly sketches are merged for the all-time figure,
+    so the postings are read once.
     """
-    counted = {"active_accounts": "account_rk", "counterparties": "other_account_rk"}
+    counted, group = ("active_accounts", "counterparties"), ["ledger_account", "month"]
+    days = (
+        posting_legs(ledger.postings)
+        .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
+        .agg(F.count("*").alias("legs"), F.hll_sketch_agg("other_account_rk", precision_bits).alias("counterparties"))
+    )
+    classified = with_account(days, ledger, ["ledger_account"]).withColumns(
+        {"ledger_account": ledger_or_unknown(), "month": month_of("on_date")}
+    )
     monthly = (
-        _in_few_tasks(with_leg_account(posting_legs(ledger.postings), ledger, ["ledger_account"]))
-        .groupBy(ledger_or_unknown().alias("ledger_account"), month_of("oper_date").alias("month"))
+        _by_bucket(classified, group)
         .agg(
-            F.count("*").alias("legs"),
-            *(F.hll_sketch_agg(column, precision_bits).alias(name) for name, column in counted.items()),
+            F.sum("legs").alias("legs"),
+            F.hll_sketch_agg("account_rk", precision_bits).alias("active_accounts"),
+            F.hll_union_agg("counterparties").alias("counterparties"),
         )
+        .groupBy(*group)
+        .agg(F.sum("legs").alias("legs"), *(F.hll_union_agg(name).alias(name) for name in counted))
     )
     return (
         monthly.withColumn("period", F.explode(F.array(F.substring(F.col("month").cast("string"), 1, 7), F.lit("all"))))
@@ -51,11 +70,18 @@ def amount_quantiles(ledger: Ledger, rank_error: float = 0.0002) -> DataFrame:
     debits = ledger.postings.dropna(subset="debet_amount").selectExpr(
         "oper_date", "debet_account_rk AS account_rk", "debet_amount AS amount"
     )
-    amounts = with_leg_account(debits, ledger, ["currency_rk"], "inner").select(
-        month_of("oper_date").alias("month"), "currency_rk", "amount", F.expr("double(amount) AS rough")
+    priced = with_leg_account(debits, ledger, ["currency_rk"], "inner")
+    amounts = materialize(priced.select(month_of("oper_date").alias("month"), "currency_rk", "amount"))
+    amounts = amounts.withColumn("rough", F.col("amount").cast("double"))
+    # A KLL sketch of size k has a rank error below 3.3 / k with a probability of 99%.
+    size = min(math.ceil(3.3 / rank_error), 2**16 - 1)
+    merged = F.kll_merge_agg_double("sketch", size)
+    estimates, small = store_lookup(
+        _by_bucket(amounts, group)
+        .agg(F.kll_sketch_agg_double("rough", size).alias("sketch"))
+        .groupBy(*group)
+        .agg(F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values()))).alias("estimates"))
     )
-    sketch = F.percentile_approx("rough", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    estimates, small = store_lookup(_in_few_tasks(amounts).groupBy(*group).agg(sketch.alias("estimates")))
     # An amount that meets an estimate is a band of its own; the others are banded by the estimates below them.
     band = [
         F.expr("if(array_contains(estimates, rough), amount, NULL)"),
@@ -92,17 +118,17 @@ def busy_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(12 / share)
     return (
-        _in_few_tasks(posting_legs(postings))
-        .groupBy(month_of("oper_date").alias("month"))
-        .agg(F.count("*").alias("month_legs"), F.expr(f"approx_top_k(account_rk, {candidates}, {tracked}) AS busiest"))
+        _by_bucket(posting_legs(postings).withColumn("month", month_of("oper_date")), ["month"])
+        .agg(F.count("*").alias("legs"), F.expr(f"approx_top_k_accumulate(account_rk, {tracked}) AS sketch"))
+        .groupBy("month")
+        .agg(F.sum("legs").alias("month_legs"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .withColumn("busiest", F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
         .select("month", F.inline("busiest").alias("account_rk", "legs_estimate"), "month_legs")
         .where(F.col("legs_estimate") >= F.col("month_legs") * (0.75 * share))
         .select("month", "account_rk", "month_legs", "legs_estimate")
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """A group's sketches, one from each task, are merged by a single task. With a few tasks per core their
-    number grows with the cluster and not with the data."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(4 * cores(spark), shuffle_partitions(spark)))
+def _by_bucket(rows: DataFrame, group: Sequence[str]) -> GroupedData:
+    """Group for the first of two merges. A task has one bucket, so it still sends one sketch per group."""
+    return rows.withColumn("bucket", F.spark_partition_id() % _BUCKETS).groupBy(*group, "bucket")

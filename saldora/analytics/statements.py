@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saldora.functions.accounts import signed_movement
 from saldora.functions.dates import within
 from saldora.functions.money import money, or_zero, times
-from saldora.marts.balances import roll_forward, snapshot_on
+from saldora.marts.balances import own_currency_eve_balances, roll_forward
 from saldora.marts.legs import NET_DEBIT, posting_legs, side_name
 from saldora.marts.turnover import daily_sums
 from saldora.model.periods import Period
@@ -24,7 +24,31 @@ _HANDED_ON = ("opening", "sign")
 
 
 def statements(ledger: Ledger, period: Period) -> DataFrame:
-    """Every entry of every open account in order, with the balance after it in the account's currency.
+    """Every entry of every open account in order, with the balance after it in the account's currency."""
+    return _entries(ledger, period).drop("balance_before")
+
+
+def intraday_dips(ledger: Ledger, period: Period) -> DataFrame:
+    """Days on which an entry took an account from zero or more to below zero, although it did not close there.
+
+    The balance mart holds closing balances only and so hides the credit that the bank gave during the day.
+    ``first_entry_no`` is the first such entry. A day that merely opens overdrawn is not listed: the mart shows it.
+    """
+    return (
+        _entries(ledger, period)
+        .groupBy(*_DAY)
+        .agg(
+            F.min("balance_after").alias("lowest_balance"),
+            F.expr("min(if(balance_before >= 0 AND balance_after < 0, entry_no, NULL)) AS first_entry_no"),
+            F.expr("count_if(balance_after < 0) AS entries_below"),
+            F.max_by("balance_after", "entry_no").alias("balance_out"),
+        )
+        .where("first_entry_no IS NOT NULL AND balance_out >= 0")
+    )
+
+
+def _entries(ledger: Ledger, period: Period) -> DataFrame:
+    """The statement entries, each with the balance before and after it.
 
     No task handles a whole account. Daily sums give each account's day a header with the entry number and
     balance it starts from, and the days are then worked out independently. Days that are too long even so
@@ -42,6 +66,7 @@ def statements(ledger: Ledger, period: Period) -> DataFrame:
         entries = stack([_day_entries(rows.where("is_long IS NULL")), _long_day_entries(rows.where("is_long"))])
     else:
         entries = _day_entries(rows)
+    earlier = f"(net - {NET_DEBIT})"
     return entries.dropna(subset=["sign", "amount"]).select(
         "account_rk",
         "entry_no",
@@ -50,23 +75,7 @@ def statements(ledger: Ledger, period: Period) -> DataFrame:
         "other_account_rk",
         "amount",
         money("opening + CASE sign WHEN 1 THEN net WHEN -1 THEN -net ELSE 0 END").alias("balance_after"),
-    )
-
-
-def intraday_dips(entries: DataFrame) -> DataFrame:
-    """Days on which statement entries took an account below zero although it did not close there.
-
-    The balance mart holds closing balances only and so hides the credit that the bank gave during the day.
-    """
-    return (
-        entries.groupBy(*_DAY)
-        .agg(
-            F.min("balance_after").alias("lowest_balance"),
-            F.expr("min(if(balance_after < 0, entry_no, NULL)) AS first_entry_no"),
-            F.expr("count_if(balance_after < 0) AS entries_below"),
-            F.max_by("balance_after", "entry_no").alias("balance_out"),
-        )
-        .where("lowest_balance < 0 AND balance_out >= 0")
+        money(f"opening + CASE sign WHEN 1 THEN {earlier} WHEN -1 THEN -{earlier} ELSE 0 END").alias("balance_before"),
     )
 
 
@@ -96,7 +105,7 @@ def _day_headers(ledger: Ledger, period: Period) -> DataFrame:
     """For each open account's day with ``legs``: the ``entries`` before it, its ``opening`` balance, and
     the ``sign`` with which a debit moves it."""
     sums = daily_sums(ledger.postings, period)
-    days = roll_forward(ledger, snapshot_on(ledger, period.eve), sums, period).where("legs > 0")
+    days = roll_forward(ledger, own_currency_eve_balances(ledger, period), sums, period).where("legs > 0")
     return with_window_totals(days, ["account_rk"], ["valid_from"], legs_so_far=F.col("legs")).select(
         "account_rk",
         F.col("valid_from").alias("oper_date"),

@@ -39,13 +39,14 @@ OF_LEDGER: dict[str, Callable[[Ledger], DataFrame]] = {
     "anomalies": anomalies.score_postings,
 }
 
-# These roll balances forward from the snapshot on the period's eve.
+# These roll balances forward from the ledger's opening snapshot.
 OF_PERIOD: dict[str, Callable[[Ledger, Period], DataFrame]] = {
     "daily-trial-balance": ledger_sheets.trial_balance_by_day,
     "largest-balances": ledger_sheets.largest_balances,
     "reclassifications": checks.reclassified_accounts,
     "stranded-balances": reconciliation.stranded_balances,
     "statements": statements.statements,
+    "intraday-overdrafts": statements.intraday_dips,
     "average-balances": balances.monthly_averages,
     "overdrafts": balances.overdraft_spells,
     "aging": balances.aged_balances,

@@ -22,7 +22,7 @@ _FEED_NAMES = [feed.name for feed in FEEDS]
 _ARGUMENTS = {
     "folder": {"help": "folder of CSV files"},
     "path": {"help": "CSV file, or folder of them"},
-    "deliveries": {"nargs": "+", "help": "folders of feed files, oldest first"},
+    "deliveries": {"nargs": "*", "help": "folders of feed files to load first, oldest first"},
     "opening_date": {**_DAY, "help": "date of the source snapshot that opens the balances"},
     "first": {**_DAY, "help": "first day, as yyyy-mm-dd"},
     "last": {**_DAY, "nargs": "?", "help": "last day; by default the first"},
@@ -33,8 +33,13 @@ _ARGUMENTS = {
     "total": {"choices": ["turnover", "balances", "ledger-turnover", "arrivals"], "help": "what to keep current"},
     "landing": {"help": "folder in which the files land"},
     "url": {"help": "JDBC address of the database"},
+    "rates": {"help": "Parquet table of tiered interest rates"},
+    "table": {"choices": list(commands.STORED_TABLES), "help": "a stored table, by its name without the layer"},
     "--properties": {"type": Path, "help": "JSON file of JDBC connection properties, such as user and password"},
-    "--period": {**_DAY, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "days after a balance snapshot"},
+    "--period": {**_DAY, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "the days to cover"},
+    "--opening-date": {**_DAY, "help": "snapshot that the balances begin with; by default that of the marts"},
+    "--open-empty": {"action": "store_true", "help": "begin from zero if the opening date has no snapshot"},
+    "--file-size": {"type": int, "default": 128, "help": "target size of a file in MiB"},
     "--output": {"help": "new folder for the result as Parquet; by default its first rows are shown"},
     "--every": {"help": "trigger interval, such as '1 minute'; by default work off what has landed and end"},
     "--report-date": {**_DAY, "required": True, "help": "the day after the month"},
@@ -70,6 +75,7 @@ def build_parser() -> ArgumentParser:
 
     feed_files = ("folder", "--feed", "--delivery", "--fallback")
     closing = ("deliveries", "--report-date", "--export-to", "--fallback")
+    opening = ("--opening-date", "--open-empty")
     conversion = ("--rate-match", "--currency-from")
     variants = ("--include-closed", "--balance-fanout")
     add("screen", commands.screen, *feed_files)
@@ -80,17 +86,19 @@ def build_parser() -> ArgumentParser:
     add("balances", commands.balances, "first", "last")
     add("backfill", commands.fill_marts, "opening_date", "first", "last", "--resume", *conversion)
     add("restate", commands.restate_days, "first", "last", "--since", "--rate-match")
-    add("catch-up", commands.catch_up_days, "first", "last", "--rate-match")
+    add("catch-up", commands.catch_up_days, "opening_date", "first", "last", *conversion)
     add("form101", commands.form101, "report_dates", *variants)
     add("export", commands.export, "folder", "--single-file")
     add("import", commands.import_copy, "path")
     add("import-branches", commands.import_branches, "folder")
-    add("close-month", commands.close, *closing, *conversion, *variants)
-    add("close-in-database", commands.close_in_database, "url", "--report-date", "--properties")
-    add("analyse", commands.analyse, "analysis", "--period", "--output")
+    add("close-month", commands.close, *closing, *opening, *conversion, *variants)
+    add("close-in-database", commands.close_in_database, "url", "--report-date", "--properties", *opening)
+    add("analyse", commands.analyse, "analysis", "--period", "--opening-date", "--output")
+    add("accrue", commands.accrue, "rates", "first", "last", "--opening-date", "--output")
+    add("compact", commands.compact_table, "table", "--file-size")
     add("sql", commands.sql, "statement", "--output")
     add("ingest", commands.ingest, "feed", "landing", "--every", "--fallback")
-    add("follow", commands.follow, "total", "landing", "--every", "--period")
+    add("follow", commands.follow, "total", "landing", "--every", "--period", "--opening-date")
     add("watch", commands.watch, "--every")
     add("log", commands.log)
     return parser

@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldora.analytics.interest import accrued_interest
 from saldora.cli import analyses
 from saldora.controls.completeness import row_counts, rows_per_date
-from saldora.ingest.feeds import FEEDS, KEYED_FEEDS, Feed
+from saldora.ingest.feeds import FEEDS, KEYED_FEEDS, ORIGIN, Feed
 from saldora.ingest.files import Delivery
 from saldora.ingest.load import LoadResult, Outcome, load_delivery
 from saldora.ingest.merge import merge_delivery
@@ -21,23 +22,39 @@ from saldora.ingest.quarantine import screen_files
 from saldora.marts.jobs import open_balances, refresh_balances, refresh_turnover
 from saldora.marts.views import StoredMarts
 from saldora.model.periods import Period
-from saldora.model.tables import FORM101, LOG_EVENTS, POSTINGS, RUN_LOG, WAREHOUSE_TABLES
+from saldora.model.tables import FORM101, INTEREST_RATES, LOG_EVENTS, POSTINGS, RUN_LOG, WAREHOUSE_TABLES
 from saldora.plans.backfill import backfill, resume_backfill
+from saldora.plans.catch_up import catch_up
+from saldora.plans.compaction import compact
 from saldora.plans.database_sync import close_month_in_database
-from saldora.plans.month_end import close_month
-from saldora.plans.restatement import catch_up, restate
+from saldora.plans.month_end import Opening, close_month
+from saldora.plans.restatement import restate
 from saldora.reports.branches import import_branch_files
 from saldora.reports.exchange import export_report, import_report
 from saldora.reports.form101 import ReportOptions
 from saldora.reports.jobs import refresh_form101
 from saldora.reports.summaries import report_preview, report_stats
+from saldora.runlog.history import MartHistory
 from saldora.runlog.summary import refresh_run_log
 from saldora.sources.database import Database
+from saldora.sources.ledger import Ledger
 from saldora.sources.warehouse import Warehouse
 from saldora.streaming import monitors, totals
 from saldora.streaming.batches import table_stream
 from saldora.streaming.feeds import ingest_postings, merge_files
 
+# By name, each with all the bookkeeping columns that its writers add.
+STORED_TABLES = {
+    table.name: table
+    for table in (
+        *WAREHOUSE_TABLES,
+        *(feed.loaded_table.extended(*ORIGIN) for feed in KEYED_FEEDS),
+        totals.CURRENT_BALANCES,
+        totals.LEDGER_TURNOVER,
+        LOG_EVENTS,
+    )
+}
+
 
 def screen(warehouse: Warehouse, args: Namespace) -> int:
     """Check feed files without loading them: show what a load would change, and set bad lines aside."""
@@ -90,8 +107,8 @@ def restate_days(warehouse: Warehouse, args: Namespace) -> None:
 
 def catch_up_days(warehouse: Warehouse, args: Namespace) -> None:
     """Rerun the days of a range that the run log shows to be out of date."""
-    stale = catch_up(warehouse, warehouse.ledger(), _period(args), args.rate_match)
-    print("nothing was out of date" if stale is None else f"balances recomputed for {stale}")
+    days, stale = catch_up(warehouse, warehouse.ledger(), args.opening_date, _period(args), **_conversion(args))
+    print(f"{len(days)} turnover days rerun, balances recomputed for {stale}" if stale else "nothing was out of date")
 
 
 def form101(warehouse: Warehouse, args: Namespace) -> None:
@@ -122,9 +139,8 @@ def close(warehouse: Warehouse, args: Namespace) -> int:
         Delivery.from_folder(warehouse.spark, folder, FEEDS, number, args.fallback)
         for number, folder in enumerate(args.deliveries, start=1)
     )
-    loads = close_month(
-        warehouse, deliveries, args.report_date, args.export_to, options=_variant(args), **_conversion(args)
-    )
+    choices = {"options": _variant(args), **_conversion(args)}
+    loads = close_month(warehouse, deliveries, args.report_date, args.export_to, _opening(args), **choices)
     _show_report(warehouse, args.report_date)
     return _show_loads(warehouse, loads)
 
@@ -132,13 +148,14 @@ def close(warehouse: Warehouse, args: Namespace) -> int:
 def close_in_database(warehouse: Warehouse, args: Namespace) -> None:
     """Close a month from the detail tables of a database, and publish the marts and the report back to it."""
     properties = json.loads(args.properties.read_text("utf-8")) if args.properties else {}
-    close_month_in_database(Database(warehouse.spark, args.url, properties), warehouse, args.report_date)
+    database = Database(warehouse.spark, args.url, properties)
+    close_month_in_database(database, warehouse, args.report_date, _opening(args))
     _show_report(warehouse, args.report_date)
 
 
 def analyse(warehouse: Warehouse, args: Namespace) -> None:
     """Run a control or an analysis on the detail layer."""
-    ledger, name = warehouse.ledger(), args.analysis
+    ledger, name = _opened_ledger(warehouse, args), args.analysis
     if name in analyses.OF_POSTINGS:
         result = analyses.OF_POSTINGS[name](ledger.postings)
     elif name in analyses.OF_LEDGER:
@@ -148,6 +165,17 @@ def analyse(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(result, args.output)
 
 
+def accrue(warehouse: Warehouse, args: Namespace) -> None:
+    """Accrue daily interest on the closing balances and total it per account and month."""
+    rates = warehouse.spark.read.schema(INTEREST_RATES.schema).parquet(args.rates)
+    _deliver(accrued_interest(_opened_ledger(warehouse, args), rates, _period(args)), args.output)
+
+
+def compact_table(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge a stored table's small files. No other job may write to it meanwhile."""
+    print(*compact(warehouse, STORED_TABLES[args.table], args.file_size << 20), sep="\n")
+
+
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Query the stored tables with Spark SQL."""
     warehouse.create_views(*WAREHOUSE_TABLES)
@@ -166,7 +194,7 @@ def ingest(warehouse: Warehouse, args: Namespace) -> None:
 
 def follow(warehouse: Warehouse, args: Namespace) -> None:
     """Keep totals current from Parquet files of postings as they land."""
-    ledger, postings = warehouse.ledger(), table_stream(warehouse.spark, args.landing, POSTINGS)
+    ledger, postings = _opened_ledger(warehouse, args), table_stream(warehouse.spark, args.landing, POSTINGS)
     match args.total:
         case "turnover":
             stream = totals.follow_turnover(warehouse, ledger, postings, args.every)
@@ -210,6 +238,15 @@ def _required_period(args: Namespace) -> Period:
     return Period(*args.period)
 
 
+def _opened_ledger(warehouse: Warehouse, args: Namespace) -> Ledger:
+    """Unless told otherwise, begin where the stored marts do, so that the figures agree with them."""
+    return warehouse.ledger(args.opening_date or min(MartHistory.of(warehouse).balance_days(date.max), default=None))
+
+
+def _opening(args: Namespace) -> Opening:
+    return Opening(args.opening_date, args.open_empty)
+
+
 def _conversion(args: Namespace) -> dict[str, str]:
     return {"rate_match": args.rate_match, "currency_from": args.currency_from}
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from saldora.functions.accounts import ledger_or_unknown
 from saldora.functions.money import money, times, totals
-from saldora.marts.dimensions import with_leg_account
+from saldora.marts.dimensions import with_account, with_leg_account
 from saldora.marts.legs import with_rouble_value
 from saldora.operators.running import with_running_totals
-from saldora.operators.staging import materialize_measuring
+from saldora.operators.staging import materialize, materialize_measuring
 from saldora.sources.ledger import Ledger
 
 _BLOCK = ["oper_date", "minute"]
@@ -51,20 +51,19 @@ def monetary_unit_sample(ledger: Ledger, draws: int = 1000) -> DataFrame:
     stretches of the total are taken. A large posting can hold several of them.
 
     The postings are not sorted for this. Totals per date and minute of loading tell which few minutes hold
-    a midpoint. Only their postings are put in order, identical ones as a single row.
+    a midpoint. Only their postings are valued again and put in order, identical ones as a single row.
     """
-    eligible = _valued_debits(ledger)
+    postings = ledger.postings.selectExpr("*", "timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', loaded_at) AS minute")
     blocks, measured = materialize_measuring(
-        eligible.groupBy(*_BLOCK).agg(*totals(stretch="value_rub")), total=F.sum("stretch")
+        _valued_debits(postings, ledger).groupBy(*_BLOCK).agg(*totals(stretch="value_rub")), total=F.sum("stretch")
     )
     midpoints = _Midpoints(measured["total"] or Decimal(1), draws)
     blocks = with_running_totals(blocks, [], _BLOCK, end=F.col("stretch")).withColumn("end", money("end"))
     # There are no more of these blocks than draws.
     drawn_blocks = F.broadcast(midpoints.holders(blocks).selectExpr(*_BLOCK, "end - stretch AS block_start"))
 
-    copies = (
-        eligible.join(drawn_blocks, _BLOCK).groupBy(*eligible.columns, "block_start").agg(*totals(stretch="value_rub"))
-    )
+    drawn = materialize(postings.join(drawn_blocks, _BLOCK).groupBy(*postings.columns, "block_start").count())
+    copies = _valued_debits(drawn, ledger).withColumn("stretch", times("value_rub", "count"))
     copies = with_running_totals(copies, _BLOCK, _ORDER_IN_BLOCK, end=F.col("stretch"))
     later_copies = midpoints.steps_back("end", "draw", "value_rub")
     return (
@@ -83,16 +82,16 @@ def first_digits(ledger: Ledger) -> DataFrame:
     With a few hundred postings or more, a value above 0.015 is commonly taken as a reason to look closer.
     """
     debits = ledger.postings.where("debet_amount != 0").select(
-        "oper_date",
+        F.col("oper_date").alias("on_date"),
         F.col("debet_account_rk").alias("account_rk"),
         F.expr("int(left(trim(LEADING '-0.' FROM string(debet_amount)), 1)) AS digit"),
     )
     counts = (
-        with_leg_account(debits, ledger, ["ledger_account"])
+        with_account(debits.groupBy(*debits.columns).count(), ledger, ["ledger_account"])
         .groupBy(ledger_or_unknown().alias("ledger_account"))
         .agg(
-            F.count("*").alias("all_postings"),
-            F.array(*(F.count_if(F.col("digit") == digit) for digit in range(1, 10))).alias("counts"),
+            F.sum("count").alias("all_postings"),
+            F.array(*(F.expr(f"sum(if(digit = {digit}, count, 0))") for digit in range(1, 10))).alias("counts"),
         )
     )
     shares = counts.selectExpr("ledger_account", "all_postings", "posexplode(counts) AS (index, postings)").selectExpr(
@@ -106,12 +105,8 @@ def first_digits(ledger: Ledger) -> DataFrame:
     return shares.withColumn("mean_deviation", F.avg(deviation).over(Window.partitionBy("ledger_account")))
 
 
-def _valued_debits(ledger: Ledger) -> DataFrame:
-    """The postings whose debit has a positive ``value_rub``, with their ``minute`` of loading."""
-    debits = with_leg_account(ledger.postings, ledger, ["currency_rk"], prefixes=["debet_"])
-    return (
-        with_rouble_value(debits, ledger, "debet_")
-        .withColumn("minute", F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', loaded_at)"))
-        .selectExpr(*_BLOCK, *_ORDER_IN_BLOCK, "debet_amount_rub AS value_rub")
-        .where("value_rub > 0")
-    )
+def _valued_debits(postings: DataFrame, ledger: Ledger) -> DataFrame:
+    """The postings whose debit has a positive ``value_rub``."""
+    debits = with_leg_account(postings, ledger, ["currency_rk"], prefixes=["debet_"])
+    valued = with_rouble_value(debits, ledger, "debet_").selectExpr(*postings.columns, "debet_amount_rub AS value_rub")
+    return valued.where("value_rub > 0")

@@ -8,38 +8,47 @@ from pyspark.sql import functions as F
 from saldora.functions.accounts import is_rouble, signed_movement
 from saldora.functions.dates import day
 from saldora.functions.money import converted, money, or_zero, totals
-from saldora.marts.balances import balance_spans, opening_balances
+from saldora.marts.balances import balance_spans, eve_balances
 from saldora.marts.dimensions import with_account, with_leg_account
 from saldora.marts.rates import last_known_rates
-from saldora.marts.turnover import daily_sums, daily_turnover
+from saldora.marts.turnover import daily_sums, with_rouble_sums
 from saldora.model.periods import Period
 from saldora.operators.keyed import stack
 from saldora.operators.skew import join_on
+from saldora.operators.staging import materialize
 from saldora.operators.versions import covers
 from saldora.sources.ledger import Ledger, day_span
 
-# A posting falls into the first class whose condition holds.
+# How many of the postings between two accounts on one day are in each class. A posting is in the first that applies.
 POSTING_CLASSES = {
-    "missing_amount": "debet_amount IS NULL OR credit_amount IS NULL",
-    "no_version": "debet_currency_rk IS NULL OR credit_currency_rk IS NULL",
-    "cross_currency": "debet_currency_rk != credit_currency_rk",
-    "unequal": "debet_amount != credit_amount",
-    "balanced": "true",
+    "missing_amount": "postings - complete",
+    "no_version": "if(debet_currency_rk IS NULL OR credit_currency_rk IS NULL, complete, 0)",
+    "cross_currency": "if(debet_currency_rk != credit_currency_rk, complete, 0)",
+    "unequal": "if(debet_currency_rk = credit_currency_rk, complete - equal, 0)",
+    "balanced": "if(debet_currency_rk = credit_currency_rk, equal, 0)",
 }
 
 
 def double_entry_by_day(ledger: Ledger) -> DataFrame:
-    """Per day: rouble debits against rouble credits, and how many postings cannot balance and why."""
-    postings = ledger.postings.drop("loaded_at")
-    postings = with_leg_account(postings, ledger, ["currency_rk"], prefixes=("debet_", "credit_"))
-    posting_class = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in POSTING_CLASSES.items()))
+    """Per day: rouble debits against rouble credits, and how many postings cannot balance and why.
+
+    The postings are read once, into sums per day and pair of accounts, from which both halves follow.
+    """
+    pairs = materialize(
+        ledger.postings.groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
+            F.count("*").alias("postings"),
+            F.expr("count(debet_amount, credit_amount) AS complete"),
+            F.expr("count_if(debet_amount = credit_amount) AS equal"),
+            *(F.sum(amount).alias(amount) for amount in ("debet_amount", "credit_amount")),
+        )
+    )
     classes = (
-        postings.withColumn("class", posting_class)
+        with_leg_account(pairs, ledger, ["currency_rk"], prefixes=("debet_", "credit_"))
         .groupBy("oper_date")
-        .agg(F.count("*").alias("postings"), *(F.count_if(F.col("class") == c).alias(c) for c in POSTING_CLASSES))
+        .agg(F.sum("postings").alias("postings"), *(F.expr(f"sum({n}) AS {c}") for c, n in POSTING_CLASSES.items()))
     )
     sums = (
-        daily_turnover(ledger)
+        with_rouble_sums(daily_sums(pairs), ledger)
         .groupBy(F.col("on_date").alias("oper_date"))
         .agg(*totals(debet_rub="debet_amount_rub", credit_rub="credit_amount_rub"))
     )
@@ -81,7 +90,7 @@ def stranded_balances(ledger: Ledger, period: Period) -> DataFrame:
     ``last_date`` is the last day with that balance, and may be the period's eve. ``reopened_on`` is the
     account's next open day in the period, on which it starts again from zero.
     """
-    opening = opening_balances(ledger, period.eve).selectExpr("*", "on_date AS valid_from", "on_date AS valid_to")
+    opening = eve_balances(ledger, period).selectExpr("*", "on_date AS valid_from", "on_date AS valid_to")
     next_start = F.lead("valid_from").over(Window.partitionBy("account_rk").orderBy("valid_from"))
     return (
         stack([opening, balance_spans(ledger, period)])

@@ -12,11 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldora.marts.dimensions import with_leg_account
+from saldora.marts.dimensions import LegProfile, with_leg_account
 from saldora.marts.legs import CREDIT, DEBIT
 from saldora.marts.rates import last_known_day_rates, with_rate
 from saldora.model.tables import POSTINGS
-from saldora.operators.skew import fits_broadcast, lookup_join, store_lookup
+from saldora.operators.skew import HotKeys, fits_broadcast, lookup_join, store_lookup
 from saldora.operators.staging import materialize, materialize_measuring
 from saldora.sources.ledger import Ledger
 
@@ -40,14 +40,19 @@ def score_postings(ledger: Ledger) -> DataFrame:
         late_share=F.expr("(count_if(late) + 1) / (count(*) + 2)"),
     )
     pairs = materialize(_pair_statistics(postings))
+
+    def look_up(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, small: bool) -> DataFrame:
+        hot = None if small else HotKeys.from_counts(pairs, keys, F.col("postings"))
+        return lookup_join(rows, lookup, keys, how, small=small, hot=hot)
+
     # Most pairs deal only once, and those need not be looked up.
     regulars = pairs.where("postings > 1").selectExpr(*_PAIR, "postings AS pair_postings")
-    scored = lookup_join(postings, regulars, _PAIR, small=fits_broadcast(regulars)).fillna({"pair_postings": 1})
+    scored = look_up(postings, regulars, _PAIR, "left", fits_broadcast(regulars)).fillna({"pair_postings": 1})
     for side in (DEBIT, CREDIT):
         account = f"{side}_account_rk"
         profiles, small = store_lookup(_profiles(pairs, account), width=2)
         surprises = [value.alias(f"{side}_{aspect}_score") for aspect, value in _surprises(bank).items()]
-        with_profile = lookup_join(scored, profiles, [account], "inner", small=small, count_keys_in=postings)
+        with_profile = look_up(scored, profiles, [account], "inner", small)
         scored = with_profile.select(*scored.columns, *surprises)
     means = (f"({DEBIT}_{aspect}_score + {CREDIT}_{aspect}_score) / 2 AS {aspect}_score" for aspect in _ASPECTS)
     scores = {aspect: F.col(f"{aspect}_score") for aspect in _ASPECTS}
@@ -64,8 +69,9 @@ def _observations(ledger: Ledger) -> DataFrame:
     Size is the logarithm of the rouble value at the last known rate; the marts' rate of 1 on days without
     a quote would make every foreign weekend payment look odd.
     """
-    debits = with_leg_account(ledger.postings, ledger, ["currency_rk"], prefixes=["debet_"])
-    rates = last_known_day_rates(ledger, ledger.posting_days())
+    profile = LegProfile.of(ledger.postings, ["debet_"])
+    debits = with_leg_account(ledger.postings, ledger, ["currency_rk"], prefixes=["debet_"], profile=profile)
+    rates = last_known_day_rates(ledger, profile.days)
     return with_rate(debits.withColumnRenamed("debet_currency_rk", "currency_rk"), rates, "oper_date").selectExpr(
         *POSTINGS.columns,
         "log1p(abs(double(debet_amount) * double(rate))) AS size",

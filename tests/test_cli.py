@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from saldora.cli import main
-from saldora.model.tables import POSTINGS, SNAPSHOTS, TURNOVER
+from saldora.model.tables import INTEREST_RATES, POSTINGS, SNAPSHOTS, TURNOVER
 from saldora.streaming.feeds import LANDED_POSTINGS
 from saldora.streaming.monitors import HOURLY_ARRIVALS, RUN_ALERTS
 from saldora.streaming.totals import CURRENT_BALANCES, LEDGER_TURNOVER
@@ -21,8 +21,7 @@ def run(spark, warehouse):
 
 
 def test_marts_that_were_caught_up_can_be_queried_with_sql(run, capsys):
-    run("open", "2017-12-31")
-    run("catch-up", "2018-01-01", "2018-01-03")
+    run("catch-up", "2017-12-31", "2018-01-01", "2018-01-03")
     run("sql", "SELECT max(balance_out) FROM dm_account_balance_f JOIN md_account_d USING (account_rk)")
     printed = capsys.readouterr().out
     assert "recomputed for 2018-01-01 to 2018-01-03" in printed and "1120.00000000" in printed
@@ -56,6 +55,8 @@ def test_landed_feed_files_are_appended_or_merged(warehouse, run, tmp_path):
     balances = {"1/1.csv": "on_date;account_rk;balance_out\n31.12.2017;1;4000"}
     run("ingest", POSTINGS.name, write_files(tmp_path / "postings", postings))
     run("ingest", SNAPSHOTS.name, write_files(tmp_path / "balances", balances))
+    run("compact", SNAPSHOTS.name)
+    assert not warehouse.release(SNAPSHOTS).patches
     assert rows_of(warehouse.read(LANDED_POSTINGS), "oper_date") == [(jan(5),)]
     assert rows_of(warehouse.read(SNAPSHOTS)) == [(jan(0), 1, None, 4000), *SMALL_BANK[SNAPSHOTS][1:]]
 
@@ -66,3 +67,9 @@ def test_a_rejected_load_sets_the_exit_status_and_raises_an_alert(warehouse, run
     assert run("load", folder, "--feed", SNAPSHOTS.name) == 1
     assert run("watch") == 0
     assert rows_of(warehouse.read(RUN_ALERTS), "alert") == [("failed",)]
+
+
+def test_interest_for_a_later_month_is_accrued_on_carried_balances(run, tmp_path, capsys):
+    pq.write_table(arrow_table(INTEREST_RATES, [(30102, 1, jan(1), None, 0, "0.365")]), tmp_path / "rates.parquet")
+    run("accrue", tmp_path / "rates.parquet", jan(32), jan(41))
+    assert "10.60000000" in capsys.readouterr().out

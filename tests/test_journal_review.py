@@ -23,12 +23,17 @@ def test_copies_on_a_long_day_get_entries_of_their_own(spark):
     assert entries == list(enumerate([*range(15, -586, -2), -585], start=1))
 
 
-def test_only_a_dip_that_is_made_good_the_same_day_is_intraday(spark):
-    def moved(day, hour, amount):
-        return posting(jan(day), 1, 2, amount, loaded_at=datetime(2018, 1, day, hour))
+def moved(day, hour, amount):
+    return posting(jan(day), 1, 2, amount, loaded_at=datetime(2018, 1, day, hour))
+
 
+def test_only_a_dip_that_is_made_good_the_same_day_is_intraday(spark):
     ledger = bank(spark, [moved(1, 9, -10), moved(2, 9, -3), moved(2, 10, -4), moved(2, 11, 7), moved(3, 9, -1)])
-    assert rows_of(intraday_dips(statements(ledger, JANUARY))) == [(1, jan(2), -7, 2, 2, 0)]
+    assert rows_of(intraday_dips(ledger, JANUARY)) == [(1, jan(2), -7, 2, 2, 0)]
+
+
+def test_a_day_that_opens_overdrawn_and_only_rises_is_no_dip(spark):
+    assert intraday_dips(bank(spark, [moved(1, 9, -30), moved(2, 9, 15), moved(2, 10, 15)]), JANUARY).isEmpty()
 
 
 def test_a_draw_among_copies_takes_the_first_that_reaches_its_midpoint(spark):

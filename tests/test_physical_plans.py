@@ -5,18 +5,21 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from saldora import Ledger
-from saldora.analytics import balances, currencies
-from saldora.controls import integrity, postings, reconciliation
-from saldora.marts.balances import own_currency_spans
+from saldora.analytics import balances, currencies, sketches
+from saldora.controls import audit, integrity, postings, reconciliation
+from saldora.learning.anomalies import score_postings
+from saldora.marts.balances import balance_spans, clustered_daily_balances, own_currency_spans
 from saldora.marts.legs import journal
 from saldora.marts.turnover import daily_turnover
 from saldora.marts.views import ComputedMarts
 from saldora.model.tables import POSTINGS
 from saldora.reports import ledger_sheets
 from saldora.reports.form101 import trial_balance
-from tests.support import JANUARY, SMALL_BANK, frame, jan, sample_dir, settings
+from saldora.session import settings
+from tests.support import JANUARY, SMALL_BANK, frame, jan, sample_dir
 
 CALCULATIONS = {
     "form101": lambda ledger: trial_balance(ledger, ComputedMarts(ledger, JANUARY), [JANUARY]),
@@ -50,7 +53,7 @@ def plan_of(capsys):
 def test_large_data_is_never_broadcast_gathered_or_passed_to_python(ledger, plan_of, name):
     plan = plan_of(CALCULATIONS[name](ledger))
     assert not re.findall("NestedLoop|Cartesian|SinglePartition|Python|Pandas", plan)
-    assert set(re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan)) <= {"TakeOrderedAndProject"}, "only the top keys"
+    assert all("_slices" in scan for scan in re.findall(r"(?s)BroadcastExchange.*?FileScan parquet (\S+)", plan))
 
 
 def test_turnover_reads_the_postings_once_and_only_what_it_needs(ledger, plan_of):
@@ -83,3 +86,34 @@ def test_balances_need_no_join(ledger, plan_of):
 
 def test_the_largest_balances_are_cut_down_before_the_shuffle(ledger, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(ledger_sheets.largest_balances(ledger, JANUARY)))
+
+
+def test_the_table_of_accounts_times_days_is_never_shuffled(ledger, plan_of):
+    plan = plan_of(clustered_daily_balances(balance_spans(ledger, JANUARY), JANUARY))
+    above, _ = plan.split("Generate explode(sequence(valid_from")
+    assert "Exchange" not in above
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    ("calculation", "most_passes"),
+    [
+        (sketches.active_accounts, 1),
+        (audit.first_digits, 1),
+        (reconciliation.double_entry_by_day, 1),
+        (sketches.amount_quantiles, 2),
+        (ledger_sheets.correspondence, 2),
+        (score_postings, 2),
+        (audit.monetary_unit_sample, 3),
+    ],
+)
+def test_the_postings_are_read_few_times_and_by_all_tasks(monkeypatch, ledger, plan_of, calculation, most_passes):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(plan_of(calculation(ledger), "formatted"))
+    assert 0 < "".join(plans).count("ft_posting_f") <= most_passes and "Coalesce" not in "".join(plans)
