@@ -8,6 +8,7 @@ of the smaller weights over the sum of the larger ones.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -94,7 +95,8 @@ def _contenders(weighted: DataFrame, key: Sequence[str], samples: int) -> DataFr
     This spares most of the logarithms and never changes a winner.
     """
     places = range(_LEADING_TERMS)
-    # A text of fewer terms has some lead twice. Values that cannot be null keep the generated code short.
+    # A text of fewer terms has some lead twice. Values that cannot be null spare a null test, for which
+    # Catalyst would compute them a second time.
     leaders = {
         f"{column}_{place}": F.coalesce(F.get(column, F.get("leaders", place % F.size("leaders"))), F.lit(0))
         for column in ("terms", "weights")
@@ -106,7 +108,7 @@ def _contenders(weighted: DataFrame, key: Sequence[str], samples: int) -> DataFr
     return (
         weighted.withColumns(leaders)
         .select("*", F.posexplode(seeds).alias("sample", "seed"))
-        .withColumn("rank_to_beat", F.least(*ranks) * _ROUNDING_SLACK)
+        .withColumn("rank_to_beat", F.coalesce(F.least(*ranks) * _ROUNDING_SLACK, F.lit(math.inf)))
         .select("*", F.posexplode_outer("terms").alias("position", "term"))
         .withColumn("weight", F.get("weights", "position"))
         .where(draw.least_weighted_rank <= F.col("rank_to_beat") * F.col("weight"))
