@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saldora.operators.keyed import stack
 from saldora.operators.running import with_running_totals
 from saldora.operators.skew import lookup_join, store_lookup
+from saldora.operators.staging import materialize
 
 _ORDER = ["untimed", "turn", "step", "call_id", "is_result", "message"]
 _LAST_STEP = 2**31 - 1
@@ -24,20 +25,22 @@ def canonical_transcripts(turns: DataFrame, linked: DataFrame, part_messages: in
 
     A conversation of more than ``part_messages`` comes in numbered parts, so none has to fit in one task.
     """
-    messages = stack([_spoken(turns), _tool_messages(linked)]).withColumns(
-        {"conversation": _conversation(), "untimed": F.isnull("turn")}
-    )
-    tool_sizes = linked.selectExpr("conv_id", "int(called) + int(answered) AS size")
-    sizes = stack([turns.selectExpr("conv_id", "1 AS size"), tool_sizes])
+    turns = turns.select("conv_id", "turn", "role", "text", _conversation())
+    linked = linked.withColumn("conversation", _conversation())
+    tool_sizes = linked.selectExpr("conversation", "int(called) + int(answered) AS size")
+    sizes = stack([turns.selectExpr("conversation", "1 AS size"), tool_sizes])
     long, small = store_lookup(
-        sizes.groupBy(_conversation()).agg(F.sum("size").alias("size")).where(F.col("size") > part_messages)
+        sizes.groupBy("conversation").agg(F.sum("size").alias("size")).where(F.col("size") > part_messages)
     )
-    parts = messages.withColumn("part", F.lit(0).cast("bigint"))
-    if not long.isEmpty():
-        sized = lookup_join(parts, long, ["conversation"], small=small)
-        numbered = with_running_totals(sized.where("size IS NOT NULL"), ["conversation"], _ORDER, number=F.lit(1))
+    if long.isEmpty():
+        parts = _messages(turns, linked)
+    else:
+        # The rows are divided before they are serialised, so that no message is made twice.
+        sized = [lookup_join(rows, long, ["conversation"], small=small) for rows in (turns, linked)]
+        uncut = materialize(_messages(*(rows.where("size IS NOT NULL") for rows in sized)))
+        numbered = with_running_totals(uncut, ["conversation"], _ORDER, number=F.lit(1))
         cut = numbered.withColumn("part", F.expr(f"(number - 1) DIV {part_messages}"))
-        parts = stack([sized.where("size IS NULL"), cut])
+        parts = stack([_messages(*(rows.where("size IS NULL") for rows in sized)), cut])
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER)))["message"]
     return (
         parts.groupBy("conv_id", "part")
@@ -56,6 +59,12 @@ def _conversation() -> Column:
     return F.to_json(F.array("conv_id")).alias("conversation")
 
 
+def _messages(turns: DataFrame, linked: DataFrame) -> DataFrame:
+    return stack([_spoken(turns), _tool_messages(linked)]).withColumns(
+        {"conversation": _conversation(), "untimed": F.isnull("turn"), "part": F.lit(0).cast("bigint")}
+    )
+
+
 def _spoken(turns: DataFrame) -> DataFrame:
     message = _object(role=F.coalesce("role", F.lit("unknown")), content=F.coalesce("text", F.lit("")))
     return turns.select("conv_id", "turn", F.lit(-1).alias("step"), F.to_json(message).alias("message"))
