@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldora.llm.text import map_texts, uniform, valid_text, with_fields
+from saldora.llm.text import limit_arrow_batches, map_texts, uniform, valid_text, with_fields
 from saldora.operators.staging import materialize_measuring
 
 UNDETERMINED = "und"
@@ -119,6 +119,7 @@ def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:
             texts += _ngram_counts(text) > 0
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
+    limit_arrow_batches(examples.sparkSession)
     partial_counts = examples.select("text").mapInArrow(count, "feature bigint, texts bigint")
     frequencies = np.zeros(_FEATURES)
     for feature, texts in partial_counts.groupBy("feature").sum("texts").collect():

@@ -21,7 +21,7 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 # A token is a run of letters and digits or any other single character, with the white space before it.
 _TOKEN = re.compile(r"\s*(?:\w+|\S)")
 _WINDOW = range(-2, 3)
-_MOST_CACHED_TOKENS = 300_000
+_MOST_CACHED_TOKENS = 100_000
 # Words that often stand in or beside personal data. They are the only spellings the model sees.
 _CUES = {
     "title": "mr mrs ms miss dr prof herr frau mme mlle monsieur madame sr sra señor señora",

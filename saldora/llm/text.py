@@ -13,7 +13,8 @@ from pyspark.sql.types import DataType
 
 Item = TypeVar("Item")
 
-_BATCH_CHARACTERS = 1_000_000
+_BATCH_CHARACTERS = 500_000
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,12 +62,22 @@ def batched_by_size(items: Iterable[Item], size: Callable[[Item], int], limit: i
         yield batch
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send Python workers 4 MiB at a time, unless the session sets a size of its own.
+
+    Spark's default suits short rows. With documents, the copies of one batch take hundreds of megabytes per core.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def map_texts(text: Column | str, compute: Callable[[list[str]], Iterable], returns: str) -> Column:
     """A column of type ``returns`` with the value that ``compute`` gives for each text of a batch.
 
-    Batches hold each text whole, as ``valid_text``, and about a million characters in all, which bounds a
+    Batches hold each text whole, as ``valid_text``, and about half a million characters in all, which bounds a
     worker's memory.
     """
+    limit_arrow_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
