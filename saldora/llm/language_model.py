@@ -33,7 +33,7 @@ from saldora.llm.text import batched_by_size, valid_text
 from saldora.operators.keyed import stack
 from saldora.operators.staging import observe
 from saldora.session import settings
-from saldora.sources.scratch import scratch_folder
+from saldora.sources.scratch import removable_scratch_folder, scratch_folder
 
 _BYTES_PER_WORD = 6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -63,8 +63,10 @@ def backoff_scores(
     buckets = math.ceil(max(words, corpus_words, 1) / block_words)
     matches = []
     for n in range(order, 0, -1):
-        counts = _count_table(_exploded(corpus_blocks, n, buckets), left_out)
-        matches.append(_joined(_exploded(blocks, n, buckets), counts).withColumn("n", F.lit(n)))
+        folder, remove_counts = removable_scratch_folder(documents.sparkSession, "counts")
+        counts = _store(_count_table(_exploded(corpus_blocks, n, buckets), left_out), folder)
+        matches.append(_store(_joined(_exploded(blocks, n, buckets), counts)).withColumn("n", F.lit(n)))
+        remove_counts()
     scores = _summed(blocks, stack(matches), order, backoff, max(corpus_words - left_out, 1))
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
@@ -109,11 +111,15 @@ class _Block:
 def _blocks(documents: DataFrame, block_words: int) -> tuple[DataFrame, int]:
     """The stored blocks, each with its own vocabulary, and the number of all their words."""
 
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = [size + _BYTES_PER_WORD for size in pc.binary_length(batch["text"]).to_pylist()]
+        for rows in batched_by_size(range(len(sizes)), sizes.__getitem__, block_words):
+            yield batch.slice(rows[0], len(rows))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [size + _BYTES_PER_WORD for size in pc.binary_length(batch["text"]).to_pylist()]
-            for rows in batched_by_size(range(len(sizes)), sizes.__getitem__, block_words * _BYTES_PER_WORD):
-                yield pa.record_batch(_encoded(batch.slice(rows[0], len(rows))))
+        small = (piece for batch in batches for piece in pieces(batch))
+        for block in batched_by_size(small, lambda piece: piece.nbytes, block_words * _BYTES_PER_WORD):
+            yield pa.record_batch(_encoded(pa.concat_batches(block)))
 
     texts = documents.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
     blocks = texts.mapInArrow(encode, "doc_ids array<bigint>, lengths binary, vocabulary binary, codes binary")
@@ -167,8 +173,7 @@ def _count_table(exploded: DataFrame, left_out: int) -> DataFrame:
             {"bucket": chunks["bucket"][:1], "grams": [grams[known].tobytes()], "counts": [counts[known].tobytes()]}
         )
 
-    by_bucket = exploded.drop("block").groupBy("bucket")
-    return _store(by_bucket.applyInArrow(add_up, "bucket bigint, grams binary, counts binary"))
+    return exploded.drop("block").groupBy("bucket").applyInArrow(add_up, "bucket bigint, grams binary, counts binary")
 
 
 def _joined(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
@@ -188,7 +193,7 @@ def _joined(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
         return chunks.select(["block", "bucket"]).append_column("counts", found)
 
     sides = exploded.drop("counts").groupBy("bucket").cogroup(count_table.groupBy("bucket"))
-    return _store(sides.applyInArrow(merge, "block bigint, bucket bigint, counts binary"))
+    return sides.applyInArrow(merge, "block bigint, bucket bigint, counts binary")
 
 
 def _summed(blocks: DataFrame, matches: DataFrame, order: int, backoff: float, corpus_words: int) -> DataFrame:
@@ -207,10 +212,10 @@ def _concatenated(chunks: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(chunks.to_pylist()), dtype)
 
 
-def _store(rows: DataFrame) -> DataFrame:
+def _store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to shared scratch space and free the shuffle files that led to them."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "ngrams")
+    folder = folder or scratch_folder(spark, "ngrams")
     with settings(spark, _FREE_SHUFFLE_FILES):
         rows.write.mode("append").options(**_LARGE_ROWS).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
