@@ -99,8 +99,8 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Sequence | Mapping])
     return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
-def ledger_of(spark: SparkSession, contents: Mapping[Table, Iterable]) -> Ledger:
-    return Ledger(lambda table: frame(spark, table, contents.get(table, ())))
+def ledger_of(spark: SparkSession, contents: Mapping[Table, Iterable], opening_date: date | None = None) -> Ledger:
+    return Ledger(lambda table: frame(spark, table, contents.get(table, ())), opening_date)
 
 
 def write_tables(folder: Path, contents: Mapping[Table, Iterable]) -> str:

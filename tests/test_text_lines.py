@@ -7,8 +7,9 @@ import gzip
 
 import pytest
 
+from saldora.session import settings
 from saldora.sources.text_lines import join_quoted_breaks, numbers_in_path, read_lines
-from tests.support import rows_of, settings, write_files
+from tests.support import rows_of, write_files
 
 
 def by_file(lines):

@@ -87,7 +87,7 @@ def test_overlapping_account_and_chart_versions_count_once(spark):
         CHART: [chart_entry(30102, "Б"), chart_entry(30102, "В", jan(10)), chart_entry(30102, "Г", jan(40))],
         POSTINGS: [posting(jan(3), 1, 9, 10)],
     }
-    assert report(ledger_of(spark, contents), "chapter", "turn_deb_total") == [("30102", ASSET, "В", 10)]
+    assert report(ledger_of(spark, contents, jan(0)), "chapter", "turn_deb_total") == [("30102", ASSET, "В", 10)]
 
 
 def test_conversion_is_exact_and_rounds_half_away_from_zero(spark):
