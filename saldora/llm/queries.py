@@ -58,14 +58,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mix takes of each document, beside its source's size and target."""
+    """How many words the standard mix takes of each document, beside its source's size and target.
+
+    Rows that are repeated or share an id each report the words taken of that row alone.
+    """
     sizes = materialize(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
     rates = source_rates(sizes, cycling_weights(recipe.SOURCE_WEIGHTS), recipe.MIX_BUDGET, recipe.MOST_REPEATS)
-    taken = repeat_documents(sizes, rates).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    document = F.struct(*sizes.columns).alias("document")
+    copies = repeat_documents(sizes, rates).groupBy(document).agg(F.max("copy").alias("copies"))
+    taken = (F.coalesce("copies", F.lit(0)) * F.col("size")).alias("taken")
     return (
-        with_source_rates(sizes, rates)
-        .join(taken.withColumnRenamed("doc_id", "taken_id"), F.expr("doc_id <=> taken_id"), "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+        with_source_rates(sizes.select("*", document), rates)
+        .join(copies, "document", "left")
+        .select("doc_id", "size", "source_size", "target", taken, "source")
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from saldora.llm.mixing import cycling_weights, mix_sources, named_weights, source_rates, word_count
 from saldora.llm.queries import source_mix
 from saldora.sources.ledger import from_records
-from tests.llm.corpus import documents, odd_documents
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 from tests.support import rows_of, sample_dir
 
 
@@ -39,6 +39,15 @@ def test_odd_rows_keep_their_columns(spark):
     assert rows_of(doubled.drop("copy")) == rows_of(odd.union(odd).where("source IS DISTINCT FROM ''").drop("copy"))
 
 
+def test_rows_that_share_an_id_each_report_their_own_words(spark, tmp_path):
+    odd = odd_documents(spark)
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = source_mix(spark, str(tmp_path)).collect()
+    assert len(rows) == len(ODD_ROWS) and all(row.taken in (0, row.size, 2 * row.size) for row in rows)
+    mixed = mix_sources(odd, cycling_weights((3, 1, 2)), 1.5, 2).select(word_count()).collect()
+    assert sum(row.taken for row in rows) == sum(size for (size,) in mixed)
+
+
 def test_no_rows_or_no_weight_give_an_empty_mix(spark):
     assert mix_sources(documents(spark, []), cycling_weights([1])).isEmpty()
     assert mix_sources(documents(spark, ["a"]), named_weights({})).isEmpty()
