@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from saldora.llm.text import batched_by_size, text_or_empty
+from saldora.llm.text import batched_by_size, limit_arrow_batches, text_or_empty
 from saldora.llm.warc_records import Gap, Record, digest_field, gzip_member, record_bytes, salvage
 from saldora.operators.skew import lookup_join, store_lookup
 
@@ -67,23 +69,40 @@ def write_archives(
     writer.option("maxRecordsPerFile", records_per_archive).text(folder, compression="none", lineSep="\0")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def open_with_arrow(uri: str) -> BinaryIO:
+    """Open a file that Spark has listed on a shared mount, HDFS, S3, Google Cloud Storage or Azure."""
+    filesystem, path = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), _URI_PUNCTUATION))
+    return filesystem.open_input_file(path)
+
+
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    whole_file_bytes: int = 64 << 20,
+    open_archive: Callable[[str], BinaryIO] = open_with_arrow,
+) -> DataFrame:
     """One row per sound record in the files under ``path``, and one per quarantined gap between them.
 
     A record is sound if its gzip checksum, header, length and digest are right. A gap has the ``record_type``
-    ``quarantined``, the ``reason``, and like every row the ``archive`` with the ``start`` and ``end`` of its
-    bytes. Each file is read whole by one task, so it must fit in memory and be below 2 GB.
+    ``quarantined``, the ``reason``, and like every row the ``archive`` with the ``start`` and ``end`` of its bytes.
+
+    Spark hands files of up to ``whole_file_bytes`` to their tasks in one piece. A larger one is opened in its task
+    by ``open_archive``, given its URI, and streamed, so its size costs no memory. Both ways give the same rows.
     """
+    limit_arrow_batches(spark)
     schema = StructType.fromDDL(_ENTRIES)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive, content in (file for batch in batches for file in zip(batch["path"], batch["content"])):
-            entries = (_entry(item) | {"archive": archive.as_py()} for item in salvage(content.as_py()))
-            for some in _in_batches(entries):
-                yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse, schema)
+        for archive, uri, content in (file for batch in batches for file in zip(*batch.columns)):
+            with pa.BufferReader(content.as_buffer()) if content.is_valid else open_archive(uri.as_py()) as file:
+                for some in _in_batches(_entry(item) | {"archive": archive.as_py()} for item in salvage(file)):
+                    yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    files = spark.read.format("binaryFile").load(path).withColumn("uri", F.col("_metadata.file_path"))
+    whole = files.where(F.col("length") <= whole_file_bytes).select("path", "uri", "content")
+    streamed = files.where(F.col("length") > whole_file_bytes).select("path", "uri")
+    return whole.unionByName(streamed, allowMissingColumns=True).mapInArrow(parse, schema)
 
 
 def quarantine_log(entries: DataFrame) -> DataFrame:

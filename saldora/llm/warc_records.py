@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import BinaryIO
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_LINE_BYTES = len(b"WARC/1.1\r\n")
 _POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
+_HEADER_END = re.compile(_BLANK_LINE)
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
-_LONGEST_HEADER = 1 << 20
-_READ_STEP = 8192
+_LONGEST_HEADER, _LONGEST_RECORD = 1 << 20, 1 << 29
+_READ_STEP, _WINDOW_BYTES = 8192, 8 << 20
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,32 @@ class _Damage(Exception):
     pass
 
 
+class _Window:
+    """Reads any part of a seekable file, of which it holds only the stretch around the last read."""
+
+    def __init__(self, file: BinaryIO, width: int) -> None:
+        self._file, self._width = file, width
+        self._start, self._held = 0, b""
+        self.size = file.seek(0, io.SEEK_END)
+
+    def read(self, start: int, length: int) -> bytes:
+        end = min(start + length, self.size)
+        if start >= end:
+            return b""
+        if start < self._start or end > self._start + len(self._held):
+            # Some of what lies before is held too, since a record's end is checked before its block is read.
+            self._start = self._file.seek(max(start - self._width // 16, 0))
+            self._held = self._file.read(max(end - self._start, self._width))
+        return self._held[start - self._start : end - self._start]
+
+    def find(self, mark: re.Pattern[bytes], start: int, end: int) -> int | None:
+        """Where the first mark between the offsets begins. A mark is no longer than a version line."""
+        for position in range(start, min(end, self.size), _READ_STEP):
+            if found := mark.search(self.read(position, min(_READ_STEP + _VERSION_LINE_BYTES, end - position))):
+                return position + found.start()
+        return None
+
+
 def digest_field(content: bytes) -> str:
     return f"sha256:{hashlib.sha256(content).hexdigest()}"
 
@@ -58,21 +88,30 @@ def gzip_member(content: bytes) -> bytes:
     return zlib.compress(content, wbits=_GZIP)
 
 
-def salvage(data: bytes, longest_member: int = 1 << 29) -> Iterator[Record | Gap]:
-    """Every sound record of a file, plain or in gzip members, and the gaps between them.
+def salvage(
+    archive: bytes | BinaryIO, longest_member: int = _LONGEST_RECORD, window: int = _WINDOW_BYTES
+) -> Iterator[Record | Gap]:
+    """Every sound record of an archive, plain or in gzip members, and the gaps between them.
 
     After a failed check the search goes on at the next gzip header or version line. Everything up to the next
     record that passes becomes one gap, so records and gaps together cover the file. All that is found inside
     one member has that member's extent.
+
+    A seekable file may be of any size: only ``window`` bytes and the current member or record are held. One of
+    more than ``longest_member`` bytes is a gap, so that a false length or a gzip bomb cannot exhaust the memory.
     """
+    file = io.BytesIO(archive) if isinstance(archive, bytes) else archive
+    return _salvaged(_Window(file, window), longest_member, longest_member)
+
+
+def _salvaged(data: _Window, longest_member: int, longest_block: int) -> Iterator[Record | Gap]:
     position, gap = 0, None
-    while position < len(data):
+    while position < data.size:
         try:
-            found = _member_at(data, position, longest_member) or [_record_at(data, position)]
+            found = _member_at(data, position, longest_member) or [_record_at(data, position, longest_block)]
         except _Damage as damage:
-            gap = gap or Gap(position, len(data), str(damage))
-            following = _POSSIBLE_START.search(data, position + 1)
-            position = following.start() if following else len(data)
+            gap = gap or Gap(position, data.size, str(damage))
+            position = data.find(_POSSIBLE_START, position + 1, data.size) or data.size
         else:
             if gap:
                 yield replace(gap, end=position)
@@ -82,12 +121,12 @@ def salvage(data: bytes, longest_member: int = 1 << 29) -> Iterator[Record | Gap
         yield gap
 
 
-def _member_at(data: bytes, start: int, longest: int) -> list[Record | Gap]:
-    if not data.startswith(_GZIP_MAGIC, start):
+def _member_at(data: _Window, start: int, longest: int) -> list[Record | Gap]:
+    if data.read(start, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
         return []
     inflater, content, position = zlib.decompressobj(_GZIP), bytearray(), start
     while not inflater.eof:
-        if not (chunk := data[position : position + _READ_STEP]):
+        if not (chunk := data.read(position, _READ_STEP)):
             raise _Damage("truncated gzip member")
         try:
             content += inflater.decompress(chunk)
@@ -96,25 +135,28 @@ def _member_at(data: bytes, start: int, longest: int) -> list[Record | Gap]:
         if len(content) > longest:
             raise _Damage("oversized gzip member")
         position += len(chunk)
-    inside = list(salvage(bytes(content), longest_member=0)) or [Gap(0, 0, "empty gzip member")]
+    inflated = _Window(io.BytesIO(content), _WINDOW_BYTES)
+    inside = list(_salvaged(inflated, longest_member=0, longest_block=longest)) or [Gap(0, 0, "empty gzip member")]
     end = position - len(inflater.unused_data)
     # One zero byte after a member is padding. More of them may be what is left of an overwritten record.
-    padding = data[end : end + 2] in (b"\0", b"\0" + _GZIP_MAGIC[:1])
+    padding = data.read(end, 2) in (b"\0", b"\0" + _GZIP_MAGIC[:1])
     return [replace(item, start=start, end=end + padding) for item in inside]
 
 
-def _record_at(data: bytes, start: int) -> Record:
-    if not (version := _VERSION_LINE.match(data, start)):
+def _record_at(data: _Window, start: int, longest: int) -> Record:
+    if not _VERSION_LINE.match(data.read(start, _VERSION_LINE_BYTES)):
         raise _Damage("no version line")
-    header_end = data.find(_BLANK_LINE, start, start + _LONGEST_HEADER)
-    if header_end < 0:
+    header_start, header_end = start + _VERSION_LINE_BYTES, data.find(_HEADER_END, start, start + _LONGEST_HEADER)
+    if header_end is None:
         raise _Damage("unterminated header")
-    fields = _fields(data[version.end() : header_end])
-    block_start = header_end + len(_BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
+    fields = _fields(data.read(header_start, header_end - header_start))
+    block_start, length = header_end + len(_BLANK_LINE), int(fields["content-length"])
+    block_end = block_start + length
+    if data.read(block_end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("wrong content length")
-    block = payload = data[block_start:block_end]
+    if length > longest:
+        raise _Damage("oversized record")
+    block = payload = data.read(block_start, length)
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
     if not _digest_holds(fields.get("warc-block-digest"), block):

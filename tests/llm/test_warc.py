@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import tracemalloc
 from itertools import pairwise
 
 import pytest
@@ -31,6 +32,7 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compre
     cut = int(place * len(sound))
     data = sound[:cut] + inserted + sound[cut + removed :]
     items = list(salvage(data))
+    assert list(salvage(data, window=7)) == items
     untouched = [item.payload for item in salvage(sound) if item.end <= cut or item.start >= cut + removed]
     recovered = {item.payload for item in items if isinstance(item, Record)}
     assert set(untouched) <= recovered <= set(PAYLOADS)
@@ -46,6 +48,7 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compre
         (RECORDS[1].replace(b"\x1f", b"?"), "wrong block digest"),
         (gzip_member(RECORDS[1])[:-8] + bytes(8), "corrupt gzip member"),
         (gzip_member(bytes(5000)), "oversized gzip member"),
+        pytest.param(record_bytes(FIELDS, bytes(5000)), "oversized record", id="oversized record"),
     ],
 )
 def test_a_gap_names_its_bytes_and_the_check_that_failed(damaged, reason):
@@ -54,6 +57,31 @@ def test_a_gap_names_its_bytes_and_the_check_that_failed(damaged, reason):
     assert (first.payload, last.payload) == (PAYLOADS[0], PAYLOADS[2])
 
 
+def test_the_next_record_is_found_across_the_border_of_two_reads():
+    for length in range(8175, 8200):
+        gap, record = salvage(b"?" * length + RECORDS[0], window=100)
+        assert (gap.end, record.payload) == (length, PAYLOADS[0])
+
+
+def test_an_archive_beyond_two_gigabytes_is_read_in_little_memory(tmp_path):
+    with open(tmp_path / "sparse.warc.gz", "w+b") as file:
+        file.write(gzip_member(RECORDS[0]))
+        file.seek(2**31)
+        file.write(gzip_member(RECORDS[1]))
+        tracemalloc.start()
+        first, gap, last = salvage(file)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert (first.payload, gap.end, last.payload) == (PAYLOADS[0], 2**31, PAYLOADS[1]) and peak < 32 << 20
+
+
+def test_streamed_archives_give_the_rows_of_those_read_whole(spark, tmp_path):
+    (tmp_path / "small.warc").write_bytes(RECORDS[0])
+    (tmp_path / "100% größer #1.warc.gz").write_bytes(b"junk".join(map(gzip_member, RECORDS)))
+    whole = rows_of(read_archives(spark, str(tmp_path)))
+    assert len(whole) == 10 and rows_of(read_archives(spark, str(tmp_path), len(RECORDS[0]))) == whole
+
+
 def test_a_file_that_is_compressed_as_a_whole_is_read_too():
     assert [item.payload for item in salvage(gzip.compress(b"".join(RECORDS)))] == PAYLOADS
 
