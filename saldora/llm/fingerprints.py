@@ -64,45 +64,45 @@ class _Draw:
         step, scale = -F.log(step_decay), -F.log(scale_decay)
         offset = F.shiftrightunsigned(F.xxhash64(bits), 11) * 2.0**-53
         self.level = F.when(weight > 1, F.floor(F.log(weight) / step + offset)).otherwise(0)
-        self.rank = scale * F.pow(step_decay, self.level - offset + 1)
+        self.rank = scale * F.exp(step * (offset - self.level - 1))
         # A bound without logarithms: scale >= 1 - exp(-scale), and exp(step * (level - offset)) <= weight.
         self.least_weighted_rank = (1 - scale_decay) * step_decay
 
 
 def _weighted_terms(hashed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each row's distinct ``terms``, their ``weights`` and the positions of the heaviest, its ``leaders``."""
+    """Each row's distinct ``terms``, their ``weights``, and the distinct weights from the ``heaviest`` down.
+
+    A weight is the length of a run among the sorted hashes. Spark interprets lambdas, so they are few and short.
+    """
     hashes, ends = F.col("hashes"), F.col("ends")
     run_ends = F.filter(
-        F.sequence(F.lit(1), F.size(hashes)), lambda end: ~F.get(hashes, end).eqNullSafe(hashes[end - 1])
+        F.sequence(F.lit(1), F.size(hashes)), lambda end, last: ~F.get(hashes, end).eqNullSafe(hashes[last])
     )
-    by_weight = F.transform("weights", lambda weight, position: F.shiftleft(weight.cast("bigint"), 32) + position)
-    leaders = F.slice(F.reverse(F.sort_array(by_weight)), 1, _LEADING_TERMS)
+    starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+    weights = F.zip_with(starts, ends, lambda start, end: end - start)
     return (
         hashed.withColumn("hashes", F.when(F.size(hashes) > 0, F.sort_array(hashes)).otherwise(F.array(F.lit(0))))
         .withColumn("ends", run_ends)
-        .select(
-            *key,
-            F.transform(ends, lambda end: hashes[end - 1]).alias("terms"),
-            F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0))).alias("weights"),
-        )
-        .withColumn("leaders", F.transform(leaders, lambda leader: leader.bitwiseAND(2**32 - 1).cast("int")))
+        .select(*key, F.array_distinct(hashes).alias("terms"), weights.alias("weights"))
+        .withColumn("heaviest", F.sort_array(F.array_distinct("weights"), asc=False))
     )
 
 
 def _contenders(weighted: DataFrame, key: Sequence[str], samples: int) -> DataFrame:
     """A row per sample and term, but for terms that provably lose to one of the text's heaviest.
 
-    This spares most of the logarithms and never changes a winner.
+    A cheap bound spares most of the logarithms, and the exact rank then keeps all but a few rows per sample
+    out of the aggregate. Neither changes a winner.
     """
     places = range(_LEADING_TERMS)
-    # A text of fewer terms has some lead twice. Values that cannot be null spare a null test, for which
+    # A text of fewer weights has some term lead twice. Values that cannot be null spare a null test, for which
     # Catalyst would compute them a second time.
-    leaders = {
-        f"{column}_{place}": F.coalesce(F.get(column, F.get("leaders", place % F.size("leaders"))), F.lit(0))
-        for column in ("terms", "weights")
-        for place in places
-    }
-    ranks = (_Draw(F.col(f"terms_{place}"), F.col(f"weights_{place}"), F.col("seed")).rank for place in places)
+    leaders = {}
+    for place in places:
+        weight = F.get("heaviest", place % F.size("heaviest"))
+        term = F.get("terms", F.array_position("weights", weight).cast("int") - 1)
+        leaders |= {f"term_{place}": F.coalesce(term, F.lit(0)), f"weight_{place}": F.coalesce(weight, F.lit(0))}
+    ranks = (_Draw(F.col(f"term_{place}"), F.col(f"weight_{place}"), F.col("seed")).rank for place in places)
     draw = _Draw(F.col("term"), F.col("weight"), F.col("seed"))
     seeds = F.array(*(F.xxhash64(F.lit(sample)) for sample in range(samples)))
     return (
@@ -112,5 +112,6 @@ def _contenders(weighted: DataFrame, key: Sequence[str], samples: int) -> DataFr
         .select("*", F.posexplode_outer("terms").alias("position", "term"))
         .withColumn("weight", F.get("weights", "position"))
         .where(draw.least_weighted_rank <= F.col("rank_to_beat") * F.col("weight"))
+        .where(F.coalesce(draw.rank, F.lit(0.0)) <= F.col("rank_to_beat"))
         .select(*key, "sample", "term", draw.level.alias("level"), draw.rank.alias("rank"))
     )
