@@ -19,9 +19,10 @@ from saldora.operators.skew import lookup_join, store_lookup
 from saldora.operators.staging import materialize, materialize_measuring
 
 _CALL = ["conv_id", "call_id"]
-# The keywords of JSON Schema that are checked, on the arguments themselves and not on what they contain.
-_SCHEMA = """properties map<string, struct<type: string, enum: array<variant>, minimum: double, maximum: double,
-    maxLength: bigint>>, required array<string>, additionalProperties boolean"""
+# The keywords of JSON Schema that are checked, at any depth of the arguments. Others are ignored.
+_RULE = """struct<type: string, enum: array<variant>, minimum: double, maximum: double, maxLength: bigint,
+    properties: map<string, variant>, required: array<string>, additionalProperties: boolean, items: variant>"""
+_NODE = f"struct<path: string, value: variant, kind: string, rule: {_RULE}>"
 # JSON Schema's name for each type of variant.
 _JSON_TYPES = {
     "VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "BIGINT": "integer", "DECIMAL": "number",
@@ -61,7 +62,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
             ).alias("problems"),
         )
     )
-    declared = schemas.select("name", F.from_json("parameters", _SCHEMA).alias("schema"), F.lit(True).alias("known"))
+    # Every level of a schema opens a brace, so their number bounds its depth.
+    levels = F.regexp_count(F.coalesce("parameters", F.lit("")), F.lit("[{]"))
+    declared = schemas.select("name", F.try_parse_json("parameters").alias("schema"), levels.alias("levels"))
     checked = lookup_join(_with_depth(linked), declared, ["name"], small=small, count_keys_in=linked)
     problems = F.concat("problems", F.when(F.col("called"), _argument_problems()).otherwise(F.array()))
     return checked.withColumn("parsed", F.try_parse_json("arguments")).select(
@@ -121,38 +124,83 @@ def _waiting(edges: DataFrame) -> list[DataFrame]:
 
 
 def _argument_problems() -> Column:
-    """What is wrong with the ``parsed`` arguments according to the tool's ``schema``."""
-    schema, given = F.col("schema"), F.col("parsed").try_cast("map<string, variant>")
-
-    def problem(entry: Column) -> Column:
-        rule, value = F.try_element_at(schema["properties"], entry["key"]), entry["value"]
-        kind = _json_type(value)
-        number = F.when(kind.isin("integer", "number"), value.try_cast("double"))
-        # A list of types reaches here as its JSON text, in which no type's name is part of another's.
-        fits = (
-            rule["type"].contains(kind)
-            | (rule["type"].contains("number") & (kind == "integer"))
-            | (rule["type"].contains("integer") & (kind == "number") & (number == F.rint(number)))
-        )
-        choices = F.transform(rule["enum"], lambda choice: F.coalesce(F.to_json(choice), F.lit("null")))
-        fault = (
-            F.when(rule.isNull() & ~schema["additionalProperties"], "unexpected_argument")
-            .when(~fits, "wrong_type")
-            .when(~F.array_contains(choices, F.coalesce(F.to_json(value), F.lit("null"))), "not_in_enum")
-            .when((number < rule["minimum"]) | (number > rule["maximum"]), "out_of_range")
-            .when((kind == "string") & (F.length(value.try_cast("string")) > rule["maxLength"]), "too_long")
-        )
-        return F.concat(fault, F.lit(":"), entry["key"])
+    """What is wrong with the ``parsed`` arguments according to the tool's ``schema``, as ``fault:stops[2].city``.
+
+    Arguments and schema are walked together, a level at a time, so the expression's size does not depend on either.
+    """
+
+    def descend(walk: Column, _: Column) -> Column:
+        ruled = F.filter(walk["nodes"], lambda node: node["rule"].isNotNull())
+        problems = F.concat(walk["problems"], F.flatten(F.transform(ruled, _faults)))
+        return F.struct(F.flatten(F.transform(ruled, _children)).alias("nodes"), problems.alias("problems"))
 
-    absent = F.array_except(F.coalesce(schema["required"], F.array()), F.map_keys(given))
-    missing = F.transform(absent, lambda name: F.concat(F.lit("missing_argument:"), name))
+    root = _node(F.lit(None).cast("string"), F.col("parsed"), F.col("schema"), F.lit("object"))
+    start = F.struct(F.array(root), F.array()).cast(f"struct<nodes: array<{_NODE}>, problems: array<string>>")
     return (
-        F.when(F.isnull("known"), F.lit(["unknown_tool"]))
-        .when(given.isNull(), F.lit(["malformed_arguments"]))
-        .otherwise(F.array_compact(F.concat(missing, F.transform(F.map_entries(given), problem))))
+        F.when(F.isnull("levels"), F.lit(["unknown_tool"]))
+        .when(_members(F.col("parsed")).isNull(), F.lit(["malformed_arguments"]))
+        .otherwise(F.array_compact(F.aggregate(F.array_repeat(F.lit(0), F.col("levels")), start, descend)["problems"]))
     )
 
 
+def _node(path: Column, value: Column, schema: Column, kind: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"), kind.alias("kind"), schema.try_cast(_RULE).alias("rule"))
+
+
+def _children(node: Column) -> Column:
+    """The members of an object or the elements of an array, each with the part of the schema that rules it."""
+    path, value, rule = node["path"], node["value"], node["rule"]
+
+    def member(entry: Column) -> Column:
+        name, content = entry["key"], entry["value"]
+        schema = F.try_element_at(rule["properties"], name)
+        return _node(F.concat_ws(".", path, name), content, schema, _json_type(content))
+
+    def element(content: Column, index: Column) -> Column:
+        return _node(F.format_string("%s[%s]", path, index), content, rule["items"], _json_type(content))
+
+    return (
+        F.when(node["kind"] == "object", F.transform(F.map_entries(_members(value)), member))
+        .when(node["kind"] == "array", F.transform(value.try_cast("array<variant>"), element))
+        .otherwise(F.array())
+    )
+
+
+def _faults(node: Column) -> Column:
+    """The problems of one value, without those of its children; nulls stand for checks that passed."""
+    path, value, kind, rule = (node[field] for field in ("path", "value", "kind", "rule"))
+    number = F.when(kind.isin("integer", "number"), value.try_cast("double"))
+    # A list of types reaches here as its JSON text, in which no type's name is part of another's.
+    fits = (
+        rule["type"].contains(kind)
+        | (rule["type"].contains("number") & (kind == "integer"))
+        | (rule["type"].contains("integer") & (kind == "number") & (number == F.rint(number)))
+    )
+    choices = F.transform(rule["enum"], lambda choice: F.coalesce(F.to_json(choice), F.lit("null")))
+    fault = (
+        F.when(~fits, "wrong_type")
+        .when(~F.array_contains(choices, F.coalesce(F.to_json(value), F.lit("null"))), "not_in_enum")
+        .when((number < rule["minimum"]) | (number > rule["maximum"]), "out_of_range")
+        .when((kind == "string") & (F.length(value.try_cast("string")) > rule["maxLength"]), "too_long")
+    )
+
+    def for_each(name: str, members: Column) -> Column:
+        named = F.transform(members, lambda member: F.concat(F.lit(f"{name}:"), F.concat_ws(".", path, member)))
+        return F.coalesce(named, F.array())
+
+    given, declared = F.map_keys(_members(value)), F.coalesce(F.map_keys(rule["properties"]), F.array())
+    return F.concat(
+        F.array(F.concat(fault, F.lit(":"), path)),
+        for_each("missing_argument", F.array_except(rule["required"], given)),
+        for_each("unexpected_argument", F.when(~rule["additionalProperties"], F.array_except(given, declared))),
+    )
+
+
+def _members(value: Column) -> Column:
+    """A JSON object as a map; null for any other value."""
+    return value.try_cast("map<string, variant>")
+
+
 def _json_type(value: Column) -> Column:
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     variant_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)

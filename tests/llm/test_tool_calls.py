@@ -26,6 +26,14 @@ WEATHER = {
     "required": ["city"],
     "additionalProperties": False,
 }
+TRIP = {
+    "type": "object",
+    "properties": {
+        "stops": {"type": "array", "items": {"type": "object", **WEATHER}},
+        "grid": {"items": {"items": {"type": "integer"}}},
+    },
+    "additionalProperties": {},
+}
 
 
 def table(spark, rows, schema):
@@ -35,7 +43,8 @@ def table(spark, rows, schema):
 
 def link(spark, calls, results=None):
     results = [(call[0], call[2], "done") for call in calls] if results is None else results
-    tools = table(spark, [("weather", json.dumps(WEATHER)), ("any", None)], "name string, parameters string")
+    schemas = [("weather", json.dumps(WEATHER)), ("trip", json.dumps(TRIP)), ("any", None)]
+    tools = table(spark, schemas, "name string, parameters string")
     return link_tool_calls(table(spark, calls, CALLS), table(spark, results, RESULTS), tools)
 
 
@@ -52,6 +61,21 @@ def test_arguments_are_checked_against_the_schema(spark):
     assert [problems for _, problems in rows_of(linked, "turn", "problems")] == list(cases.values())
 
 
+def test_nested_arguments_are_checked_and_named_by_their_path(spark):
+    cases = {
+        '{"stops": [{"city": "Oslo"}], "grid": [[1, 2], []], "free": {"a": [null]}}': [],
+        '{"stops": [{"city": "Oslo", "x": 1}, {"days": 9}, null]}': [
+            "missing_argument:stops[1].city",
+            "out_of_range:stops[1].days",
+            "unexpected_argument:stops[0].x",
+            "wrong_type:stops[2]",
+        ],
+        '{"stops": {"city": 1}, "grid": [[1], [2, "3"]]}': ["wrong_type:grid[1][1]", "wrong_type:stops"],
+    }
+    linked = link(spark, [(1, turn, f"c{turn}", "trip", text, None) for turn, text in enumerate(cases)])
+    assert [problems for _, problems in rows_of(linked, "turn", "problems")] == list(cases.values())
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_calls_are_ordered_by_their_longest_chain_and_faulty_links_are_named(spark):
     needs = {"a": "bd", "b": "c", "c": "d", "d": "e", "p": "q", "q": "p", "r": "qd", "s": "s", "t": "?", "u": "z"}
