@@ -14,10 +14,8 @@ from typing import BinaryIO
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_VERSION_LINE_BYTES = len(b"WARC/1.1\r\n")
-_POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
-_HEADER_END = re.compile(_BLANK_LINE)
+_VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
+_VERSION_LINE_BYTES = len(_VERSION_LINES[0])
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _LONGEST_HEADER, _LONGEST_RECORD = 1 << 20, 1 << 29
@@ -65,11 +63,12 @@ class _Window:
             self._held = self._file.read(max(end - self._start, self._width))
         return self._held[start - self._start : end - self._start]
 
-    def find(self, mark: re.Pattern[bytes], start: int, end: int) -> int | None:
+    def find(self, marks: tuple[bytes, ...], start: int, end: int) -> int | None:
         """Where the first mark between the offsets begins. A mark is no longer than a version line."""
         for position in range(start, min(end, self.size), _READ_STEP):
-            if found := mark.search(self.read(position, min(_READ_STEP + _VERSION_LINE_BYTES, end - position))):
-                return position + found.start()
+            stretch = self.read(position, min(_READ_STEP + _VERSION_LINE_BYTES, end - position))
+            if found := [offset for offset in map(stretch.find, marks) if offset >= 0]:
+                return position + min(found)
         return None
 
 
@@ -111,7 +110,7 @@ def _salvaged(data: _Window, longest_member: int, longest_block: int) -> Iterato
             found = _member_at(data, position, longest_member) or [_record_at(data, position, longest_block)]
         except _Damage as damage:
             gap = gap or Gap(position, data.size, str(damage))
-            position = data.find(_POSSIBLE_START, position + 1, data.size) or data.size
+            position = data.find((_GZIP_MAGIC, *_VERSION_LINES), position + 1, data.size) or data.size
         else:
             if gap:
                 yield replace(gap, end=position)
@@ -144,9 +143,9 @@ def _member_at(data: _Window, start: int, longest: int) -> list[Record | Gap]:
 
 
 def _record_at(data: _Window, start: int, longest: int) -> Record:
-    if not _VERSION_LINE.match(data.read(start, _VERSION_LINE_BYTES)):
+    if data.read(start, _VERSION_LINE_BYTES) not in _VERSION_LINES:
         raise _Damage("no version line")
-    header_start, header_end = start + _VERSION_LINE_BYTES, data.find(_HEADER_END, start, start + _LONGEST_HEADER)
+    header_start, header_end = start + _VERSION_LINE_BYTES, data.find((_BLANK_LINE,), start, start + _LONGEST_HEADER)
     if header_end is None:
         raise _Damage("unterminated header")
     fields = _fields(data.read(header_start, header_end - header_start))
