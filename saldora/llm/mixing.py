@@ -15,6 +15,8 @@ from saldora.operators.staging import materialize, materialize_measuring
 # Adds a ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
+SEEDS = range(32)
+
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
     """The given weight for each source, null included, and ``default`` for all others."""
@@ -39,6 +41,11 @@ def word_count(text: Column | str = "text") -> Column:
     return F.size(words(text)).cast("bigint")
 
 
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and the ``size`` in words of every row, stored so that texts are split only once."""
+    return materialize(documents.select("doc_id", "source", word_count().alias("size")))
+
+
 def source_rates(sizes: DataFrame, weigh: Weighting, budget: float = 1.0, most_repeats: float = 4.0) -> DataFrame:
     """From each document's ``source`` and ``size``: per source its ``source_size``, ``target`` and ``rate``.
 
@@ -68,28 +75,48 @@ def with_source_rates(documents: DataFrame, rates: DataFrame) -> DataFrame:
     return unboxed(_rated(documents, rates), "source_size", "target", "rate")
 
 
-def repeat_documents(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def choose_seeds(sizes: DataFrame, rates: DataFrame, seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """Add to ``rates`` the ``seed`` whose draws take the source closest to its target; of equals, the smallest.
+
+    ``sizes`` has each document's ``doc_id``, ``source`` and ``size``. Where a few documents hold much of a source,
+    one set of draws can miss the target by far. Choosing among several shifts the chances of just such documents;
+    with a single seed all draws are independent. One pass sums the words drawn under every seed.
+    """
+
+    def miss(seed: int) -> Column:
+        drawn = F.sum(_extra_copies(F.lit(seed)) * F.col("row.size"))
+        return F.struct(F.abs(drawn - F.col("rate") % 1 * F.col("source_size")), F.lit(seed).alias("seed"))
+
+    closest = F.array_min(F.array(*map(miss, seeds)))["seed"]
+    return _rated(sizes, rates).groupBy("row.source", "source_size", "target", "rate").agg(closest.alias("seed"))
+
+
+def repeat_documents(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Each row ``floor(rate)`` times, and once more with the probability of the rate's fraction.
 
-    The added column ``copy`` numbers a row's copies from 1 and replaces any of that name. The draw is a hash
-    of ``seed`` and ``doc_id``, so reruns agree, and rows that share an id, null included, share their draw.
+    ``rates`` comes from ``choose_seeds``. The added column ``copy`` numbers a row's copies from 1 and replaces any
+    of that name. The draw is a hash of the source's ``seed`` and ``doc_id``, so reruns agree, and rows of a source
+    that share an id, null included, share their draw.
     """
-    rate = F.col("rate")
-    extra = uniform(F.lit(seed), "row.doc_id") < rate - F.floor(rate)
-    counted = _rated(documents, rates).select("row", (F.floor(rate) + extra.cast("int")).cast("int").alias("copies"))
+    copies = (F.floor("rate") + _extra_copies(F.col("seed"))).cast("int")
+    counted = _rated(documents, rates).select("row", copies.alias("copies"))
     return unboxed(counted.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), "copy")
 
 
 def mix_sources(
-    documents: DataFrame, weigh: Weighting, budget: float = 1.0, most_repeats: float = 4.0, seed: int = 0
+    documents: DataFrame, weigh: Weighting, budget: float = 1.0, most_repeats: float = 4.0, seeds: Sequence[int] = SEEDS
 ) -> DataFrame:
     """``repeat_documents`` at the ``source_rates`` of the documents' words. A null or empty text has none."""
-    rates = source_rates(documents.select("source", word_count().alias("size")), weigh, budget, most_repeats)
-    return repeat_documents(documents, rates, seed)
+    sizes = document_sizes(documents)
+    return repeat_documents(documents, choose_seeds(sizes, source_rates(sizes, weigh, budget, most_repeats), seeds))
+
+
+def _extra_copies(seed: Column) -> Column:
+    return (uniform(seed, "row.doc_id") < F.col("rate") - F.floor("rate")).cast("int")
 
 
 def _rated(documents: DataFrame, rates: DataFrame) -> DataFrame:
     # A mark before every real name leaves the empty key for the null source, which a join would otherwise drop.
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
-    lookup, small = store_lookup(rates.select(key, "source_size", "target", "rate"))
+    lookup, small = store_lookup(rates.select(key, "*").drop("source"))
     return lookup_join(boxed(documents, key), lookup, ["source_key"], "inner", small=small)

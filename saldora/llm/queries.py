@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldora.llm import recipe
+from saldora.llm import mixing, recipe
 from saldora.llm.decontamination import with_contamination
 from saldora.llm.language_id import fit_centroids, with_language
 from saldora.llm.language_model import backoff_scores
-from saldora.llm.mixing import cycling_weights, repeat_documents, source_rates, with_source_rates, word_count
 from saldora.llm.personal_data import FIXED_KINDS, with_personal_spans
 from saldora.llm.simhash import near_duplicate_groups
 from saldora.llm.text import read_table
 from saldora.llm.toxicity import with_toxicity
 from saldora.llm.warc import archive_index, read_archives, write_archives
-from saldora.operators.staging import materialize
 from saldora.sources.scratch import scratch_folder
 
 
@@ -62,13 +60,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that are repeated or share an id each report the words taken of that row alone.
     """
-    sizes = materialize(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
-    rates = source_rates(sizes, cycling_weights(recipe.SOURCE_WEIGHTS), recipe.MIX_BUDGET, recipe.MOST_REPEATS)
+    sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
+    weigh = mixing.cycling_weights(recipe.SOURCE_WEIGHTS)
+    rates = mixing.source_rates(sizes, weigh, recipe.MIX_BUDGET, recipe.MOST_REPEATS)
+    mixed = mixing.repeat_documents(sizes, mixing.choose_seeds(sizes, rates))
     document = F.struct(*sizes.columns).alias("document")
-    copies = repeat_documents(sizes, rates).groupBy(document).agg(F.max("copy").alias("copies"))
+    copies = mixed.groupBy(document).agg(F.max("copy").alias("copies"))
     taken = (F.coalesce("copies", F.lit(0)) * F.col("size")).alias("taken")
     return (
-        with_source_rates(sizes.select("*", document), rates)
+        mixing.with_source_rates(sizes.select("*", document), rates)
         .join(copies, "document", "left")
         .select("doc_id", "size", "source_size", "target", taken, "source")
     )

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from saldora.llm.mixing import cycling_weights, mix_sources, named_weights, source_rates, word_count
 from saldora.llm.queries import source_mix
@@ -33,6 +34,18 @@ def test_a_hot_source_reaches_its_target_and_reruns_agree(spark):
     assert uses == pytest.approx(expected, abs=60) and uses["books", 2] == 1000
 
 
+def test_choosing_among_seeds_gives_each_source_its_closest_single_draw(spark):
+    texts = spark.range(60).selectExpr("id AS doc_id", "repeat('a ', int(id * id)) AS text")
+    corpus = texts.withColumn("source", F.expr("string(doc_id % 3)"))
+
+    def misses(seeds):
+        mixed = mix_sources(corpus, cycling_weights([1]), budget=0.5, seeds=seeds)
+        target = sum(number**2 for number in range(60)) / 6
+        return [abs(taken - target) for _, taken in rows_of(mixed.groupBy("source").agg(F.sum(word_count())))]
+
+    assert misses([1, 2]) == list(map(min, misses([1]), misses([2])))
+
+
 def test_odd_rows_keep_their_columns(spark):
     odd = odd_documents(spark)
     doubled = mix_sources(odd, named_weights({None: 2}, default=1), budget=5, most_repeats=2)
@@ -59,3 +72,7 @@ def test_the_sample_corpus_is_mixed_within_its_limits(spark):
     assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(budget)
     assert sum(row.taken for row in rows) == pytest.approx(budget, rel=0.05)
     assert all(row.taken in (0, row.size, 2 * row.size) and row.target <= 2 * row.source_size for row in rows)
+    taken = Counter()
+    for row in rows:
+        taken[row.source] += row.taken
+    assert taken == pytest.approx({row.source: row.target for row in rows}, rel=0.03)
