@@ -10,6 +10,7 @@ from saldora.llm.span_tagger import SpanTagger, fit_tagger
 from saldora.llm.text import in_fold, read_table
 from saldora.llm.toxicity import Lexicon, default_lexicon, learn_terms
 
+STEM_LETTERS = (4, 5, 6)
 SHINGLE_WORDS, BIT_DISTANCE = 3, 3
 SOURCE_WEIGHTS, MIX_BUDGET, MOST_REPEATS = (3, 1, 2), 1.5, 2.0
 
@@ -24,9 +25,9 @@ def language_held_out() -> Column:
 
 
 def toxicity_lexicon(documents: DataFrame, data_dir: str) -> Lexicon:
-    """The built-in insults, and the terms that the ``labels`` table reveals in these documents."""
+    """The built-in insults, and the words and stems that the ``labels`` table reveals in these documents."""
     labels = read_table(documents.sparkSession, data_dir, "labels").where(~toxicity_held_out())
-    return default_lexicon().extended(learn_terms(documents, labels))
+    return default_lexicon().extended(learn_terms(documents, labels, stem_letters=STEM_LETTERS))
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

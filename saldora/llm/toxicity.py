@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,12 +33,16 @@ _INNOCENT_PHRASES = (
     "take out the trash", "trash bag", "trash can", "cubo de basura",
 )
 _MOST_TERMS = 1_000_000
+_ANY_ENDING = "*"
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Words and phrases with ``weights`` from 0 to 1, and ``exceptions`` inside which they do not count.
 
+    A term that ends in ``*`` is a stem: ``idiot*`` matches every word that begins so. A word that several terms
+    match counts once, at the highest of their weights.
+
     A text's density is the weight of its matches over its words plus ``padding_words``; the padding keeps one
     mild word from condemning a short text. The score rises with the density and reaches the threshold of 0.7
     at one full-weight match in ``words_per_match``.
@@ -51,14 +55,14 @@ class Lexicon:
 
     def extended(self, weights: Mapping[str, float]) -> Lexicon:
         """This lexicon with more terms, whose weights replace those of terms that fold alike."""
-        merged = {_pattern(term).strip(): weight for terms in (self.weights, weights) for term, weight in terms.items()}
+        merged = {_folded_term(term): weight for terms in (self.weights, weights) for term, weight in terms.items()}
         return Lexicon(merged, self.exceptions, self.padding_words, self.words_per_match)
 
     def assess(self, text: str) -> tuple[float, int]:
         """The text's score and its number of matches. A match inside a longer one or an exception is void."""
         words = folded_words(text)
         weights, reach = [], 0
-        for _, end, weight in sorted(self._matches(f" {' '.join(words)} "), key=lambda m: (m[0], -m[1], m[2])):
+        for _, end, weight in sorted(self._matches(f" {' '.join(words)} "), key=_precedence):
             if end > reach and weight:
                 weights.append(weight)
             reach = max(reach, end)
@@ -71,7 +75,7 @@ class Lexicon:
             for last, spellings in self._automaton.iter(unaccented(folded)):
                 for pattern, weight in spellings.items():
                     if pattern.isascii() or folded.endswith(pattern, 0, last + 1):
-                        yield last + 1 - len(pattern), last, weight
+                        yield last + 1 - len(pattern), folded.index(" ", last), weight
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -103,19 +107,24 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     return documents.where(_assessment(lexicon)["score"] < THRESHOLD)
 
 
-def learn_terms(documents: DataFrame, labels: DataFrame, least_weight: float = 0.4) -> dict[str, float]:
+def learn_terms(
+    documents: DataFrame, labels: DataFrame, least_weight: float = 0.4, stem_letters: Sequence[int] = ()
+) -> dict[str, float]:
     """Weights for the words that mark the documents which ``labels`` (``doc_id``, ``toxic`` 0 or 1) call toxic.
 
     A word weighs as much as one can be sure that a text with it is toxic, counted over all labelled texts.
     The harmless words of a much copied toxic text would look just as sure. So exact copies count once, a text
     vouches only for its surest words, and a word needs most of its toxic texts to vouch for it.
 
+    Words cut to each of ``stem_letters`` compete as stems by the same rules. They pool the evidence for inflected
+    forms that are each too rare, and match forms that no labelled text has.
+
     Rows without an id or a label teach nothing. An id that is labelled both ways counts as toxic. More than
     a million terms are an error, since the lexicon goes to every executor.
     """
     verdicts, small = store_lookup(labels.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")).dropna())
     labelled = lookup_join(documents.select("doc_id", "text"), verdicts, ["doc_id"], "inner", small=small)
-    vocabulary = map_texts("text", lambda texts: [" ".join(sorted(set(folded_words(t)))) for t in texts], "string")
+    vocabulary = map_texts("text", lambda texts: [_vocabulary(text, stem_letters) for text in texts], "string")
     toxic = materialize(labelled.where("toxic").select(vocabulary.alias("terms")).distinct())
     uses = toxic.select(F.xxhash64("terms").alias("text_id"), "terms").select("text_id", _each_term("terms"))
     suspects, small = store_lookup(
@@ -137,6 +146,12 @@ def learn_terms(documents: DataFrame, labels: DataFrame, least_weight: float = 0
     return dict(sorted(terms))
 
 
+def _vocabulary(text: str, stem_letters: Sequence[int]) -> str:
+    words = set(folded_words(text))
+    stems = {word[:letters] for letters in stem_letters for word in words if len(word) >= letters}
+    return " ".join(sorted([*words, *(stem + _ANY_ENDING for stem in stems)]))
+
+
 def _vouched_for(uses: DataFrame) -> DataFrame:
     """``term`` and ``weight`` of the terms whose odds are mostly within a factor of five of a text's best."""
     odds = F.col("weight") / (1 - F.col("weight"))
@@ -165,6 +180,16 @@ def _assessment(lexicon: Lexicon) -> Column:
     return map_texts("text", lambda texts: map(lexicon.assess, texts), "score double, n_matches bigint")
 
 
+def _precedence(match: tuple[int, int, float]) -> tuple:
+    """Earlier matches first, then longer ones, then exceptions, then heavier ones."""
+    start, end, weight = match
+    return start, -end, weight > 0, -weight
+
+
+def _folded_term(term: str) -> str:
+    return " ".join(folded_words(term)) + (_ANY_ENDING if term.endswith(_ANY_ENDING) else "")
+
+
 def _pattern(term: str) -> str:
-    """Spaces around a term make it match whole words only."""
-    return f" {' '.join(folded_words(term))} "
+    """Spaces around a term make it match whole words only. A stem has none after it."""
+    return f" {_folded_term(term)} ".removesuffix(f"{_ANY_ENDING} ")

@@ -46,6 +46,21 @@ def test_a_term_with_accents_needs_them():
     assert [Lexicon({"débile": 1.0}).assess(text)[1] for text in ("DÉBILE", "débile", "debile")] == [1, 1, 0]
 
 
+def test_a_stem_matches_any_ending_once_and_yields_to_exceptions():
+    lexicon = Lexicon({"zorp*": 0.5, "*": 1.0}, ("zorpal", "zorped egg"), 0, 1).extended({"Z0RPI*": 1.0, "zorps": 0.2})
+    assert lexicon.assess("z0rping") == (pytest.approx(THRESHOLD), 1)
+    assert lexicon.assess("zorp") == lexicon.assess("zorps") == (pytest.approx(1 - 0.3**0.5), 1)
+    assert lexicon.assess("zor unzorp zorpal zorped egg") == (0, 0)
+
+
+def test_stems_pool_forms_that_are_each_too_rare_to_learn(spark):
+    toxic = [f"{prose(seed, 30)} zorp{ending}" for seed, ending in enumerate("abcdefghjkmn")]
+    texts = documents(spark, toxic + [prose(seed, 60) for seed in range(100, 200)])
+    labels = from_records(spark, [(number, int(number < len(toxic))) for number in range(len(toxic) + 100)], LABELS)
+    assert learn_terms(texts, labels) == {}
+    assert learn_terms(texts, labels, stem_letters=(4, 5)) == {"zorp*": pytest.approx(12 / 16)}
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_learning_finds_the_marking_word_but_not_the_rest_of_a_much_copied_text(spark):
     toxic = [f"{prose(seed, 30)} zorp" for seed in range(20)] + [f"zorp teapot {'x' * n}" for n in range(1, 60)]
