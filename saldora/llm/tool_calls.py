@@ -19,6 +19,8 @@ from saldora.operators.skew import lookup_join, store_lookup
 from saldora.operators.staging import materialize, materialize_measuring
 
 _CALL = ["conv_id", "call_id"]
+# Calls that share an id are compared by these first, so ordering picks the same one without reading arguments.
+_PLACE = ["turn", "depends_on"]
 # The keywords of JSON Schema that are checked, at any depth of the arguments. Others are ignored.
 _RULE = """struct<type: string, enum: array<variant>, minimum: double, maximum: double, maxLength: bigint,
     properties: map<string, variant>, required: array<string>, additionalProperties: boolean, items: variant>"""
@@ -39,72 +41,70 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     Nothing is dropped for being faulty; ``problems`` names what is wrong. Repeated rows count once. If different
     calls or results share an id, the smallest is used. A null id is an id like any other, but is a problem, and
-    nothing can depend on it.
+    nothing can depend on it. The result is stored, so reading it again repeats no check.
     """
     schemas, small = store_lookup(tools.groupBy("name").agg(F.min("parameters").alias("parameters")), width=20)
-    made = _one_per_id(calls, "call", "turn", "name", "arguments", "depends_on")
-    answered = _one_per_id(results, "result", "content")
-    answered = answered.withColumnsRenamed({name: f"result_{name}" for name in (*_CALL, "differ")})
-    same_id = F.expr("conv_id <=> result_conv_id AND call_id <=> result_call_id")
-    linked = materialize(
-        made.join(answered.hint("shuffle_hash"), same_id, "full").select(
-            *(F.coalesce(name, f"result_{name}").alias(name) for name in _CALL),
-            "call.*",
+    # Every level of a schema opens a brace, so their number bounds its depth.
+    levels = F.regexp_count(F.coalesce("parameters", F.lit("")), F.lit("[{]")).alias("levels")
+    declared = schemas.select("name", F.try_parse_json("parameters").try_cast(_RULE).alias("rule"), levels)
+    # All three sides are grouped by the join's key, so arguments and contents cross the network once.
+    paired = (
+        _one_per_id(calls, "call", *_PLACE, "name", "arguments")
+        .join(_dependency_outcomes(calls), "id", "left")
+        .join(_one_per_id(results, "result", "content").hint("shuffle_hash"), "id", "full")
+        .withColumn("name", F.col("call.name"))
+    )
+    called, answered = F.isnotnull("call"), F.isnotnull("result")
+    link_problems = _named(
+        missing_id=F.isnull("id.call_id"),
+        conflicting_calls=F.col("calls_differ"),
+        conflicting_results=F.col("results_differ"),
+        missing_result=~answered,
+        orphan_result=~called,
+        unmet_dependency=F.col("unmet"),
+        cyclic_dependency=F.col("cyclic"),
+    )
+    problems = F.concat(link_problems, F.when(called, _argument_problems()).otherwise(F.array()))
+    checked = lookup_join(paired, declared, ["name"], small=small, count_keys_in=calls)
+    return materialize(
+        checked.withColumn("parsed", F.try_parse_json("call.arguments")).select(
+            "id.*",
+            "call.turn",
+            "name",
+            F.coalesce(F.to_json("parsed"), "call.arguments").alias("arguments"),
             "result.content",
-            F.isnotnull("call").alias("called"),
-            F.isnotnull("result").alias("answered"),
-            _named(
-                missing_id=F.coalesce("call_id", "result_call_id").isNull(),
-                conflicting_calls=F.col("differ"),
-                conflicting_results=F.col("result_differ"),
-                missing_result=F.isnull("result"),
-                orphan_result=F.isnull("call"),
-            ).alias("problems"),
+            called.alias("called"),
+            answered.alias("answered"),
+            F.when(called & F.isnull("cyclic"), F.coalesce("depth", F.lit(0))).alias("depth"),
+            F.sort_array(problems).alias("problems"),
         )
     )
-    # Every level of a schema opens a brace, so their number bounds its depth.
-    levels = F.regexp_count(F.coalesce("parameters", F.lit("")), F.lit("[{]"))
-    declared = schemas.select("name", F.try_parse_json("parameters").alias("schema"), levels.alias("levels"))
-    checked = lookup_join(_with_depth(linked), declared, ["name"], small=small, count_keys_in=linked)
-    problems = F.concat("problems", F.when(F.col("called"), _argument_problems()).otherwise(F.array()))
-    return checked.withColumn("parsed", F.try_parse_json("arguments")).select(
-        *_CALL,
-        "turn",
-        "name",
-        F.coalesce(F.to_json("parsed"), "arguments").alias("arguments"),
-        "content",
-        "called",
-        "answered",
-        "depth",
-        F.sort_array(problems).alias("problems"),
-    )
 
 
 def _one_per_id(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-    values = F.struct(*columns)
-    digest = F.xxhash64(F.to_json(values))
-    return rows.groupBy(*_CALL).agg(F.min(values).alias(name), (F.min(digest) < F.max(digest)).alias("differ"))
+    """The smallest values of each ``id``. As a struct, the id also joins where a part of it is null."""
+    # A hash skips nulls, so it is told where they are.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).alias("digest")
+    return (
+        rows.select(F.struct(*_CALL).alias("id"), F.struct(*columns).alias(name), digest)
+        .groupBy("id")
+        .agg(F.min(name).alias(name), (F.min("digest") < F.max("digest")).alias(f"{name}s_differ"))
+    )
 
 
-def _with_depth(linked: DataFrame) -> DataFrame:
-    """Add ``depth`` and the problems of dependencies. One on an earlier turn is met by the order of the turns."""
-    needs = linked.select(*_CALL, "turn", F.explode(F.array_distinct("depends_on")).alias("needed"))
-    offered = linked.where("called").selectExpr("conv_id", "call_id AS needed", "turn AS needed_turn", "true AS found")
+def _dependency_outcomes(calls: DataFrame) -> DataFrame:
+    """``depth``, ``unmet`` and ``cyclic`` of each ``id`` that waits. The order of turns meets needs of earlier ones."""
+    placed = materialize(_one_per_id(calls, "call", *_PLACE).select("id.*", "call.*"))
+    needs = placed.select(*_CALL, "turn", F.explode(F.array_distinct("depends_on")).alias("needed"))
+    offered = placed.selectExpr("conv_id", "call_id AS needed", "turn AS needed_turn", "true AS found")
     edges = materialize(lookup_join(needs, offered, ["conv_id", "needed"], small=False))
     same_turn = F.expr("found IS NOT NULL AND turn <=> needed_turn")
     unmet = edges.where(~same_turn & F.expr("(needed_turn < turn) IS NOT TRUE")).selectExpr(*_CALL, "true AS unmet")
-    outcomes = (
+    return (
         stack([unmet, *_waiting(edges.where(same_turn).select(*_CALL, "needed"))])
         .groupBy(F.struct(*_CALL).alias("id"))
         .agg(*(F.max(name).alias(name) for name in ("depth", "unmet", "cyclic")))
     )
-    ordered = F.col("called") & ~F.col("cyclic").eqNullSafe(True)
-    problems = F.concat("problems", _named(unmet_dependency=F.col("unmet"), cyclic_dependency=F.col("cyclic")))
-    return (
-        linked.withColumn("id", F.struct(*_CALL))
-        .join(outcomes, "id", "left")
-        .withColumns({"depth": F.when(ordered, F.coalesce("depth", F.lit(0))), "problems": problems})
-    )
 
 
 def _waiting(edges: DataFrame) -> list[DataFrame]:
@@ -124,7 +124,7 @@ def _waiting(edges: DataFrame) -> list[DataFrame]:
 
 
 def _argument_problems() -> Column:
-    """What is wrong with the ``parsed`` arguments according to the tool's ``schema``, as ``fault:stops[2].city``.
+    """What is wrong with the ``parsed`` arguments according to the tool's ``rule``, as ``fault:stops[2].city``.
 
     Arguments and schema are walked together, a level at a time, so the expression's size does not depend on either.
     """
@@ -134,7 +134,7 @@ def _argument_problems() -> Column:
         problems = F.concat(walk["problems"], F.flatten(F.transform(ruled, _faults)))
         return F.struct(F.flatten(F.transform(ruled, _children)).alias("nodes"), problems.alias("problems"))
 
-    root = _node(F.lit(None).cast("string"), F.col("parsed"), F.col("schema"), F.lit("object"))
+    root = _node(F.lit(None).cast("string"), F.col("parsed"), F.col("rule"), F.lit("object"))
     start = F.struct(F.array(root), F.array()).cast(f"struct<nodes: array<{_NODE}>, problems: array<string>>")
     return (
         F.when(F.isnull("levels"), F.lit(["unknown_tool"]))
@@ -143,8 +143,8 @@ def _argument_problems() -> Column:
     )
 
 
-def _node(path: Column, value: Column, schema: Column, kind: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), kind.alias("kind"), schema.try_cast(_RULE).alias("rule"))
+def _node(path: Column, value: Column, rule: Column, kind: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"), kind.alias("kind"), rule.alias("rule"))
 
 
 def _children(node: Column) -> Column:
@@ -154,10 +154,11 @@ def _children(node: Column) -> Column:
     def member(entry: Column) -> Column:
         name, content = entry["key"], entry["value"]
         schema = F.try_element_at(rule["properties"], name)
-        return _node(F.concat_ws(".", path, name), content, schema, _json_type(content))
+        return _node(F.concat_ws(".", path, name), content, schema.try_cast(_RULE), _json_type(content))
 
     def element(content: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%s]", path, index), content, rule["items"], _json_type(content))
+        place = F.format_string("%s[%s]", path, index)
+        return _node(place, content, rule["items"].try_cast(_RULE), _json_type(content))
 
     return (
         F.when(node["kind"] == "object", F.transform(F.map_entries(_members(value)), member))

@@ -103,6 +103,14 @@ def test_repeated_conflicting_missing_and_null_ids(spark):
     ]
 
 
+def test_of_conflicting_calls_the_one_that_is_kept_is_the_one_that_is_ordered(spark):
+    calls = [(1, 1, "a", "weather", '{"city": "Oslo"}', ["b"]), (1, 1, "a", "any", "{}", ["c"])]
+    assert rows_of(link(spark, [*calls, (1, 1, "b", "any", "{}", [])]), "call_id", "name", "depth", "problems") == [
+        ("a", "weather", 1, ["conflicting_calls"]),
+        ("b", "any", 0, []),
+    ]
+
+
 def test_transcripts_are_canonical_and_long_ones_come_in_parts(spark):
     calls = [(1, 1, "a", "any", '{ "z": [1, {"y": null, "b": "é"}], "a": true }', ["b"]), (1, 1, "b", "any", "{", [])]
     linked = materialize(link(spark, calls))
