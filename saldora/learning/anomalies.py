@@ -3,21 +3,35 @@
 Each account gets a profile as a payer and one as a payee. A posting is compared with the profile of each
 side, leaving the posting itself out, and its surprise is the logarithm of how much rarer it is than an
 ordinary one. Accounts with little history lean on the habits of the whole bank.
+
+The postings are shuffled twice, by payer and by payee, and a profile is a window over its account's rows.
+Only *busy* accounts, which are too large for one task, have their profiles summed apart and looked up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldora.marts.dimensions import LegProfile, with_leg_account
+from saldora.marts.dimensions import LegProfile, account_changes
 from saldora.marts.legs import CREDIT, DEBIT
 from saldora.marts.rates import last_known_day_rates, with_rate
 from saldora.model.tables import POSTINGS
-from saldora.operators.skew import HotKeys, fits_broadcast, lookup_join, store_lookup
-from saldora.operators.staging import materialize, materialize_measuring
+from saldora.operators.skew import (
+    HotKeys,
+    copy_into_slices,
+    deal_into_slices,
+    join_on,
+    lookup_join,
+    store_lookup,
+    tasks_for,
+    tasks_to_sort,
+    with_slice_count,
+)
+from saldora.operators.staging import materialize, observe
+from saldora.operators.versions import covers
 from saldora.sources.ledger import Ledger
 
 # The bank's habits count as much as this many of an account's own postings.
@@ -25,6 +39,7 @@ _PRIOR_WEIGHT = 5
 # Least variance of the logarithm of amounts, so that a fixed payment may vary by a tenth without alarm.
 _LEAST_VARIANCE = 0.01
 _PAIR = ["debet_account_rk", "credit_account_rk"]
+_SIDES = (DEBIT, CREDIT)
 _ASPECTS = ("amount", "counterparty", "timing")
 
 
@@ -33,89 +48,146 @@ def score_postings(ledger: Ledger) -> DataFrame:
 
     Scores start at 0. ``main_reason`` names the aspect that contributes most.
     """
-    postings, bank = materialize_measuring(
-        _observations(ledger),
+    postings = ledger.postings.selectExpr(*POSTINGS.columns, "1L AS pair_postings")
+    spark, row_count = postings.sparkSession, postings.count()
+    tasks = max(tasks_for(spark, row_count), tasks_to_sort(spark, row_count))
+    legs = LegProfile.of(postings, [f"{side}_" for side in _SIDES])
+
+    by_payer, observation = observe(
+        _observations(_with_payer_rate(_gathered(postings, DEBIT, legs.hot, tasks), ledger, legs)),
         mean=F.expr("coalesce(avg(size), 0)"),
         variance=F.expr("coalesce(var_pop(size), 0)"),
         late_share=F.expr("(count_if(late) + 1) / (count(*) + 2)"),
     )
-    pairs = materialize(_pair_statistics(postings))
-
-    def look_up(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, small: bool) -> DataFrame:
-        hot = None if small else HotKeys.from_counts(pairs, keys, F.col("postings"))
-        return lookup_join(rows, lookup, keys, how, small=small, hot=hot)
-
-    # Most pairs deal only once, and those need not be looked up.
-    regulars = pairs.where("postings > 1").selectExpr(*_PAIR, "postings AS pair_postings")
-    scored = look_up(postings, regulars, _PAIR, "left", fits_broadcast(regulars)).fillna({"pair_postings": 1})
-    for side in (DEBIT, CREDIT):
-        account = f"{side}_account_rk"
-        profiles, small = store_lookup(_profiles(pairs, account), width=2)
-        surprises = [value.alias(f"{side}_{aspect}_score") for aspect, value in _surprises(bank).items()]
-        with_profile = look_up(scored, profiles, [account], "inner", small)
-        scored = with_profile.select(*scored.columns, *surprises)
-    means = (f"({DEBIT}_{aspect}_score + {CREDIT}_{aspect}_score) / 2 AS {aspect}_score" for aspect in _ASPECTS)
+    carried = [*POSTINGS.columns, "rate", "pair_postings", *_habits(DEBIT)]
+    stored = materialize(_with_profile(by_payer, DEBIT).select(carried))
+    profiled = _with_profile(_observations(_gathered(stored, CREDIT, legs.hot, tasks)), CREDIT)
+    if legs.hot.size:
+        profiled = _with_busy_profiles(profiled, _observations(stored), legs.hot)
+
+    payer, payee = (_surprises(side, observation.get) for side in _SIDES)
+    means = (((payer[aspect] + payee[aspect]) / 2).alias(f"{aspect}_score") for aspect in _ASPECTS)
     scores = {aspect: F.col(f"{aspect}_score") for aspect in _ASPECTS}
     highest = F.greatest(*scores.values())
     reasons = (F.when((score == highest) & (score > 0), aspect) for aspect, score in scores.items())
-    return scored.selectExpr(*POSTINGS.columns, *means).withColumns(
+    return profiled.select(*POSTINGS.columns, *means).withColumns(
         {"score": sum(scores.values()), "main_reason": F.coalesce(*reasons)}
     )
 
 
-def _observations(ledger: Ledger) -> DataFrame:
-    """Postings with ``size``, ``weekday`` and ``late``.
+def _gathered(postings: DataFrame, side: str, busy: HotKeys, tasks: int) -> DataFrame:
+    """Shuffle postings by one side's account and ``_slice``.
 
-    Size is the logarithm of the rouble value at the last known rate; the marts' rate of 1 on days without
-    a quote would make every foreign weekend payment look odd.
+    ``pair_postings`` rises to the pair's count in the slice, which is the whole one unless the account is busy.
     """
-    profile = LegProfile.of(ledger.postings, ["debet_"])
-    debits = with_leg_account(ledger.postings, ledger, ["currency_rk"], prefixes=["debet_"], profile=profile)
-    rates = last_known_day_rates(ledger, profile.days)
-    return with_rate(debits.withColumnRenamed("debet_currency_rk", "currency_rk"), rates, "oper_date").selectExpr(
-        *POSTINGS.columns,
+    account = f"{side}_account_rk"
+    gathered = deal_into_slices(postings, [account], busy).repartition(tasks, account, "_slice")
+    partner = next(name for name in _PAIR if name != account)
+    in_slice = F.count("*").over(Window.partitionBy(account, "_slice", partner))
+    return gathered.withColumn("pair_postings", F.greatest("pair_postings", in_slice))
+
+
+def _with_payer_rate(by_payer: DataFrame, ledger: Ledger, legs: LegProfile) -> DataFrame:
+    """Add the last known ``rate`` of the payer's currency, joining the accounts to the slices where they lie.
+
+    The marts' rate of 1 on days without a quote would make every foreign weekend payment look odd.
+    """
+    account = f"{DEBIT}_account_rk"
+    currencies = account_changes(ledger, ["currency_rk"], legs.days).withColumnRenamed("account_rk", account)
+    currencies = copy_into_slices(currencies, [account], legs.hot)
+    with_currency = join_on(by_payer, currencies, [account, "_slice"], "left", covers("oper_date"))
+    return with_rate(with_currency, last_known_day_rates(ledger, legs.days), "oper_date")
+
+
+def _observations(rated: DataFrame) -> DataFrame:
+    """Add ``size``, the logarithm of the rouble value, ``weekday`` and ``late``."""
+    return rated.selectExpr(
+        "*",
         "log1p(abs(double(debet_amount) * double(rate))) AS size",
         "weekday(oper_date) AS weekday",
         "date(loaded_at) > oper_date AS late",
     )
 
 
-def _pair_statistics(postings: DataFrame) -> DataFrame:
-    """Sums per payer and payee, from which the profiles of both sides add up."""
-    return postings.groupBy(*_PAIR).agg(
-        F.count("*").alias("postings"),
-        F.count("size").alias("sizes"),
-        F.sum("size").alias("size_sum"),
-        F.expr("sum(size * size) AS size_squares"),
-        F.count_if("late").alias("late_postings"),
-        *(F.expr(f"count_if(weekday = {weekday}) AS on_weekday_{weekday}") for weekday in range(7)),
+def _statistics() -> dict[str, Column]:
+    """The sums that make up a profile, but for the number of ``partners``."""
+    return {
+        "postings": F.count("*"),
+        "sizes": F.count("size"),
+        "size_sum": F.sum("size"),
+        "size_squares": F.expr("sum(size * size)"),
+        "late_postings": F.count_if("late"),
+        **{f"on_weekday_{weekday}": F.count_if(F.col("weekday") == weekday) for weekday in range(7)},
+    }
+
+
+def _habits(side: str) -> dict[str, Column]:
+    """What a posting keeps of one side's profile. Of the weekdays it needs only its own."""
+    names = ("partners", "postings", "sizes", "size_sum", "size_squares")
+    return {f"{side}_{name}": F.col(name) for name in names} | {
+        f"{side}_late_postings": F.when(F.col("late"), F.col("late_postings")),
+        f"{side}_on_weekday": F.get(F.array(*(f"on_weekday_{weekday}" for weekday in range(7))), F.col("weekday")),
+    }
+
+
+def _with_profile(gathered: DataFrame, side: str) -> DataFrame:
+    """Add the habits that a posting's slice shows. They are its account's, unless that is busy."""
+    own_slice = Window.partitionBy(f"{side}_account_rk", "_slice")
+    # The shares of one pair's postings add up to 1, so the sum of all shares counts the pairs.
+    partners = F.round(F.sum(1 / F.col("pair_postings")).over(own_slice)).cast("bigint")
+    profile = {"partners": partners} | {name: value.over(own_slice) for name, value in _statistics().items()}
+    return gathered.withColumns(profile).withColumns(_habits(side)).drop(*profile)
+
+
+def _with_busy_profiles(profiled: DataFrame, postings: DataFrame, busy: HotKeys) -> DataFrame:
+    """Put the figures of whole busy accounts, and of pairs of them, in place of those of their slices."""
+    marked = postings
+    for side, account in zip(_SIDES, _PAIR):
+        marked = with_slice_count(marked, [account], busy).selectExpr(*marked.columns, f"_slices > 1 AS {side}_busy")
+    statistics = _statistics()
+    pairs = materialize(
+        marked.where(f"{DEBIT}_busy OR {CREDIT}_busy")
+        .groupBy(*_PAIR, *(f"{side}_busy" for side in _SIDES))
+        .agg(*(value.alias(name) for name, value in statistics.items()))
     )
 
+    def overlay(rows: DataFrame, wholes: DataFrame, keys: list[str], figures: Mapping[str, Column]) -> DataFrame:
+        wholes, small = store_lookup(wholes, width=2)
+        found = lookup_join(rows, wholes, keys, small=small, count_keys_in=postings)
+        replaced = {name: F.when(F.isnotnull("postings"), new).otherwise(F.col(name)) for name, new in figures.items()}
+        return found.withColumns(replaced).select(rows.columns)
 
-def _profiles(pairs: DataFrame, account: str) -> DataFrame:
-    """The habits of the accounts on one side: their number of ``partners`` and the sums over these."""
-    sums = (F.sum(name).alias(name) for name in pairs.columns if name not in _PAIR)
-    return pairs.groupBy(account).agg(F.count("*").alias("partners"), *sums)
+    # Any other pair was counted whole on the side of the account that is not busy.
+    split = pairs.where(f"{DEBIT}_busy AND {CREDIT}_busy").select(*_PAIR, "postings")
+    profiled = overlay(profiled, split, _PAIR, {"pair_postings": F.col("postings")})
+    for side, account in zip(_SIDES, _PAIR):
+        sums = (F.sum(name).alias(name) for name in statistics)
+        profiles = pairs.where(f"{side}_busy").groupBy(account).agg(F.count("*").alias("partners"), *sums)
+        profiled = overlay(profiled, profiles, [account], _habits(side))
+    return profiled
 
 
-def _surprises(bank: Mapping[str, float]) -> dict[str, Column]:
+def _surprises(side: str, bank: Mapping[str, float]) -> dict[str, Column]:
     """Scores of a posting against one side's profile."""
-    size, others, other_sizes = F.col("size"), F.col("postings") - 1, F.col("sizes") - 1
-    own_mean = F.coalesce(F.try_divide(F.col("size_sum") - size, other_sizes), F.lit(bank["mean"]))
-    scatter = F.col("size_squares") - size * size - other_sizes * own_mean * own_mean
+
+    def own(habit: str) -> Column:
+        return F.col(f"{side}_{habit}")
+
+    size, others, other_sizes = F.col("size"), own("postings") - 1, own("sizes") - 1
+    own_mean = F.coalesce(F.try_divide(own("size_sum") - size, other_sizes), F.lit(bank["mean"]))
+    scatter = own("size_squares") - size * size - other_sizes * own_mean * own_mean
     variance = (scatter + _PRIOR_WEIGHT * bank["variance"]) / (other_sizes + _PRIOR_WEIGHT) + _LEAST_VARIANCE
 
     # Shares are compared with an even spread, so an account with many partners is not suspect for that alone.
-    partner_share = (F.col("pair_postings") - 0.5) / (others + F.col("partners") / 2)
-    same_weekday = F.get(F.array(*(f"on_weekday_{weekday}" for weekday in range(7))), F.col("weekday")) - 1
-    weekday_share = (same_weekday + _PRIOR_WEIGHT / 7) / (others + _PRIOR_WEIGHT)
-    late_share = (F.col("late_postings") - 1 + _PRIOR_WEIGHT * bank["late_share"]) / (others + _PRIOR_WEIGHT)
+    partner_share = (F.col("pair_postings") - 0.5) / (others + own("partners") / 2)
+    weekday_share = (own("on_weekday") - 1 + _PRIOR_WEIGHT / 7) / (others + _PRIOR_WEIGHT)
+    late_share = (own("late_postings") - 1 + _PRIOR_WEIGHT * bank["late_share"]) / (others + _PRIOR_WEIGHT)
 
     def positive(value: Column) -> Column:
         return F.greatest(value, F.lit(0.0))
 
     return {
         "amount": positive((size - own_mean) ** 2 / (2 * variance)),
-        "counterparty": positive(-F.ln(partner_share * F.col("partners"))),
+        "counterparty": positive(-F.ln(partner_share * own("partners"))),
         "timing": positive(-F.ln(weekday_share * 7)) + positive(F.when(F.col("late"), -F.ln(late_share))),
     }
