@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +164,9 @@ def test_patches_are_folded_only_into_the_days_they_have_changed_much(spark, war
 
     warehouse.replace_days(BALANCES, frame(spark, BALANCES, OLD[:1]), [jan(1)])
     assert rows_of(warehouse.read_days(BALANCES, [jan(1)])) == OLD[:1]
+
+
+def test_daily_marts_are_stored_with_the_tighter_codec(spark, warehouse):
+    warehouse.replace_days(BALANCES, frame(spark, BALANCES, OLD), [jan(1), jan(2), jan(3)])
+    codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(warehouse, BALANCES)}
+    assert (codecs, rows_of(warehouse.read(BALANCES))) == ({"ZSTD"}, OLD)
