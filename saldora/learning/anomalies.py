@@ -19,6 +19,7 @@ from saldora.marts.dimensions import LegProfile, account_changes
 from saldora.marts.legs import CREDIT, DEBIT
 from saldora.marts.rates import last_known_day_rates, with_rate
 from saldora.model.tables import POSTINGS
+from saldora.operators.sizing import small_tasks
 from saldora.operators.skew import (
     HotKeys,
     copy_into_slices,
@@ -38,6 +39,8 @@ from saldora.sources.ledger import Ledger
 _PRIOR_WEIGHT = 5
 # Least variance of the logarithm of amounts, so that a fixed payment may vary by a tenth without alarm.
 _LEAST_VARIANCE = 0.01
+# A task holds a posting in several sorts and windows, widened by its profiles: as much as this many plain rows.
+_ROW_WIDTH = 8
 _PAIR = ["debet_account_rk", "credit_account_rk"]
 _SIDES = (DEBIT, CREDIT)
 _ASPECTS = ("amount", "counterparty", "timing")
@@ -50,7 +53,7 @@ def score_postings(ledger: Ledger) -> DataFrame:
     """
     postings = ledger.postings.selectExpr(*POSTINGS.columns, "1L AS pair_postings")
     spark, row_count = postings.sparkSession, postings.count()
-    tasks = max(tasks_for(spark, row_count), tasks_to_sort(spark, row_count))
+    tasks = max(tasks_for(spark, row_count), tasks_to_sort(spark, row_count * _ROW_WIDTH))
     legs = LegProfile.of(postings, [f"{side}_" for side in _SIDES])
 
     by_payer, observation = observe(
@@ -60,10 +63,11 @@ def score_postings(ledger: Ledger) -> DataFrame:
         late_share=F.expr("(count_if(late) + 1) / (count(*) + 2)"),
     )
     carried = [*POSTINGS.columns, "rate", "pair_postings", *_habits(DEBIT)]
-    stored = materialize(_with_profile(by_payer, DEBIT).select(carried))
+    with small_tasks(spark, row_count):
+        stored = materialize(_with_profile(by_payer, DEBIT).select(carried))
     profiled = _with_profile(_observations(_gathered(stored, CREDIT, legs.hot, tasks)), CREDIT)
     if legs.hot.size:
-        profiled = _with_busy_profiles(profiled, _observations(stored), legs.hot)
+        profiled = _with_busy_profiles(profiled.drop("_slice"), _observations(stored), legs.hot)
 
     payer, payee = (_surprises(side, observation.get) for side in _SIDES)
     means = (((payer[aspect] + payee[aspect]) / 2).alias(f"{aspect}_score") for aspect in _ASPECTS)
