@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from saldora.model.tables import LOG_EVENTS, Table
+from saldora.operators.sizing import small_tasks
 from saldora.sources.folders import DataFolder, in_parts, part_label
 from saldora.sources.warehouse import Warehouse
 
@@ -45,12 +46,13 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
         return {part: max(math.ceil(sizes[part][1] / target_bytes), 1) for part in crowded if part in sizes}
 
     if crowded:
-        folder.write_copy(files_needed(before))
-        # Large files compress better than small ones, so only the copy tells how many are needed.
-        plan = files_needed(folder.copy.file_sizes())
-        if _checksums(folder.copy, crowded) != _checksums(folder, crowded):
-            raise CompactionMismatch(f"{table.qualified_name} changed while it was being compacted")
-        folder.swap(plan)
+        with small_tasks(warehouse.spark, folder.read().where(in_parts(table, crowded)).count()):
+            folder.write_copy(files_needed(before))
+            # Large files compress better than small ones, so only the copy tells how many are needed.
+            plan = files_needed(folder.copy.file_sizes())
+            if _checksums(folder.copy, crowded) != _checksums(folder, crowded):
+                raise CompactionMismatch(f"{table.qualified_name} changed while it was being compacted")
+            folder.swap(plan)
         after = folder.file_sizes()
     return [CompactedPart(part, before[part][0], *after[part]) for part in sorted(after)]
 

@@ -7,9 +7,12 @@ from datetime import datetime
 import pytest
 
 from saldora.model.tables import LOG_EVENTS, POSTINGS
+from saldora.operators.skew import TASK_ROWS_SETTING
 from saldora.plans.compaction import CompactionMismatch, compact
+from saldora.session import settings
 from saldora.sources.folders import DataFolder
 from tests.support import Stop, assert_same_rows, data_files, frame, jan, posting, stop_once
+from tests.writes import recorded_writes
 
 BATCHES = [[posting(jan(1), 1, 2), posting(jan(2), 1, 2)], [posting(jan(1), 1, 2)], [posting(jan(1), 1, 2, None)]]
 ALL_ROWS = sum(BATCHES, [])
@@ -59,3 +62,11 @@ def test_the_run_log_becomes_one_file_with_the_same_events(warehouse):
         warehouse.append_records(LOG_EVENTS, [dict(zip(LOG_EVENTS.columns, event))])
     assert [part[:3] for part in compact(warehouse, LOG_EVENTS)] == [("all", 3, 1)]
     assert_same_rows(warehouse.read_journal(LOG_EVENTS).collect(), events)
+
+
+def test_many_rows_are_rewritten_by_tasks_sized_for_them(monkeypatch, spark, scattered):
+    writes = recorded_writes(monkeypatch)
+    with settings(spark, {TASK_ROWS_SETTING: 1}):
+        assert [part.files_after for part in compact(scattered, POSTINGS)] == [1, 1]
+    assert [write.split_bytes for write in writes if "Exchange" in write.plan] == [str(16 << 20)] * 2
+    assert_same_rows(scattered.read(POSTINGS).collect(), ALL_ROWS)

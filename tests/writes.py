@@ -17,7 +17,7 @@ class Write(NamedTuple):
     path: str
     plan: str
     shuffle_partitions: int
-    sorts_by_part: bool
+    split_bytes: str
 
 
 def explained(rows: DataFrame) -> str:
@@ -34,8 +34,7 @@ def recorded_writes(monkeypatch: pytest.MonkeyPatch) -> list[Write]:
         def record(writer, path, *arguments):
             setting = writer._df.sparkSession.conf.get
             partitions = int(setting(INITIAL_PARTITIONS, None) or setting("spark.sql.shuffle.partitions"))
-            sorts = int(setting("spark.sql.maxConcurrentOutputFileWriters")) < 2
-            writes.append(Write(path, explained(writer._df), partitions, sorts))
+            writes.append(Write(path, explained(writer._df), partitions, setting(SPLIT_BYTES)))
             write(writer, path, *arguments)
 
         return record
