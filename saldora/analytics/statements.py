@@ -10,7 +10,7 @@ from saldora.functions.dates import within
 from saldora.functions.money import money, or_zero, times
 from saldora.marts.balances import own_currency_eve_balances, roll_forward
 from saldora.marts.legs import NET_DEBIT, posting_legs, side_name
-from saldora.marts.turnover import daily_sums
+from saldora.marts.turnover import ledger_sums
 from saldora.model.periods import Period
 from saldora.operators.keyed import stack
 from saldora.operators.running import with_running_totals, with_window_totals
@@ -104,7 +104,7 @@ def _long_day_entries(rows: DataFrame) -> DataFrame:
 def _day_headers(ledger: Ledger, period: Period) -> DataFrame:
     """For each open account's day with ``legs``: the ``entries`` before it, its ``opening`` balance, and
     the ``sign`` with which a debit moves it."""
-    sums = daily_sums(ledger.postings, period)
+    sums = ledger_sums(ledger, period)
     days = roll_forward(ledger, own_currency_eve_balances(ledger, period), sums, period).where("legs > 0")
     return with_window_totals(days, ["account_rk"], ["valid_from"], legs_so_far=F.col("legs")).select(
         "account_rk",

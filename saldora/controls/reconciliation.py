@@ -11,7 +11,7 @@ from saldora.functions.money import converted, money, or_zero, totals
 from saldora.marts.balances import balance_spans, eve_balances
 from saldora.marts.dimensions import with_account, with_leg_account
 from saldora.marts.rates import last_known_rates
-from saldora.marts.turnover import daily_sums, with_rouble_sums
+from saldora.marts.turnover import daily_sums, ledger_sums, with_rouble_sums
 from saldora.model.periods import Period
 from saldora.operators.keyed import stack
 from saldora.operators.skew import join_on
@@ -62,7 +62,7 @@ def snapshot_breaks(ledger: Ledger) -> DataFrame:
     snapshots is then the difference of a running sum, and no range join is needed.
     """
     covered = day_span(ledger.snapshots, "on_date")
-    movements = with_account(daily_sums(ledger.postings, covered), ledger, ["char_type"], "inner", covered).select(
+    movements = with_account(ledger_sums(ledger, covered), ledger, ["char_type"], "inner", covered).select(
         "account_rk", "on_date", signed_movement("debet_amount - credit_amount").alias("movement")
     )
     snapshots = ledger.snapshots.select("account_rk", "on_date", or_zero("balance_out").alias("reported"))
@@ -104,7 +104,7 @@ def stranded_balances(ledger: Ledger, period: Period) -> DataFrame:
 def rate_gaps(ledger: Ledger) -> DataFrame:
     """Days on which a foreign currency's turnover was converted at 1, and the error against its last rate."""
     foreign = (
-        with_account(daily_sums(ledger.postings), ledger, ["currency_rk", "currency_code"], "inner")
+        with_account(ledger_sums(ledger), ledger, ["currency_rk", "currency_code"], "inner")
         .where(~is_rouble())
         .groupBy("on_date", "currency_rk")
         .agg(F.count("*").alias("accounts"), *totals(gross_amount="credit_amount + debet_amount"))
